@@ -1,0 +1,274 @@
+"""For every query vector, the target vectors with the greatest dot products, without scoring all pairs.
+
+Targets that fit the broadcast limit are indexed once and sent to the queries. Larger catalogs are cut into shards
+of nearby vectors, and queries are shuffled to shards in waves: first to the most promising one, then only to those
+whose score bound still beats what the query has found. Both ways give the same, exact result.
+
+Pairs to leave out travel with their query, but only those whose target is in the shard at hand. So a user who has
+rated everything costs at most one shard's worth of ids in any row, and raises nobody else's number of candidates.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemill.functions.columns import draw, or_empty
+from tastemill.kernels import vector_tree
+from tastemill.kernels.batches import regrouped, to_lists, to_matrix, to_pairs
+from tastemill.kernels.vector_tree import NO_ID, Best, Boxes, Tree
+from tastemill.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SHARD_VECTORS
+from tastemill.operators.frames import union_batches
+from tastemill.operators.joins import salted_join
+from tastemill.operators.ordering import number_rows, require_positive
+from tastemill.sources.scratch import materialize
+
+_QUERY_BATCH_BYTES = 8 << 20
+_CALIBRATION_QUERIES = 256
+
+# Shards grow rather than multiply beyond this number, which bounds the table of shard boxes that tasks receive.
+_MAX_SHARDS = 4_096
+_SAMPLED_PER_SHARD = 128
+_WAVE_GROWTH = 8
+_BOUND_VALUES_AT_ONCE = 2_000_000
+
+
+def best_matches(
+    queries: DataFrame, targets: DataFrame, k: int, excluded: DataFrame | None = None, recall: float = 1.0
+) -> DataFrame:
+    """One row per query: its ``id`` and up to ``k`` ``matches`` of ``(id, score)``, best first, ties by least id.
+
+    ``queries`` and ``targets`` have a unique ``id`` and ``features``; scores have the type of the targets' values.
+    ``excluded`` has two columns, a query id and a target id, and may repeat pairs. A ``recall`` below 1 lets the
+    search skip unlikely regions, aiming to find at least that share of the true matches; scores stay true and lists
+    stay full.
+    """
+    require_positive("top_n", k)
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
+    queries, targets = (side.select(F.col("id").cast("bigint"), "features") for side in (queries, targets))
+    if excluded is not None:
+        excluded = excluded.toDF("id", "target").selectExpr("bigint(id) AS id", "bigint(target) AS target")
+    score_type = targets.schema["features"].dataType.elementType.simpleString()
+    n_targets, rank = targets.agg(F.count("*"), F.max(F.size("features"))).first()
+
+    if n_targets == 0:
+        found = queries.select("id", F.array().alias("matches"))
+    elif n_targets * 8 * (rank + 2) <= BROADCAST_BYTES.get(queries.sparkSession):
+        found = _search_everywhere(queries, targets, excluded, _Matcher(k, recall))
+    else:
+        found = _search_shards(queries, _Shards.of(targets, n_targets, rank), excluded, _Matcher(k, recall))
+    return found.select("id", F.col("matches").cast(f"array<struct<id:bigint,score:{score_type}>>"))
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """The work inside a task: one table of queries against one tree."""
+
+    k: int
+    recall: float
+
+    SCHEMA = "id bigint, matches array<struct<id:bigint,score:double>>"
+
+    def __call__(self, tree: Tree, queries: pa.Table) -> pa.Table:
+        stretch = 1.0
+        if self.recall < 1 and len(queries) >= 4 * _CALIBRATION_QUERIES:
+            sample = queries.take(np.linspace(0, len(queries) - 1, _CALIBRATION_QUERIES, dtype=int))
+            exact, _ = self._search(tree, sample, stretch)
+            stretch = vector_tree.affordable_stretch(tree, to_matrix(sample["features"]), exact, self.recall)
+        best, is_new = self._search(tree, queries, stretch)
+        matches = pa.StructArray.from_arrays([best.ids[is_new], best.scores[is_new]], ["id", "score"])
+        return pa.table({"id": queries["id"], "matches": to_lists(matches, is_new.sum(1))})
+
+    def _search(self, tree: Tree, queries: pa.Table, stretch: float) -> tuple[Best, np.ndarray]:
+        floor = _floor(queries)
+        best = Best(floor.scores.repeat(self.k, axis=1), floor.ids.repeat(self.k, axis=1))
+        if len(queries):
+            vector_tree.search(tree, to_matrix(queries["features"]), best, to_pairs(queries["excluded"]), stretch)
+        return best, (best.scores != floor.scores) | (best.ids != floor.ids)
+
+
+def _floor(queries: pa.Table | pa.RecordBatch) -> Best:
+    return Best(np.asarray(queries["floor_score"])[:, None], np.asarray(queries["floor_id"])[:, None])
+
+
+def _with_floor(queries: DataFrame, k: int) -> DataFrame:
+    """Add the match that a new one has to beat: the k-th so far, or one that anything beats."""
+    last = F.get("matches", k - 1)
+    floor = {"floor_score": F.coalesce(last.score, F.lit(-math.inf)), "floor_id": F.coalesce(last.id, F.lit(NO_ID))}
+    return queries.withColumns(floor)
+
+
+def _unmatched(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("matches", F.array().cast("array<struct<id:bigint,score:double>>"))
+
+
+def _with_excluded(queries: DataFrame, lists: DataFrame | None, keys: list[str]) -> DataFrame:
+    if lists is None:
+        return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
+    return queries.join(lists.hint("merge"), keys, "left")
+
+
+def _search_everywhere(
+    queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, matcher: _Matcher
+) -> DataFrame:
+    """Search targets whose size has been checked against the broadcast limit."""
+    catalog = targets.toArrow().sort_by("id")
+    tree = vector_tree.build(np.asarray(catalog["id"]), to_matrix(catalog["features"]))
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(tree))
+    if excluded is not None:
+        in_catalog = excluded.join(F.broadcast(targets.select(F.col("id").alias("target"))), "target", "left_semi")
+        excluded = in_catalog.groupBy("id").agg(F.collect_set("target").alias("excluded"))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in regrouped(batches, _QUERY_BATCH_BYTES):
+            yield from matcher(Tree(*shared.value), table).to_batches()
+
+    work = _with_floor(_unmatched(_with_excluded(queries.repartition("id"), excluded, ["id"])), matcher.k)
+    return work.drop("matches").mapInArrow(match, matcher.SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Targets in bounded groups of nearby vectors, and the box around each group, in order of least id."""
+
+    members: DataFrame
+    names: np.ndarray
+    boxes: Boxes
+    axes: np.ndarray
+    dtype: np.dtype
+
+    @classmethod
+    def of(cls, targets: DataFrame, n_targets: int, rank: int) -> "_Shards":
+        spark = targets.sparkSession
+        capacity = max(SHARD_VECTORS.get(spark), math.ceil(n_targets / _MAX_SHARDS))
+        sample_size = _SAMPLED_PER_SHARD * math.ceil(n_targets / capacity)
+        sample = targets.where(draw(0, "id") < sample_size / n_targets).limit(2 * sample_size).toArrow()
+        # Cells are aimed a little under the capacity, so that sampling error seldom spills one into a second shard.
+        per_cell = math.ceil(0.8 * len(sample) * capacity / n_targets)
+        cells = vector_tree.build(np.asarray(sample["id"]), to_matrix(sample["features"]), per_cell)
+        outline = cells._replace(ids=None, vectors=None, id_order=None)
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points = to_matrix(batch["features"]) @ outline.axes
+                yield batch.append_column("cell", pa.array(vector_tree.nearest_leaf(outline, points)))
+
+        # A crowded cell is cut in sorted order, which leaves copies of one vector in shards of their own.
+        located = materialize(targets.mapInArrow(locate, _extended(targets, "cell bigint")))
+        numbered = number_rows(located, ["features", "id"], "place", within=["cell"])
+        shard = F.expr(f"shiftleft(cell, 32) + place div {capacity}")
+        members = numbered.select(shard.alias("shard"), "id", "features")
+        return cls(members, *_measure_boxes(members, cells.axes, rank), cells.axes, cells.vectors.dtype)
+
+
+def _measure_boxes(members: DataFrame, axes: np.ndarray, rank: int) -> tuple[np.ndarray, Boxes]:
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = to_matrix(batch["features"]) @ axes
+            columns = [batch["shard"], batch["id"], np.linalg.norm(points, axis=1), *points.T]
+            yield pa.record_batch(columns, names=["shard", "id", "length", *coordinates])
+
+    coordinates = [f"x{axis}" for axis in range(rank)]
+    schema = ", ".join(["shard bigint, id bigint, length double", *(f"{name} double" for name in coordinates)])
+    found = (
+        members.mapInArrow(rotate, schema)
+        .groupBy("shard")
+        .agg(
+            F.array(*map(F.min, coordinates)).alias("low"),
+            F.array(*map(F.max, coordinates)).alias("high"),
+            F.max("length").alias("radius"),
+            F.min("id").alias("first_id"),
+        )
+        .toArrow()
+        .sort_by("first_id")
+    )
+    corners = to_matrix(found["low"]), to_matrix(found["high"])
+    return np.asarray(found["shard"]), Boxes(*corners, np.asarray(found["radius"]), np.asarray(found["first_id"]))
+
+
+def _search_shards(queries: DataFrame, shards: _Shards, excluded: DataFrame | None, matcher: _Matcher) -> DataFrame:
+    if excluded is not None:
+        homes = shards.members.select(F.col("id").alias("target"), "shard")
+        placed = salted_join(materialize(excluded.distinct()), homes, "target")
+        excluded = materialize(placed.groupBy("id", "shard").agg(F.collect_list("target").alias("excluded")))
+
+    searching = _unmatched(queries.repartition("id")).withColumn("visited", F.array().cast("array<bigint>"))
+    finished, width = [], 1
+    while True:
+        planned = materialize(_plan_visits(_with_floor(searching, matcher.k), shards, width))
+        finished.append(planned.where(F.size("next") == 0).select("id", "matches"))
+        visits = planned.select("id", "features", "floor_score", "floor_id", F.explode("next").alias("shard"))
+        found = _visit(_with_excluded(visits, excluded, ["id", "shard"]), shards.members, matcher)
+        if found is None:
+            return union_batches(finished)
+        found = found.groupBy("id").agg(F.flatten(F.collect_list("matches")).alias("found"))
+        searching = (
+            planned.where(F.size("next") > 0)
+            .join(found.hint("merge"), "id", "left")
+            .select(
+                "id",
+                "features",
+                _best_first(F.concat("matches", or_empty("found")), matcher.k).alias("matches"),
+                F.concat("visited", "next").alias("visited"),
+            )
+        )
+        width *= _WAVE_GROWTH
+
+
+def _plan_visits(queries: DataFrame, shards: _Shards, width: int) -> DataFrame:
+    """Add ``next``: each query's ``width`` most promising unvisited shards that could still improve its matches."""
+    names, boxes, axes, dtype = shards.names, shards.boxes, shards.axes, shards.dtype
+    name_order = np.argsort(names)
+    step = max(1, _BOUND_VALUES_AT_ONCE // boxes.low.size)
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            directions, lengths = vector_tree.polar(to_matrix(part["features"]), axes)
+            bounds = vector_tree.ceiling(boxes, np.arange(len(names)), directions[:, None])
+            hopes = vector_tree.rounded(lengths[:, None] * bounds, dtype)
+            wanted = _floor(part).beaten_by(np.arange(len(part))[:, None], hopes, boxes.first_id)
+            rows, visited = to_pairs(part["visited"])
+            wanted[rows, name_order[np.searchsorted(names, visited, sorter=name_order)]] = False
+            order = np.argsort(np.where(wanted, -hopes, np.inf), axis=1, kind="stable")[:, :width]
+            chosen = np.take_along_axis(wanted, order, axis=1)
+            yield part.append_column("next", to_lists(names[order][chosen], chosen.sum(1)))
+
+    return queries.mapInArrow(plan, _extended(queries, "next array<bigint>"))
+
+
+def _visit(visits: DataFrame, members: DataFrame, matcher: _Matcher) -> DataFrame | None:
+    """Search each shard for its visitors, if there are any. A popular shard is copied to as many tasks as it needs."""
+    spark = visits.sparkSession
+    weight = 1 + F.size(or_empty("excluded")) / 16
+    load = visits.groupBy("shard").agg(F.ceil(F.sum(weight) / HOT_KEY_ROWS.get(spark)).alias("copies"))
+    per_shard = load.toArrow()
+    if not len(per_shard):
+        return None
+    copies = F.broadcast(spark.createDataFrame(per_shard, load.schema))
+    # Groups are few and heavy, so they get room enough that two seldom share a task.
+    n_tasks = 2 * int(np.sum(per_shard["copies"]))
+
+    def grouped(rows: DataFrame, copy: Column):
+        spread = rows.join(copies, "shard").withColumn("copy", copy).drop("copies")
+        return spread.repartition(n_tasks, "shard", "copy").groupBy("shard", "copy")
+
+    def match(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+        return matcher(vector_tree.build(np.asarray(shard["id"]), to_matrix(shard["features"])), visitors)
+
+    visitors = grouped(visits, F.pmod(F.xxhash64("id"), "copies"))
+    hosts = grouped(members, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return visitors.cogroup(hosts).applyInArrow(match, matcher.SCHEMA).where(F.size("matches") > 0)
+
+
+def _best_first(matches: Column, k: int) -> Column:
+    keyed = F.sort_array(F.transform(matches, lambda m: F.struct((-m.score).alias("order"), m.alias("match"))))
+    return F.slice(keyed, 1, k).getField("match")
+
+
+def _extended(rows: DataFrame, column: str) -> str:
+    return ", ".join([*(f"{name} {data_type}" for name, data_type in rows.dtypes), column])
