@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_SIZE = 640
+LEAF_SIZE = 1_024
 NO_ID = np.iinfo(np.int64).max
 
-_SCAN_ROWS = 1_024
+_SCAN_ROWS = 512
 _ROUNDING_SLACK = 1e-13
 _MAX_STRETCH = 16.0
 
@@ -50,6 +50,16 @@ class Best(NamedTuple):
         last = self.scores[rows, -1]
         return (scores > last) | ((scores == last) & (ids < self.ids[rows, -1]))
 
+    def offer(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the candidates that beat their row's last match. A row may get any number of them."""
+        better = self.beaten_by(rows, scores, ids)
+        changed, k = np.unique(rows[better]), self.ids.shape[1]
+        rows = np.append(np.repeat(changed, k), rows[better])
+        scores, ids = np.append(self.scores[changed], scores[better]), np.append(self.ids[changed], ids[better])
+        order = np.lexsort((ids, -scores, rows))
+        kept = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = scores[kept], ids[kept]
+
 
 def build(ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> Tree:
     """Halve the vectors again and again along their principal axes, favouring the axes that weigh most in a score."""
@@ -93,7 +103,8 @@ def shortfall(boxes: Boxes | Tree, which: np.ndarray | int, directions: np.ndarr
     """
     radius = boxes.radius[which]
     ideal = directions * radius[..., None]
-    gap = np.maximum(np.minimum(ideal, boxes.high[which]), boxes.low[which]) - ideal
+    gap = np.clip(ideal, boxes.low[which], boxes.high[which])
+    gap -= ideal
     return np.einsum("...i,...i->...", gap, gap) / np.where(radius > 0, 2 * radius, 1)
 
 
@@ -130,25 +141,37 @@ def search(
     present = present[np.argsort(barred_places[present])]
     barred_rows, barred_places = barred_rows[present], barred_places[present]
 
-    def scan(leaf: int, rows: np.ndarray) -> None:
-        in_leaf = slice(*np.searchsorted(barred_places, [tree.start[leaf], tree.stop[leaf]]))
-        barred = barred_rows[in_leaf], barred_places[in_leaf] - tree.start[leaf]
-        for first in range(0, len(rows), _SCAN_ROWS):
-            _scan_leaf(tree, leaf, queries, rows[first : first + _SCAN_ROWS], barred, best)
-
-    # Scanning each query's most promising leaf first gives it a score that rules out most of the others.
-    home = _descend(tree, len(queries), lambda nodes: -ceiling(tree, nodes, directions))
-    by_home = np.argsort(home, kind="stable")
-    for rows in np.split(by_home, np.flatnonzero(np.diff(home[by_home])) + 1):
-        scan(home[rows[0]], rows)
+    def scan(leaf: int, visitors: np.ndarray) -> None:
+        start, stop, radius = tree.start[leaf], tree.stop[leaf], tree.radius[leaf] or 1.0
+        points = (tree.vectors[start:stop] @ tree.axes / radius).astype(np.float32).T
+        in_leaf = slice(*np.searchsorted(barred_places, [start, stop]))
+        for rows in np.split(visitors, range(_SCAN_ROWS, len(visitors), _SCAN_ROWS)):
+            # Rough scores between -1 and 1 pick the few pairs that are worth scoring exactly.
+            rough = directions[rows].astype(np.float32) @ points
+            barred_at = np.searchsorted(rows, barred_rows[in_leaf]) % len(rows)
+            applies = rows[barred_at] == barred_rows[in_leaf]
+            rough[barred_at[applies], barred_places[in_leaf][applies] - start] = -np.inf
+            scale = np.where(lengths[rows] > 0, lengths[rows] * radius, 1)
+            at, column = _contenders(rough, best.scores[rows, -1] / scale, best.ids.shape[1], len(points))
+            scores = np.einsum("ij,ij->i", queries[rows[at]], tree.vectors[start + column], dtype=np.float64)
+            best.offer(rows[at], rounded(scores, tree.vectors.dtype), tree.ids[start + column])
+
+    # A query without matches starts in its most promising leaf, whose scores rule out most of the others.
+    home = np.zeros(len(queries), int)
+    fresh = np.flatnonzero(best.scores[:, -1] == -np.inf)
+    home[fresh] = _descend(tree, len(fresh), lambda nodes: -ceiling(tree, nodes, directions[fresh]))
+    by_home = fresh[np.argsort(home[fresh], kind="stable")]
+    leaves, firsts = np.unique(home[by_home], return_index=True)
+    for leaf, rows in zip(leaves, np.split(by_home, firsts[1:])):
+        scan(leaf, rows)
 
     pending = [(1, np.arange(len(queries)))]
     while pending:
         node, rows = pending.pop()
-        hopes = rounded(lengths[rows] * ceiling(tree, node, directions[rows], stretch), tree.vectors.dtype)
-        rows = rows[best.beaten_by(rows, hopes, tree.first_id[node])]
+        hopes = rounded(lengths[rows] * ceiling(tree, node, directions.take(rows, 0), stretch), tree.vectors.dtype)
+        rows = rows[best.beaten_by(rows, hopes, tree.first_id[node]) & (home[rows] != node)]
         if rows.size and node >= tree.first_leaf:
-            scan(node, rows[home[rows] != node])
+            scan(node, rows)
         elif rows.size:
             pending += [(child, rows) for child in sorted((2 * node, 2 * node + 1), key=tree.radius.__getitem__)]
 
@@ -177,28 +200,11 @@ def _places(tree: Tree, ids: np.ndarray) -> np.ndarray:
     return tree.id_order[np.searchsorted(tree.ids, ids, sorter=tree.id_order) % len(tree.ids)]
 
 
-def _scan_leaf(
-    tree: Tree, leaf: int, queries: np.ndarray, rows: np.ndarray, barred: tuple[np.ndarray, np.ndarray], best: Best
-) -> None:
-    members = slice(tree.start[leaf], tree.stop[leaf])
-    scores = queries[rows].astype(np.float64) @ tree.vectors[members].astype(np.float64).T
-    barred_at = np.searchsorted(rows, barred[0]) % len(rows)
-    applies = rows[barred_at] == barred[0]
-    scores[barred_at[applies], barred[1][applies]] = -np.inf
-
-    # The cuts leave a margin for scores that will tie once they are rounded.
-    k, cut = best.ids.shape[1], best.scores[rows, -1]
-    hopeful = scores.max(1) >= cut - 1e-6 * np.abs(cut)
-    rows, scores, cut = rows[hopeful], scores[hopeful], cut[hopeful]
-    if scores.shape[1] > k:
-        cut = np.maximum(cut, np.partition(scores, -k, axis=1)[:, -k])
-    margin = np.maximum(cut - 1e-6 * np.abs(cut), np.finfo(float).min)
-    at, column = np.divmod(np.flatnonzero(scores >= margin[:, None]), scores.shape[1])
-    new_scores, new_ids = rounded(scores[at, column], tree.vectors.dtype), tree.ids[members][column]
-    better = best.beaten_by(rows[at], new_scores, new_ids)
-
-    owner = np.append(np.repeat(np.arange(len(rows)), k), at[better])
-    all_scores, all_ids = np.append(best.scores[rows], new_scores[better]), np.append(best.ids[rows], new_ids[better])
-    order = np.lexsort((all_ids, -all_scores, owner))
-    kept = order[np.searchsorted(owner[order], np.arange(len(rows)))[:, None] + np.arange(k)]
-    best.scores[rows], best.ids[rows] = all_scores[kept], all_ids[kept]
+def _contenders(rough: np.ndarray, floors: np.ndarray, k: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that may, within float error, reach their row's floor and its top ``k``."""
+    margin = np.float32((rank + 4) * 2e-7)
+    cuts = np.clip(floors, -2, 2).astype(np.float32)
+    passing = rough >= cuts[:, None] - margin
+    if np.count_nonzero(passing) > (k + 2) * len(rough):
+        passing = rough >= np.maximum(cuts, np.partition(rough, -k, axis=1)[:, -k])[:, None] - margin
+    return np.divmod(np.flatnonzero(passing), rough.shape[1])

@@ -21,7 +21,7 @@ class Limit:
 
 
 # The largest table, by the measured size of its values, that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.tastemill.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.tastemill.broadcastBytes", 64 << 20)
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.tastemill.hotKeyRows", 100_000)
@@ -30,7 +30,7 @@ HOT_KEY_ROWS = Limit("spark.tastemill.hotKeyRows", 100_000)
 TASK_ROWS = Limit("spark.tastemill.taskRows", 4_000_000)
 
 # The most vectors in one shard of a catalog that is too large to broadcast.
-SHARD_VECTORS = Limit("spark.tastemill.shardVectors", 200_000)
+SHARD_VECTORS = Limit("spark.tastemill.shardVectors", 250_000)
 
 # The largest JSON array that one task writes as a single file.
 SINGLE_FILE_BYTES = Limit("spark.tastemill.singleFileBytes", 256 << 20)

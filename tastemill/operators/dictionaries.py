@@ -24,10 +24,10 @@ def new_entries(dictionaries: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def encode(triples: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Replace the raw ids of distinct triples by their integers."""
+    """Replace the raw ids of distinct triples by their integers. The triples should be cheap to read."""
     encoded = triples
     for side, column in SIDES.items():
-        encoded = lookup_join(encoded, one_side(dictionaries, side, column, "id"), column)
+        encoded = lookup_join(encoded, one_side(dictionaries, side, column, "id"), column, rescan=encoded is triples)
         encoded = encoded.drop(column).withColumnRenamed("id", column)
     return encoded.select(triples.columns)
 

@@ -58,9 +58,15 @@ class HotKeys:
         """An inner, left, semi or anti join in which each piece of a hot key meets its own copy of ``other``'s rows."""
         return self.salt(rows).join(self.replicate(other), self.salted_keys, how).drop("_piece")
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each key's rows together, hot keys in pieces, so that a wide aggregate after it shuffles little."""
-        return self.salt(rows).repartition(*self.salted_keys).drop("_piece")
+    def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Group by the keys, for aggregates whose partial results are much wider than the rows that they sum up.
+
+        Only hot keys are then worth aggregating before the shuffle. The others are cheaper to move as rows.
+        """
+        if self.pieces is None:
+            return rows.repartition(*self.keys).groupBy(self.keys).agg(*aggregates)
+        ordinary = self._against_hot(rows, "left_anti").repartition(*self.keys).groupBy(self.keys).agg(*aggregates)
+        return ordinary.union(self._against_hot(rows, "left_semi").groupBy(self.keys).agg(*aggregates))
 
     @property
     def salted_keys(self) -> list[str]:
@@ -79,9 +85,12 @@ class HotKeys:
     def _with_piece(self, rows: DataFrame, piece: Callable[[Column], Column]) -> DataFrame:
         if self.pieces is None:
             return rows
-        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        marked = rows.join(F.broadcast(self.pieces), is_hot, "left")
-        return marked.select(*rows.columns, piece(F.coalesce("_pieces", F.lit(1))).alias("_piece"))
+        number = piece(F.coalesce("_pieces", F.lit(1))).alias("_piece")
+        return self._against_hot(rows, "left").select(*rows.columns, number)
+
+    def _against_hot(self, rows: DataFrame, how: str) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        return rows.join(F.broadcast(self.pieces), same_key, how)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -89,15 +98,18 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner")
     return HotKeys.of(rows, on).join(rows, other, how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", rescan: bool = False) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", *, rescan: bool = False, reused: bool = False
+) -> DataFrame:
     """Join skewed ``rows`` to a table that may be small. ``lookup`` is read twice, so it should be a plain scan.
 
-    If the lookup is large, ``rows`` is stored before its hot keys are sought, unless ``rescan`` says that reading it
-    twice is cheaper.
+    The options matter only if the lookup is too large to broadcast. Then ``rows`` is stored before its hot keys are
+    sought, unless ``rescan`` says that it is cheap to read twice; and a result that will be ``reused`` is stored too.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), _as_list(on), how)
-    return salted_join(rows if rescan else materialize(rows), lookup, on, how)
+    joined = salted_join(rows if rescan else materialize(rows), lookup, on, how)
+    return materialize(joined) if reused else joined
 
 
 @contextmanager

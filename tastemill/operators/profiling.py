@@ -97,7 +97,7 @@ def _with_level(triples: DataFrame, id_column: str, thresholds: Sequence[int], c
     name = f"{id_column}_level"
     passed = [F.when(F.count_if(rows) >= t, t) for t, rows in zip(thresholds, counted, strict=True)]
     levels = triples.groupBy(id_column).agg(F.greatest(F.lit(0), *passed).alias(name)).where(F.col(name) > 0)
-    return lookup_join(triples, materialize(levels), id_column, "left").fillna(0, name)
+    return lookup_join(triples, materialize(levels), id_column, "left", rescan=True, reused=True).fillna(0, name)
 
 
 def _per_id(triples: DataFrame, counts: Sequence[Column]) -> DataFrame:

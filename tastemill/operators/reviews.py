@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.columns import draw, has_text
 from tastemill.functions.parsing import json_object, to_number
 from tastemill.operators.frames import computed_once, union_batches
-from tastemill.operators.joins import fits_broadcast, salted_join
+from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import first_rows, require_positive
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources.scratch import materialize
@@ -99,12 +99,13 @@ def distinct_triples(reviews: DataFrame) -> DataFrame:
 
 
 def keep_active(triples: DataFrame, id_column: str, min_count: int = MIN_REVIEWS) -> DataFrame:
-    """The distinct triples of the ids that have at least ``min_count``. The result is cheap to read many times."""
+    """The distinct triples of the ids that have at least ``min_count``.
+
+    ``triples`` is read several times, so it should be cheap to read, as the result is.
+    """
     require_positive("min_count", min_count)
     active = materialize(triples.groupBy(id_column).count().where(F.col("count") >= min_count).select(id_column))
-    if fits_broadcast(active):
-        return triples.join(F.broadcast(active), id_column, "left_semi").select(triples.columns)
-    return materialize(salted_join(triples, active, id_column, "left_semi").select(triples.columns))
+    return lookup_join(triples, active, id_column, "left_semi", rescan=True, reused=True).select(triples.columns)
 
 
 def filter_activity(triples: DataFrame, min_user: int = MIN_REVIEWS, min_product: int = MIN_REVIEWS) -> DataFrame:

@@ -21,13 +21,14 @@ from tastemill.functions.columns import draw, or_empty
 from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import regrouped, to_lists, to_matrix, to_pairs
 from tastemill.kernels.vector_tree import NO_ID, Best, Boxes, Tree
-from tastemill.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SHARD_VECTORS
+from tastemill.limits import BROADCAST_BYTES, SHARD_VECTORS
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import number_rows, require_positive
 from tastemill.sources.scratch import materialize
 
-_QUERY_BATCH_BYTES = 8 << 20
+_VALUE_BYTES = {"float": 4, "double": 8}
+_QUERY_BATCH_BYTES = 16 << 20
 _CALIBRATION_QUERIES = 256
 
 # Shards grow rather than multiply beyond this number, which bounds the table of shard boxes that tasks receive.
@@ -58,7 +59,7 @@ def best_matches(
 
     if n_targets == 0:
         found = queries.select("id", F.array().alias("matches"))
-    elif n_targets * 8 * (rank + 2) <= BROADCAST_BYTES.get(queries.sparkSession):
+    elif n_targets * (16 + rank * _VALUE_BYTES[score_type]) <= BROADCAST_BYTES.get(queries.sparkSession):
         found = _search_everywhere(queries, targets, excluded, _Matcher(k, recall))
     else:
         found = _search_shards(queries, _Shards.of(targets, n_targets, rank), excluded, _Matcher(k, recall))
@@ -244,8 +245,9 @@ def _plan_visits(queries: DataFrame, shards: _Shards, width: int) -> DataFrame:
 def _visit(visits: DataFrame, members: DataFrame, matcher: _Matcher) -> DataFrame | None:
     """Search each shard for its visitors, if there are any. A popular shard is copied to as many tasks as it needs."""
     spark = visits.sparkSession
+    # A visitor takes about as much memory as sixteen excluded ids.
     weight = 1 + F.size(or_empty("excluded")) / 16
-    load = visits.groupBy("shard").agg(F.ceil(F.sum(weight) / HOT_KEY_ROWS.get(spark)).alias("copies"))
+    load = visits.groupBy("shard").agg(F.ceil(F.sum(weight) / (SHARD_VECTORS.get(spark) / 2)).alias("copies"))
     per_shard = load.toArrow()
     if not len(per_shard):
         return None

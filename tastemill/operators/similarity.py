@@ -19,9 +19,9 @@ _COSINE_DECIMALS = 12
 def nearest_neighbours(vectors: DataFrame, top_n: int = 5, recall: float = 1.0) -> DataFrame:
     """Rows of ``id``, ``rank``, ``similar_id`` and ``cosine``: each vector's nearest others, ties by least id."""
     require_positive("top_n", top_n)
-    units = _with_length(vectors, rank_of(vectors)).select(
-        "id", F.transform("features", lambda value: value / F.col("length")).alias("features")
-    )
+    rank = rank_of(vectors)
+    direction = F.array(*(F.col("features")[i] / F.col("length") for i in range(rank)))
+    units = _with_length(vectors, rank).select("id", direction.alias("features"))
     others = F.filter("matches", lambda match: match.id != F.col("id"))
     nearest = F.slice(others, 1, top_n).cast("array<struct<similar_id:bigint,cosine:double>>")
     matches = best_matches(units, units, top_n + 1, recall=recall)

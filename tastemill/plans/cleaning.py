@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs import cleaning as job
 from tastemill.operators import dictionaries, graph, reviews
+from tastemill.plans.inputs import active_triples, archive_triples
 from tastemill.schemas import ENCODED_RATINGS, RATING_COLUMNS
 from tastemill.sources.csv_export import read_csv
 from tastemill.sources.scratch import materialize, scratch_path
@@ -34,7 +35,7 @@ def union_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's distinct complete triples, with the number of rows behind each."""
-    return reviews.count_copies(reviews.to_triples(read_table(spark, data_dir, "reviews")).where(reviews.is_complete()))
+    return reviews.count_copies(reviews.complete_triples(read_table(spark, data_dir, "reviews")))
 
 
 def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +82,3 @@ def merge_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     job.triples_table(spark, path).replace(archive_triples(spark, data_dir))
     merged = job.merge_reviews(read_table(spark, data_dir, "review_lines"), path)
     return merged.withColumnsRenamed({"user_id": "reviewer_id", "product_id": "asin"})
-
-
-def archive_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.distinct_triples(read_table(spark, data_dir, "reviews"))
-
-
-def active_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.filter_activity(archive_triples(spark, data_dir))

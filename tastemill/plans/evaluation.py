@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import evaluation
 from tastemill.operators.frames import literal_rows
 from tastemill.operators.ratings import rated_pairs
-from tastemill.plans.ratings import current_matrix
+from tastemill.plans.inputs import current_matrix
 from tastemill.sources.tables import read_saved_model, read_table
 
 

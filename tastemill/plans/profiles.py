@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs.cleaning import CleaningOutputs
 from tastemill.operators import graph, profiling, ratings, reviews, sketches
-from tastemill.plans.cleaning import active_triples, archive_triples
+from tastemill.plans.inputs import active_triples, archive_triples
 from tastemill.sources.scratch import scratch_path
 from tastemill.sources.tables import read_table
 from tastemill.sources.text_report import read_summary_report, write_summary_report

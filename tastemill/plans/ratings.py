@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.jobs.training import load_ratings, quarantine_ratings
 from tastemill.operators import rating_csv, splits
 from tastemill.operators.ratings import ratings_matrix, valid_ratings
+from tastemill.plans.inputs import current_matrix
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources import csv_export
 from tastemill.sources.lines import read_lines
@@ -66,7 +67,3 @@ def split_train_test(spark: SparkSession, data_dir: str, test_ratio: float = 0.2
 def split_leave_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings matrix with each user's most recent product marked for testing."""
     return splits.leave_last_out(read_table(spark, data_dir, "interactions"))
-
-
-def current_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings_matrix(read_table(spark, data_dir, "interactions"))

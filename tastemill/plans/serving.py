@@ -7,8 +7,8 @@ from tastemill.jobs import publishing
 from tastemill.operators import documents, serving, serving_quality
 from tastemill.operators.ratings import rated_pairs
 from tastemill.operators.recommend import ranked_rows
+from tastemill.plans.inputs import stored_serving_table
 from tastemill.sources.scratch import scratch_path
-from tastemill.sources.stored_table import KeyedTable
 from tastemill.sources.tables import read_table, table_path
 
 
@@ -108,12 +108,5 @@ def served_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving_quality.ranking_metrics(_stored(spark, data_dir), read_table(spark, data_dir, "interactions"))
 
 
-def stored_serving_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """A writable copy of the stored documents, so that the data folder itself is never changed."""
-    table = publishing.serving_table(spark, scratch_path(spark, "serving"))
-    table.append(_stored(spark, data_dir))
-    return table
-
-
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_docs")

@@ -13,7 +13,7 @@ from tastemill.operators.frames import literal_rows
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ratings import pair_counts
 from tastemill.operators.segments import taste_segments
-from tastemill.plans.ratings import current_matrix
+from tastemill.plans.inputs import current_matrix
 from tastemill.sources.json_export import read_json_array
 from tastemill.sources.model_store import load_model, save_model
 from tastemill.sources.scratch import materialize, scratch_path

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.columns import or_empty
-from tastemill.operators.joins import salted_join
+from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import require_positive
 from tastemill.operators.reviews import MIN_REVIEWS, is_complete, parse_review_lines, to_triples
 from tastemill.schemas import RATING_COLUMNS
@@ -59,7 +59,7 @@ def release_active_users(
             )
         )
         held = known.select("user_id", F.inline("held"), "is_active")
-        triples = salted_join(arrived, known.select("user_id", "is_active"), "user_id").unionByName(held)
+        triples = lookup_join(arrived, known.select("user_id", "is_active"), "user_id", reused=True).unionByName(held)
         released.append(triples.where("is_active"), tag)
 
         waiting = triples.where("NOT is_active").groupBy("user_id", "is_active")
