@@ -1,5 +1,6 @@
 """Sources, triggers and sinks that the streaming jobs share."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 def start(writer: DataStreamWriter, spark: SparkSession, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         query = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
     if not options.interval:
         query.awaitTermination()

@@ -1,9 +1,9 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,19 +27,18 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster whose settings do not affect other tests."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
