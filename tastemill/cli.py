@@ -102,31 +102,31 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 def _follow_reviews(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest arriving review JSON Lines files into a table of distinct triples."""
     triples = cleaning.triples_table(spark, f"{arguments.output}/triples")
-    lines = text_stream(spark, arguments.input, arguments.files_per_batch)
+    lines = text_stream(spark, arguments.input, _stream_settings(arguments))
     _follow(spark, arguments, ingest_reviews, lines, triples, f"{arguments.output}/landing")
 
 
 def _follow_documents(spark: SparkSession, arguments: Arguments) -> None:
     """Apply arriving Parquet files of numbered JSON documents to the serving table."""
-    lines = parquet_stream(spark, arguments.input, LINES, arguments.files_per_batch)
+    lines = parquet_stream(spark, arguments.input, LINES, _stream_settings(arguments))
     tables = publishing.serving_table(spark, arguments.table), rejected_lines_table(spark, arguments.quarantine)
     _follow(spark, arguments, apply_documents, lines, *tables)
 
 
 def _follow_ratings(spark: SparkSession, arguments: Arguments) -> None:
     """Remove products from served lists as Parquet files of ratings arrive."""
-    ratings = parquet_stream(spark, arguments.input, INTERACTIONS, arguments.files_per_batch)
+    ratings = parquet_stream(spark, arguments.input, INTERACTIONS, _stream_settings(arguments))
     _follow(spark, arguments, retire_rated, ratings, _existing_table(spark, arguments.table))
 
 
 def _follow_model(spark: SparkSession, arguments: Arguments) -> None:
     """Retrain a saved model and republish its lists whenever arriving ratings show that it has gone stale."""
-    ratings = parquet_stream(spark, arguments.input, INTERACTIONS, arguments.files_per_batch)
+    ratings = parquet_stream(spark, arguments.input, INTERACTIONS, _stream_settings(arguments))
     _follow(spark, arguments, ModelRefresh(spark, load_model(spark, arguments.model), arguments.output).follow, ratings)
 
 
 def _follow(spark: SparkSession, arguments: Arguments, job: Callable, *inputs) -> None:
-    job(*inputs, StreamOptions(arguments.checkpoint, arguments.interval))
+    job(*inputs, _stream_settings(arguments))
     if arguments.interval:
         spark.streams.awaitAnyTermination()
 
@@ -152,6 +152,10 @@ def _training_settings(arguments: Arguments) -> training.TrainingSettings:
     return training.TrainingSettings(als, arguments.test_ratio, arguments.top_n)
 
 
+def _stream_settings(arguments: Arguments) -> StreamOptions:
+    return StreamOptions(arguments.checkpoint, arguments.interval, arguments.files_per_batch)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemill", description="Every path may be local or a URI.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -184,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command("follow-reviews", _follow_reviews, _stream_options, input=inbox, output="the folder for all outputs")
     command("follow-documents", _follow_documents, _stream_options, input=inbox, table=table, quarantine=rejects)
     command("follow-ratings", _follow_ratings, _stream_options, input=inbox, table=table)
-    command("follow-model", _follow_model, _stream_options, input=inbox, model="a saved model", output="the job's folder")
+    command("follow-model", _follow_model, _stream_options, input=inbox, model="a saved model", output="a work folder")
     return parser
 
 

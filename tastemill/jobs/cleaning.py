@@ -23,11 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningSettings:
-    """The activity thresholds, and optionally how many of the first raw lines to read."""
+    """The activity thresholds, and how many of the first raw lines to read, where 0 means all."""
 
     min_user_reviews: int = reviews.MIN_REVIEWS
     min_product_reviews: int = reviews.MIN_REVIEWS
-    max_lines: int | None = None
+    max_lines: int = 0
 
     def __post_init__(self) -> None:
         require_positive("min_user_reviews", self.min_user_reviews)
@@ -126,7 +126,7 @@ def _old_and_new(old: DataFrame, added: DataFrame) -> DataFrame:
     return old.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def _read(spark: SparkSession, path: str, max_lines: int | None) -> DataFrame:
+def _read(spark: SparkSession, path: str, max_lines: int) -> DataFrame:
     raw = read_reviews(spark, path)
     if not max_lines:
         return raw

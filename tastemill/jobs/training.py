@@ -87,7 +87,8 @@ def quarantine_ratings(spark: SparkSession, input_path: str, quarantine_path: st
 
 def _report_refused_files(headers: DataFrame, strict: bool) -> None:
     # At most eight rows: one for each set of missing columns.
-    groups = headers.groupBy("missing_columns").agg(F.count("*").alias("n"), F.min("file_name").alias("first")).collect()
+    by_lack = headers.groupBy("missing_columns")
+    groups = by_lack.agg(F.count("*").alias("n"), F.min("file_name").alias("first")).collect()
     complaints = sorted(
         f"Refused {group.n} file(s), such as {group.first}, for missing columns: {', '.join(group.missing_columns)}"
         for group in groups

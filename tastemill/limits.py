@@ -26,7 +26,7 @@ BROADCAST_BYTES = Limit("spark.tastemill.broadcastBytes", 64 << 20)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.tastemill.hotKeyRows", 100_000)
 
-# The most narrow rows, such as ratings or graph edges, that one task holds in memory.
+# The most ratings that one training task holds in memory.
 TASK_ROWS = Limit("spark.tastemill.taskRows", 4_000_000)
 
 # The most vectors in one shard of a catalog that is too large to broadcast.

@@ -25,7 +25,7 @@ _INT_LIMIT = 2**31
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """With ``implicit``, a positive rating ``r`` says that the user picked the product, with confidence ``1 + alpha r``."""
+    """With ``implicit``, a positive rating ``r`` means that the product was picked, with confidence ``1 + alpha r``."""
 
     rank: int = DEFAULT_RANK
     iterations: int = 10

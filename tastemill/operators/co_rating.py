@@ -106,7 +106,8 @@ def _meetings(entries: DataFrame, tile_side: int) -> DataFrame:
     tile = F.col("tile")
     along_row = F.sequence(row * F.col("width"), (row + 1) * F.col("width") - 1)
     along_column = F.sequence(column, F.col("height") * F.col("width") - 1, F.col("width"))
-    tiles = F.when(F.col("offered") & (F.col("height") > 1), F.array_union(along_row, along_column)).otherwise(along_row)
+    in_other_rows = F.col("offered") & (F.col("height") > 1)
+    tiles = F.when(in_other_rows, F.array_union(along_row, along_column)).otherwise(along_row)
     members = placed.withColumn("tile", F.explode(tiles)).select(
         "user_id",
         "tile",

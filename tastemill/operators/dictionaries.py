@@ -35,7 +35,8 @@ def encode(triples: DataFrame, dictionaries: DataFrame) -> DataFrame:
 def decode_documents(documents: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add the ``reviewer_id`` to each user's document and the ``asin`` to each of its entries."""
     entries = lookup_join(ranked_rows(documents), one_side(dictionaries, "product", "asin", "product_id"), "product_id")
-    lists = entries.groupBy("user_id").agg(in_rank_order(F.struct("product_id", "asin", "score")).alias("recommendations"))
+    entry = F.struct("product_id", "asin", "score")
+    lists = entries.groupBy("user_id").agg(in_rank_order(entry).alias("recommendations"))
     users = documents.select("user_id").join(one_side(dictionaries, "user", "reviewer_id", "user_id"), "user_id")
     return keep_all_users(users, lists)
 

@@ -68,7 +68,8 @@ def typed_fields(fields: DataFrame) -> DataFrame:
         reason = F.when(text[name] != "", "unconvertible").otherwise("missing")
         return F.when(F.col("value")[name].isNull(), F.array(F.lit(name), reason))
 
-    first_fault = F.when(F.col("accepted"), F.coalesce(*map(fault, RATING_COLUMNS))).otherwise(F.lit([None, "bad_header"]))
+    field_fault = F.coalesce(*map(fault, RATING_COLUMNS))
+    first_fault = F.when(F.col("accepted"), field_fault).otherwise(F.lit([None, "bad_header"]))
     kept = [name for name in fields.columns if name not in RATING_COLUMNS]
     return typed.select(*kept, "value.*", first_fault[0].alias("bad_field"), first_fault[1].alias("reason"))
 

@@ -72,7 +72,7 @@ def most_rated_unseen(users: DataFrame, pairs: DataFrame, top_n: int = 5) -> Dat
 
     Popularity is a model of rank one in which all users are alike, so the same search serves, at any history length.
     """
-    popularity = pairs.groupBy(F.col("product_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("features"))
+    popularity = pairs.groupBy("product_id").count().selectExpr("product_id AS id", "array(double(count)) AS features")
     alike = users.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("features"))
     matches = best_matches(alike, materialize(popularity), top_n, pairs.select(PAIR))
     return _as_lists(matches, "user_id", "array<struct<product_id:bigint,n_raters:bigint>>")

@@ -27,7 +27,8 @@ def answer_requests(stored: DataFrame, requests: DataFrame) -> DataFrame:
 
 def daily_hit_rate(stored: DataFrame, requests: DataFrame) -> DataFrame:
     """How each day's distinct requests end: without a document, with an invalid or an empty list, or answered."""
-    outcome = F.when(defect().isNotNull(), "invalid").when(F.size("recommendations") == 0, "empty").otherwise("answered")
+    is_empty = F.size("recommendations") == 0
+    outcome = F.when(defect().isNotNull(), "invalid").when(is_empty, "empty").otherwise("answered")
     # Counting per user and day first leaves the busiest user one row per day to join.
     demand = (
         requests.select("request_id", "user_id", F.to_date("requested_at").alias("request_date"))
@@ -40,7 +41,8 @@ def daily_hit_rate(stored: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
         for name in ("not_found", "invalid", "empty", "answered")
     ]
-    days = outcomes.fillna("not_found", "outcome").groupBy("request_date").agg(F.sum("count").alias("n_requests"), *counts)
+    by_day = outcomes.fillna("not_found", "outcome").groupBy("request_date")
+    days = by_day.agg(F.sum("count").alias("n_requests"), *counts)
     return days.withColumn("hit_rate", F.col("n_answered") / F.col("n_requests"))
 
 

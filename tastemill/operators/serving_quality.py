@@ -54,7 +54,7 @@ def audit_documents(stored: DataFrame, interactions: DataFrame, top_n: int = 5)
 
 
 def refresh_diff(stored: DataFrame, new_documents: DataFrame) -> DataFrame:
-    """How each user's products would change if ``new_documents``, one per user, replaced the table. Scores don't count."""
+    """How each user's products, not their scores, would change if ``new_documents``, one per user, were loaded."""
     served = first_per_user(stored, listed_products().alias("old"))
     both = served.join(new_documents.select("user_id", listed_products().alias("new")), "user_id", "full")
     old, new = or_empty("old"), or_empty("new")

@@ -20,7 +20,8 @@ review_objects AS (
 ),
 parsed_reviews AS (
     SELECT *, review ->> 'reviewerID' AS reviewer_id, review ->> 'asin' AS asin,
-        CASE WHEN regexp_full_match(review ->> 'overall', '{_DECIMAL}') THEN (review ->> 'overall')::DOUBLE END AS overall
+        CASE WHEN regexp_full_match(review ->> 'overall', '{_DECIMAL}')
+            THEN (review ->> 'overall')::DOUBLE END AS overall
     FROM review_objects
 ),
 delivered AS (
@@ -50,7 +51,8 @@ csv_text AS (
 csv_rows AS (
     SELECT *,
         CASE WHEN regexp_full_match(user_text, ' *[+-]?[0-9]+ *') THEN TRY_CAST(user_text AS INT) END AS user_id,
-        CASE WHEN regexp_full_match(product_text, ' *[+-]?[0-9]+ *') THEN TRY_CAST(product_text AS INT) END AS product_id,
+        CASE WHEN regexp_full_match(product_text, ' *[+-]?[0-9]+ *')
+            THEN TRY_CAST(product_text AS INT) END AS product_id,
         CASE WHEN regexp_full_match(rating_text, ' *{_DECIMAL} *') AND isfinite(TRY_CAST(rating_text AS FLOAT))
             THEN TRY_CAST(rating_text AS FLOAT) END AS rating,
         accepted AND user_id IS NOT NULL AND product_id IS NOT NULL AND rating IS NOT NULL AS is_valid
@@ -110,6 +112,7 @@ LAST_OUT = """
 last_out AS (
     SELECT user_id, product_id, rating,
         count(*) OVER (PARTITION BY user_id) > 1
-            AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, product_id DESC) = 1 AS is_test
+            AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, product_id DESC) = 1
+            AS is_test
     FROM pairs
 )"""

@@ -32,7 +32,8 @@ faults AS (
     FROM csv_rows WHERE NOT is_valid
 )
 SELECT line_id, file_name, fault[1] AS bad_field,
-    CASE WHEN NOT accepted THEN 'bad_header' WHEN trim(fault[2], ' ') <> '' THEN 'unconvertible' ELSE 'missing' END AS reason
+    CASE WHEN NOT accepted THEN 'bad_header'
+        WHEN trim(fault[2], ' ') <> '' THEN 'unconvertible' ELSE 'missing' END AS reason
 FROM faults
 """
 

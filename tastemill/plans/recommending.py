@@ -56,7 +56,8 @@ def top_users_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five nearest products in the model."""
-    return similarity.nearest_neighbours(read_table(spark, data_dir, "item_factors")).withColumnRenamed("id", "product_id")
+    products = read_table(spark, data_dir, "item_factors")
+    return similarity.nearest_neighbours(products).withColumnRenamed("id", "product_id")
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str, recall: float = 0.92) -> DataFrame:

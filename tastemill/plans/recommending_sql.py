@@ -94,5 +94,6 @@ closest AS (
     JOIN cosines USING (product_id, other_id)
     QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY round(cosine, 12) DESC, other_id) = 1
 )
-SELECT user_id, product_id, other_id AS because_of, cosine FROM served_pairs LEFT JOIN closest USING (user_id, product_id)
+SELECT user_id, product_id, other_id AS because_of, cosine
+FROM served_pairs LEFT JOIN closest USING (user_id, product_id)
 """

@@ -117,7 +117,9 @@ SELECT user_id, coalesce(best, []) AS recommendations FROM served LEFT JOIN list
 
 AUDIT_STORED_LISTS = f"""
 WITH {SERVED}, {PAIRS},
-repeating AS (SELECT store_id FROM stored_entries GROUP BY store_id HAVING count(product_id) > count(DISTINCT product_id)),
+repeating AS (
+    SELECT store_id FROM stored_entries GROUP BY store_id HAVING count(product_id) > count(DISTINCT product_id)
+),
 rising AS (
     SELECT store_id FROM stored_entries WHERE isfinite(score)
     QUALIFY score > lag(score) OVER (PARTITION BY store_id ORDER BY rank)
@@ -154,7 +156,9 @@ FROM ordered
 
 SERVED_RANKING_METRICS = f"""
 WITH {SERVED}, {PAIRS},
-relevant AS (SELECT DISTINCT user_id, product_id FROM valid JOIN served USING (user_id) WHERE rated_at::DATE > generated_at),
+relevant AS (
+    SELECT DISTINCT user_id, product_id FROM valid JOIN served USING (user_id) WHERE rated_at::DATE > generated_at
+),
 places AS (SELECT user_id, product_id, min(rank) AS place FROM served_entries WHERE rank <= 5 GROUP BY ALL),
 users AS (
     SELECT user_id, count(*) AS n_relevant, count(place)::INT AS n_hits, coalesce(sum(1 / log2(place + 1)), 0) AS gain

@@ -57,7 +57,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout error of one model, and the size and error of the final one, which is fitted on everything and saved."""
+    """The holdout error of one model, and the size and error of the final one, fitted on everything and saved."""
     ratings = materialize(current_matrix(spark, data_dir))
     trained = training.train_with_holdout(ratings)
     model = _saved(trained.model)
@@ -103,7 +103,8 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's users in eight segments of like taste."""
-    return taste_segments(read_table(spark, data_dir, "user_factors")).drop("features").withColumnRenamed("id", "user_id")
+    segments = taste_segments(read_table(spark, data_dir, "user_factors"))
+    return segments.drop("features").withColumnRenamed("id", "user_id")
 
 
 def _fitted_vectors(ratings: DataFrame, settings: AlsSettings) -> DataFrame:

@@ -5,5 +5,9 @@ from pyspark.sql import SparkSession
 
 def build_session(name: str = "tastemill", settings: dict[str, str] | None = None) -> SparkSession:
     """Master, memory, shuffle partitions and the checkpoint folder come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

@@ -129,7 +129,7 @@ class KeyedTable(AppendTable):
         return self.append(rows, tag)
 
     def read(self, before: str = "", matching: DataFrame | Column | None = None) -> DataFrame:
-        """The current rows. ``matching``, a table of key values or a condition on keys, narrows the read at the scan."""
+        """The current rows. ``matching``, a table of key values or a condition on keys, narrows the scan."""
         writes = self._live_writes(before)
         if not writes:
             return self._scan([])
@@ -144,7 +144,8 @@ class KeyedTable(AppendTable):
         if wanted is not None:
             current = replace(hot, keys=wanted.columns).join(current, wanted, "left_semi")
         if writes[1:]:
-            changes = narrowed(self._scan(writes[1:])).select(*self.key, F.struct("*").alias("row"), "_metadata.file_path")
+            changes = narrowed(self._scan(writes[1:]))
+            changes = changes.select(*self.key, F.struct("*").alias("row"), "_metadata.file_path")
             if wanted is not None:
                 changes = changes.join(wanted, wanted.columns, "left_semi")
             newest = changes.groupBy(self.key).agg(F.max_by("row", "file_path").alias("row")).select("row.*")

@@ -22,7 +22,8 @@ def matrix_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def changed_pairs(interactions: DataFrame) -> DataFrame:
     """For each pair that a batch touches, the mean, number and last date of all its ratings so far."""
-    return ratings_matrix(interactions, F.count("*").alias("n_rows"), F.to_date(F.max("rated_at")).alias("last_rated_on"))
+    last_day = F.to_date(F.max("rated_at")).alias("last_rated_on")
+    return ratings_matrix(interactions, F.count("*").alias("n_rows"), last_day)
 
 
 def keep_ratings_matrix(interactions: DataFrame, matrix: KeyedTable, options: StreamOptions) -> StreamingQuery:
@@ -50,8 +51,9 @@ def keep_weekly_top(
     )
 
     def handle(changed: DataFrame, tag: str) -> None:
-        listed = weeks.read(before=tag, matching=changed.select("week_start")).select("week_start", F.inline("products"))
-        contenders = changed.union(listed).groupBy("week_start", "product_id").agg(F.max("n_ratings").alias("n_ratings"))
+        lists = weeks.read(before=tag, matching=changed.select("week_start"))
+        old_and_new = lists.select("week_start", F.inline("products")).union(changed)
+        contenders = old_and_new.groupBy("week_start", "product_id").agg(F.max("n_ratings").alias("n_ratings"))
         best = top_per_group(contenders, ["week_start"], [F.desc("n_ratings"), "product_id"], top_n)
         products = in_rank_order(F.struct("product_id", "n_ratings")).alias("products")
         weeks.upsert(best.groupBy("week_start").agg(products), tag)
@@ -90,7 +92,8 @@ def watch_model_error(
 
 
 def user_vectors_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "user_id bigint, n_pairs bigint, features array<float>, loss double", key=["user_id"])
+    schema = "user_id bigint, n_pairs bigint, features array<float>, loss double"
+    return KeyedTable(spark, path, schema, key=["user_id"])
 
 
 def keep_user_vectors(

@@ -11,13 +11,22 @@ from tastemill.operators.reviews import MIN_REVIEWS, is_complete, parse_review_l
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import AppendTable, KeyedTable
-from tastemill.streaming.runner import StreamOptions, first_arrivals, process_batches, start, write_batches
+from tastemill.streaming.runner import (
+    StreamOptions,
+    first_arrivals,
+    parquet_stream,
+    process_batches,
+    start,
+    write_batches,
+)
 
 _PARSED_LINES = "file_name string, line string, user_id string, product_id string, rating double, status string"
 _WAITING_USERS = "user_id string, is_active boolean, held array<struct<product_id:string,rating:double>>"
 
 
-def ingest_reviews(lines: DataFrame, triples: AppendTable, landing_path: str, options: StreamOptions) -> StreamingQuery:
+def ingest_reviews(
+    lines: DataFrame, triples: AppendTable, landing_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Append each complete triple of the arriving JSON lines to ``triples`` once, however much later it comes again.
 
     A first query parses the lines into a landing table, in which only bad lines keep their text; see
@@ -27,7 +36,7 @@ def ingest_reviews(lines: DataFrame, triples: AppendTable, landing_path: str, op
     parsed = parse_review_lines(lines.select("file_name", "line"))
     writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", landing_path)
     start(writer, spark, options.step("parse"))
-    good = spark.readStream.schema(_PARSED_LINES).parquet(landing_path).where("status = 'ok'")
+    good = parquet_stream(spark, landing_path, _PARSED_LINES, options).where("status = 'ok'")
     return write_batches(first_arrivals(good.select(RATING_COLUMNS)), triples, options.step("distinct"))
 
 
@@ -83,6 +92,10 @@ def keep_daily_stats(
     changed = (
         reviews.dropna(subset=["reviewer_id", "asin", "overall", "review_time"])
         .groupBy(F.to_date("review_time").alias("review_date"))
-        .agg(F.count("*").alias("n_reviews"), F.avg("overall").alias("mean_rating"), F.count_if(is_late).alias("n_late"))
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.avg("overall").alias("mean_rating"),
+            F.count_if(is_late).alias("n_late"),
+        )
     )
     return write_batches(changed, days, options)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tastemill.sources import filesystem
 from tastemill.sources.scratch import materialize, scratch_scope
@@ -24,32 +24,34 @@ _STATE_DEFAULTS = {
 }
 _starting = threading.Lock()
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """Where a job keeps its progress, and how it is triggered.
 
     With an ``interval`` such as '1 minute', the job runs until it is stopped. Without one, it works off the input
-    that has arrived and returns when that is done.
+    that has arrived and returns when that is done. ``files_per_batch`` keeps a backlog from becoming one huge batch.
     """
 
     checkpoint: str
     interval: str | None = None
+    files_per_batch: int | None = None
 
     def step(self, name: str) -> "StreamOptions":
         """The options for one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: str, options: StreamOptions) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, or of one such file."""
-    reader = _file_reader(spark, path, files_per_batch).schema(schema)
-    return reader.parquet(_as_pattern(spark, path))
+    return _file_reader(spark, path, options).schema(schema).parquet(_as_pattern(spark, path))
 
 
-def text_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def text_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:
     """The ``file_name`` and ``line`` of the text files that arrive in a folder."""
-    lines = _file_reader(spark, path, files_per_batch).text(_as_pattern(spark, path))
+    lines = _file_reader(spark, path, options).text(_as_pattern(spark, path))
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
@@ -86,7 +88,7 @@ def write_batches(rows: DataFrame, table: AppendTable, options: StreamOptions) -
     return _for_each_batch(rows, deliver, options)
 
 
-def process_batches(rows: DataFrame, handle: Callable[[DataFrame, str], None], options: StreamOptions) -> StreamingQuery:
+def process_batches(rows: DataFrame, handle: BatchHandler, options: StreamOptions) -> StreamingQuery:
     """Call ``handle(batch, tag)`` for each batch, which it may read as often as it likes.
 
     After a stop, the last batch may come again with the same tag. The handler stays exactly-once by writing to
@@ -102,7 +104,7 @@ def process_batches(rows: DataFrame, handle: Callable[[DataFrame, str], None], o
     return _for_each_batch(rows, deliver, options)
 
 
-def _for_each_batch(rows: DataFrame, deliver: Callable[[DataFrame, str], None], options: StreamOptions) -> StreamingQuery:
+def _for_each_batch(rows: DataFrame, deliver: BatchHandler, options: StreamOptions) -> StreamingQuery:
     spark = rows.sparkSession
     # Batch numbers start again with each checkpoint, so a tag also names the checkpoint.
     id_path = f"{options.checkpoint}/writer_id"
@@ -114,9 +116,10 @@ def _for_each_batch(rows: DataFrame, deliver: Callable[[DataFrame, str], None],
     return start(writer, spark, options)
 
 
-def _file_reader(spark: SparkSession, path: str, files_per_batch: int | None):
+def _file_reader(spark: SparkSession, path: str, options: StreamOptions) -> DataStreamReader:
     filesystem.require_input(spark, path)
-    return spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", options.files_per_batch) if options.files_per_batch else reader
 
 
 def _as_pattern(spark: SparkSession, path: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.functions.columns import or_empty
 from tastemill.operators import documents
 from tastemill.operators.frames import union_batches
-from tastemill.operators.joins import broadcast_if_small, salted_join
+from tastemill.operators.joins import fits_broadcast, salted_join
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ordering import require_positive
 from tastemill.operators.ratings import valid_ratings
@@ -49,10 +49,12 @@ def retire_rated(interactions: DataFrame, serving: KeyedTable, options: StreamOp
         lists = materialize(documents.served_lists(current, "store_id", "generated_at", "line_id", "n_removed"))
         # Only listed products are gathered, so a user's row is no larger than their list, whatever they rated.
         listed = lists.select("user_id", F.explode(documents.listed_products()).alias("product_id"))
-        retired = listed.join(rated.distinct(), PAIR).groupBy("user_id").agg(F.collect_set("product_id").alias("retired"))
-        kept = F.filter("recommendations", lambda entry: ~F.array_contains("retired", entry.product_id).eqNullSafe(True))
+        hits = listed.join(rated.distinct(), PAIR)
+        retired = hits.groupBy("user_id").agg(F.collect_set("product_id").alias("retired"))
+        kept = F.filter("recommendations", lambda e: ~F.array_contains("retired", e.product_id).eqNullSafe(True))
         n_removed = F.coalesce("n_removed", F.lit(0)) + F.size("recommendations") - F.size(kept)
-        serving.upsert(lists.join(retired, "user_id").withColumns({"recommendations": kept, "n_removed": n_removed}), tag)
+        changed = lists.join(retired, "user_id").withColumns({"recommendations": kept, "n_removed": n_removed})
+        serving.upsert(changed, tag)
 
     return process_batches(valid_ratings(interactions).select(PAIR), handle, options)
 
@@ -74,7 +76,9 @@ def answer_from_model(
 
     def handle(arrived: DataFrame, tag: str) -> None:
         users = materialize(arrived.select("user_id").dropna().distinct())
-        seen = valid_ratings(interactions).select(PAIR).distinct().join(broadcast_if_small(users), "user_id", "left_semi")
+        seen = valid_ratings(interactions)
+        if fits_broadcast(users):
+            seen = seen.join(F.broadcast(users), "user_id", "left_semi")
         lists = recommend_for(model, users, seen, top_n)
         answered = salted_join(arrived, lists, "user_id", "left").withColumns(
             {"user_known": F.col("recommendations").isNotNull(), "product_ids": or_empty("recommendations.product_id")}
@@ -123,7 +127,8 @@ def match_conversions(
             table.read(before=tag).where(F.col("period").between(first - 1, last + 1))
             for table in (offers, spans, conversions)
         )
-        found = _converted(new_offers, old_spans.union(new_spans), window).union(_converted(old_offers, new_spans, window))
+        found = _converted(new_offers, old_spans.union(new_spans), window)
+        found = found.union(_converted(old_offers, new_spans, window))
         conversions.append(found.distinct().join(recorded, ["request_id", "product_id"], "left_anti"), tag)
 
     events = union_batches(

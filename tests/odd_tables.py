@@ -31,7 +31,7 @@ ODD_REVIEW_LINES = [
     '{"reviewerID": "U1", "asin": "P1", "overall": 1.25',
     '{"reviewerID": "U1", "asin": "P1", "overall": 1.75},',
     '{"reviewerid": "U1", "ASIN": "P1", "overall": 1}',
-    ' {"style": {"asin": "inner"}, "asin": "\\u00e9\\n", "reviewerID": "\\ud83c\\udf21", "overall": 25e-1, "vote": "1,024"} ',
+    ' {"style": {"asin": "x"}, "asin": "\\u00e9\\n", "reviewerID": "\\ud83c\\udf21", "overall": 25e-1, "vote": "1,0"} ',
 ]
 ODD_EXPORT_LINES = [
     '{"user_id": "101", "recommendations": []}',
@@ -54,7 +54,8 @@ CSV_HEADERS = {
     "short.csv": "product_id",
     "blank_header.csv": " ",
 }
-ODD_CSV_IDS = ["007", "+7", "-7", " 7 ", '"7"', "7.0", "id7", "", '""', " ", "2147483647", "2147483648", "-2147483648", "٧"]
+ODD_CSV_IDS = ["007", "+7", "-7", " 7 ", '"7"', "7.0", "id7", "", '""', " "]
+ODD_CSV_IDS += ["2147483647", "2147483648", "-2147483648", "٧"]
 ODD_CSV_RATINGS = ["4.0e0", ".5", "5.", " 3 ", '"2.5"', "NaN", "Infinity", "1e39", "4f", "0x1p2", '"4,5"', "", "n/a"]
 
 
@@ -68,13 +69,13 @@ def write_table(rows: list[tuple], name: str, path: Path | str) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
 
 
-def write_tables(tables: dict[str, list[tuple]], folder: Path) -> str:
-    """Write each table as a folder of two files."""
+def write_tables(tables: dict[str, list[tuple]], folder: Path, n_files: int = 2) -> str:
+    """Write each table as a folder of files."""
     for name, rows in tables.items():
         target = Path(table_path(str(folder), name))
         target.mkdir(parents=True)
-        for part in range(2):
-            write_table(rows[part::2], name, target / f"part-{part}.parquet")
+        for part in range(n_files):
+            write_table(rows[part::n_files], name, target / f"part-{part}.parquet")
     return str(folder)
 
 
@@ -112,7 +113,10 @@ class _Maker:
             triples += [(f"climber{rung}", f"rung{rung + 1}" if rung < 4 else "P1", stars) for stars in (1.0, 2.0, 3.0)]
         triples += [("alone", "alone", 1.0)]
         self.rng.shuffle(triples)
-        return [(*row, self.mostly(True, None, False), "s", None, self.mostly(self.moment()), self.moment()) for row in triples]
+        return [
+            (*row, self.mostly(True, None, False), "s", None, self.mostly(self.moment()), self.moment())
+            for row in triples
+        ]
 
     def review_lines(self) -> list[tuple]:
         lines = [
@@ -198,7 +202,7 @@ class _Maker:
         return self.numbered([(None, line) for line in lines + lines[:5] + BROKEN_JSON + ODD_EXPORT_LINES])
 
     def lookups(self) -> list[tuple]:
-        rows = [(2**40 + number, self.mostly(self.skewed(USERS), None, 4242, 9000), self.moment()) for number in range(160)]
+        rows = [(2**40 + n, self.mostly(self.skewed(USERS), None, 4242, 9000), self.moment()) for n in range(160)]
         rows += [(number, None, JULY) for number in range(50)] + rows[:1] * 80 + rows[:20]
         self.rng.shuffle(rows)
         return rows

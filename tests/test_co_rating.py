@@ -14,7 +14,7 @@ def every_pair(pairs, top_n, min_both):
     for user, product in pairs:
         raters[product].add(user)
     for product, own in raters.items():
-        partners = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in raters.items()]
+        partners = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in raters.items()]
         partners = [partner for partner in partners if partner[0] != product and partner[1] >= min_both]
         for rank, partner in enumerate(sorted(partners, key=lambda p: (-p[2], p[0]))[:top_n], 1):
             yield product, rank, *partner

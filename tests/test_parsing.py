@@ -35,7 +35,8 @@ def test_strip_removes_all_kinds_of_white_space(spark):
 
 def test_csv_fields_undo_a_csv_writer(spark):
     rng, expected = random.Random(0), {}
-    records = [["".join(rng.choices('a ,"\\é', k=rng.randrange(5))) for _ in range(rng.randint(1, 5))] for _ in range(500)]
+    fields = ["".join(rng.choices('a ,"\\é', k=rng.randrange(5))) for _ in range(1_500)]
+    records = [rng.sample(fields, rng.randint(1, 5)) for _ in range(500)]
     for record in [*records, ['x,"' * 50_000, "end"]]:
         line = io.StringIO()
         csv.writer(line, lineterminator="", quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
@@ -44,7 +45,9 @@ def test_csv_fields_undo_a_csv_writer(spark):
 
 
 def test_only_one_whole_json_object_is_accepted(spark):
-    valid = {'{"a": "x"}': ("x",), ' {"b": [1, {"a": 2}], "a": "\\u00e9"}\r': ("é",), "{}": (None,), '{"A": "x"}': (None,)}
-    broken = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{"a": "y"}', '[{"a": "x"}]', "null", "{'a': 'x'}", '{"a": NaN}', ""]
+    valid = {'{"a": "x"}': ("x",), ' {"b": [1, {"a": 2}], "a": "\\u00e9"}\r': ("é",)}
+    valid |= {"{}": (None,), '{"A": "x"}': (None,)}
+    broken = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{"a": "y"}', '[{"a": "x"}]']
+    broken += ["null", "{'a': 'x'}", '{"a": NaN}', ""]
     expected = valid | dict.fromkeys(broken)
     assert applied(spark, lambda line: json_object(line, "a string"), expected) == expected

@@ -64,7 +64,8 @@ def test_nearly_best_products_are_unrated_and_nearly_best(request, spark, data):
     exact = brute_force.best_matches({user: users[user] for user, _ in seen if user in users}, products, 5, seen)
 
     found = rows(recommending.approx_recommend_unseen(spark, data_dir))
-    assert [row[:2] for row in found] == [(user, rank + 1) for user in sorted(exact) for rank in range(len(exact[user]))]
+    places = [(user, rank + 1) for user in sorted(exact) for rank in range(len(exact[user]))]
+    assert [row[:2] for row in found] == places
     assert not any((user, product) in seen for user, _, product, _ in found)
     assert all(score == pytest.approx(users[user] @ products[product]) for user, _, product, score in found)
     assert np.mean([score >= exact[user][-1][1] for user, _, _, score in found]) >= 0.9
@@ -80,7 +81,9 @@ def test_similar_users_are_other_users_and_nearly_the_closest(request, spark, da
     found = rows(recommending.approx_similar_users(spark, data_dir))
     assert [row[:2] for row in found] == [(user, rank) for user in sorted(units) for rank in range(1, 6)]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert all(user != other and cosine == pytest.approx(units[user] @ units[other]) for user, _, other, cosine in found)
+    for user, _, other, cosine in found:
+        assert user != other
+        assert cosine == pytest.approx(units[user] @ units[other])
     assert np.mean([cosine >= exact[user][-1][1] - 1e-6 for user, _, _, cosine in found]) >= 0.8
 
 

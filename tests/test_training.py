@@ -85,7 +85,8 @@ def test_holdout_predictions_are_null_only_for_untrained_ids(spark, sample):
     users, products = ({row[side] for row in train} for side in (0, 1))
     assert all((row[4] is not None) == (row[0] in users and row[1] in products) for row in found)
 
-    train, test = (np.array([(r[2], r[4]) for r in found if r[3] == side and r[4] is not None]) for side in (False, True))
+    scored = [row for row in found if row[4] is not None]
+    train, test = (np.array([(row[2], row[4]) for row in scored if row[3] == side]) for side in (False, True))
     train_error, test_error = (math.sqrt(np.mean(np.diff(side) ** 2)) for side in (train, test))
     assert train_error < test_error < 0.8 * math.sqrt(np.mean((test[:, 0] - train[:, 0].mean()) ** 2))
 
@@ -154,12 +155,14 @@ def test_folded_in_vectors_are_the_exact_minimisers(request, session, data):
     data_dir, expected = request.getfixturevalue(data), []
     pairs = brute_force.read_pairs(data_dir)
     users, products = (brute_force.read_vectors(data_dir, name) for name in ("user_factors", "item_factors"))
-    for side, own, fixed, rated in (("user", users, products, pairs), ("product", products, users, brute_force.flipped(pairs))):
+    by_side = {"user": (users, products, pairs), "product": (products, users, brute_force.flipped(pairs))}
+    for side, (own, fixed, rated) in by_side.items():
         new = [pair for pair in rated if pair[0] not in own]
         histories = brute_force.histories(new, fixed)
         for key, x in brute_force.solve_side(new, fixed).items():
             expected.append((side, key, len(histories[key][1]), x.tolist(), float(brute_force.loss(x, histories[key]))))
-    assert_same_rows(rows(training.fold_in_new_ids(request.getfixturevalue(session), data_dir)), expected, tolerance=1e-5)
+    found = training.fold_in_new_ids(request.getfixturevalue(session), data_dir)
+    assert_same_rows(rows(found), expected, tolerance=1e-5)
 
 
 def test_segments_are_tight_and_each_user_has_the_nearest_centre(spark, sample):
