@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.concurrency import concurrently
 from tastemill.functions.columns import total
 from tastemill.operators import profiling, reviews
 from tastemill.operators.dictionaries import build_dictionaries, encode, new_entries, one_side
@@ -58,18 +59,20 @@ def run_cleaning(
     cleaned = loaded.where(reviews.is_complete()).drop("copies")
     active = reviews.keep_active(cleaned, "user_id", settings.min_user_reviews)
     active = materialize(reviews.keep_active(active, "product_id", settings.min_product_reviews))
-    summary = profiling.summarize(active).first()
+    summary, dictionaries = concurrently(
+        spark, profiling.summarize(active).first, lambda: save_dictionaries(active, outputs.dictionaries)
+    )
     log.info("Rows after filtering: %d, of %d users and %d products", summary.n_interactions, *summary[:2])
 
-    dictionaries = save_dictionaries(active, outputs.dictionaries)
-    write_ratings_csv(encode(active, dictionaries), outputs.ratings)
-    _verify_csv(spark, outputs.ratings, summary.n_interactions)
-
-    write_summary_report(spark, summary, outputs.ratings, outputs.summary)
-    _write_report_table(profiling.rating_counts(active).orderBy("rating"), outputs.rating_distribution)
     top_ten = profiling.most_rated(active).withColumnRenamed("product_id", "asin")
-    named = top_ten.join(one_side(dictionaries, "product", "asin", "product_id"), "asin")
-    _write_report_table(named.select("rank", "product_id", "asin", "n_ratings").orderBy("rank"), outputs.top_products)
+    top_ten = top_ten.join(one_side(dictionaries, "product", "asin", "product_id"), "asin")
+    concurrently(
+        spark,
+        lambda: _write_verified_csv(encode(active, dictionaries), outputs.ratings, summary.n_interactions),
+        lambda: _write_report_table(profiling.rating_counts(active), outputs.rating_distribution),
+        lambda: _write_report_table(top_ten.select("rank", "product_id", "asin", "n_ratings"), outputs.top_products),
+    )
+    write_summary_report(spark, summary, outputs.ratings, outputs.summary)
     return outputs
 
 
@@ -135,15 +138,17 @@ def _read(spark: SparkSession, path: str, max_lines: int) -> DataFrame:
     return reviews.first_lines(read_lines(spark, path), max_lines)
 
 
-def _verify_csv(spark: SparkSession, path: str, expected_rows: int) -> None:
-    written = spark.read.csv(path, header=True)
-    n_rows = read_csv(spark, path, ENCODED_RATINGS).dropna().count()
-    if (written.columns, n_rows) != (RATING_COLUMNS, expected_rows):
-        raise RuntimeError(f"{path} holds {n_rows} rows of {written.columns}, not {expected_rows} of {RATING_COLUMNS}")
+def _write_verified_csv(ratings: DataFrame, path: str, expected_rows: int) -> None:
+    write_ratings_csv(ratings, path)
+    # This read fails on any file whose header does not name the declared columns.
+    written = read_csv(ratings.sparkSession, path, ENCODED_RATINGS)
+    n_rows = written.dropna().count()
+    if n_rows != expected_rows:
+        raise RuntimeError(f"{path} holds {n_rows} complete rows, not {expected_rows}")
     log.info("Verified %d rows of %s in %s", n_rows, ",".join(written.columns), path)
 
 
 def _write_report_table(rows: DataFrame, path: str) -> None:
-    filesystem.replacing(rows, path).csv(
+    filesystem.replacing(rows.orderBy(rows.columns[0]), path).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -17,7 +17,7 @@ from tastemill.jobs.publishing import load_export, serving_table
 from tastemill.jobs.training import TrainingSettings
 from tastemill.operators.dictionaries import decode_documents
 from tastemill.operators.documents import PUBLIC_COLUMNS
-from tastemill.operators.ratings import ratings_matrix
+from tastemill.operators.ratings import ratings_matrix, valid_ratings
 from tastemill.operators.recommend import recommendation_documents
 from tastemill.operators.training import train_with_holdout
 from tastemill.schemas import ENCODED_RATINGS
@@ -72,7 +72,10 @@ class FullRun:
         return {}
 
     def train(self) -> dict:
-        trained = train_with_holdout(ratings_matrix(self._ratings()), self.training.als, self.training.test_ratio)
+        # A cleaned rating can be too large for the model's floats.
+        ratings = valid_ratings(ratings_matrix(self._ratings()))
+        # One fit at a time, so that the holdout error is reported before the final fit is paid for.
+        trained = train_with_holdout(ratings, self.training.als, self.training.test_ratio, parallelism=1)
         save_model(trained.model, self.model_path)
         return {"n_train": trained.n_train, "n_test": trained.n_test, "holdout_rmse": trained.holdout_rmse}
 

@@ -16,7 +16,7 @@ from tastemill.operators.training import train_with_holdout
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources import filesystem
 from tastemill.sources.json_export import write_json_array
-from tastemill.sources.lines import read_lines
+from tastemill.sources.lines import read_lines, scan_lines
 from tastemill.sources.model_store import save_model
 from tastemill.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def load_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     A file that lacks a required column is refused with a warning; with ``strict``, or if that leaves no file, the job
     fails instead. It also fails if the path is missing or no valid row is left.
     """
-    lines = read_lines(spark, path)
+    lines = scan_lines(spark, path)
     headers = materialize(rating_csv.file_headers(lines))
     _report_refused_files(headers, strict)
     tally = materialize(rating_csv.tally_pairs(rating_csv.typed_fields(rating_csv.text_fields(lines, headers))))

@@ -8,6 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.concurrency import concurrently
 from tastemill.functions.columns import draw
 from tastemill.limits import TASK_ROWS
 from tastemill.operators.joins import lookup_join
@@ -15,7 +16,7 @@ from tastemill.operators.least_squares import alternate
 from tastemill.operators.model import DEFAULT_RANK, FactorModel
 from tastemill.operators.ordering import number_rows, require_positive
 from tastemill.operators.ratings import pair_counts
-from tastemill.schemas import PAIR, RATING_COLUMNS, SIDES
+from tastemill.schemas import PAIR, RATING_COLUMNS
 from tastemill.sources.scratch import enable_checkpoints, materialize
 
 log = logging.getLogger(__name__)
@@ -48,29 +49,23 @@ def fit_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
     so wider ids are renumbered for it, and a matrix with an id too heavy for a task is solved by aggregation instead.
     """
     ratings = materialize(ratings.where("rating > 0") if settings.implicit else ratings).select(RATING_COLUMNS)
-    sides = {
-        SIDES[side.side]: side
-        for side in pair_counts(ratings)
-        .groupBy("side")
-        .agg(
-            F.count("*").alias("n_ids"),
-            F.sum("n_pairs").alias("n_pairs"),
-            F.max("n_pairs").alias("heaviest"),
-            F.bool_and(F.col("id").between(-_INT_LIMIT, _INT_LIMIT - 1)).alias("narrow"),
-        )
-        .collect()
-    }
-    if not sides:
+    is_narrow = (F.bool_and(F.col(column).between(-_INT_LIMIT, _INT_LIMIT - 1)) for column in PAIR)
+    n_pairs, *narrow = ratings.agg(F.count("*"), *is_narrow).first()
+    if n_pairs == 0:
         raise ValueError("There is no valid rating to train on")
     task_rows = TASK_ROWS.get(ratings.sparkSession)
-    if any(side.heaviest > task_rows or side.n_ids > _INT_LIMIT for side in sides.values()):
+    if n_pairs > task_rows and _overloads_mllib(ratings, task_rows):
         log.info("Training by aggregation: an id has over %d ratings, or there are too many ids for MLlib", task_rows)
         return _fit_by_aggregation(ratings, settings)
 
     # The number of blocks decides the starting vectors. It follows from the data alone, so any cluster gives one model.
-    n_pairs = sides["user_id"].n_pairs
     n_blocks = math.ceil(max(n_pairs / task_rows, (n_pairs / 256) ** (1 / 3)))
-    return _fit_with_mllib(ratings, settings, n_blocks, [column for column in PAIR if not sides[column].narrow])
+    return _fit_with_mllib(ratings, settings, n_blocks, [column for column, fits in zip(PAIR, narrow) if not fits])
+
+
+def _overloads_mllib(ratings: DataFrame, task_rows: int) -> bool:
+    sides = pair_counts(ratings).groupBy("side").agg(F.max("n_pairs").alias("heaviest"), F.count("*").alias("n_ids"))
+    return not sides.where((F.col("heaviest") > task_rows) | (F.col("n_ids") > _INT_LIMIT)).isEmpty()
 
 
 def _fit_with_mllib(ratings: DataFrame, settings: AlsSettings, n_blocks: int, wide_columns: list[str]) -> FactorModel:
@@ -99,7 +94,11 @@ def _fit_with_mllib(ratings: DataFrame, settings: AlsSettings, n_blocks: int, wi
             factors = factors.toDF("code", "features").join(codes[column].toDF("id", "code"), "code")
         return materialize(factors.select(F.col("id").cast("bigint"), "features"))
 
-    users, products = with_real_ids(fitted.userFactors, "user_id"), with_real_ids(fitted.itemFactors, "product_id")
+    users, products = concurrently(
+        ratings.sparkSession,
+        lambda: with_real_ids(fitted.userFactors, "user_id"),
+        lambda: with_real_ids(fitted.itemFactors, "product_id"),
+    )
     return FactorModel(users, products, settings.rank)
 
 

@@ -4,7 +4,7 @@ Counting shared raters user by user costs the square of each history, which an a
 turn into the square of the catalog. So the heaviest users are never expanded into pairs:
 
 * Ordinary users are counted, in tiles of bounded size that are summed before the shuffle.
-* Each product carries the short list of its heavy raters, and their share of a pair's count is an intersection.
+* Each product carries a bit set of its heavy raters, and their share of a pair's count is an intersection.
 * A pair that only heavy users share is found through the lightest of them. Among that user's products, those with
   the same heavier raters differ only in popularity, so just the few least rated of each such class can be in
   anyone's top N, and only they are offered as partners.
@@ -40,24 +40,29 @@ def co_rated(
     pairs = materialize(pairs)
     heavy_users = materialize(_heaviest_users(pairs, tile_side, max_heavy_users))
     marked = pairs.join(F.broadcast(heavy_users), "user_id", "left")
+    n_heavy = heavy_users.count()
+    heavy = F.sort_array(F.collect_list("heavy_no"))
+    words = range(n_heavy // 64 + 1)
+    bits = F.array(*(F.expr(f"bit_or(if(heavy_no div 64 = {w}, shiftleft(1L, heavy_no % 64), 0))") for w in words))
     products = materialize(
         marked.groupBy("product_id")
-        .agg(F.count("*").alias("n_raters"), F.sort_array(F.collect_list("heavy_no")).alias("heavy"))
+        .agg(F.count("*").alias("n_raters"), heavy.alias("heavy"), bits.alias("bits"))
         .where(F.col("n_raters") >= min_both)
     )
 
     ordinary = lookup_join(marked.where("heavy_no IS NULL"), products.select("product_id"), "product_id", "left_semi")
     ordinary = ordinary.select("user_id", "product_id", F.lit(True).alias("offered"))
     links = _meetings(ordinary, tile_side).where("a < b").select("a", "b", F.lit(1).alias("counted"))
-    if heavy_users.count() >= min_both:
+    if n_heavy >= min_both:
         nominated = _meetings(materialize(_heavy_nominations(products, top_n, min_both)), tile_side).where("a != b")
         links = links.union(nominated.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(0)))
 
     candidates = links.groupBy("a", "b").agg(F.sum("counted").alias("counted"))
     for end in ("a", "b"):
-        candidates = lookup_join(candidates, products.toDF(end, f"raters_{end}", f"heavy_{end}"), end)
-        candidates = candidates.where(F.col("counted") + F.size(f"heavy_{end}") >= min_both)
-    n_both = F.col("counted") + F.size(F.array_intersect("heavy_a", "heavy_b"))
+        raters = products.select("product_id", "n_raters", "bits").toDF(end, f"raters_{end}", f"bits_{end}")
+        at_best = F.col("counted") + sum(F.bit_count(F.col(f"bits_{end}")[w]) for w in words)
+        candidates = lookup_join(candidates, raters, end).where(at_best >= min_both)
+    n_both = F.col("counted") + sum(F.expr(f"bit_count(bits_a[{w}] & bits_b[{w}])") for w in words)
     similar = (
         candidates.withColumn("n_both", n_both)
         .where(F.col("n_both") >= min_both)

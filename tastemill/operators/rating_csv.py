@@ -21,7 +21,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Case matters in a name, while order and extra columns don't. ``data_lines`` counts the later lines with text.
     """
     headers = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"),
+        F.min("line_id").alias("first_id"),
         F.min_by("line", "line_id").alias("line"),
         F.count_if(has_text("line")).alias("n"),
     )
@@ -33,7 +33,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         missing.alias("missing_columns"),
         (F.size(missing) == 0).alias("accepted"),
         (F.col("n") - has_text("line").cast("int")).alias("data_lines"),
-        "header_id",
+        F.struct(F.col("first_id").alias("line_id"), "line").alias("header"),
     )
 
 
@@ -42,10 +42,10 @@ def text_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
 
     An empty or absent field is null. ``headers`` is the result of ``file_headers``, if that is at hand already.
     """
-    headers = file_headers(lines) if headers is None else headers
+    headers = materialize(file_headers(lines) if headers is None else headers)
     places = (F.array_position("header_names", name).cast("int").alias(f"{name}_at") for name in RATING_COLUMNS)
-    layouts = materialize(headers.select("file_name", "header_id", "accepted", *places))
-    data = lookup_join(lines, layouts, "file_name", rescan=True).where("line_id != header_id").where(has_text("line"))
+    data = lookup_join(lines, headers.select("file_name", "header", "accepted", *places), "file_name", rescan=True)
+    data = data.where((F.struct("line_id", "line") != F.col("header")) & has_text("line"))
 
     def field(name: str) -> Column:
         return F.nullif(unquote(F.get("fields", F.col(f"{name}_at") - 1)), F.lit("")).alias(name)

@@ -1,14 +1,14 @@
 """Training with held-out ratings: one holdout, a grid of settings, or cross-validation."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.concurrency import concurrently
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.evaluation import evaluate, rmse
 from tastemill.operators.frames import literal_rows
@@ -32,8 +32,12 @@ def train_with_holdout(
 ) -> TrainedModel:
     """Measure the holdout error of one model and deliver another, fitted on everything."""
     split = random_split(ratings, test_ratio, settings.seed)
-    fits = [lambda: evaluate(fit_model(split.train, settings), split.test), lambda: fit_model(split.ratings, settings)]
-    holdout, model = _concurrently(ratings.sparkSession, lambda fit: fit(), fits, parallelism)
+    holdout, model = concurrently(
+        ratings.sparkSession,
+        lambda: evaluate(fit_model(split.train, settings), split.test),
+        lambda: fit_model(split.ratings, settings),
+        at_most=parallelism,
+    )
     return TrainedModel(model, split.n_train, split.n_test, holdout.n_scored, holdout.rmse)
 
 
@@ -62,7 +66,7 @@ def grid_search(
         return tried.rank, tried.reg_param, split.n_train + split.n_test, *errors
 
     grid = [replace(settings, rank=rank, reg_param=reg) for rank in sorted(ranks) for reg in sorted(reg_params)]
-    trials = _concurrently(ratings.sparkSession, trial, grid, parallelism)
+    trials = concurrently(ratings.sparkSession, *(partial(trial, tried) for tried in grid), at_most=parallelism)
     best = min(trials, key=lambda row: row[-1] or 0.0)
     return literal_rows(
         ratings.sparkSession,
@@ -89,13 +93,6 @@ def cross_validate(
 
     return literal_rows(
         ratings.sparkSession,
-        _concurrently(ratings.sparkSession, trial, range(1, n_folds + 1), parallelism),
+        concurrently(ratings.sparkSession, *(partial(trial, no) for no in range(1, n_folds + 1)), at_most=parallelism),
         "fold_no int, n_pairs bigint, n_test bigint, n_scored bigint, rmse double, baseline_rmse double",
     )
-
-
-def _concurrently(spark: SparkSession, job: Callable, inputs: Iterable, parallelism: int) -> list:
-    """Submit independent fits side by side, so that one fills the cores that another leaves idle between stages."""
-    with ThreadPoolExecutor(parallelism) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
-        return [future.result() for future in started]

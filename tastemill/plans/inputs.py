@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.jobs.publishing import serving_table
 from tastemill.operators.ratings import ratings_matrix
 from tastemill.operators.reviews import distinct_triples, filter_activity
-from tastemill.sources.scratch import scratch_path
 from tastemill.sources.stored_table import KeyedTable
 from tastemill.sources.tables import read_table
 
@@ -22,8 +21,9 @@ def current_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_matrix(read_table(spark, data_dir, "interactions"))
 
 
-def stored_serving_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """A writable copy of the stored documents, so that the data folder itself is never changed."""
-    table = serving_table(spark, scratch_path(spark, "serving"))
-    table.append(read_table(spark, data_dir, "stored_docs"))
+def stored_serving_table(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
+    """The serving table at ``path``, which starts as the stored documents. The data folder itself is never changed."""
+    table = serving_table(spark, path)
+    if not table.exists():
+        table.append(read_table(spark, data_dir, "stored_docs"))
     return table

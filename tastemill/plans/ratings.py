@@ -21,7 +21,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV file's header, and which required columns it lacks."""
-    return rating_csv.file_headers(read_table(spark, data_dir, "rating_lines")).drop("header_id")
+    return rating_csv.file_headers(read_table(spark, data_dir, "rating_lines")).drop("header")
 
 
 def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

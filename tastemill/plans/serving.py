@@ -14,14 +14,15 @@ from tastemill.sources.tables import read_table, table_path
 
 def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the waiting export has replaced all of its documents."""
-    table = stored_serving_table(spark, data_dir)
+    table = stored_serving_table(spark, data_dir, scratch_path(spark, "serving"))
     publishing.load_export(spark, table_path(data_dir, "export_lines"), table.path, scratch_path(spark, "rejected"))
     return table.read().select(documents.PUBLIC_COLUMNS)
 
 
 def upsert_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list after the waiting export has been merged into the serving table, and what happened to it."""
-    table, export = stored_serving_table(spark, data_dir), table_path(data_dir, "export_lines")
+    table = stored_serving_table(spark, data_dir, scratch_path(spark, "serving"))
+    export = table_path(data_dir, "export_lines")
     return publishing.merge_export(spark, export, table.path, scratch_path(spark, "rejected"))
 
 

@@ -33,9 +33,12 @@ def train_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviews_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from the review archive to the serving table, and return its documents with their raw ids."""
-    run = FullRun(spark, table_path(data_dir, "reviews"), scratch_path(spark, "run"))
+def reviews_to_serving(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run every stage from the review archive to the serving table, and return its documents with their raw ids.
+
+    Called again with the same ``work_dir``, it goes on from the first unfinished stage.
+    """
+    run = FullRun(spark, table_path(data_dir, "reviews"), work_dir or scratch_path(spark, "run"))
     run.run()
     list_size = F.size("recommendations").alias("list_size")
     return run.served_with_raw_ids().select("user_id", "reviewer_id", list_size, "recommendations")

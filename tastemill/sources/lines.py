@@ -39,6 +39,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("counter") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, but without its pass over the files: ``line_id`` only tells each file's first line."""
+    filesystem.require_input(spark, path)
+    if is_parquet(spark, path):
+        return spark.read.schema(LINES).parquet(path)
+    line_id = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    return spark.read.text(path).select(line_id, "_metadata.file_path", "value").toDF("line_id", "file_name", "line")
+
+
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Raw reviews in no particular order: the rows of a Parquet archive, or the ``line`` of each JSON Lines review."""
     filesystem.require_input(spark, path)

@@ -1,6 +1,6 @@
 """Jobs that keep the serving side current: arriving documents, requests and ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +17,8 @@ from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import AppendTable, KeyedTable
 from tastemill.streaming.runner import StreamOptions, first_arrivals, process_batches
 
-_OFFERS = "request_id bigint, user_id bigint, product_id bigint, period bigint, at bigint"
-_RATING_SPANS = "user_id bigint, product_id bigint, period bigint, first_at bigint, last_at bigint"
+_OFFERS = "request_id bigint, user_id bigint, product_id bigint, period bigint, at timestamp_ntz"
+_RATING_SPANS = "user_id bigint, product_id bigint, period bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 
 
 def rejected_lines_table(spark: SparkSession, path: str) -> AppendTable:
@@ -108,7 +108,7 @@ def match_conversions(
     would be in a stream-stream join.
     """
     require_positive("within_hours", within_hours)
-    spark, window = requests.sparkSession, within_hours * 3_600_000_000
+    spark, window = requests.sparkSession, F.make_dt_interval(hours=F.lit(within_hours))
     served = materialize(documents.served_pairs(stored))
     offers = AppendTable(spark, f"{options.checkpoint}/offers", _OFFERS, sort_by=["period"])
     spans = AppendTable(spark, f"{options.checkpoint}/rating_spans", _RATING_SPANS, sort_by=["period"])
@@ -137,15 +137,15 @@ def match_conversions(
             valid_ratings(interactions).select(*PAIR, F.col("rated_at").alias("at")),
         ]
     ).dropna(subset=["user_id", "at"])
-    timed = events.withColumn("at", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', at)"))
-    return process_batches(timed.withColumn("period", F.expr(f"at div {window}")), handle, options)
+    period = F.call_function("div", F.expr("at - TIMESTAMP_NTZ '0001-01-01'"), window)
+    return process_batches(events.withColumn("period", period), handle, options)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*PAIR, "period").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
-def _converted(offers: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+def _converted(offers: DataFrame, spans: DataFrame, window: Column) -> DataFrame:
     reaches = offers.withColumn("reach", F.explode(F.array("period", F.col("period") + 1)))
     met = salted_join(reaches, _merge_spans(spans).withColumnRenamed("period", "reach"), [*PAIR, "reach"])
     in_window = (F.col("last_at") > F.col("at")) & (F.col("first_at") <= F.col("at") + window)

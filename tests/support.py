@@ -1,9 +1,7 @@
 """Helpers that the tests share."""
 
-import io
 import math
 import os
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,9 +34,7 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -22,11 +22,11 @@ def every_pair(pairs, top_n, min_both):
 
 @pytest.mark.parametrize(
     ("session", "min_both", "tile_side", "max_heavy_users"),
-    [("spark", 3, 12, 100), ("spark", 1, 12, 2), ("spark", 2, 1, 100), ("cramped", 3, 7, 5)],
+    [("spark", 3, 12, 100), ("spark", 1, 12, 2), ("spark", 2, 1, 500), ("cramped", 3, 7, 5)],
 )
 def test_partners_are_exact_with_many_heavy_users(request, session, min_both, tile_side, max_heavy_users):
     rng = random.Random(min_both)
-    sizes = [90, 90, 88, 70, 40, 40, 25, 14, *(rng.randint(1, 8) for _ in range(40))]
+    sizes = [90, 90, 88, 70, 40, 40, 25, 14, *(rng.randint(1, 8) for _ in range(90))]
     pairs = [(user, product) for user, size in enumerate(sizes) for product in rng.sample(range(90), size)]
     table = literal_rows(request.getfixturevalue(session), pairs, "user_id bigint, product_id bigint")
     found = co_rating.co_rated(table, 4, min_both, tile_side, max_heavy_users)

@@ -1,6 +1,5 @@
 """The streaming jobs with their input in several batches, and with stops at the most awkward moments."""
 
-import functools
 import random
 from datetime import date, datetime, timedelta
 
@@ -24,7 +23,8 @@ from tests import brute_force
 from tests.odd_tables import make_rows, write_table, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows
 
-NOON = datetime(2025, 3, 5, 12)
+# A week later this time of day does not exist in the zone of the test session, whose clocks then go forward.
+MOMENT = datetime(2025, 3, 2, 2, 30)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def arriving(spark, tmp_path_factory):
 
 @pytest.fixture
 def options(tmp_path):
-    return StreamOptions(str(tmp_path / "state"))
+    return StreamOptions(str(tmp_path / "state"), files_per_batch=1)
 
 
 @pytest.fixture
@@ -53,14 +53,6 @@ def stops(monkeypatch):
     return made
 
 
-@pytest.fixture
-def restartable(monkeypatch, tmp_path):
-    """Let the ready-made queries take one file per batch and find their folders again when they are called anew."""
-    monkeypatch.setattr(streams, "scratch_path", lambda spark, label: str(tmp_path / label))
-    monkeypatch.setattr(streams, "stored_serving_table", functools.cache(streams.stored_serving_table))
-    monkeypatch.setattr(streams, "StreamOptions", functools.partial(StreamOptions, files_per_batch=1))
-
-
 def restarting(job, *arguments):
     for _ in range(5):
         try:
@@ -71,17 +63,15 @@ def restarting(job, *arguments):
     pytest.fail("The job kept writing the same batch")
 
 
-@pytest.mark.usefixtures("restartable")
 @pytest.mark.parametrize("name", [name.lower() for name in vars(streams_sql) if name.startswith("STREAM_")])
-def test_batches_and_stops_change_nothing(spark, arriving, stops, name):
-    result = restarting(getattr(streams, name), spark, arriving)
+def test_batches_and_stops_change_nothing(spark, arriving, options, stops, name):
+    result = restarting(getattr(streams, name), spark, arriving, options)
     assert stops
     assert_matches_sql(result, getattr(streams_sql, name.upper()), arriving)
 
 
-@pytest.mark.usefixtures("restartable")
-def test_user_vectors_end_as_if_solved_from_whole_histories(spark, arriving, stops):
-    result = restarting(streams.stream_user_vectors, spark, arriving)
+def test_user_vectors_end_as_if_solved_from_whole_histories(spark, arriving, options, stops):
+    result = restarting(streams.stream_user_vectors, spark, arriving, options)
     pairs, products = brute_force.read_pairs(arriving), brute_force.read_vectors(arriving, "item_factors")
     histories = brute_force.histories(pairs, products)
     expected = [
@@ -92,12 +82,11 @@ def test_user_vectors_end_as_if_solved_from_whole_histories(spark, arriving, sto
     assert_same_rows(rows(result), expected, tolerance=1e-5)
 
 
-@pytest.mark.usefixtures("restartable")
-def test_bad_review_lines_are_quarantined_with_their_text(spark, odd, tmp_path):
-    streams.stream_ingest_reviews(spark, odd)
+def test_bad_review_lines_are_quarantined_with_their_text(spark, odd, options):
+    streams.stream_ingest_reviews(spark, odd, options)
     parsed = f"({SCAN_REVIEWS_JSONL}) JOIN review_lines USING (line_id)"
     bad = f"SELECT file_name, status, line FROM {parsed} WHERE status <> 'ok'"
-    assert_matches_sql(reviews.quarantined_lines(spark, str(tmp_path / "landing")), bad, odd)
+    assert_matches_sql(reviews.quarantined_lines(spark, f"{options.checkpoint}/tables/landing"), bad, odd)
 
 
 def test_conversions_keep_to_the_window_whichever_side_comes_first(spark, options, tmp_path):
@@ -111,8 +100,8 @@ def test_conversions_keep_to_the_window_whichever_side_comes_first(spark, option
 
     for asker, rater in ((1, 2), (2, 1), (1, 1)):
         file_name = f"{asker}{rater}.parquet"
-        write_table([(10 * asker, asker, NOON)], "lookups", tmp_path / "lookups" / file_name)
-        rated = [(rater, product, 1.0, NOON + delay) for product, delay in delays.items()]
+        write_table([(10 * asker, asker, MOMENT)], "lookups", tmp_path / "lookups" / file_name)
+        rated = [(rater, product, 1.0, MOMENT + delay) for product, delay in delays.items()]
         write_table(rated, "interactions", tmp_path / "interactions" / file_name)
         requests = parquet_stream(spark, str(tmp_path / "lookups"), LOOKUPS, options)
         interactions = parquet_stream(spark, str(tmp_path / "interactions"), INTERACTIONS, options)
@@ -155,9 +144,9 @@ def test_a_model_is_retrained_only_once_tastes_have_drifted(spark, options, tmp_
     pairs = [(user, product, u[0] * p[0] + 1) for user, u in users for product, p in products]
     random.Random(0).shuffle(pairs)
     batches = [
-        [(user, product, score + 0.1, NOON) for user, product, score in pairs[:150]],
-        [(user, product, score + 0.9 - product / 30, NOON) for user, product, score in pairs[150:300]],
-        [(0, 0, 99.0, NOON)],
+        [(user, product, score + 0.1, MOMENT) for user, product, score in pairs[:150]],
+        [(user, product, score + 0.9 - product / 30, MOMENT) for user, product, score in pairs[150:300]],
+        [(0, 0, 99.0, MOMENT)],
     ]
 
     job = ModelRefresh(spark, model, str(tmp_path / "job"), RefreshPolicy(min_pairs=100, iterations=1))
