@@ -1,11 +1,19 @@
 """Small predicates and builders shared by the operators."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tastemill.schemas import SIDES
 
 
+def present(*columns: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+
+
 def is_finite(number: Column | str) -> Column:
     """True for an ordinary number, false for NaN (which Spark orders last) and the infinities, null for null."""
     return F.abs(number) < float("inf")

@@ -73,7 +73,7 @@ def load_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     log.info("Rows read: %d, valid: %d, after averaging: %d", *counts)
     if counts.n_valid == 0:
         raise ValueError(f"No valid rating in {path}")
-    return tally.dropna(subset="user_id").select(RATING_COLUMNS)
+    return tally.where("user_id IS NOT NULL").select(RATING_COLUMNS)
 
 
 def quarantine_ratings(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:

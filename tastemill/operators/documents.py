@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import has_text, or_empty
+from tastemill.functions.columns import has_text, or_empty, present
 from tastemill.functions.parsing import json_object
 from tastemill.operators.frames import computed_once
 from tastemill.schemas import DOCUMENT
@@ -56,7 +56,7 @@ def newest_per_user(documents: DataFrame) -> DataFrame:
 def first_per_user(stored: DataFrame, *columns: Column | str) -> DataFrame:
     """For each non-null user, ``n_documents`` and the given columns of the one that is served: the first stored."""
     first = F.min_by(F.struct(*columns), "store_id").alias("first")
-    users = stored.dropna(subset="user_id").groupBy("user_id").agg(F.count("*").alias("n_documents"), first)
+    users = stored.where(present("user_id")).groupBy("user_id").agg(F.count("*").alias("n_documents"), first)
     return users.select("user_id", "n_documents", "first.*")
 
 

@@ -3,17 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import both_sides, is_finite
+from tastemill.functions.columns import both_sides, is_finite, present
 from tastemill.schemas import PAIR
 
 
-def is_valid_rating() -> Column:
-    """Both ids and a finite rating are there. The rating scale is not checked."""
-    return F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & is_finite("rating")
-
-
 def valid_ratings(interactions: DataFrame) -> DataFrame:
-    return interactions.where(is_valid_rating())
+    """The rows with both ids and a finite rating. The rating scale is not checked."""
+    return interactions.where(present(*PAIR) & is_finite("rating"))
 
 
 def ratings_matrix(interactions: DataFrame, *extra: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import or_empty
+from tastemill.functions.columns import or_empty, present
 from tastemill.operators.frames import side_by_side
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ordering import require_positive
@@ -81,7 +81,7 @@ def most_rated_unseen(users: DataFrame, pairs: DataFrame, top_n: int = 5) -> Dat
 def cold_user_lists(known_users: DataFrame, interactions: DataFrame, requests: DataFrame, top_n: int = 5) -> DataFrame:
     """Most-rated lists for the users who rate or are asked about but have no vector in ``known_users``."""
     pairs = materialize(rated_pairs(interactions))
-    users = pairs.select("user_id").union(requests.select("user_id").dropna()).distinct()
+    users = pairs.select("user_id").union(requests.select("user_id").where(present("user_id"))).distinct()
     cold = users.join(known_users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
     return most_rated_unseen(cold, pairs, top_n)
 

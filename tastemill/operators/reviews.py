@@ -6,7 +6,7 @@ Raw ids are text and compare verbatim: case, white space and leading zeros matte
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import draw, has_text
+from tastemill.functions.columns import draw, has_text, present
 from tastemill.functions.parsing import json_object, to_number
 from tastemill.operators.frames import computed_once, union_batches
 from tastemill.operators.joins import lookup_join
@@ -24,8 +24,7 @@ _DETAIL_FIELDS = f"{_RATING_FIELDS}, verified string, vote string"
 
 def is_complete() -> Column:
     """Both ids are there and the rating is a number. The rating scale is not checked."""
-    rating = F.col("rating")
-    return F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & rating.isNotNull() & ~F.isnan(rating)
+    return present(*RATING_COLUMNS) & ~F.isnan("rating")
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:

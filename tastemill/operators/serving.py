@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import is_finite, or_empty
+from tastemill.functions.columns import is_finite, or_empty, present
 from tastemill.operators.documents import PUBLIC_COLUMNS, defect, first_per_user, served_lists
 from tastemill.operators.frames import side_by_side
 from tastemill.operators.joins import HotKeys
@@ -78,7 +78,7 @@ def offers_by_product(stored: DataFrame, top_n: int = 10) -> DataFrame:
 
 def scored_candidates(documents: DataFrame) -> DataFrame:
     """Each listed pair of a user and a product once, with its highest finite ``score``."""
-    entries = documents.select("user_id", F.inline("recommendations")).dropna(subset=PAIR).where(is_finite("score"))
+    entries = documents.select("user_id", F.inline("recommendations")).where(present(*PAIR) & is_finite("score"))
     return entries.groupBy(PAIR).agg(F.max("score").alias("score"))
 
 
@@ -97,7 +97,7 @@ def nest(ranked: DataFrame) -> DataFrame:
 def rerank(stored: DataFrame, pairs: DataFrame, top_n: int = 5) -> DataFrame:
     """A fresh document for each stored user from the entries of all their documents, less the rated ``pairs``."""
     lists = nest(best_per_user(without_seen(scored_candidates(stored), pairs), top_n))
-    return keep_all_users(stored.select("user_id").dropna().distinct(), lists)
+    return keep_all_users(stored.select("user_id").where(present("user_id")).distinct(), lists)
 
 
 def _answers(stored: DataFrame) -> DataFrame:

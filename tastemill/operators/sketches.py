@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import total
+from tastemill.functions.columns import present, total
 from tastemill.operators.ratings import pair_counts
 
 # 2**14 registers give a standard error of 0.8%.
@@ -25,7 +25,7 @@ def monthly_reach(reviews: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg(column)).alias(f"approx_{column}")
 
     months = (
-        reviews.dropna(subset=["reviewer_id", "asin", "review_time"])
+        reviews.where(present("reviewer_id", "asin", "review_time"))
         .groupBy(F.trunc(F.to_date("review_time"), "month").alias("month"))
         .agg(F.count("*").alias("n"), sketch("reviewer_id").alias("users"), sketch("asin").alias("products"))
     )
@@ -68,7 +68,7 @@ def frequent_products(reviews: DataFrame, min_share: float = 0.005) -> DataFrame
     # Sketches are merged in two steps, so that no task has to merge one for every input partition.
     partial = (
         reviews.select("asin", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
-        .dropna()
+        .where(present("asin"))
         .groupBy("merger")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(asin, {tracked})").alias("sketch"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemill.functions.columns import present
 from tastemill.operators.evaluation import squared_error
 from tastemill.operators.least_squares import solve_vectors
 from tastemill.operators.model import FactorModel, rank_of
@@ -44,9 +45,8 @@ def keep_weekly_top(
     """
     require_positive("top_n", top_n)
     counts = (
-        valid_ratings(interactions)
-        .dropna(subset="rated_at")
-        .groupBy(F.trunc(F.to_date("rated_at"), "week").alias("week_start"), "product_id")
+        _dated_ratings(interactions)
+        .groupBy(F.trunc("rated_on", "week").alias("week_start"), "product_id")
         .agg(F.count("*").alias("n_ratings"))
     )
 
@@ -87,8 +87,7 @@ def watch_model_error(
         rmse = F.sqrt(F.try_divide("squared_error", F.col("n_ratings") - F.col("n_cold")))
         days.upsert(sums.withColumn("rmse", rmse), tag)
 
-    dated = valid_ratings(interactions).select(F.to_date("rated_at").alias("rated_on"), *RATING_COLUMNS).dropna()
-    return process_batches(dated, handle, options)
+    return process_batches(_dated_ratings(interactions), handle, options)
 
 
 def user_vectors_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -110,3 +109,8 @@ def keep_user_vectors(
         vectors.upsert(solved.withColumnRenamed("id", "user_id"), tag)
 
     return process_batches(changed_pairs(interactions), handle, options)
+
+
+def _dated_ratings(interactions: DataFrame) -> DataFrame:
+    dated = valid_ratings(interactions).where(present("rated_at"))
+    return dated.select(F.to_date("rated_at").alias("rated_on"), *RATING_COLUMNS)

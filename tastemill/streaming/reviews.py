@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.functions.columns import or_empty
+from tastemill.functions.columns import or_empty, present
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import require_positive
 from tastemill.operators.reviews import MIN_REVIEWS, is_complete, parse_review_lines, to_triples
@@ -90,7 +90,7 @@ def keep_daily_stats(
     """Keep each day's count and mean rating. A late review corrects the day on which it was written."""
     is_late = F.col("received_at") > F.col("review_time") + F.make_dt_interval(hours=F.lit(late_after_hours))
     changed = (
-        reviews.dropna(subset=["reviewer_id", "asin", "overall", "review_time"])
+        reviews.where(present("reviewer_id", "asin", "overall", "review_time") & ~F.isnan("overall"))
         .groupBy(F.to_date("review_time").alias("review_date"))
         .agg(
             F.count("*").alias("n_reviews"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.functions.columns import or_empty
+from tastemill.functions.columns import or_empty, present
 from tastemill.operators import documents
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import fits_broadcast, salted_join
@@ -75,7 +75,7 @@ def answer_from_model(
     require_positive("top_n", top_n)
 
     def handle(arrived: DataFrame, tag: str) -> None:
-        users = materialize(arrived.select("user_id").dropna().distinct())
+        users = materialize(arrived.select("user_id").where(present("user_id")).distinct())
         seen = valid_ratings(interactions)
         if fits_broadcast(users):
             seen = seen.join(F.broadcast(users), "user_id", "left_semi")
@@ -117,8 +117,8 @@ def match_conversions(
         first, last = events.agg(F.min("period"), F.max("period")).first()
         if first is None:
             return
-        asked = materialize(events.dropna(subset="request_id").drop("product_id").distinct())
-        rated = events.dropna(subset="product_id").selectExpr("*", "at AS first_at", "at AS last_at")
+        asked = materialize(events.where(present("request_id")).drop("product_id").distinct())
+        rated = events.where(present("product_id")).selectExpr("*", "at AS first_at", "at AS last_at")
         new_offers = offers.append(salted_join(asked, served, "user_id"), tag)
         new_spans = spans.append(_merge_spans(rated).join(served, PAIR), tag)
 
@@ -136,7 +136,7 @@ def match_conversions(
             requests.select("request_id", "user_id", F.col("requested_at").alias("at")),
             valid_ratings(interactions).select(*PAIR, F.col("rated_at").alias("at")),
         ]
-    ).dropna(subset=["user_id", "at"])
+    ).where(present("user_id", "at"))
     period = F.call_function("div", F.expr("at - TIMESTAMP_NTZ '0001-01-01'"), window)
     return process_batches(events.withColumn("period", period), handle, options)
 
