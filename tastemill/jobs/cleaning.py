@@ -10,7 +10,6 @@ from tastemill.concurrency import concurrently
 from tastemill.functions.columns import total
 from tastemill.operators import profiling, reviews
 from tastemill.operators.dictionaries import build_dictionaries, encode, new_entries, one_side
-from tastemill.operators.ordering import require_positive
 from tastemill.schemas import DICTIONARY, ENCODED_RATINGS, PAIR, RATING_COLUMNS, TRIPLES
 from tastemill.sources import filesystem
 from tastemill.sources.csv_export import read_csv, write_ratings_csv
@@ -18,6 +17,7 @@ from tastemill.sources.lines import read_lines, read_reviews
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import AppendTable
 from tastemill.sources.text_report import write_summary_report
+from tastemill.validation import require_positive
 
 log = logging.getLogger(__name__)
 

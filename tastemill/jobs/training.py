@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import rating_csv
 from tastemill.operators.als import AlsSettings
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.recommend import recommendation_documents
-from tastemill.operators.splits import require_test_ratio
 from tastemill.operators.training import train_with_holdout
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources import filesystem
@@ -19,6 +17,7 @@ from tastemill.sources.json_export import write_json_array
 from tastemill.sources.lines import read_lines, scan_lines
 from tastemill.sources.model_store import save_model
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive, require_test_ratio
 
 log = logging.getLogger(__name__)
 

@@ -23,6 +23,12 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty pieces, for work that needs much memory per row."""
+    step = max(max_rows, 1)
+    return (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step))
+
+
 def regrouped(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
     """Gather small batches into tables of about ``min_bytes``, for work that has a fixed cost per call."""
     pending: list[pa.RecordBatch] = []

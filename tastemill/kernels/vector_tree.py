@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 LEAF_SIZE = 1_024
 NO_ID = np.iinfo(np.int64).max
@@ -96,7 +97,7 @@ def polar(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return points / np.where(lengths > 0, lengths, 1)[:, None], lengths
 
 
-def shortfall(boxes: Boxes | Tree, which: np.ndarray | int, directions: np.ndarray) -> np.ndarray:
+def shortfall(boxes: Boxes | Tree, which: ArrayLike, directions: np.ndarray) -> np.ndarray:
     """How far, at least, a box's vectors fall short of its radius ``R`` along each direction ``d``.
 
     For ``|x| <= R``, ``d.x <= R - |x - Rd|^2 / 2R``, and no ``x`` in the box is nearer to ``Rd`` than the box is.
@@ -108,7 +109,7 @@ def shortfall(boxes: Boxes | Tree, which: np.ndarray | int, directions: np.ndarr
     return np.einsum("...i,...i->...", gap, gap) / np.where(radius > 0, 2 * radius, 1)
 
 
-def ceiling(boxes: Boxes | Tree, which: np.ndarray | int, directions: np.ndarray, stretch: float = 1.0) -> np.ndarray:
+def ceiling(boxes: Boxes | Tree, which: ArrayLike, directions: np.ndarray, stretch: ArrayLike = 1.0) -> np.ndarray:
     """An upper bound on a unit query's scores in a box. A ``stretch`` above 1 turns it into a lower guess."""
     return boxes.radius[which] * (1 + _ROUNDING_SLACK) - stretch * shortfall(boxes, which, directions)
 
@@ -131,10 +132,11 @@ def nearest_leaf(tree: Tree, points: np.ndarray) -> np.ndarray:
 
 
 def search(
-    tree: Tree, queries: np.ndarray, best: Best, excluded: tuple[np.ndarray, np.ndarray], stretch: float = 1.0
+    tree: Tree, queries: np.ndarray, best: Best, excluded: tuple[np.ndarray, np.ndarray], stretch: ArrayLike = 1.0
 ) -> None:
     """Improve ``best`` in place with the tree's vectors, except for the excluded ``(query row, id)`` pairs."""
     directions, lengths = polar(queries, tree.axes)
+    stretch = np.broadcast_to(stretch, len(queries))
     barred_rows, barred_ids = excluded
     barred_places = _places(tree, barred_ids)
     present = np.flatnonzero(tree.ids[barred_places] == barred_ids)
@@ -168,7 +170,8 @@ def search(
     pending = [(1, np.arange(len(queries)))]
     while pending:
         node, rows = pending.pop()
-        hopes = rounded(lengths[rows] * ceiling(tree, node, directions.take(rows, 0), stretch), tree.vectors.dtype)
+        bounds = ceiling(tree, node, directions.take(rows, 0), stretch[rows])
+        hopes = rounded(lengths[rows] * bounds, tree.vectors.dtype)
         rows = rows[best.beaten_by(rows, hopes, tree.first_id[node]) & (home[rows] != node)]
         if rows.size and node >= tree.first_leaf:
             scan(node, rows)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tastemill.validation import require_positive
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -15,8 +17,7 @@ class Limit:
 
     def get(self, spark: SparkSession) -> int:
         value = int(spark.conf.get(self.key, str(self.default)))
-        if value < 1:
-            raise ValueError(f"{self.key} must be at least 1, not {value}")
+        require_positive(self.key, value)
         return value
 
 

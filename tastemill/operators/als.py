@@ -14,10 +14,11 @@ from tastemill.limits import TASK_ROWS
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.least_squares import alternate
 from tastemill.operators.model import DEFAULT_RANK, FactorModel
-from tastemill.operators.ordering import number_rows, require_positive
+from tastemill.operators.ordering import number_rows
 from tastemill.operators.ratings import pair_counts
 from tastemill.schemas import PAIR, RATING_COLUMNS
 from tastemill.sources.scratch import enable_checkpoints, materialize
+from tastemill.validation import require_positive
 
 log = logging.getLogger(__name__)
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import repeated_join
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.ratings import pair_counts
 from tastemill.schemas import SIDES
 from tastemill.sources.scratch import discard, materialize
+from tastemill.validation import require_positive
 
 _BIAS_ROW_BYTES = 16
 

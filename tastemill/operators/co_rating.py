@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tastemill.limits import shuffle_partitions
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.ordering import require_positive, top_per_group
+from tastemill.operators.ordering import top_per_group
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive
 
 # Heavy users beyond this number are counted like ordinary ones, which is as exact and only slower.
 MAX_HEAVY_USERS = 512

@@ -5,15 +5,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels.components import component_roots
 from tastemill.operators.joins import fits_broadcast, lookup_join, salted_join
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.reviews import MIN_REVIEWS
 from tastemill.schemas import PAIR
 from tastemill.sources.scratch import discard, materialize
+from tastemill.validation import require_positive
 
 _REMOVALS_PER_REWRITE = 6
 _COMPONENT_COUNTS = ["n_users", "n_products", "n_pairs"]
@@ -70,7 +70,7 @@ def connected_components(triples: DataFrame) -> DataFrame:
         discard(old_links, moves)
 
 
-def _random_choice(column: str, seed: int):
+def _random_choice(column: str, seed: int) -> Column:
     return F.min(F.struct(F.xxhash64(F.lit(seed), column), column)).getField(column)
 
 

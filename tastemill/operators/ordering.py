@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.frames import literal_rows
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive
 
 _SHORT_LIST = 1_000
 _BLOCK_BITS = 17
@@ -15,11 +16,6 @@ _QUANTILE_ACCURACY = 10_000
 _QUANTILE_LADDER = [2.0**-step for step in range(12, 0, -1)]
 
 
-def require_positive(name: str, value: int) -> None:
-    if value < 1:
-        raise ValueError(f"{name} must be at least 1, not {value}")
-
-
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """Keep each group's first ``n`` rows, with their ``rank`` from 1.
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.columns import both_sides, total
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.ordering import first_rows, require_positive
+from tastemill.operators.ordering import first_rows
 from tastemill.operators.reviews import MIN_REVIEWS, count_copies, is_complete
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive
 
 STAGES = ["loaded", "complete", "distinct", "active_users", "active_products"]
 

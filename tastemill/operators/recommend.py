@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.columns import or_empty, present
 from tastemill.operators.frames import side_by_side
 from tastemill.operators.model import FactorModel
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.ratings import longest_history, rated_pairs, rating_users, valid_ratings
-from tastemill.operators.search import best_matches
 from tastemill.schemas import ENTRIES, PAIR
+from tastemill.search.index import VectorIndex
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive
 
 SCORED_PRODUCTS = "array<struct<product_id:bigint,score:float>>"
 EXPORTED_DECIMALS = 4
@@ -18,15 +18,23 @@ EXPORTED_DECIMALS = 4
 
 def best_products(model: FactorModel, top_n: int = 10) -> DataFrame:
     """Every user's best-scoring products, rated ones included."""
-    return _as_lists(best_matches(model.users, model.products, top_n), "user_id", SCORED_PRODUCTS)
+    return _as_lists(VectorIndex(model.products).best_matches(model.users, top_n), "user_id", SCORED_PRODUCTS)
 
 
 def recommend_for(
-    model: FactorModel, users: DataFrame, seen: DataFrame, top_n: int = 5, recall: float = 1.0
+    model: FactorModel,
+    users: DataFrame,
+    seen: DataFrame,
+    top_n: int = 5,
+    recall: float = 1.0,
+    catalog: VectorIndex | None = None,
 ) -> DataFrame:
-    """The best products outside the ``seen`` pairs, for those of the distinct ``users`` whom the model knows."""
+    """The best products outside the ``seen`` pairs, for those of the distinct ``users`` whom the model knows.
+
+    A caller that searches again and again passes the model's products as a ready ``catalog``.
+    """
     queries = model.users.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
-    matches = best_matches(queries, model.products, top_n, seen.select(PAIR), recall)
+    matches = (catalog or VectorIndex(model.products)).best_matches(queries, top_n, seen.select(PAIR), recall)
     return _as_lists(matches, "user_id", SCORED_PRODUCTS)
 
 
@@ -63,7 +71,7 @@ def ranked_rows(lists: DataFrame, column: str = "recommendations") -> DataFrame:
 def best_audience(model: FactorModel, interactions: DataFrame, top_n: int = 5) -> DataFrame:
     """For each product, the users with the highest scores among those who have not rated it."""
     raters = valid_ratings(interactions).select("product_id", "user_id")
-    matches = best_matches(model.products, model.users, top_n, raters)
+    matches = VectorIndex(model.users).best_matches(model.products, top_n, raters)
     return _as_lists(matches, "product_id", "array<struct<user_id:bigint,score:float>>")
 
 
@@ -74,7 +82,7 @@ def most_rated_unseen(users: DataFrame, pairs: DataFrame, top_n: int = 5) -> Dat
     """
     popularity = pairs.groupBy("product_id").count().selectExpr("product_id AS id", "array(double(count)) AS features")
     alike = users.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("features"))
-    matches = best_matches(alike, materialize(popularity), top_n, pairs.select(PAIR))
+    matches = VectorIndex(materialize(popularity)).best_matches(alike, top_n, pairs.select(PAIR))
     return _as_lists(matches, "user_id", "array<struct<product_id:bigint,n_raters:bigint>>")
 
 

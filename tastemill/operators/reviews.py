@@ -10,9 +10,10 @@ from tastemill.functions.columns import draw, has_text, present
 from tastemill.functions.parsing import json_object, to_number
 from tastemill.operators.frames import computed_once, union_batches
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.ordering import first_rows, require_positive
+from tastemill.operators.ordering import first_rows
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive
 
 MIN_REVIEWS = 5
 ARCHIVE_COLUMNS = ["reviewer_id", "asin", "overall"]

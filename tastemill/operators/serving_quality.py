@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tastemill.functions.columns import is_finite, or_empty, total
 from tastemill.operators.documents import first_per_user, listed_products, served_pairs
 from tastemill.operators.joins import HotKeys
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.recommend import ranked_rows
 from tastemill.schemas import PAIR
+from tastemill.validation import require_positive
 
 
 def audit_documents(stored: DataFrame, interactions: DataFrame, top_n: int = 5) -> DataFrame:

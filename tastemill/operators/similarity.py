@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.vectors import dot, length
 from tastemill.operators.joins import HotKeys, lookup_join
 from tastemill.operators.model import rank_of
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.recommend import ranked_rows
-from tastemill.operators.search import best_matches
 from tastemill.schemas import PAIR
+from tastemill.search.index import VectorIndex
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_positive
 
 # Cosines that agree to this many decimals are a tie, not a difference made by rounding.
 _COSINE_DECIMALS = 12
@@ -24,7 +24,7 @@ def nearest_neighbours(vectors: DataFrame, top_n: int = 5, recall: float = 1.0)
     units = _with_length(vectors, rank).select("id", direction.alias("features"))
     others = F.filter("matches", lambda match: match.id != F.col("id"))
     nearest = F.slice(others, 1, top_n).cast("array<struct<similar_id:bigint,cosine:double>>")
-    matches = best_matches(units, units, top_n + 1, recall=recall)
+    matches = VectorIndex(units).best_matches(units, top_n + 1, recall=recall)
     return ranked_rows(matches.select("id", nearest.alias("nearest")), "nearest")
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import present, total
@@ -17,11 +17,11 @@ _MERGING_TASKS = 512
 def monthly_reach(reviews: DataFrame) -> DataFrame:
     """Estimated distinct users and products for each month and for 'all', which merges the months' sketches."""
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         # Hashed first, because the sketch would pass over empty text.
         return F.hll_sketch_agg(F.xxhash64(column), _REGISTER_BITS)
 
-    def estimate(column: str):
+    def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(column)).alias(f"approx_{column}")
 
     months = (

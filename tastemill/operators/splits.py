@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import draw
@@ -11,6 +11,7 @@ from tastemill.operators.joins import salted_join
 from tastemill.operators.ratings import ratings_matrix
 from tastemill.schemas import PAIR, RATING_COLUMNS
 from tastemill.sources.scratch import materialize
+from tastemill.validation import require_test_ratio
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +32,6 @@ class Split(NamedTuple):
         return self.ratings.where("is_test")
 
 
-def require_test_ratio(test_ratio: float) -> None:
-    if not 0 < test_ratio < 1:
-        raise ValueError(f"test_ratio must lie strictly between 0 and 1, not {test_ratio}")
-
-
 def random_split(ratings: DataFrame, test_ratio: float = 0.2, seed: int = 42) -> Split:
     """Hold out each pair with chance ``test_ratio``. Fails if that leaves nothing to train on."""
     require_test_ratio(test_ratio)
@@ -66,5 +62,5 @@ def leave_last_out(interactions: DataFrame) -> DataFrame:
     return salted_join(pairs, held_out, "user_id").select(*RATING_COLUMNS, is_test.alias("is_test"))
 
 
-def _pair_draw(seed: int):
+def _pair_draw(seed: int) -> Column:
     return draw(seed, *(F.col(column).cast("bigint") for column in PAIR))

@@ -43,7 +43,7 @@ class AppendTable:
         return bool(self._live_writes())
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag is part of the table."""
+        """Whether a write with this tag has been made."""
         return self._tagged(tag) is not None
 
     def read(self, before: str = "") -> DataFrame:
@@ -65,7 +65,11 @@ class AppendTable:
         return [write.path for write in self._writes() if write.number < newest and write not in live]
 
     def _tagged(self, tag: str) -> _Write | None:
-        return next((write for write in self._live_writes() if write.tag == tag), None) if tag else None
+        tagged = (write for write in self._writes() if write.tag == tag and self._is_finished(write))
+        return next(tagged, None) if tag else None
+
+    def _is_finished(self, write: _Write) -> bool:
+        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> _Write:
         number = max((write.number for write in self._writes()), default=0) + 1
@@ -86,9 +90,7 @@ class AppendTable:
     def _live_writes(self, before: str = "") -> list[_Write]:
         """The finished writes from the last full one on, oldest first."""
         live: list[_Write] = []
-        for write in reversed(self._writes()):
-            if not filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
-                continue
+        for write in filter(self._is_finished, reversed(self._writes())):
             live = [] if before and write.tag == before else [write, *live]
             if write.is_full:
                 break

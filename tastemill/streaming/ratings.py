@@ -8,12 +8,13 @@ from tastemill.functions.columns import present
 from tastemill.operators.evaluation import squared_error
 from tastemill.operators.least_squares import solve_vectors
 from tastemill.operators.model import FactorModel, rank_of
-from tastemill.operators.ordering import in_rank_order, require_positive, top_per_group
+from tastemill.operators.ordering import in_rank_order, top_per_group
 from tastemill.operators.ratings import ratings_matrix, valid_ratings
 from tastemill.schemas import PAIR, RATING_COLUMNS
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import KeyedTable
 from tastemill.streaming.runner import StreamOptions, process_batches, write_batches
+from tastemill.validation import require_positive
 
 
 def matrix_table(spark: SparkSession, path: str) -> KeyedTable:

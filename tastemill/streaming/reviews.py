@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.columns import or_empty, present
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.reviews import MIN_REVIEWS, is_complete, parse_review_lines, to_triples
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources.scratch import materialize
@@ -19,6 +18,7 @@ from tastemill.streaming.runner import (
     start,
     write_batches,
 )
+from tastemill.validation import require_positive
 
 _PARSED_LINES = "file_name string, line string, user_id string, product_id string, rating double, status string"
 _WAITING_USERS = "user_id string, is_active boolean, held array<struct<product_id:string,rating:double>>"

@@ -9,13 +9,14 @@ from tastemill.operators import documents
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import fits_broadcast, salted_join
 from tastemill.operators.model import FactorModel
-from tastemill.operators.ordering import require_positive
 from tastemill.operators.ratings import valid_ratings
 from tastemill.operators.recommend import recommend_for
 from tastemill.schemas import PAIR
+from tastemill.search.index import VectorIndex
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import AppendTable, KeyedTable
 from tastemill.streaming.runner import StreamOptions, first_arrivals, process_batches
+from tastemill.validation import require_positive
 
 _OFFERS = "request_id bigint, user_id bigint, product_id bigint, period bigint, at timestamp_ntz"
 _RATING_SPANS = "user_id bigint, product_id bigint, period bigint, first_at timestamp_ntz, last_at timestamp_ntz"
@@ -73,13 +74,14 @@ def answer_from_model(
 ) -> StreamingQuery:
     """Answer each distinct request once with the user's best unrated products. A user is searched once per batch."""
     require_positive("top_n", top_n)
+    catalog = VectorIndex(model.products)
 
     def handle(arrived: DataFrame, tag: str) -> None:
         users = materialize(arrived.select("user_id").where(present("user_id")).distinct())
         seen = valid_ratings(interactions)
         if fits_broadcast(users):
             seen = seen.join(F.broadcast(users), "user_id", "left_semi")
-        lists = recommend_for(model, users, seen, top_n)
+        lists = recommend_for(model, users, seen, top_n, catalog=catalog)
         answered = salted_join(arrived, lists, "user_id", "left").withColumns(
             {"user_known": F.col("recommendations").isNotNull(), "product_ids": or_empty("recommendations.product_id")}
         )

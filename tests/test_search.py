@@ -4,9 +4,9 @@ import pytest
 from tastemill.limits import SHARD_VECTORS
 from tastemill.operators.frames import literal_rows
 from tastemill.operators.recommend import round_scores
-from tastemill.operators.search import best_matches
 from tastemill.plans import recommending
 from tastemill.schemas import FACTORS
+from tastemill.search.index import VectorIndex
 from tests import brute_force
 from tests.support import TINY_LIMITS, rows, session_with
 
@@ -31,13 +31,13 @@ def test_matches_equal_scoring_every_pair(session):
     excluded += [(int(rng.integers(70)), int(rng.choice(list(targets)))) for _ in range(2_000)] + [(3, 12345)] * 50
 
     barred = literal_rows(session, excluded, "query bigint, target bigint")
-    found = dict(rows(best_matches(table(session, queries), table(session, targets), 5, barred)))
+    found = dict(rows(VectorIndex(table(session, targets)).best_matches(table(session, queries), 5, barred)))
     assert found == brute_force.best_matches(queries, targets, 5, excluded)
     assert found[1] == []
 
 
 def test_without_targets_every_list_is_empty(session):
-    assert rows(best_matches(table(session, {1: np.ones(3)}), table(session, {}), 5)) == [(1, [])]
+    assert rows(VectorIndex(table(session, {})).best_matches(table(session, {1: np.ones(3)}), 5)) == [(1, [])]
 
 
 @pytest.mark.parametrize("sharded", [False, True])
@@ -48,8 +48,8 @@ def test_approximate_search_reaches_its_recall_with_true_scores(spark, sharded):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     queries, targets = points[:3_000], points[3_000:]
 
-    tables = (table(session, dict(enumerate(side))) for side in (queries, targets))
-    found = np.array([matches for _, matches in rows(best_matches(*tables, 5, recall=0.9))])
+    askers, catalog = (table(session, dict(enumerate(side))) for side in (queries, targets))
+    found = np.array([matches for _, matches in rows(VectorIndex(catalog).best_matches(askers, 5, recall=0.9))])
     assert found.shape == (3_000, 5, 2)
     assert np.allclose(found[..., 1], np.einsum("qi,qki->qk", queries, targets[found[..., 0].astype(int)]), atol=1e-6)
     fifth_best = np.partition(queries @ targets.T, -5, axis=1)[:, -5:-4]
