@@ -28,12 +28,13 @@ from tastemill.streaming.serving import apply_documents, rejected_lines_table, r
 Arguments = argparse.Namespace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
     try:
-        arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+        arguments.run(spark or build_session(), arguments)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"tastemill: {error}") from error
 

@@ -7,6 +7,8 @@ def build_session(name: str = "tastemill", settings: dict[str, str] | None = Non
     """Master, memory, shuffle partitions and the checkpoint folder come from ``spark-submit`` or ``settings``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # Recording the Python call site of every column takes several calls into the JVM each time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

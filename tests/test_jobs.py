@@ -26,7 +26,7 @@ def tastemill(spark, capsys):
 
     def run(*words, **options):
         flags = [word for name, value in options.items() for word in (f"--{name.replace('_', '-')}", value)]
-        main([str(word) for word in (*words, *flags)])
+        main([str(word) for word in (*words, *flags)], spark)
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return run
