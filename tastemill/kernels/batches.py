@@ -1,17 +1,23 @@
 """Conversions between Arrow batches and numpy."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, as a matrix."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
 def to_pairs(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row number and the value of every item in a column of lists. A null list is empty."""
     sizes = np.asarray(pc.list_value_length(lists).fill_null(0))
@@ -23,13 +29,13 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Batches, max_rows: int) -> Batches:
     """Cut batches into non-empty pieces, for work that needs much memory per row."""
     step = max(max_rows, 1)
     return (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step))
 
 
-def regrouped(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
+def regrouped(batches: Batches, min_bytes: int) -> Iterator[pa.Table]:
     """Gather small batches into tables of about ``min_bytes``, for work that has a fixed cost per call."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:

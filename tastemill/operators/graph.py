@@ -1,13 +1,13 @@
 """The reviews as a graph in which each rating links a user with a product."""
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.kernels.batches import Batches
 from tastemill.kernels.components import component_roots
 from tastemill.operators.joins import fits_broadcast, lookup_join, salted_join
 from tastemill.operators.reviews import MIN_REVIEWS
@@ -88,7 +88,7 @@ def _merge(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("node").agg(F.min("first_reviewer").alias("first_reviewer"), *counts)
 
 
-def _move_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _move_to_roots(batches: Batches) -> Batches:
     if links := list(batches):
         ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in links]).dictionary_encode()
         roots = component_roots(*np.asarray(ends.indices).reshape(2, -1), len(ends.dictionary))

@@ -58,15 +58,11 @@ class HotKeys:
         """An inner, left, semi or anti join in which each piece of a hot key meets its own copy of ``other``'s rows."""
         return self.salt(rows).join(self.replicate(other), self.salted_keys, how).drop("_piece")
 
-    def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Group by the keys, for aggregates whose partial results are much wider than the rows that they sum up.
-
-        Only hot keys are then worth aggregating before the shuffle. The others are cheaper to move as rows.
-        """
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
         if self.pieces is None:
-            return rows.repartition(*self.keys).groupBy(self.keys).agg(*aggregates)
-        ordinary = self._against_hot(rows, "left_anti").repartition(*self.keys).groupBy(self.keys).agg(*aggregates)
-        return ordinary.union(self._against_hot(rows, "left_semi").groupBy(self.keys).agg(*aggregates))
+            return rows, None
+        return self._against_hot(rows, "left_anti"), self._against_hot(rows, "left_semi")
 
     @property
     def salted_keys(self) -> list[str]:

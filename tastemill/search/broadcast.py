@@ -1,14 +1,11 @@
 """Searching targets that have been measured as small enough to send to every executor."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.kernels import vector_tree
-from tastemill.kernels.batches import regrouped, to_matrix
+from tastemill.kernels.batches import Batches, regrouped, to_matrix
 from tastemill.search.matcher import MATCHED, Matcher, with_excluded
 
 _QUERY_BATCH_BYTES = 16 << 20
@@ -27,7 +24,7 @@ class BroadcastTree:
             excluded = in_catalog.groupBy("id").agg(F.collect_set("target").alias("excluded"))
         arrays = self._arrays
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def match(batches: Batches) -> Batches:
             for table in regrouped(batches, _QUERY_BATCH_BYTES):
                 yield from matcher.match(vector_tree.Tree(*arrays.value), table).to_batches()
 

@@ -5,7 +5,6 @@ take it only to unvisited shards whose score bound still beats what it has found
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.columns import draw
 from tastemill.kernels import vector_tree
-from tastemill.kernels.batches import sliced, to_lists, to_matrix, to_pairs
+from tastemill.kernels.batches import Batches, sliced, to_lists, to_matrix, to_pairs
 from tastemill.kernels.vector_tree import Boxes, Tree
 from tastemill.limits import SHARD_VECTORS
 from tastemill.operators.frames import union_batches
@@ -75,7 +74,7 @@ class Shards:
         names, boxes, axes, dtype = self._names, self._boxes, self._axes, self._dtype
         name_order = np.argsort(names)
 
-        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def plan(batches: Batches) -> Batches:
             for part in sliced(batches, _BOUND_VALUES_AT_ONCE // boxes.low.size):
                 directions, lengths = vector_tree.polar(to_matrix(part["features"]), axes)
                 stretch = np.asarray(part["stretch"].fill_null(1.0))
@@ -123,7 +122,7 @@ def _sample_cells(targets: DataFrame, n_targets: int, capacity: int) -> Tree:
 def _locate(targets: DataFrame, cells: Tree) -> DataFrame:
     outline = cells._replace(ids=None, vectors=None, id_order=None)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Batches) -> Batches:
         for batch in batches:
             points = to_matrix(batch["features"]) @ outline.axes
             yield batch.append_column("cell", pa.array(vector_tree.nearest_leaf(outline, points)))
@@ -135,7 +134,7 @@ def _measure_boxes(members: DataFrame, axes: np.ndarray, rank: int) -> tuple[np.
     """The shards' names and boxes. They come in order of least id, so that equal bounds favour the winners of ties."""
     coordinates = [f"x{axis}" for axis in range(rank)]
 
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rotate(batches: Batches) -> Batches:
         for batch in batches:
             points = to_matrix(batch["features"]) @ axes
             columns = [batch["shard"], batch["id"], np.linalg.norm(points, axis=1), *points.T]

@@ -20,7 +20,7 @@ from tastemill.operators.joins import HotKeys, broadcast_if_small
 from tastemill.sources import filesystem
 from tastemill.sources.scratch import materialize
 
-_FOLDER_NAME = re.compile(r"write=(\d{10})-(full|part)-([\w-]*)")
+_FOLDER_NAME = re.compile(r"write=(\d{10})-(full|part)-?([\w-]*)")
 
 
 class _Write(NamedTuple):
@@ -73,7 +73,7 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> _Write:
         number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"write={number:010d}-{kind}-{tag}"
+        folder = f"write={number:010d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"A tag may hold only letters, digits, _ and -, not {tag!r}")
         absent = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}

@@ -40,9 +40,10 @@ def test_only_hot_keys_are_replicated(session):
     assert HotKeys.of(lookup(session), "key").pieces is None
 
 
-def test_wide_aggregates_cover_hot_and_ordinary_keys(session):
-    split = HotKeys.of(facts(session), "key").aggregate(facts(session), F.sum("id"))
-    assert rows(split) == rows(facts(session).groupBy("key").agg(F.sum("id")))
+def test_a_split_separates_hot_keys_and_loses_no_row(session):
+    ordinary, hot = HotKeys.of(facts(session), "key").split(facts(session))
+    assert rows(hot.groupBy("key").count()) == [(None, 3_000), (0, 3_000)]
+    assert rows(ordinary.union(hot)) == rows(facts(session))
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from tastemill.kernels import vector_tree
 from tastemill.kernels.components import component_roots
 from tastemill.kernels.nnls import solve_non_negative
+from tastemill.kernels.normal_equations import sum_by_id
 from tests import brute_force
 
 NOTHING_EXCLUDED = np.zeros(0, int), np.zeros(0, int)
@@ -76,3 +77,12 @@ def test_component_roots_are_the_least_reachable_nodes(edges):
         for node in merged:
             reachable[node] = merged
     assert component_roots(*np.array(edges).T, 40).tolist() == [min(nodes) for nodes in reachable]
+
+
+@repeatable
+@given(st.lists(st.integers(0, 6), min_size=1, max_size=40), st.integers(1, 9))
+def test_sums_do_not_depend_on_where_chunks_end(ids, chunk_size):
+    ids, values = np.sort(ids), np.arange(2.0 * len(ids)).reshape(-1, 2)
+    chunks = [(ids[at : at + chunk_size], values[at : at + chunk_size]) for at in range(0, len(ids), chunk_size)]
+    found = [(key, sums.tolist()) for chunk in sum_by_id(chunks) for key, sums in zip(*chunk)]
+    assert found == [(key, values[ids == key].sum(0).tolist()) for key in np.unique(ids)]
