@@ -1,5 +1,6 @@
 """A k-d tree over a bounded set of vectors, which finds the greatest dot products without scoring most pairs."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,14 @@ class Boxes(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """A complete binary tree: node ``i`` has children ``2i`` and ``2i + 1``, and owns rows ``start[i]:stop[i]``."""
+    """A complete binary tree: node ``i`` has children ``2i`` and ``2i + 1``, and owns rows ``start[i]:stop[i]``.
+
+    ``copy_no`` counts the equal vectors with a lesser id, all of which win a tie against this one.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
+    copy_no: np.ndarray
     id_order: np.ndarray
     axes: np.ndarray
     start: np.ndarray
@@ -87,7 +92,9 @@ def build(ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> T
 
     low, high = per_node(np.minimum, points), per_node(np.maximum, points)
     radius, first_id = per_node(np.maximum, np.linalg.norm(points, axis=1)), per_node(np.minimum, ids)
-    return Tree(ids[order], vectors[order], np.argsort(ids[order]), axes, start, stop, low, high, radius, first_id)
+    ids, vectors = ids[order], vectors[order]
+    copy_no = _number_copies(ids, vectors)
+    return Tree(ids, vectors, copy_no, np.argsort(ids), axes, start, stop, low, high, radius, first_id)
 
 
 def polar(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,28 +142,8 @@ def search(
     tree: Tree, queries: np.ndarray, best: Best, excluded: tuple[np.ndarray, np.ndarray], stretch: ArrayLike = 1.0
 ) -> None:
     """Improve ``best`` in place with the tree's vectors, except for the excluded ``(query row, id)`` pairs."""
-    directions, lengths = polar(queries, tree.axes)
-    stretch = np.broadcast_to(stretch, len(queries))
-    barred_rows, barred_ids = excluded
-    barred_places = _places(tree, barred_ids)
-    present = np.flatnonzero(tree.ids[barred_places] == barred_ids)
-    present = present[np.argsort(barred_places[present])]
-    barred_rows, barred_places = barred_rows[present], barred_places[present]
-
-    def scan(leaf: int, visitors: np.ndarray) -> None:
-        start, stop, radius = tree.start[leaf], tree.stop[leaf], tree.radius[leaf] or 1.0
-        points = (tree.vectors[start:stop] @ tree.axes / radius).astype(np.float32).T
-        in_leaf = slice(*np.searchsorted(barred_places, [start, stop]))
-        for rows in np.split(visitors, range(_SCAN_ROWS, len(visitors), _SCAN_ROWS)):
-            # Rough scores between -1 and 1 pick the few pairs that are worth scoring exactly.
-            rough = directions[rows].astype(np.float32) @ points
-            barred_at = np.searchsorted(rows, barred_rows[in_leaf]) % len(rows)
-            applies = rows[barred_at] == barred_rows[in_leaf]
-            rough[barred_at[applies], barred_places[in_leaf][applies] - start] = -np.inf
-            scale = np.where(lengths[rows] > 0, lengths[rows] * radius, 1)
-            at, column = _contenders(rough, best.scores[rows, -1] / scale, best.ids.shape[1], len(points))
-            scores = np.einsum("ij,ij->i", queries[rows[at]], tree.vectors[start + column], dtype=np.float64)
-            best.offer(rows[at], rounded(scores, tree.vectors.dtype), tree.ids[start + column])
+    scanner = _Scanner(tree, queries, best, excluded)
+    directions, lengths, stretch = scanner.directions, scanner.lengths, np.broadcast_to(stretch, len(queries))
 
     # A query without matches starts in its most promising leaf, whose scores rule out most of the others.
     home = np.zeros(len(queries), int)
@@ -165,7 +152,7 @@ def search(
     by_home = fresh[np.argsort(home[fresh], kind="stable")]
     leaves, firsts = np.unique(home[by_home], return_index=True)
     for leaf, rows in zip(leaves, np.split(by_home, firsts[1:])):
-        scan(leaf, rows)
+        scanner.scan(leaf, rows)
 
     pending = [(1, np.arange(len(queries)))]
     while pending:
@@ -174,7 +161,7 @@ def search(
         hopes = rounded(lengths[rows] * bounds, tree.vectors.dtype)
         rows = rows[best.beaten_by(rows, hopes, tree.first_id[node]) & (home[rows] != node)]
         if rows.size and node >= tree.first_leaf:
-            scan(node, rows)
+            scanner.scan(node, rows)
         elif rows.size:
             pending += [(child, rows) for child in sorted((2 * node, 2 * node + 1), key=tree.radius.__getitem__)]
 
@@ -191,7 +178,56 @@ def affordable_stretch(tree: Tree, queries: np.ndarray, exact: Best, recall: flo
     return float(np.quantile(np.clip(allowed, 1, _MAX_STRETCH), 1 - recall, method="lower")) if rows.size else 1.0
 
 
-def _descend(tree: Tree, count: int, cost) -> np.ndarray:
+class _Scanner:
+    """Offers the vectors of one leaf at a time to the queries that reach it."""
+
+    def __init__(self, tree: Tree, queries: np.ndarray, best: Best, excluded: tuple[np.ndarray, np.ndarray]):
+        self.tree, self.queries, self.best, self.k = tree, queries, best, best.ids.shape[1]
+        self.directions, self.lengths = polar(queries, tree.axes)
+        rows, ids = excluded
+        places = _places(tree, ids)
+        in_tree = np.flatnonzero(tree.ids[places] == ids)
+        by_place = in_tree[np.argsort(places[in_tree])]
+        self.barred_rows, self.barred_places = rows[by_place], places[by_place]
+        # Of any set of vectors that tie, no more than this many can matter to a query.
+        self.useful_ties = self.k + np.bincount(self.barred_rows, minlength=len(queries))
+
+    def scan(self, leaf: int, visitors: np.ndarray) -> None:
+        tree, start, radius = self.tree, self.tree.start[leaf], self.tree.radius[leaf] or 1.0
+        points = (tree.vectors[start : tree.stop[leaf]] @ tree.axes / radius).astype(np.float32).T
+        for rows in np.split(visitors, range(_SCAN_ROWS, len(visitors), _SCAN_ROWS)):
+            # Rough scores between -1 and 1 pick the few pairs that are worth scoring exactly.
+            rough = self.directions[rows].astype(np.float32) @ points
+            self._strike_out(rough, rows, start, tree.stop[leaf])
+            scale = np.where(self.lengths[rows] > 0, self.lengths[rows] * radius, 1)
+            at, column = _contenders(rough, self.best.scores[rows, -1] / scale, self.k, len(points))
+            scores = np.einsum("ij,ij->i", self.queries[rows[at]], tree.vectors[start + column], dtype=np.float64)
+            self.best.offer(rows[at], rounded(scores, tree.vectors.dtype), tree.ids[start + column])
+
+    def _strike_out(self, rough: np.ndarray, rows: np.ndarray, start: int, stop: int) -> None:
+        """Remove the excluded pairs, and those that are sure to lose a tie. To an all-zero query, all vectors tie."""
+        in_leaf = slice(*np.searchsorted(self.barred_places, [start, stop]))
+        at = np.searchsorted(rows, self.barred_rows[in_leaf]) % len(rows)
+        applies = rows[at] == self.barred_rows[in_leaf]
+        rough[at[applies], self.barred_places[in_leaf][applies] - start] = -np.inf
+
+        useful, copy_no = self.useful_ties[rows, None], self.tree.copy_no[start:stop]
+        if copy_no.max() >= self.k:
+            rough[copy_no >= useful] = -np.inf
+        if (is_zero := self.lengths[rows, None] == 0).any():
+            rough[is_zero & (self.tree.ids[start:stop].argsort().argsort() >= useful)] = -np.inf
+
+
+def _number_copies(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    # Sorting by any one mix of the values brings equal vectors together; a chance collision only lowers the numbers.
+    order = np.lexsort((ids, (vectors * np.sqrt(np.arange(vectors.shape[1]) + np.pi)).sum(1)))
+    is_first = np.append(True, (vectors[order[1:]] != vectors[order[:-1]]).any(1))
+    places, copy_no = np.arange(len(ids)), np.empty(len(ids), np.int32)
+    copy_no[order] = places - np.maximum.accumulate(places * is_first)
+    return copy_no
+
+
+def _descend(tree: Tree, count: int, cost: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     nodes = np.ones(count, int)
     for _ in range(tree.first_leaf.bit_length() - 1):
         nodes = 2 * nodes + (cost(2 * nodes + 1) < cost(2 * nodes))

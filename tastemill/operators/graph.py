@@ -1,14 +1,16 @@
 """The reviews as a graph in which each rating links a user with a product."""
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.kernels.batches import Batches
+from tastemill.kernels.batches import Batches, regrouped
 from tastemill.kernels.components import component_roots
+from tastemill.limits import HOT_KEY_ROWS
 from tastemill.operators.joins import fits_broadcast, lookup_join, salted_join
 from tastemill.operators.reviews import MIN_REVIEWS
 from tastemill.schemas import PAIR
@@ -16,6 +18,7 @@ from tastemill.sources.scratch import discard, materialize
 from tastemill.validation import require_positive
 
 _REMOVALS_PER_REWRITE = 6
+_LINK_BYTES_AT_ONCE = 64 << 20
 _COMPONENT_COUNTS = ["n_users", "n_products", "n_pairs"]
 
 
@@ -48,8 +51,9 @@ def connected_components(triples: DataFrame) -> DataFrame:
     """One row per island of the graph: its least user, ``first_reviewer``, and its users, products and pairs.
 
     The graph is contracted and never labelled, so the giant component is no hot key. First every user merges into
-    one of their products. Then every node merges into a random neighbour, which shrinks even a long path by a
-    constant factor per step, until the remaining links measure small enough for one task. Counts merge along.
+    one of their products. Then each task finds the islands among its own links, and every node merges into the first
+    node, in a random order, of any island that it is part of. That shrinks even a long path by a constant factor per
+    step, and a dense graph at once. Counts merge along.
     """
     pairs = materialize(triples.select(PAIR).distinct())
     anchors = materialize(pairs.groupBy("user_id").agg(_random_choice("product_id", 0).alias("anchor")))
@@ -59,19 +63,22 @@ def connected_components(triples: DataFrame) -> DataFrame:
     links = _distinct_links(lookup_join(pairs, anchors, "user_id").select("anchor", "product_id"))
 
     for step in itertools.count(1):
-        if fits_broadcast(links):
-            moves = links.repartition(1).mapInArrow(_move_to_roots, "node string, target string")
-            return _merge(_moved(nodes, moves)).drop("node")
-        choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        moves = materialize(choices.groupBy("node").agg(_random_choice("choice", step).alias("target")))
+        if links.count() <= HOT_KEY_ROWS.get(triples.sparkSession):
+            return _merge(_moved(nodes, _islands_by_task(links.repartition(1), step, math.inf))).drop("node")
+        stars = materialize(_islands_by_task(links, step, _LINK_BYTES_AT_ONCE))
+        moves = materialize(stars.groupBy("node").agg(_random_choice("target", step).alias("target")))
         nodes = materialize(_merge(_moved(nodes, moves)))
-        relinked = lookup_join(lookup_join(links, moves.toDF("a", "new_a"), "a"), moves.toDF("b", "new_b"), "b")
-        old_links, links = links, _distinct_links(relinked.select("new_a", "new_b"))
-        discard(old_links, moves)
+        relinked = lookup_join(lookup_join(stars, moves.toDF("node", "a"), "node"), moves.toDF("target", "b"), "target")
+        old_links, links = links, _distinct_links(relinked.select("a", "b"))
+        discard(old_links, stars, moves)
+
+
+def _random_order(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column)
 
 
 def _random_choice(column: str, seed: int) -> Column:
-    return F.min(F.struct(F.xxhash64(F.lit(seed), column), column)).getField(column)
+    return F.min(F.struct(_random_order(column, seed), column)).getField(column)
 
 
 def _distinct_links(ends: DataFrame) -> DataFrame:
@@ -88,8 +95,18 @@ def _merge(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("node").agg(F.min("first_reviewer").alias("first_reviewer"), *counts)
 
 
-def _move_to_roots(batches: Batches) -> Batches:
-    if links := list(batches):
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in links]).dictionary_encode()
-        roots = component_roots(*np.asarray(ends.indices).reshape(2, -1), len(ends.dictionary))
-        yield pa.record_batch({"node": ends.dictionary, "target": ends.dictionary.take(roots)})
+def _islands_by_task(links: DataFrame, seed: int, max_bytes: float) -> DataFrame:
+    """For each chunk of a task's links, every ``node`` with its ``target``: the first node of its island there."""
+
+    def find(batches: Batches) -> Batches:
+        for chunk in regrouped(batches, max_bytes):
+            ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks])
+            order = np.argsort(np.append(chunk["order_a"], chunk["order_b"]))
+            # Names are numbered as they first appear, which is now in the random order.
+            names, numbers = ends.take(order).dictionary_encode(), np.empty(len(ends), int)
+            numbers[order] = names.indices
+            roots = component_roots(*numbers.reshape(2, -1), len(names.dictionary))
+            yield pa.record_batch({"node": names.dictionary, "target": names.dictionary.take(roots)})
+
+    ordered = links.withColumns({f"order_{end}": _random_order(end, seed) for end in ("a", "b")})
+    return ordered.mapInArrow(find, "node string, target string")

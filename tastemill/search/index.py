@@ -9,7 +9,7 @@ from tastemill.search.matcher import Matcher, unmatched
 from tastemill.search.sharded import Shards
 
 _VALUE_BYTES = {"float": 4, "double": 8}
-_ID_BYTES = 16
+_BOOKKEEPING_BYTES = 20
 
 
 class VectorIndex:
@@ -22,7 +22,7 @@ class VectorIndex:
         limit = BROADCAST_BYTES.get(targets.sparkSession)
         if n_targets == 0:
             self._strategy = None
-        elif n_targets * (_ID_BYTES + rank * _VALUE_BYTES[self._score_type]) <= limit:
+        elif n_targets * (_BOOKKEEPING_BYTES + rank * _VALUE_BYTES[self._score_type]) <= limit:
             self._strategy = BroadcastTree(targets)
         else:
             self._strategy = Shards(targets, n_targets, rank)

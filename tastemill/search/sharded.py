@@ -120,7 +120,7 @@ def _sample_cells(targets: DataFrame, n_targets: int, capacity: int) -> Tree:
 
 
 def _locate(targets: DataFrame, cells: Tree) -> DataFrame:
-    outline = cells._replace(ids=None, vectors=None, id_order=None)
+    outline = cells._replace(ids=None, vectors=None, copy_no=None, id_order=None)
 
     def locate(batches: Batches) -> Batches:
         for batch in batches:

@@ -86,3 +86,13 @@ def test_sums_do_not_depend_on_where_chunks_end(ids, chunk_size):
     chunks = [(ids[at : at + chunk_size], values[at : at + chunk_size]) for at in range(0, len(ids), chunk_size)]
     found = [(key, sums.tolist()) for chunk in sum_by_id(chunks) for key, sums in zip(*chunk)]
     assert found == [(key, values[ids == key].sum(0).tolist()) for key in np.unique(ids)]
+
+
+@pytest.mark.parametrize("query_value", [0, 1])
+def test_masses_of_ties_are_not_all_scored_exactly(monkeypatch, query_value):
+    offered, offer = [], vector_tree.Best.offer
+    monkeypatch.setattr(vector_tree.Best, "offer", lambda *call: offered.append(len(call[1])) or offer(*call))
+    ids = np.random.default_rng(0).permutation(20_000)
+    best = search(vector_tree.build(ids, np.ones((20_000, 3), np.float32)), np.full((10, 3), query_value), 5)
+    assert best.ids.tolist() == [[0, 1, 2, 3, 4]] * 10
+    assert sum(offered) < 10 * 200
