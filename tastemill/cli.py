@@ -93,7 +93,10 @@ def _stats(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = named_queries()[arguments.name](spark, arguments.data)
+    if arguments.checkpoint and not arguments.name.startswith("stream_"):
+        raise ValueError("Only a streaming query takes a checkpoint")
+    options = [StreamOptions(arguments.checkpoint)] if arguments.checkpoint else []
+    result = named_queries()[arguments.name](spark, arguments.data, *options)
     if arguments.output:
         filesystem.replacing(result, arguments.output).parquet(arguments.output)
     else:
@@ -186,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, data="the folder of tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="write all rows as Parquet instead of showing the first")
+    query.add_argument("--checkpoint", metavar="PATH", help="where a streaming query keeps its progress and tables")
     command("follow-reviews", _follow_reviews, _stream_options, input=inbox, output="the folder for all outputs")
     command("follow-documents", _follow_documents, _stream_options, input=inbox, table=table, quarantine=rejects)
     command("follow-ratings", _follow_ratings, _stream_options, input=inbox, table=table)

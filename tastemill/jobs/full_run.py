@@ -20,7 +20,7 @@ from tastemill.operators.documents import PUBLIC_COLUMNS
 from tastemill.operators.ratings import ratings_matrix, valid_ratings
 from tastemill.operators.recommend import recommendation_documents
 from tastemill.operators.training import train_with_holdout
-from tastemill.schemas import ENCODED_RATINGS
+from tastemill.schemas import ENCODED_RATINGS, PAIR
 from tastemill.sources import filesystem
 from tastemill.sources.csv_export import read_csv
 from tastemill.sources.json_export import write_json_array
@@ -80,7 +80,8 @@ class FullRun:
         return {"n_train": trained.n_train, "n_test": trained.n_test, "holdout_rmse": trained.holdout_rmse}
 
     def generate(self) -> dict:
-        lists = recommendation_documents(load_model(self.spark, self.model_path), self._ratings(), self.training.top_n)
+        pairs = self._ratings().select(PAIR).distinct()
+        lists = recommendation_documents(load_model(self.spark, self.model_path), pairs, self.training.top_n)
         return {"n_users": write_json_array(lists, self.export_path)}
 
     def load(self) -> dict:

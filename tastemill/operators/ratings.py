@@ -21,10 +21,6 @@ def rated_pairs(interactions: DataFrame) -> DataFrame:
     return valid_ratings(interactions).select(PAIR).distinct()
 
 
-def rating_users(interactions: DataFrame) -> DataFrame:
-    return valid_ratings(interactions).select("user_id").distinct()
-
-
 def pair_counts(pairs: DataFrame, *extra: Column) -> DataFrame:
     """For each ``side`` and ``id`` of a table of distinct pairs, its ``n_pairs`` and any extra aggregates."""
     return pairs.select("*", both_sides()).groupBy("side", "id").agg(F.count("*").alias("n_pairs"), *extra)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.columns import or_empty, present
 from tastemill.operators.frames import side_by_side
 from tastemill.operators.model import FactorModel
-from tastemill.operators.ratings import longest_history, rated_pairs, rating_users, valid_ratings
+from tastemill.operators.ratings import longest_history, rated_pairs
 from tastemill.schemas import ENTRIES, PAIR
 from tastemill.search.index import VectorIndex
 from tastemill.sources.scratch import materialize
@@ -21,32 +21,28 @@ def best_products(model: FactorModel, top_n: int = 10) -> DataFrame:
     return _as_lists(VectorIndex(model.products).best_matches(model.users, top_n), "user_id", SCORED_PRODUCTS)
 
 
+def best_unseen(model: FactorModel, pairs: DataFrame, top_n: int = 5, recall: float = 1.0) -> DataFrame:
+    """The best unrated products of each user who has a vector and one of the distinct rated ``pairs``."""
+    catalog = VectorIndex(model.products)
+    matches = catalog.best_matches(model.users, top_n, pairs.select(PAIR), recall, only_excluding=True)
+    return _as_lists(matches, "user_id", SCORED_PRODUCTS)
+
+
 def recommend_for(
-    model: FactorModel,
-    users: DataFrame,
-    seen: DataFrame,
-    top_n: int = 5,
-    recall: float = 1.0,
-    catalog: VectorIndex | None = None,
+    model: FactorModel, users: DataFrame, pairs: DataFrame, top_n: int = 5, catalog: VectorIndex | None = None
 ) -> DataFrame:
-    """The best products outside the ``seen`` pairs, for those of the distinct ``users`` whom the model knows.
+    """The best products outside the distinct rated ``pairs``, for those of the distinct ``users`` who have a vector.
 
     A caller that searches again and again passes the model's products as a ready ``catalog``.
     """
     queries = model.users.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
-    matches = (catalog or VectorIndex(model.products)).best_matches(queries, top_n, seen.select(PAIR), recall)
+    matches = (catalog or VectorIndex(model.products)).best_matches(queries, top_n, pairs.select(PAIR))
     return _as_lists(matches, "user_id", SCORED_PRODUCTS)
 
 
-def best_unseen(model: FactorModel, interactions: DataFrame, top_n: int = 5, recall: float = 1.0) -> DataFrame:
-    """The best unrated products of each user who has rated something and has a vector."""
-    return recommend_for(model, rating_users(interactions), valid_ratings(interactions), top_n, recall)
-
-
-def recommendation_documents(model: FactorModel, seen: DataFrame, top_n: int = 5) -> DataFrame:
-    """The public documents: one per user of the ``seen`` pairs, with an empty list if there is nothing to offer."""
-    users = seen.select("user_id").distinct()
-    return round_scores(keep_all_users(users, recommend_for(model, users, seen, top_n)))
+def recommendation_documents(model: FactorModel, pairs: DataFrame, top_n: int = 5) -> DataFrame:
+    """The public documents: one per user of the distinct rated ``pairs``, even if there is nothing to offer them."""
+    return round_scores(keep_all_users(pairs.select("user_id").distinct(), best_unseen(model, pairs, top_n)))
 
 
 def keep_all_users(users: DataFrame, lists: DataFrame) -> DataFrame:
@@ -68,10 +64,9 @@ def ranked_rows(lists: DataFrame, column: str = "recommendations") -> DataFrame:
     return entries.select(*others, (F.col("position") + 1).alias("rank"), "entry.*")
 
 
-def best_audience(model: FactorModel, interactions: DataFrame, top_n: int = 5) -> DataFrame:
-    """For each product, the users with the highest scores among those who have not rated it."""
-    raters = valid_ratings(interactions).select("product_id", "user_id")
-    matches = VectorIndex(model.users).best_matches(model.products, top_n, raters)
+def best_audience(model: FactorModel, pairs: DataFrame, top_n: int = 5) -> DataFrame:
+    """For each product, the users with the highest scores outside the distinct rated ``pairs``."""
+    matches = VectorIndex(model.users).best_matches(model.products, top_n, pairs.select("product_id", "user_id"))
     return _as_lists(matches, "product_id", "array<struct<user_id:bigint,score:float>>")
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import evaluation
 from tastemill.operators.frames import literal_rows
-from tastemill.operators.ratings import rated_pairs
-from tastemill.plans.inputs import current_matrix
+from tastemill.plans.inputs import current_matrix, current_pairs
 from tastemill.sources.tables import read_saved_model, read_table
 
 
@@ -29,8 +28,7 @@ def rmse_by_history_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated pairs by whether the model knows their user and their product."""
-    pairs = rated_pairs(read_table(spark, data_dir, "interactions"))
-    return evaluation.cold_start_counts(read_saved_model(spark, data_dir), pairs)
+    return evaluation.cold_start_counts(read_saved_model(spark, data_dir), current_pairs(spark, data_dir))
 
 
 def next_product_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

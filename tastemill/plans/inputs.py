@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs.publishing import serving_table
-from tastemill.operators.ratings import ratings_matrix
+from tastemill.operators.ratings import rated_pairs, ratings_matrix
 from tastemill.operators.reviews import distinct_triples, filter_activity
 from tastemill.sources.stored_table import KeyedTable
 from tastemill.sources.tables import read_table
@@ -21,6 +21,10 @@ def current_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_matrix(read_table(spark, data_dir, "interactions"))
 
 
+def current_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rated_pairs(read_table(spark, data_dir, "interactions"))
+
+
 def stored_serving_table(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
     """The serving table at ``path``, which starts as the stored documents. The data folder itself is never changed."""
     table = serving_table(spark, path)

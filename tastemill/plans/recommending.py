@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators import recommend, similarity
 from tastemill.operators.co_rating import co_rated
 from tastemill.operators.documents import served_pairs
-from tastemill.operators.ratings import rated_pairs, valid_ratings
+from tastemill.plans.inputs import current_pairs
 from tastemill.sources.json_export import read_json_array, write_json_array
 from tastemill.sources.scratch import scratch_path
 from tastemill.sources.tables import read_saved_model, read_table
@@ -13,21 +13,21 @@ from tastemill.sources.tables import read_saved_model, read_table
 
 def recommend_unseen(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """Each user's five best products among those they have not rated."""
-    interactions = read_table(spark, data_dir, "interactions")
-    return recommend.ranked_rows(recommend.best_unseen(read_saved_model(spark, data_dir), interactions, top_n))
+    model, pairs = read_saved_model(spark, data_dir), current_pairs(spark, data_dir)
+    return recommend.ranked_rows(recommend.best_unseen(model, pairs, top_n))
 
 
 def approx_recommend_unseen(spark: SparkSession, data_dir: str, top_n: int = 5, recall: float = 0.97) -> DataFrame:
     """Five nearly best unrated products for each user, from a search that skips unlikely parts of the catalog."""
-    interactions = read_table(spark, data_dir, "interactions")
-    return recommend.ranked_rows(recommend.best_unseen(read_saved_model(spark, data_dir), interactions, top_n, recall))
+    model, pairs = read_saved_model(spark, data_dir), current_pairs(spark, data_dir)
+    return recommend.ranked_rows(recommend.best_unseen(model, pairs, top_n, recall))
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public documents, one per user with a rating, as read back from the JSON array that was written."""
-    seen = valid_ratings(read_table(spark, data_dir, "interactions"))
+    model, pairs = read_saved_model(spark, data_dir), current_pairs(spark, data_dir)
     path = f"{scratch_path(spark, 'export')}/recommendations.json"
-    write_json_array(recommend.recommendation_documents(read_saved_model(spark, data_dir), seen), path)
+    write_json_array(recommend.recommendation_documents(model, pairs), path)
     return read_json_array(spark, path)
 
 
@@ -50,8 +50,8 @@ def cold_start_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five users most likely to like it who have not rated it."""
-    interactions = read_table(spark, data_dir, "interactions")
-    return recommend.ranked_rows(recommend.best_audience(read_saved_model(spark, data_dir), interactions))
+    model, pairs = read_saved_model(spark, data_dir), current_pairs(spark, data_dir)
+    return recommend.ranked_rows(recommend.best_audience(model, pairs))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def approx_similar_users(spark: SparkSession, data_dir: str, recall: float = 0.9
 
 def co_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five that its raters most typically also rated."""
-    return co_rated(rated_pairs(read_table(spark, data_dir, "interactions")))
+    return co_rated(current_pairs(spark, data_dir))
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each served recommendation, the most similar product that its user has rated."""
     return similarity.closest_rated_product(
         served_pairs(read_table(spark, data_dir, "stored_docs")),
-        rated_pairs(read_table(spark, data_dir, "interactions")),
+        current_pairs(spark, data_dir),
         read_table(spark, data_dir, "item_factors"),
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tastemill.jobs import publishing
 from tastemill.operators import documents, serving, serving_quality
-from tastemill.operators.ratings import rated_pairs
 from tastemill.operators.recommend import ranked_rows
-from tastemill.plans.inputs import stored_serving_table
+from tastemill.plans.inputs import current_pairs, stored_serving_table
 from tastemill.sources.scratch import scratch_path
 from tastemill.sources.tables import read_table, table_path
 
@@ -75,8 +74,7 @@ def recommendations_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored candidate that its user has not rated, with its highest score."""
-    pairs = rated_pairs(read_table(spark, data_dir, "interactions"))
-    return serving.without_seen(serving.scored_candidates(_stored(spark, data_dir)), pairs)
+    return serving.without_seen(serving.scored_candidates(_stored(spark, data_dir)), current_pairs(spark, data_dir))
 
 
 def top_n_per_user(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
@@ -86,7 +84,7 @@ def top_n_per_user(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFr
 
 def rerank_stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top five rebuilt from the stored candidates, without rated products and without retraining."""
-    return serving.rerank(_stored(spark, data_dir), rated_pairs(read_table(spark, data_dir, "interactions")))
+    return serving.rerank(_stored(spark, data_dir), current_pairs(spark, data_dir))
 
 
 def audit_stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:

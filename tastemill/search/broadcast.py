@@ -16,17 +16,20 @@ class BroadcastTree:
         catalog = targets.toArrow().sort_by("id")
         tree = vector_tree.build(np.asarray(catalog["id"]), to_matrix(catalog["features"]))
         self._arrays = targets.sparkSession.sparkContext.broadcast(tuple(tree))
-        self._ids = F.broadcast(targets.select(F.col("id").alias("target")))
+        self._ids = F.broadcast(targets.select(F.col("id").alias("in_tree")))
 
-    def search(self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher) -> DataFrame:
+    def search(
+        self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
+    ) -> DataFrame:
         if excluded is not None:
-            in_catalog = excluded.join(self._ids, "target", "left_semi")
-            excluded = in_catalog.groupBy("id").agg(F.collect_set("target").alias("excluded"))
+            # Targets outside the tree turn null and are not collected, which bounds every list by the tree's size.
+            marked = excluded.join(self._ids, F.col("target") == F.col("in_tree"), "left")
+            excluded = marked.groupBy("id").agg(F.collect_list("in_tree").alias("excluded"))
         arrays = self._arrays
 
         def match(batches: Batches) -> Batches:
             for table in regrouped(batches, _QUERY_BATCH_BYTES):
                 yield from matcher.match(vector_tree.Tree(*arrays.value), table).to_batches()
 
-        work = with_excluded(matcher.with_floor(queries).drop("matches"), excluded, ["id"])
-        return work.mapInArrow(match, MATCHED)
+        work = with_excluded(queries, excluded, ["id"], "inner" if only_excluding else "left")
+        return matcher.with_floor(work).drop("matches").mapInArrow(match, MATCHED)

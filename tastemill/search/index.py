@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.limits import BROADCAST_BYTES
 from tastemill.search.broadcast import BroadcastTree
-from tastemill.search.matcher import Matcher, unmatched
+from tastemill.search.matcher import Matcher, named_in, unmatched
 from tastemill.search.sharded import Shards
 
 _VALUE_BYTES = {"float": 4, "double": 8}
@@ -28,19 +28,27 @@ class VectorIndex:
             self._strategy = Shards(targets, n_targets, rank)
 
     def best_matches(
-        self, queries: DataFrame, k: int, excluded: DataFrame | None = None, recall: float = 1.0
+        self,
+        queries: DataFrame,
+        k: int,
+        excluded: DataFrame | None = None,
+        recall: float = 1.0,
+        only_excluding: bool = False,
     ) -> DataFrame:
         """One row per query: its ``id`` and up to ``k`` ``matches`` of ``(id, score)``, best first, ties by least id.
 
-        ``queries`` has the targets' shape, and scores have the type of the targets' values. ``excluded`` has two
-        columns, a query id and a target id, and may repeat pairs. A ``recall`` below 1 lets the search skip unlikely
-        regions, aiming to find at least that share of the true matches; scores stay true and lists stay full.
+        ``queries`` has the targets' shape, and scores have the type of the targets' values. ``excluded`` holds
+        distinct pairs of a query id and a target id; with ``only_excluding``, queries without such a pair get no row.
+        A ``recall`` below 1 lets the search skip unlikely regions, aiming to find at least that share of the true
+        matches; scores stay true and lists stay full.
         """
         matcher, found = Matcher(k, recall), unmatched(_vectors(queries).repartition("id"))
         if excluded is not None:
             excluded = excluded.toDF("id", "target").selectExpr("bigint(id)", "bigint(target)")
         if self._strategy:
-            found = self._strategy.search(found, excluded, matcher)
+            found = self._strategy.search(found, excluded, matcher, only_excluding)
+        elif only_excluding:
+            found = named_in(found, excluded)
         return found.select("id", F.col("matches").cast(f"array<struct<id:bigint,score:{self._score_type}>>"))
 
 

@@ -67,11 +67,15 @@ def unmatched(queries: DataFrame) -> DataFrame:
     return queries.withColumns({"matches": F.array().cast(_MATCHES), "stretch": F.lit(None).cast("double")})
 
 
-def with_excluded(queries: DataFrame, lists: DataFrame | None, keys: list[str]) -> DataFrame:
+def with_excluded(queries: DataFrame, lists: DataFrame | None, keys: list[str], how: str = "left") -> DataFrame:
     if lists is None:
         return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
     # Spark's size estimates overlook the length of lists, so they must not tempt it into a broadcast.
-    return queries.join(lists.hint("merge"), keys, "left")
+    return queries.join(lists.hint("merge"), keys, how)
+
+
+def named_in(queries: DataFrame, excluded: DataFrame) -> DataFrame:
+    return queries.join(excluded.select("id").distinct(), "id", "left_semi")
 
 
 def floor_of(queries: pa.Table | pa.RecordBatch) -> Best:

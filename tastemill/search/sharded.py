@@ -19,7 +19,7 @@ from tastemill.limits import SHARD_VECTORS
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import number_rows
-from tastemill.search.matcher import MATCHED, Matcher, floor_of, with_excluded
+from tastemill.search.matcher import MATCHED, Matcher, floor_of, named_in, with_excluded
 from tastemill.sources.scratch import materialize
 
 # Shards grow rather than multiply beyond this number, which bounds the sample and every table with a row per shard.
@@ -41,10 +41,13 @@ class Shards:
         self._axes, self._dtype = cells.axes, cells.vectors.dtype
         self._names, self._boxes = _measure_boxes(self._members, cells.axes, rank)
 
-    def search(self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher) -> DataFrame:
+    def search(
+        self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
+    ) -> DataFrame:
         if excluded is not None:
-            homes = self._members.select(F.col("id").alias("target"), "shard")
-            placed = salted_join(materialize(excluded.distinct()), homes, "target")
+            pairs = materialize(excluded)
+            queries = named_in(queries, pairs) if only_excluding else queries
+            placed = salted_join(pairs, self._members.select(F.col("id").alias("target"), "shard"), "target")
             excluded = materialize(placed.groupBy("id", "shard").agg(F.collect_list("target").alias("excluded")))
 
         searching = queries.withColumn("visited", F.array().cast("array<bigint>"))

@@ -9,7 +9,7 @@ from tastemill.operators import documents
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import fits_broadcast, salted_join
 from tastemill.operators.model import FactorModel
-from tastemill.operators.ratings import valid_ratings
+from tastemill.operators.ratings import rated_pairs, valid_ratings
 from tastemill.operators.recommend import recommend_for
 from tastemill.schemas import PAIR
 from tastemill.search.index import VectorIndex
@@ -78,10 +78,10 @@ def answer_from_model(
 
     def handle(arrived: DataFrame, tag: str) -> None:
         users = materialize(arrived.select("user_id").where(present("user_id")).distinct())
-        seen = valid_ratings(interactions)
+        relevant = interactions
         if fits_broadcast(users):
-            seen = seen.join(F.broadcast(users), "user_id", "left_semi")
-        lists = recommend_for(model, users, seen, top_n, catalog=catalog)
+            relevant = interactions.join(F.broadcast(users), "user_id", "left_semi")
+        lists = recommend_for(model, users, rated_pairs(relevant), top_n, catalog)
         answered = salted_join(arrived, lists, "user_id", "left").withColumns(
             {"user_known": F.col("recommendations").isNotNull(), "product_ids": or_empty("recommendations.product_id")}
         )

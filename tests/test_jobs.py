@@ -207,3 +207,21 @@ def test_streams_take_turns_on_one_serving_table(spark, tastemill, tmp_path):
 def test_a_named_query_can_be_written_out(spark, tastemill, odd, tmp_path):
     tastemill("query", "dedup_reviews", data=odd, output=tmp_path / "out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), cleaning_sql.DEDUP_REVIEWS, odd)
+
+
+def test_a_streaming_query_takes_in_only_new_files(spark, tastemill, tmp_path):
+    inbox = tmp_path / "interactions.parquet"
+    inbox.mkdir()
+    for number, stars in enumerate(([5.0, 5.0], [2.0])):
+        write_table([(1, 2, value, None) for value in stars], "interactions", inbox / f"{number}.parquet")
+        tastemill("query", "stream_ratings_matrix", data=tmp_path, checkpoint=tmp_path / "job", output=tmp_path / "out")
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, 2, 4.0, 3, None)]
+
+
+def test_saving_the_model_can_be_switched_off(tastemill, tmp_path):
+    (tmp_path / "ratings.csv").write_text("user_id,product_id,rating\n1,10,5\n1,11,4\n2,10,3\n3,11,2\n")
+    paths = {"input": tmp_path / "ratings.csv", "output": tmp_path / "out.json", "model_output": tmp_path / "model"}
+    tastemill("train", "--no-save-model", max_iter=1, **paths)
+    exported = json.loads(paths["output"].read_text())
+    assert [[entry["product_id"] for entry in user["recommendations"]] for user in exported] == [[], [11], [10]]
+    assert not paths["model_output"].exists()

@@ -8,7 +8,7 @@ from tastemill.plans import recommending
 from tastemill.schemas import FACTORS
 from tastemill.search.index import VectorIndex
 from tests import brute_force
-from tests.support import TINY_LIMITS, rows, session_with
+from tests.support import TINY_LIMITS, plan_of, rows, session_with
 
 
 @pytest.fixture(scope="module", params=["broadcast", "sharded"])
@@ -30,7 +30,7 @@ def test_matches_equal_scoring_every_pair(session):
     excluded = [(1, target) for target in targets] + [(2, target) for target in list(targets)[3:]]
     excluded += [(int(rng.integers(70)), int(rng.choice(list(targets)))) for _ in range(2_000)] + [(3, 12345)] * 50
 
-    barred = literal_rows(session, excluded, "query bigint, target bigint")
+    barred = literal_rows(session, excluded, "query bigint, target bigint").distinct()
     found = dict(rows(VectorIndex(table(session, targets)).best_matches(table(session, queries), 5, barred)))
     assert found == brute_force.best_matches(queries, targets, 5, excluded)
     assert found[1] == []
@@ -87,6 +87,13 @@ def test_similar_users_are_other_users_and_nearly_the_closest(request, spark, da
     assert np.mean([cosine >= exact[user][-1][1] - 1e-6 for user, _, _, cosine in found]) >= 0.8
 
 
+def test_recommending_scans_the_ratings_once_and_only_what_it_needs(spark, sample):
+    plan = plan_of(recommending.recommend_unseen(spark, sample))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "rating" in line)
+    assert "IsNotNull(user_id)" in scan
+    assert "rated_at" not in scan
+
+
 def test_scores_are_rounded_half_to_even_in_place(spark):
     lists = literal_rows(spark, [([(9, 0.03125), (4, 0.09375)],)], "recommendations array<struct<id:int,score:float>>")
     assert rows(round_scores(lists)) == [([(9, 0.0312), (4, 0.0938)],)]
