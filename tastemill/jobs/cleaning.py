@@ -64,13 +64,11 @@ def run_cleaning(
     )
     log.info("Rows after filtering: %d, of %d users and %d products", summary.n_interactions, *summary[:2])
 
-    top_ten = profiling.most_rated(active).withColumnRenamed("product_id", "asin")
-    top_ten = top_ten.join(one_side(dictionaries, "product", "asin", "product_id"), "asin")
     concurrently(
         spark,
         lambda: _write_verified_csv(encode(active, dictionaries), outputs.ratings, summary.n_interactions),
         lambda: _write_report_table(profiling.rating_counts(active), outputs.rating_distribution),
-        lambda: _write_report_table(top_ten.select("rank", "product_id", "asin", "n_ratings"), outputs.top_products),
+        lambda: _write_report_table(_top_ten(active, dictionaries), outputs.top_products),
     )
     write_summary_report(spark, summary, outputs.ratings, outputs.summary)
     return outputs
@@ -138,6 +136,12 @@ def _read(spark: SparkSession, path: str, max_lines: int) -> DataFrame:
     return reviews.first_lines(read_lines(spark, path), max_lines)
 
 
+def _top_ten(triples: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    ten_rows = F.broadcast(profiling.most_rated(triples, 10).withColumnRenamed("product_id", "asin"))
+    encoded = one_side(dictionaries, "product", "asin", "product_id").join(ten_rows, "asin")
+    return encoded.select("rank", "product_id", "asin", "n_ratings")
+
+
 def _write_verified_csv(ratings: DataFrame, path: str, expected_rows: int) -> None:
     write_ratings_csv(ratings, path)
     # This read fails on any file whose header does not name the declared columns.

@@ -104,6 +104,8 @@ def _fit_with_mllib(ratings: DataFrame, settings: AlsSettings, n_blocks: int, wi
 
 
 def _fit_by_aggregation(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
+    ratings = ratings.selectExpr("bigint(user_id)", "bigint(product_id)", "rating")
+    # Starting vectors are about one unit long, like MLlib's.
     scale = math.sqrt(3 / settings.rank)
     start = F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), lambda i: draw(settings.seed, "id", i) * scale)
     users = ratings.select(F.col("user_id").alias("id")).distinct().withColumn("features", start.cast("array<float>"))

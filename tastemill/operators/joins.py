@@ -17,6 +17,8 @@ from tastemill.sources.scratch import materialize
 # Any key beyond the hottest 10,000 holds under a ten-thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_PIECE = 200
+# More pieces than this would copy the other side further without evening out the partitions any better.
+_PIECES_PER_PARTITION = 8
 
 Keys = str | Sequence[str]
 
@@ -44,11 +46,13 @@ class HotKeys:
         spark, keys = rows.sparkSession, _as_list(on)
         limit = HOT_KEY_ROWS.get(spark)
         share = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
+        needed = F.ceil(F.count("*") / (share * limit))
+        useful = F.lit(_PIECES_PER_PARTITION * shuffle_partitions(spark))
         hot = (
             rows.select([F.col(key).alias(f"_hot_{key}") for key in keys])
             .sample(share, seed=0)
             .groupBy([f"_hot_{key}" for key in keys])
-            .agg(F.ceil(F.count("*") / (share * limit)).alias("_pieces"))
+            .agg(F.least(needed, useful).alias("_pieces"))
             .where("_pieces > 1")
         )
         found = hot.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()

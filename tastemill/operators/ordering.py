@@ -19,7 +19,7 @@ _QUANTILE_LADDER = [2.0**-step for step in range(12, 0, -1)]
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """Keep each group's first ``n`` rows, with their ``rank`` from 1.
 
-    Spark applies a literal rank limit before the shuffle as well, so a hot group sends ``n`` rows per input partition.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a hot group sends ``n`` rows per input partition.
     """
     require_positive("top_n", n)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -3,6 +3,7 @@
 They go through Spark's Hadoop file systems, so they accept the same URIs and credentials as its readers.
 """
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What a Spark write leaves in its target folder, whether it finished or not.
@@ -12,9 +13,10 @@ _SPARK_OUTPUT = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary,.spark-stagin
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = location.getFileSystem(_hadoop_settings(spark))
     # The raw local file system leaves no checksum files beside what it writes.
-    return (files.getRaw() if files.getClass().getSimpleName().endswith("LocalFileSystem") else files), location
+    is_local = is_instance_of(spark.sparkContext._gateway, files, "org.apache.hadoop.fs.LocalFileSystem")
+    return (files.getRaw() if is_local else files), location
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -78,7 +80,11 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, over an older one if there is one."""
     copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
     remove_source, overwrite = False, True
-    copy(*resolve(spark, source), *resolve(spark, target), remove_source, overwrite, spark._jsc.hadoopConfiguration())
+    copy(*resolve(spark, source), *resolve(spark, target), remove_source, overwrite, _hadoop_settings(spark))
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def _matches(spark: SparkSession, pattern: str):

@@ -8,7 +8,6 @@ writer at a time. Nothing is deleted: ``superseded`` lists the subfolders that a
 
 import re
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.operators.frames import literal_rows
-from tastemill.operators.joins import HotKeys, broadcast_if_small
+from tastemill.operators.joins import HotKeys, lookup_join
 from tastemill.sources import filesystem
 from tastemill.sources.scratch import materialize
 
@@ -135,21 +134,19 @@ class KeyedTable(AppendTable):
         writes = self._live_writes(before)
         if not writes:
             return self._scan([])
-        wanted = broadcast_if_small(materialize(matching.distinct())) if isinstance(matching, DataFrame) else None
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows.where(matching) if isinstance(matching, Column) else rows
-
-        current = narrowed(self._scan(writes[:1]))
-        may_skew = self.repeated_keys and (wanted is not None or len(writes) > 1)
-        hot = HotKeys.of(current, self.key) if may_skew else HotKeys(self.key, None)
-        if wanted is not None:
-            current = replace(hot, keys=wanted.columns).join(current, wanted, "left_semi")
+        wanted = materialize(matching.distinct()) if isinstance(matching, DataFrame) else matching
+        current = _narrowed(self._scan(writes[:1]), wanted)
         if writes[1:]:
-            changes = narrowed(self._scan(writes[1:]))
-            changes = changes.select(*self.key, F.struct("*").alias("row"), "_metadata.file_path")
-            if wanted is not None:
-                changes = changes.join(wanted, wanted.columns, "left_semi")
+            changes = self._scan(writes[1:]).select(*self.key, F.struct("*").alias("row"), "_metadata.file_path")
+            changes = _narrowed(changes, wanted)
+            # Folder names begin with the number of the write, so the greatest path holds the newest row.
             newest = changes.groupBy(self.key).agg(F.max_by("row", "file_path").alias("row")).select("row.*")
+            hot = HotKeys.of(current, self.key) if self.repeated_keys else HotKeys(self.key, pieces=None)
             current = hot.join(current, changes.select(self.key), "left_anti").unionByName(newest)
         return current.select(self.schema.names)
+
+
+def _narrowed(rows: DataFrame, wanted: DataFrame | Column | None) -> DataFrame:
+    if isinstance(wanted, DataFrame):
+        return lookup_join(rows, wanted, wanted.columns, "left_semi", rescan=True, reused=True)
+    return rows if wanted is None else rows.where(wanted)
