@@ -21,6 +21,11 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def as_floats(rows: DataFrame, *columns: str) -> DataFrame:
+    """Narrow columns that were computed in double precision to the 32 bits in which ratings are kept."""
+    return rows.withColumns({name: F.col(name).cast("float") for name in columns})
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

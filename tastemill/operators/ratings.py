@@ -14,7 +14,7 @@ def valid_ratings(interactions: DataFrame) -> DataFrame:
 
 def ratings_matrix(interactions: DataFrame, *extra: Column) -> DataFrame:
     """One row per rated pair with its mean ``rating``, to which identical rows each count, and any extra aggregates."""
-    return valid_ratings(interactions).groupBy(PAIR).agg(F.avg("rating").cast("float").alias("rating"), *extra)
+    return valid_ratings(interactions).groupBy(PAIR).agg(F.avg("rating").alias("rating"), *extra)
 
 
 def rated_pairs(interactions: DataFrame) -> DataFrame:

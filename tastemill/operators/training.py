@@ -44,8 +44,7 @@ def train_with_holdout(
 def predict_holdout(ratings: DataFrame, settings: AlsSettings = AlsSettings(), test_ratio: float = 0.2) -> DataFrame:
     """Every pair with ``is_test`` and its ``prediction`` by a model of the training pairs, or null if it is cold."""
     split = random_split(ratings, test_ratio, settings.seed)
-    predictions = fit_model(split.train, settings).predict(split.ratings, keep_cold=True)
-    return predictions.withColumn("prediction", F.col("prediction").cast("float"))
+    return fit_model(split.train, settings).predict(split.ratings, keep_cold=True)
 
 
 def grid_search(

@@ -62,7 +62,7 @@ csv_rows AS (
 PAIRS = """
 valid AS (FROM interactions WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND isfinite(rating)),
 pairs AS (
-    SELECT user_id, product_id, avg(rating)::FLOAT AS rating, count(*) AS n_rows, max(rated_at) AS rated_at
+    SELECT user_id, product_id, avg(rating) AS rating, count(*) AS n_rows, max(rated_at) AS rated_at
     FROM valid GROUP BY user_id, product_id
 )"""
 
@@ -110,7 +110,7 @@ newest AS (FROM exported QUALIFY row_number() OVER (PARTITION BY user_id ORDER B
 # Needs `pairs`.
 LAST_OUT = """
 last_out AS (
-    SELECT user_id, product_id, rating,
+    SELECT user_id, product_id, rating::FLOAT AS rating,
         count(*) OVER (PARTITION BY user_id) > 1
             AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, product_id DESC) = 1
             AS is_test

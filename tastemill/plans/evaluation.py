@@ -1,10 +1,9 @@
 """How the saved model does on the current ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemill.operators import evaluation
-from tastemill.operators.frames import literal_rows
+from tastemill.operators.frames import as_floats, literal_rows
 from tastemill.plans.inputs import current_matrix, current_pairs
 from tastemill.sources.tables import read_saved_model, read_table
 
@@ -12,7 +11,7 @@ from tastemill.sources.tables import read_saved_model, read_table
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's prediction for every rated pair that it can score."""
     predictions = read_saved_model(spark, data_dir).predict(current_matrix(spark, data_dir))
-    return predictions.withColumn("prediction", F.col("prediction").cast("float"))
+    return as_floats(predictions, "rating", "prediction")
 
 
 def evaluate_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

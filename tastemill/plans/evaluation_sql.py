@@ -12,7 +12,8 @@ _ERROR = "count(*) AS n_pairs, count(prediction) AS n_scored, sqrt(avg((rating -
 
 PREDICT_RATINGS = f"""
 WITH {_PREDICTED}
-SELECT user_id, product_id, rating, prediction::FLOAT AS prediction FROM predicted WHERE prediction IS NOT NULL
+SELECT user_id, product_id, rating::FLOAT AS rating, prediction::FLOAT AS prediction
+FROM predicted WHERE prediction IS NOT NULL
 """
 
 EVALUATE_RMSE = f"WITH {_PREDICTED} SELECT {_ERROR} FROM predicted"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.jobs.training import load_ratings, quarantine_ratings
 from tastemill.operators import rating_csv, splits
+from tastemill.operators.frames import as_floats
 from tastemill.operators.ratings import ratings_matrix, valid_ratings
 from tastemill.plans.inputs import current_matrix
 from tastemill.schemas import RATING_COLUMNS
@@ -56,14 +57,15 @@ def export_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings matrix, with the number of rows averaged into each pair."""
-    return ratings_matrix(read_table(spark, data_dir, "interactions"), F.count("*").alias("n_rows"))
+    matrix = ratings_matrix(read_table(spark, data_dir, "interactions"), F.count("*").alias("n_rows"))
+    return as_floats(matrix, "rating")
 
 
 def split_train_test(spark: SparkSession, data_dir: str, test_ratio: float = 0.2, seed: int = 42) -> DataFrame:
     """The ratings matrix with a repeatable random fifth marked for testing."""
-    return splits.random_split(current_matrix(spark, data_dir), test_ratio, seed).ratings
+    return as_floats(splits.random_split(current_matrix(spark, data_dir), test_ratio, seed).ratings, "rating")
 
 
 def split_leave_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings matrix with each user's most recent product marked for testing."""
-    return splits.leave_last_out(read_table(spark, data_dir, "interactions"))
+    return as_floats(splits.leave_last_out(read_table(spark, data_dir, "interactions")), "rating")

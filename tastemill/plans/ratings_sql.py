@@ -53,6 +53,6 @@ UNION ALL SELECT 2, 'product_id', if(count(*) > 0, 'integer', 'text'), count(*),
 UNION ALL SELECT 3, 'rating', if(count(*) > 0, 'decimal', 'text'), count(*), count(DISTINCT rating) FROM valid
 """
 
-AVERAGE_REPEAT_RATINGS = f"WITH {PAIRS} SELECT user_id, product_id, rating, n_rows FROM pairs"
+AVERAGE_REPEAT_RATINGS = f"WITH {PAIRS} SELECT user_id, product_id, rating::FLOAT AS rating, n_rows FROM pairs"
 
 SPLIT_LEAVE_LAST_OUT = f"WITH {PAIRS}, {LAST_OUT} SELECT * FROM last_out"

@@ -19,7 +19,7 @@ GROUP BY review_date
 
 STREAM_RATINGS_MATRIX = f"""
 WITH {PAIRS}
-SELECT user_id, product_id, rating, n_rows, rated_at::DATE AS last_rated_on FROM pairs
+SELECT user_id, product_id, rating::FLOAT AS rating, n_rows, rated_at::DATE AS last_rated_on FROM pairs
 """
 
 STREAM_TOP_PRODUCTS = f"""

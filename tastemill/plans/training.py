@@ -9,7 +9,7 @@ from tastemill.operators import least_squares, training
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.baseline import fit_biases
 from tastemill.operators.evaluation import evaluate
-from tastemill.operators.frames import literal_rows
+from tastemill.operators.frames import as_floats, literal_rows
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ratings import pair_counts
 from tastemill.operators.segments import taste_segments
@@ -56,7 +56,7 @@ def als_implicit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's prediction by a model of a random 80% of the ratings, for error analysis."""
-    return training.predict_holdout(current_matrix(spark, data_dir))
+    return as_floats(training.predict_holdout(current_matrix(spark, data_dir)), "rating", "prediction")
 
 
 def evaluate_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ def read_pairs(data_dir: str) -> list[tuple[int, int, float]]:
     return database(data_dir).execute(f"WITH {PAIRS} SELECT user_id, product_id, rating FROM pairs").fetchall()
 
 
+def narrowed(pairs: list[tuple]) -> list[tuple]:
+    """The pairs in order, with their ratings as 32-bit floats."""
+    return sorted((user, product, float(np.float32(rating))) for user, product, rating in pairs)
+
+
 def read_vectors(data_dir: str, table: str) -> Vectors:
     return {key: np.array(features) for key, features in database(data_dir).execute(f"FROM {table}").fetchall()}
 

@@ -12,7 +12,7 @@ from tests.support import rows
 
 def test_the_split_covers_all_pairs_and_is_even_within_hot_ids(spark, sample):
     found = rows(ratings.split_train_test(spark, sample))
-    assert [row[:3] for row in found] == sorted(brute_force.read_pairs(sample))
+    assert [row[:3] for row in found] == brute_force.narrowed(brute_force.read_pairs(sample))
     hottest = [Counter(row[side] for row in found).most_common(1)[0][0] for side in (0, 1)]
     for part in (found, *([row for row in found if row[side] == hottest[side]] for side in (0, 1))):
         assert abs(sum(row[3] for row in part) - 0.2 * len(part)) <= 2 * math.sqrt(len(part))

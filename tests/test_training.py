@@ -80,7 +80,7 @@ def test_implicit_users_minimise_the_loss_over_all_products(request, odd, sessio
 
 def test_holdout_predictions_are_null_only_for_untrained_ids(spark, sample):
     found = rows(training.holdout_predictions(spark, sample))
-    assert [row[:3] for row in found] == sorted(brute_force.read_pairs(sample))
+    assert [row[:3] for row in found] == brute_force.narrowed(brute_force.read_pairs(sample))
     train = [row for row in found if not row[3]]
     users, products = ({row[side] for row in train} for side in (0, 1))
     assert all((row[4] is not None) == (row[0] in users and row[1] in products) for row in found)
