@@ -18,6 +18,8 @@ from tastemill.sources.scratch import discard, materialize
 from tastemill.validation import require_positive
 
 _REMOVALS_PER_REWRITE = 6
+# Probing for more ids than this on every later pass costs more than rewriting the triples once.
+_CHEAP_FILTER_IDS = 50_000
 _LINK_BYTES_AT_ONCE = 64 << 20
 _COMPONENT_COUNTS = ["n_users", "n_products", "n_pairs"]
 
@@ -33,15 +35,16 @@ def k_core(triples: DataFrame, min_count: int = MIN_REVIEWS) -> DataFrame:
     in_use = [remaining]
     for step, column in enumerate(itertools.cycle(PAIR)):
         weak = materialize(remaining.groupBy(column).count().where(F.col("count") < min_count).select(column))
-        # The other side was cleared in the step before, and has lost nothing since.
-        if step and weak.isEmpty():
+        n_weak = weak.count()
+        # After the first step, the other side has been cleared and has lost nothing since.
+        if step and n_weak == 0:
             return remaining.select(triples.columns)
         in_use.append(weak)
         if is_small := fits_broadcast(weak):
             remaining = remaining.join(F.broadcast(weak), column, "left_anti")
         else:
             remaining = salted_join(remaining, weak, column, "left_anti")
-        if not is_small or len(in_use) > _REMOVALS_PER_REWRITE:
+        if not is_small or n_weak > _CHEAP_FILTER_IDS or len(in_use) > _REMOVALS_PER_REWRITE:
             remaining = materialize(remaining)
             discard(*in_use)
             in_use = [remaining]
