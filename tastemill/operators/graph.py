@@ -31,6 +31,7 @@ def k_core(triples: DataFrame, min_count: int = MIN_REVIEWS) -> DataFrame:
     applied as broadcast filters on the stored triples, which are rewritten only now and then.
     """
     require_positive("min_count", min_count)
+    # A copy even if the triples are stored already, because it will be discarded.
     remaining = materialize(triples.select("*"))
     in_use = [remaining]
     for step, column in enumerate(itertools.cycle(PAIR)):

@@ -104,7 +104,8 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table in which a newer row takes the place of all older rows with its key.
 
-    With ``repeated_keys``, a full replacement may hold any number of rows per key, and reads guard against hot ones.
+    With ``repeated_keys``, the first write and full replacements may hold any number of rows per key, and reads guard
+    against hot ones.
     """
 
     def __init__(

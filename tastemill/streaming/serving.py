@@ -29,7 +29,10 @@ def rejected_lines_table(spark: SparkSession, path: str) -> AppendTable:
 def apply_documents(
     lines: DataFrame, serving: KeyedTable, rejected: AppendTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Give each user their valid document of greatest ``line_id``. An older line that arrives later changes nothing."""
+    """Give each user their valid document of greatest ``line_id``. An older line that arrives later changes nothing.
+
+    So if the table was loaded from an export, the arriving lines must be numbered on from that export's.
+    """
 
     def handle(parsed: DataFrame, tag: str) -> None:
         rejected.append(documents.invalid_lines(parsed), tag)

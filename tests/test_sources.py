@@ -136,6 +136,20 @@ def test_a_half_saved_model_does_not_load(spark, odd, tmp_path):
         load_model(spark, path)
 
 
+def test_a_stopped_save_never_leaves_a_mix_of_two_models(spark, odd, tmp_path, monkeypatch):
+    def stop_after_the_first(session, first_write, second_write):
+        first_write()
+        raise OSError("stopped by the test")
+
+    model, path = read_saved_model(spark, odd), str(tmp_path / "model")
+    save_model(model, path)
+    monkeypatch.setattr("tastemill.sources.model_store.concurrently", stop_after_the_first)
+    with pytest.raises(OSError, match="stopped"):
+        save_model(FactorModel(model.products, model.users, 10), path)
+    with pytest.raises(ValueError, match="incomplete"):
+        load_model(spark, path)
+
+
 def test_models_pass_to_and_from_mllib(spark, tmp_path):
     ratings = spark.range(40).selectExpr("id % 7 AS user_id", "id % 9 AS product_id", "float(id % 5) AS rating")
     trainer = ALS(userCol="user_id", itemCol="product_id", rank=3, maxIter=1, numUserBlocks=1, numItemBlocks=1)
