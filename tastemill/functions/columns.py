@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tastemill.schemas import SIDES
 
@@ -44,3 +45,27 @@ def draw(seed: int, *keys: Column | str) -> Column:
     Unlike ``rand``, it is the same under any row order or partitioning, and when a lost task runs again.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *keys), 11) / float(1 << 53)
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that stays one name whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """The size in memory of a row's values, texts and lists included."""
+    return F.expr(" + ".join(_value_bytes(quoted(field.name), field.dataType) for field in schema))
+
+
+def _value_bytes(value: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, T.StructType):
+        content = " + ".join(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        content = f"array_size({value}) * 8L"
+    elif isinstance(data_type, T.ArrayType):
+        content = f"aggregate({value}, 8L, (_sum, _item) -> _sum + {_value_bytes('_item', data_type.elementType)})"
+    else:
+        return "8L"
+    return f"8L + coalesce({content}, 0)"

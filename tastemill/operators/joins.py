@@ -9,10 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tastemill.limits import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, size_of
 
 # Any key beyond the hottest 10,000 holds under a ten-thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 10_000
@@ -25,8 +24,7 @@ Keys = str | Sequence[str]
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table's values, texts and lists included, against the broadcast limit."""
-    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.get(table.sparkSession)
+    return size_of(table).n_bytes <= BROADCAST_BYTES.get(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -55,8 +53,8 @@ class HotKeys:
             .agg(F.least(needed, useful).alias("_pieces"))
             .where("_pieces > 1")
         )
-        found = hot.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
-        return cls(keys, spark.createDataFrame(found, hot.schema) if found.num_rows else None)
+        found = materialize(hot.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS))
+        return cls(keys, found if size_of(found).n_rows else None)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which each piece of a hot key meets its own copy of ``other``'s rows."""
@@ -133,18 +131,3 @@ def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Calla
 
 def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
-
-
-def _value_bytes(value: Column, data_type: T.DataType) -> Column:
-    slot = F.lit(8).cast("bigint")
-    if isinstance(data_type, T.StringType | T.BinaryType):
-        content = F.octet_length(value)
-    elif isinstance(data_type, T.StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
-    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
-        content = F.array_size(value) * slot
-    elif isinstance(data_type, T.ArrayType):
-        content = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, data_type.elementType))
-    else:
-        return slot
-    return slot + F.coalesce(content, F.lit(0))

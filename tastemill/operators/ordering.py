@@ -1,12 +1,10 @@
 """Numbering and ranking rows without sorting a table, or one large group, in a single task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.frames import literal_rows
 from tastemill.sources.scratch import materialize
 from tastemill.validation import require_positive
 
@@ -43,12 +41,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequen
         ranges.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place"))
     )
     # One row per range and value of `within`, however many rows there are.
-    sizes = placed.groupBy(*within, "_range").agg(F.min("_place").alias("_shift"), F.count("*").alias("_size"))
-    shifts, taken = [], Counter()
-    for *group, range_no, first_place, size in sorted(sizes.collect()):
-        shifts.append((*group, range_no, taken[tuple(group)] - first_place))
-        taken[tuple(group)] += size
-    per_range = literal_rows(rows.sparkSession, shifts, sizes.drop("_size").schema)
+    sizes = placed.groupBy(*within, "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
+    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")
+    per_range = sizes.select(*within, "_range", (rows_before - F.col("_first")).alias("_shift"))
     numbered = placed.join(F.broadcast(per_range), [*within, "_range"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 

@@ -11,18 +11,29 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tastemill.functions.columns import row_bytes, total
 from tastemill.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+
+@dataclass(frozen=True)
+class TableSize:
+    n_rows: int
+    n_bytes: int
+
+
 _lock = threading.Lock()
 _run_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_table_sizes: WeakKeyDictionary[DataFrame, TableSize] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -39,9 +50,14 @@ def run_folder(spark: SparkSession) -> str:
         return _run_folders[application]
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A path in the scratch folder that nothing has used yet, and that stays until the application ends."""
+    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the scratch folder that nothing has used yet."""
-    path = f"{run_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+    """A path in the scratch folder that nothing has used yet, and that the current ``scratch_scope`` will free."""
+    path = lasting_path(spark, label)
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(path)
     return path
@@ -56,13 +72,19 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     if rows in _table_paths:
         return rows
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    path, written = scratch_path(spark, "table"), Observation()
+    writer = rows.observe(written, *_measures(rows)).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[table] = path
+    _table_paths[table], _table_sizes[table] = path, TableSize(**written.get)
     return table
 
 
+def size_of(table: DataFrame) -> TableSize:
+    """The rows of a table and the bytes of its values. A scratch table was measured as it was written."""
+    return _table_sizes.get(table) or TableSize(*table.agg(*_measures(table)).first())
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the space of scratch tables that nothing will read again."""
     for table in tables:
@@ -88,6 +110,10 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(run_folder(spark))
 
 
+def _measures(rows: DataFrame) -> tuple[Column, Column]:
+    return F.count("*").alias("n_rows"), total(row_bytes(rows.schema)).alias("n_bytes")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
