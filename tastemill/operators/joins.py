@@ -3,9 +3,11 @@
 A side is broadcast only after its size has been measured. Otherwise the hot keys are found and only they are salted.
 """
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ _SAMPLED_ROWS_PER_PIECE = 200
 # More pieces than this would copy the other side further without evening out the partitions any better.
 _PIECES_PER_PARTITION = 8
 
+# Spark passes an IN list to Parquet value by value only up to this length, and a longer one as a range.
+_VALUES_PER_FILTER = 10
+_MAX_PUSHED_KEYS = 200
+
 Keys = str | Sequence[str]
 
 
@@ -39,10 +45,10 @@ class HotKeys:
     pieces: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, on: Keys) -> "HotKeys":
+    def of(cls, rows: DataFrame, on: Keys, piece_rows: int | None = None) -> "HotKeys":
         """Find the hot keys from a thin sample of the key columns. The null key is treated like any other."""
         spark, keys = rows.sparkSession, _as_list(on)
-        limit = HOT_KEY_ROWS.get(spark)
+        limit = piece_rows or HOT_KEY_ROWS.get(spark)
         share = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
         needed = F.ceil(F.count("*") / (share * limit))
         useful = F.lit(_PIECES_PER_PARTITION * shuffle_partitions(spark))
@@ -60,11 +66,11 @@ class HotKeys:
         """An inner, left, semi or anti join in which each piece of a hot key meets its own copy of ``other``'s rows."""
         return self.salt(rows).join(self.replicate(other), self.salted_keys, how).drop("_piece")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary keys, and those of hot keys if there are any."""
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether the row's key is hot."""
         if self.pieces is None:
-            return rows, None
-        return self._against_hot(rows, "left_anti"), self._against_hot(rows, "left_semi")
+            return rows.withColumn(name, F.lit(False))
+        return self._against_hot(rows, "left").select(*rows.columns, F.col("_pieces").isNotNull().alias(name))
 
     @property
     def salted_keys(self) -> list[str]:
@@ -110,6 +116,24 @@ def lookup_join(
     return materialize(joined) if reused else joined
 
 
+def rows_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a Parquet ``table`` that have one of the distinct ``keys``, which should be a scratch table.
+
+    A join alone skips no file. So a few keys reach the scan as values, and many as their range. In a table sorted by
+    the first key column, only the pages that can hold them are then read.
+    """
+    leading, n_keys = F.col(keys.columns[0]), size_of(keys).n_rows
+    if n_keys > _MAX_PUSHED_KEYS:
+        narrowed = table.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
+    else:
+        values = [row[0] for row in keys.collect()]
+        lists = (leading.isin(values[at : at + _VALUES_PER_FILTER]) for at in range(0, n_keys, _VALUES_PER_FILTER))
+        narrowed = table.where(reduce(operator.or_, lists, F.lit(False)))
+        if len(keys.columns) == 1:
+            return narrowed
+    return lookup_join(narrowed, keys, keys.columns, "left_semi", rescan=True, reused=True).select(table.columns)
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Prepare ``rows`` for inner joins to many lookups of at most ``lookup_bytes``, as an iterative job makes.

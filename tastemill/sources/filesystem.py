@@ -3,7 +3,11 @@
 They go through Spark's Hadoop file systems, so they accept the same URIs and credentials as its readers.
 """
 
+from collections.abc import Iterable
+from contextlib import closing, suppress
+
 from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What a Spark write leaves in its target folder, whether it finished or not.
@@ -29,8 +33,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    return sorted(status.getPath().getName() for status in _matches(spark, f"{folder}/*"))
+    """The sorted names in a folder, from a single listing; none if it does not exist."""
+    if not (found := _matches(spark, f"{folder}/*")):
+        return []
+    # Fetched as one string, because every call into the JVM is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> int | None:
@@ -59,28 +68,31 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     files, location = resolve(spark, path)
-    stream = files.open(location)
-    try:
+    with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, over an older one if there is one."""
     files, location = resolve(spark, path)
-    stream = files.create(location, True)
-    try:
+    with closing(files.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, over an older one if there is one."""
-    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-    remove_source, overwrite = False, True
-    copy(*resolve(spark, source), *resolve(spark, target), remove_source, overwrite, _hadoop_settings(spark))
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Write the bytes of the sources, in turn, as one file over any older one. Only a buffer is held in memory."""
+    files, location = resolve(spark, target)
+    with closing(files.create(location, True)) as output:
+        for source_files, source in (resolve(spark, path) for path in sources):
+            with closing(source_files.open(source)) as stream:
+                stream.transferTo(output)
+
+
+def remove_own(files, location) -> None:
+    """Delete a folder that this process has made itself. No other path may ever be passed."""
+    # Failing to tidy up must not fail a job, and at exit the JVM may be gone already.
+    with suppress(Py4JError, OSError):
+        files.delete(location, True)
 
 
 def _hadoop_settings(spark: SparkSession):

@@ -1,20 +1,19 @@
 """Intermediate tables on shared storage.
 
-They live in a folder of this run's own under ``spark.checkpoint.dir``, so they outlast any executor. This is the
-only module that deletes files, and it deletes only folders whose names it made up itself in this process.
+They live in a folder of this run's own under ``spark.checkpoint.dir``, so they outlast any executor. Only folders
+whose names were made up here, in this process, are ever deleted.
 """
 
 import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
-from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ def run_folder(spark: SparkSession) -> str:
             folder = f"{_shared_folder(spark).rstrip('/')}/tastemill-{uuid.uuid4().hex}"
             files, location = filesystem.resolve(spark, folder)
             files.mkdirs(location)
-            atexit.register(_remove, files, location)
+            atexit.register(filesystem.remove_own, files, location)
             _run_folders[application] = folder
         return _run_folders[application]
 
@@ -69,15 +68,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     A Parquet table is used in place of ``checkpoint()`` because it is smaller, and later passes read only the
     columns they need. ``reader`` is the session of the returned DataFrame, by default that of ``rows``.
     """
-    if rows in _table_paths:
-        return rows
-    spark = reader or rows.sparkSession
-    path, written = scratch_path(spark, "table"), Observation()
-    writer = rows.observe(written, *_measures(rows)).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[table], _table_sizes[table] = path, TableSize(**written.get)
-    return table
+    return rows if rows in _table_paths else _store(rows, scratch_path(rows.sparkSession, "table"), reader)
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a job of many steps, and free all the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 def size_of(table: DataFrame) -> TableSize:
@@ -88,7 +86,7 @@ def size_of(table: DataFrame) -> TableSize:
 def discard(*tables: DataFrame) -> None:
     """Free the space of scratch tables that nothing will read again."""
     for table in tables:
-        _remove(*filesystem.resolve(table.sparkSession, _table_paths.pop(table)))
+        filesystem.remove_own(*filesystem.resolve(table.sparkSession, _table_paths.pop(table)))
 
 
 @contextmanager
@@ -101,13 +99,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         for path in made:
-            _remove(*filesystem.resolve(spark, path))
+            filesystem.remove_own(*filesystem.resolve(spark, path))
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Give MLlib a place to cut its lineage, unless the cluster already names one."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(run_folder(spark))
+def _store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    written = Observation()
+    writer = rows.observe(written, *_measures(rows)).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _table_paths[table], _table_sizes[table] = path, TableSize(**written.get)
+    return table
 
 
 def _measures(rows: DataFrame) -> tuple[Column, Column]:
@@ -121,9 +122,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
-
-
-def _remove(files, location) -> None:
-    # Failing to tidy up must not fail a job, and at exit the JVM may be gone already.
-    with suppress(Py4JError, OSError):
-        files.delete(location, True)

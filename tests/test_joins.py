@@ -40,10 +40,10 @@ def test_only_hot_keys_are_replicated(session):
     assert HotKeys.of(lookup(session), "key").pieces is None
 
 
-def test_a_split_separates_hot_keys_and_loses_no_row(session):
-    ordinary, hot = HotKeys.of(facts(session), "key").split(facts(session))
-    assert rows(hot.groupBy("key").count()) == [(None, 3_000), (0, 3_000)]
-    assert rows(ordinary.union(hot)) == rows(facts(session))
+def test_flagging_marks_the_hot_keys_and_loses_no_row(session):
+    flagged = HotKeys.of(facts(session), "key").flag(facts(session), "is_hot")
+    assert rows(flagged.where("is_hot").groupBy("key").count()) == [(None, 3_000), (0, 3_000)]
+    assert rows(flagged.drop("is_hot")) == rows(facts(session))
 
 
 @pytest.mark.parametrize(
