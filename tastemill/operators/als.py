@@ -1,28 +1,20 @@
 """Fitting a non-negative factor model by alternating least squares."""
 
-import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.concurrency import concurrently
 from tastemill.functions.columns import draw
-from tastemill.limits import TASK_ROWS
-from tastemill.operators.joins import lookup_join
-from tastemill.operators.least_squares import alternate
+from tastemill.operators.block_solver import Objective, RatingBlocks
 from tastemill.operators.model import DEFAULT_RANK, FactorModel
-from tastemill.operators.ordering import number_rows
-from tastemill.operators.ratings import pair_counts
-from tastemill.schemas import PAIR, RATING_COLUMNS
-from tastemill.sources.scratch import enable_checkpoints, materialize
+from tastemill.sources.scratch import discard, materialize
 from tastemill.validation import require_positive
 
-log = logging.getLogger(__name__)
-
-_INT_LIMIT = 2**31
+# Steps run as one plan between stored tables. A lost executor costs at most this many again.
+_STEPS_PER_TABLE = 5
 
 
 @dataclass(frozen=True)
@@ -44,70 +36,39 @@ class AlsSettings:
 
 
 def fit_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit a model to a ratings matrix, which has one finite rating per pair. Users are solved last.
+    """Fit a model to a ratings matrix, which has one finite rating per pair and should be cheap to read.
 
-    MLlib does the work where it can. It keeps all ratings of an id in the memory of one task and needs 32-bit ids,
-    so wider ids are renumbered for it, and a matrix with an id too heavy for a task is solved by aggregation instead.
+    Starting vectors are hashes of the seed and the ids, and users are solved last. So, up to rounding, the model
+    depends only on the ratings and the settings: not on their size, their partitioning or the cluster.
     """
-    ratings = materialize(ratings.where("rating > 0") if settings.implicit else ratings).select(RATING_COLUMNS)
-    is_narrow = (F.bool_and(F.col(column).between(-_INT_LIMIT, _INT_LIMIT - 1)) for column in PAIR)
-    n_pairs, *narrow = ratings.agg(F.count("*"), *is_narrow).first()
-    if n_pairs == 0:
-        raise ValueError("There is no valid rating to train on")
-    task_rows = TASK_ROWS.get(ratings.sparkSession)
-    if n_pairs > task_rows and _overloads_mllib(ratings, task_rows):
-        log.info("Training by aggregation: an id has over %d ratings, or there are too many ids for MLlib", task_rows)
-        return _fit_by_aggregation(ratings, settings)
-
-    # The number of blocks decides the starting vectors. It follows from the data alone, so any cluster gives one model.
-    n_blocks = math.ceil(max(n_pairs / task_rows, (n_pairs / 256) ** (1 / 3)))
-    return _fit_with_mllib(ratings, settings, n_blocks, [column for column, fits in zip(PAIR, narrow) if not fits])
-
-
-def _overloads_mllib(ratings: DataFrame, task_rows: int) -> bool:
-    sides = pair_counts(ratings).groupBy("side").agg(F.max("n_pairs").alias("heaviest"), F.count("*").alias("n_ids"))
-    return not sides.where((F.col("heaviest") > task_rows) | (F.col("n_ids") > _INT_LIMIT)).isEmpty()
-
-
-def _fit_with_mllib(ratings: DataFrame, settings: AlsSettings, n_blocks: int, wide_columns: list[str]) -> FactorModel:
-    codes = {column: number_rows(ratings.select(column).distinct(), [column], "code") for column in wide_columns}
-    for column, table in codes.items():
-        ratings = lookup_join(ratings, table, column).drop(column).withColumnRenamed("code", column)
-
-    enable_checkpoints(ratings.sparkSession)
-    fitted = ALS(
-        userCol="user_id",
-        itemCol="product_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg_param,
-        seed=settings.seed,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        nonnegative=True,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=5,
-    ).fit(ratings)
-
-    def with_real_ids(factors: DataFrame, column: str) -> DataFrame:
-        if column in codes:
-            factors = factors.toDF("code", "features").join(codes[column].toDF("id", "code"), "code")
-        return materialize(factors.select(F.col("id").cast("bigint"), "features"))
-
-    users, products = concurrently(
-        ratings.sparkSession,
-        lambda: with_real_ids(fitted.userFactors, "user_id"),
-        lambda: with_real_ids(fitted.itemFactors, "product_id"),
-    )
+    objective = Objective(settings.rank, settings.reg_param, settings.alpha if settings.implicit else None)
+    steps, stored = ["product_id", "user_id"] * settings.iterations, []
+    with RatingBlocks(ratings.where("rating > 0") if settings.implicit else ratings) as blocks:
+        if blocks.n_pairs == 0:
+            raise ValueError("There is no valid rating to train on")
+        vectors = blocks.ids("user_id").withColumn("features", _starting_vector(settings))
+        for number, id_column in enumerate(steps, 1):
+            if settings.implicit:
+                objective = replace(objective, shared=_gram_matrix(vectors, settings.rank))
+            vectors = blocks.solve(id_column, vectors, objective)
+            is_read_twice = settings.implicit or number >= len(steps) - 1
+            if is_read_twice or number % _STEPS_PER_TABLE == 0:
+                vectors = materialize(vectors)
+                discard(*stored[:-1])
+                stored = [*stored[-1:], vectors]
+    products, users = (table.select("id", "features") for table in stored)
     return FactorModel(users, products, settings.rank)
 
 
-def _fit_by_aggregation(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
-    ratings = ratings.selectExpr("bigint(user_id)", "bigint(product_id)", "rating")
-    # Starting vectors are about one unit long, like MLlib's.
+def _starting_vector(settings: AlsSettings) -> Column:
+    """Random, non-negative and about one unit long."""
     scale = math.sqrt(3 / settings.rank)
-    start = F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), lambda i: draw(settings.seed, "id", i) * scale)
-    users = ratings.select(F.col("user_id").alias("id")).distinct().withColumn("features", start.cast("array<float>"))
-    alpha = settings.alpha if settings.implicit else None
-    return alternate(ratings, materialize(users), settings.rank, settings.iterations, settings.reg_param, alpha)
+    values = F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), lambda i: draw(settings.seed, "id", i) * scale)
+    return values.cast("array<float>")
+
+
+def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all vectors, which is ``rank`` rows however many there are."""
+    sums = (F.sum(F.col("value").cast("double") * F.col("features")[column]) for column in range(rank))
+    rows = vectors.select("features", F.posexplode("features").alias("row", "value")).groupBy("row").agg(*sums)
+    return np.array(sorted(rows.collect()))[:, 1:]

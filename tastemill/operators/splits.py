@@ -33,9 +33,12 @@ class Split(NamedTuple):
 
 
 def random_split(ratings: DataFrame, test_ratio: float = 0.2, seed: int = 42) -> Split:
-    """Hold out each pair with chance ``test_ratio``. Fails if that leaves nothing to train on."""
+    """Hold out each pair with chance ``test_ratio``. Fails if that leaves nothing to train on.
+
+    The sides are filters on a hash of the pair, not copies, so ``ratings`` should be cheap to read.
+    """
     require_test_ratio(test_ratio)
-    marked = materialize(ratings.withColumn("is_test", _pair_draw(seed) < test_ratio))
+    marked = ratings.withColumn("is_test", _pair_draw(seed) < test_ratio)
     split = Split(marked, *marked.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first())
     if split.n_train == 0:
         raise ValueError("The training side is empty: there are too few valid ratings")

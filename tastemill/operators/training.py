@@ -30,7 +30,7 @@ class TrainedModel(NamedTuple):
 def train_with_holdout(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(), test_ratio: float = 0.2, parallelism: int = 2
 ) -> TrainedModel:
-    """Measure the holdout error of one model and deliver another, fitted on everything."""
+    """Measure the holdout error of one model and deliver another, fitted on all ``ratings``, a stored table."""
     split = random_split(ratings, test_ratio, settings.seed)
     holdout, model = concurrently(
         ratings.sparkSession,
@@ -43,7 +43,7 @@ def train_with_holdout(
 
 def predict_holdout(ratings: DataFrame, settings: AlsSettings = AlsSettings(), test_ratio: float = 0.2) -> DataFrame:
     """Every pair with ``is_test`` and its ``prediction`` by a model of the training pairs, or null if it is cold."""
-    split = random_split(ratings, test_ratio, settings.seed)
+    split = random_split(materialize(ratings), test_ratio, settings.seed)
     return fit_model(split.train, settings).predict(split.ratings, keep_cold=True)
 
 
@@ -56,11 +56,11 @@ def grid_search(
     parallelism: int = 3,
 ) -> DataFrame:
     """The errors of every setting on one shared holdout. Among equal errors the simpler setting ``is_best``."""
-    split = random_split(ratings, test_ratio, settings.seed)
-    train, is_test = materialize(split.train), F.col("is_test")
+    split = random_split(materialize(ratings), test_ratio, settings.seed)
+    is_test = F.col("is_test")
 
     def trial(tried: AlsSettings) -> tuple:
-        predictions = fit_model(train, tried).predict(split.ratings)
+        predictions = fit_model(split.train, tried).predict(split.ratings)
         errors = predictions.agg(F.count_if(is_test), rmse(~is_test), rmse(is_test)).first()
         return tried.rank, tried.reg_param, split.n_train + split.n_test, *errors
 

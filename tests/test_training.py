@@ -7,6 +7,7 @@ import pytest
 
 from tastemill.limits import TASK_ROWS
 from tastemill.operators.als import AlsSettings, fit_model
+from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.frames import literal_rows
 from tastemill.operators.least_squares import warm_start
 from tastemill.operators.segments import taste_segments
@@ -21,8 +22,8 @@ from tests.support import TINY_LIMITS, assert_same_rows, rows, session_with
 
 @pytest.fixture(scope="module")
 def overloaded(spark):
-    """A session in which the busiest ids are too heavy for MLlib."""
-    return session_with(spark, TINY_LIMITS | {TASK_ROWS.key: "10", "spark.sql.shuffle.partitions": "2"})
+    """A session in which the busiest ids have more ratings than a task may hold."""
+    return session_with(spark, TINY_LIMITS | {TASK_ROWS.key: "30", "spark.sql.shuffle.partitions": "2"})
 
 
 def sides(vectors):
@@ -57,6 +58,19 @@ def test_wide_and_heavy_ids_are_fitted(request, odd, session):
     assert_users_are_optimal(brute_force.read_pairs(odd), *sides(fitted))
 
 
+def test_the_model_depends_neither_on_limits_nor_on_partitions(spark, sample):
+    split_histories = TINY_LIMITS | {TASK_ROWS.key: "1500", "spark.sql.shuffle.partitions": "3"}
+    usual, split = (rows(training.als_fit(each, sample)) for each in (spark, session_with(spark, split_histories)))
+    assert_same_rows(split, usual, tolerance=1e-4)
+
+
+def test_no_block_holds_all_ratings_of_a_hot_id(spark):
+    hot_third = "if(id % 3 = 0, -1, id) AS user_id", "if(id % 3 = 1, -1, id) AS product_id", "1.0 AS rating"
+    blocks = RatingBlocks(session_with(spark, {TASK_ROWS.key: "2000"}).range(60_000).selectExpr(*hot_third))
+    for side in blocks._sides.values():
+        assert max(count for _, count in rows(side.groupBy("block").count())) < 2 * 2_000
+
+
 def test_an_implicit_fit_prefers_the_picked_pairs(spark, sample):
     picked = [(user, product) for user, product, rating in brute_force.read_pairs(sample) if rating > 0]
     users, products = sides(training.als_implicit_fit(spark, sample))
