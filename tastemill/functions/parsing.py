@@ -8,7 +8,7 @@ _INTEGER = r"^[+-]?[0-9]++\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _CSV_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def to_int(text: Column) -> Column:
@@ -30,12 +30,18 @@ def strip(text: Column) -> Column:
 def json_object(line: Column | str, fields: str) -> Column:
     """Parse a line that is exactly one JSON object into a struct of the declared fields, or else null.
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. Reading the line as the first item
-    of the array ``[line, null]`` makes the parser account for all of it.
+    ``from_json`` stops after the first value and overlooks whatever follows it. So the line is read as the first item
+    of an array whose second item holds the line's own hash, which the parser only reaches past all of the line.
     """
-    items = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), f"array<struct<{fields}>>", _STRICT_JSON)
+    seal = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    items = F.from_json(wrapped, f"array<struct<{fields}, _seal bigint>>", STRICT_JSON)
+
+    def if_sealed(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal), F.get(parsed, 0).dropFields("_seal"))
+
     # The one-element transform names the parsed array, so that the line is parsed once and not once per use.
-    return F.transform(F.array(items), lambda x: F.when((F.size(x) == 2) & F.get(x, 1).isNull(), F.get(x, 0)))[0]
+    return F.transform(F.array(items), if_sealed)[0]
 
 
 def csv_fields(line: Column) -> Column:

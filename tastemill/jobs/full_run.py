@@ -13,7 +13,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs.cleaning import CleaningOutputs, CleaningSettings, dictionary_table, run_cleaning
-from tastemill.jobs.publishing import load_export, serving_table
+from tastemill.jobs.publishing import LoadOptions, load_export, serving_table
 from tastemill.jobs.training import TrainingSettings
 from tastemill.operators.dictionaries import decode_documents
 from tastemill.operators.documents import PUBLIC_COLUMNS
@@ -23,9 +23,9 @@ from tastemill.operators.training import train_with_holdout
 from tastemill.schemas import ENCODED_RATINGS, PAIR
 from tastemill.sources import filesystem
 from tastemill.sources.csv_export import read_csv
-from tastemill.sources.json_export import write_json_array
+from tastemill.sources.json_export import write_export
 from tastemill.sources.model_store import load_model, save_model
-from tastemill.sources.scratch import scratch_scope
+from tastemill.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ class FullRun:
         self.clean_dir = f"{work_dir}/clean"
         self.cleaned = CleaningOutputs(self.clean_dir)
         self.model_path = f"{work_dir}/model"
-        self.export_path = f"{work_dir}/recommendations.json"
+        self.export_path = f"{work_dir}/recommendations.{'json' if training.layout == 'array' else 'jsonl'}"
         self.serving_path = f"{work_dir}/serving"
 
     def run(self) -> dict:
@@ -57,7 +57,7 @@ class FullRun:
         stages = [
             ("clean", self.clean, source | asdict(self.cleaning)),
             ("train", self.train, asdict(self.training.als) | {"test_ratio": self.training.test_ratio}),
-            ("generate", self.generate, {"top_n": self.training.top_n}),
+            ("generate", self.generate, {"top_n": self.training.top_n, "layout": self.training.layout}),
             ("load", self.load, {}),
         ]
         figures, after = {}, None
@@ -73,7 +73,7 @@ class FullRun:
 
     def train(self) -> dict:
         # A cleaned rating can be too large for the model's floats.
-        ratings = valid_ratings(ratings_matrix(self._ratings()))
+        ratings = materialize(valid_ratings(ratings_matrix(self._ratings())))
         # One fit at a time, so that the holdout error is reported before the final fit is paid for.
         trained = train_with_holdout(ratings, self.training.als, self.training.test_ratio, parallelism=1)
         save_model(trained.model, self.model_path)
@@ -82,11 +82,12 @@ class FullRun:
     def generate(self) -> dict:
         pairs = self._ratings().select(PAIR).distinct()
         lists = recommendation_documents(load_model(self.spark, self.model_path), pairs, self.training.top_n)
-        return {"n_users": write_json_array(lists, self.export_path)}
+        return {"n_users": write_export(lists, self.export_path, self.training.layout)}
 
     def load(self) -> dict:
         filesystem.require_input(self.spark, self.export_path)
-        load_export(self.spark, self.export_path, self.serving_path, f"{self.work_dir}/rejected_documents")
+        rejected, options = f"{self.work_dir}/rejected_documents", LoadOptions(self.training.layout)
+        load_export(self.spark, self.export_path, self.serving_path, rejected, options)
         return {}
 
     def served_with_raw_ids(self) -> DataFrame:

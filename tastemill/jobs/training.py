@@ -13,7 +13,7 @@ from tastemill.operators.recommend import recommendation_documents
 from tastemill.operators.training import train_with_holdout
 from tastemill.schemas import RATING_COLUMNS
 from tastemill.sources import filesystem
-from tastemill.sources.json_export import write_json_array
+from tastemill.sources.json_export import require_layout, write_export
 from tastemill.sources.lines import read_lines, scan_lines
 from tastemill.sources.model_store import save_model
 from tastemill.sources.scratch import materialize
@@ -27,10 +27,12 @@ class TrainingSettings:
     als: AlsSettings = AlsSettings()
     test_ratio: float = 0.2
     top_n: int = 5
+    layout: str = "array"
 
     def __post_init__(self) -> None:
         require_test_ratio(self.test_ratio)
         require_positive("top_n", self.top_n)
+        require_layout(self.layout)
 
 
 class TrainingResult(NamedTuple):
@@ -54,8 +56,8 @@ def run_training(
     if model_path is not None:
         save_model(trained.model, model_path)
         log.info("Saved the model to %s", model_path)
-    n_users = write_json_array(recommendation_documents(trained.model, ratings, settings.top_n), export_path)
-    return TrainingResult(n_users, trained.holdout_rmse)
+    documents = recommendation_documents(trained.model, ratings, settings.top_n)
+    return TrainingResult(write_export(documents, export_path, settings.layout), trained.holdout_rmse)
 
 
 def load_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size limits at which operators change strategy. They never change an exact result.
+"""Size limits at which operators change how they lay out their work. They never change an exact result.
 
 Each can be set in the session's configuration, as a whole number.
 """
@@ -27,15 +27,12 @@ BROADCAST_BYTES = Limit("spark.tastemill.broadcastBytes", 64 << 20)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.tastemill.hotKeyRows", 100_000)
 
-# The most ratings that one training task holds in memory.
-TASK_ROWS = Limit("spark.tastemill.taskRows", 4_000_000)
+# The ratings that one training task holds in memory.
+TASK_ROWS = Limit("spark.tastemill.taskRows", 2_000_000)
 
 # The most vectors in one shard of a catalog that is too large to broadcast.
 SHARD_VECTORS = Limit("spark.tastemill.shardVectors", 250_000)
 
-# The largest JSON array that one task writes as a single file.
-SINGLE_FILE_BYTES = Limit("spark.tastemill.singleFileBytes", 256 << 20)
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

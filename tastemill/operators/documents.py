@@ -30,12 +30,15 @@ def listed_products() -> Column:
 def parse_export(lines: DataFrame) -> DataFrame:
     """Add the document to each JSON line that is not blank, and the ``reason`` if it cannot be served.
 
-    A field of the wrong JSON type counts as absent, and extra fields are dropped. Only invalid lines keep their text.
+    A field of the wrong JSON type counts as absent, and so does a ``generated_at`` that is no date. Extra fields are
+    dropped. Only invalid lines keep their text.
     """
-    parsed = computed_once(lines.where(has_text("line")), "document", json_object("line", DOCUMENT))
+    document = json_object("line", f"{DOCUMENT}, generated_at string")
+    parsed = computed_once(lines.where(has_text("line")), "document", document)
     reason = F.when(F.col("document").isNull(), "malformed").otherwise(defect())
     judged = parsed.select("*", "document.*").withColumn("reason", reason).drop("document")
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    kept_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return judged.withColumns({"line": kept_text, "generated_at": F.col("generated_at").try_cast("date")})
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def valid_documents(parsed: DataFrame) -> DataFrame:
     """The servable documents of a parsed export, with a ``store_id`` that sorts like their ``line_id``."""
     unsigned = F.col("line_id").bitwiseXOR(-(2**63))
     store_id = F.lpad(F.lower(F.hex(unsigned)), 16, "0")
-    return parsed.where("reason IS NULL").select(store_id.alias("store_id"), "line_id", *PUBLIC_COLUMNS)
+    return parsed.where("reason IS NULL").select(store_id.alias("store_id"), "line_id", *PUBLIC_COLUMNS, "generated_at")
 
 
 def newest_per_user(documents: DataFrame) -> DataFrame:

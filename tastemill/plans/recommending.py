@@ -6,7 +6,7 @@ from tastemill.operators import recommend, similarity
 from tastemill.operators.co_rating import co_rated
 from tastemill.operators.documents import served_pairs
 from tastemill.plans.inputs import current_pairs
-from tastemill.sources.json_export import read_json_array, write_json_array
+from tastemill.sources.json_export import read_json_array, write_export
 from tastemill.sources.scratch import scratch_path
 from tastemill.sources.tables import read_saved_model, read_table
 
@@ -27,7 +27,7 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public documents, one per user with a rating, as read back from the JSON array that was written."""
     model, pairs = read_saved_model(spark, data_dir), current_pairs(spark, data_dir)
     path = f"{scratch_path(spark, 'export')}/recommendations.json"
-    write_json_array(recommend.recommendation_documents(model, pairs), path)
+    write_export(recommend.recommendation_documents(model, pairs), path)
     return read_json_array(spark, path)
 
 

@@ -1,112 +1,95 @@
-"""Recommendation documents as JSON files."""
+"""Recommendation documents as JSON. The caller chooses the layout; the size of an export never does.
 
+An ``array`` is one file that any JSON reader opens. ``lines`` is a folder of JSON Lines files, the layout for exports
+too large to be worth joining into one file.
+"""
+
+import json
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.columns import has_text, total
-from tastemill.functions.parsing import json_object
-from tastemill.limits import SINGLE_FILE_BYTES
+from tastemill.functions.columns import has_text
 from tastemill.operators.documents import PUBLIC_COLUMNS
-from tastemill.operators.ordering import number_rows, running_total
 from tastemill.schemas import DOCUMENT
-from tastemill.sources import filesystem
+from tastemill.sources import filesystem, json_array
 from tastemill.sources.lines import is_parquet, read_lines
-from tastemill.sources.scratch import materialize, scratch_path
+from tastemill.sources.scratch import materialize, scratch_path, scratch_scope, size_of
 
 log = logging.getLogger(__name__)
 
-_ALL_BUT_BRACKETS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\[\]{}]++|"'
-_MAX_RUN_BYTES = 512 << 20
+LAYOUTS = ("array", "lines")
 
 
-def write_json_array(documents: DataFrame, path: str) -> int:
-    """Write one document per user as a UTF-8 JSON array in ``user_id`` order, and return how many there are.
+def write_export(documents: DataFrame, path: str, layout: str = "array") -> int:
+    """Write one document per user as UTF-8, in ``user_id`` order, and return how many there are.
 
-    Each document has a line of its own. Up to the single-file limit, ``path`` becomes one file. A larger array is
-    written in parallel, as a folder of parts that are the array when joined in name order; so is any array whose
-    ``path`` is such a folder already.
+    A ``generated_at`` column is exported too. Documents are sorted and serialised in parallel, one to a line.
     """
-    spark = documents.sparkSession
-    texts = materialize(documents.select("user_id", F.to_json(F.struct(*PUBLIC_COLUMNS)).alias("text")))
-    n_users, first, last, n_bytes = texts.agg(
-        F.count("*"), F.min("user_id"), F.max("user_id"), total(F.octet_length("text") + 2)
-    ).first()
-    opening = F.when(F.col("user_id") == first, "[").otherwise("")
-    closing = F.when(F.col("user_id") == last, "]").otherwise(",")
-    is_small = n_bytes <= SINGLE_FILE_BYTES.get(spark)
-    ordered = texts.coalesce(1).sortWithinPartitions("user_id") if is_small else texts.orderBy("user_id")
-    lines = ordered.select(F.concat(opening, "text", closing)) if n_users else spark.sql("SELECT '[]'")
-
-    if is_small and not filesystem.is_folder(spark, path):
-        staging = scratch_path(spark, "export")
-        lines.write.text(staging, compression="none")
-        (part,) = (name for name in filesystem.names_in(spark, staging) if name.startswith("part-"))
-        filesystem.copy_file(spark, f"{staging}/{part}", path)
-    else:
-        filesystem.replacing(lines, path).text(path, compression="none")
+    require_layout(layout)
+    spark, dated = documents.sparkSession, {"generated_at"} & set(documents.columns)
+    if layout == "array" and filesystem.is_folder(spark, path):
+        raise FileExistsError(f"Refusing to replace the folder {path} with a JSON array file")
+    with scratch_scope(spark):
+        texts = materialize(documents.select("user_id", F.to_json(F.struct(*PUBLIC_COLUMNS, *dated)).alias("text")))
+        n_users = size_of(texts).n_rows
+        if layout == "lines":
+            filesystem.replacing(texts.orderBy("user_id").select("text"), path).text(path, compression="none")
+        elif n_users:
+            _write_array(texts, path)
+        else:
+            filesystem.write_text(spark, path, "[]\n")
     log.info("Exported %d users to %s", n_users, path)
     return n_users
 
 
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_json_array`` wrote, in parallel. A document that does not fit the schema is an error."""
+    """Read an array that ``write_export`` wrote, in parallel. A document that does not fit the schema is an error."""
     filesystem.require_input(spark, path)
-    items = spark.read.text(path).select(_array_item("value").alias("item")).where(has_text("item"))
+    item = F.regexp_replace("value", r"^\[|[,\]]\z", "").alias("item")
+    items = spark.read.text(path).select(item).where(has_text("item"))
     return items.select(F.from_json("item", DOCUMENT, {"mode": "FAILFAST"}).alias("document")).select("document.*")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_id`` and text of each document of an untrusted export, which is JSON Lines or a JSON array.
+def read_export(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
+    """The ``line_id`` and text of each document of an untrusted export.
 
-    An array that is cut short or otherwise broken is an error, because loading half of it would lose users.
+    Without a ``layout``, an export is an array if it begins with a bracket, unless its first line is a whole JSON
+    value that more lines follow. An array that is cut short or otherwise broken is an error, because loading half of
+    it would lose users.
     """
-    lines = read_lines(spark, path).select("line_id", "line")
-    if is_parquet(spark, path):
-        return lines
-    lines = lines.where(has_text("line"))
-    is_whole_item = json_object(_array_item("line"), "user_id string").isNotNull() | ~has_text(_array_item("line"))
-    opens, closes = lines.agg(
-        F.min_by(F.col("line").rlike(r"^\s*\["), "line_id"), F.max_by(F.col("line").rlike(r"\]\s*$"), "line_id")
-    ).first()
-    if not opens:
-        return lines
-    if not closes:
-        raise ValueError(f"The JSON array in {path} is cut short")
-    if lines.where(~is_whole_item).isEmpty():
-        return lines.withColumn("line", _array_item("line"))
-    return _split_array(lines, path)
-
-
-def _array_item(line: str) -> Column:
-    return F.regexp_replace(line, r"^\s*+\[|[,\]]\s*+\z", "")
-
-
-def _split_array(lines: DataFrame, path: str) -> DataFrame:
-    """The items of an array in any layout, such as an indented one, without bringing the file into one task.
-
-    JSON strings never span lines, so each line's change in nesting depth is known from the line alone. Wherever the
-    running depth is back at the array's own level, the lines before it hold whole items.
-    """
-    brackets = F.regexp_replace("line", _ALL_BUT_BRACKETS, "")
-    change = F.length(F.translate(brackets, "]}", "")) - F.length(F.translate(brackets, "[{", ""))
-    nested = materialize(running_total(lines.withColumn("change", change), "line_id", F.col("change"), "depth"))
-    starts_run = (F.col("depth") - F.col("change") <= 1).cast("int")
-    runs = running_total(nested, "line_id", starts_run, "run").groupBy("run")
-
-    sizes = runs.agg(F.sum(F.octet_length("line")).alias("size"), F.sum("change").alias("change"))
-    longest, imbalance = sizes.agg(F.max("size"), F.sum("change")).first()
-    if imbalance or longest > _MAX_RUN_BYTES:
-        raise ValueError(f"The brackets of the JSON array in {path} do not match")
-
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line"))).getField("line"), "\n")
-    text = F.when(F.min(F.col("depth") - F.col("change")) == 0, F.regexp_replace(text, r"^\s*+\[", "")).otherwise(text)
-    text = F.when(F.min("depth") == 0, F.regexp_replace(text, r"\]\s*+\z", "")).otherwise(text)
-    array = F.concat(F.lit("["), F.regexp_replace(text, r"^\s*+,|,\s*+\z", ""), F.lit("]"))
-    parsed = materialize(runs.agg(F.from_json(array, "array<string>").alias("items")))
-    if not parsed.where("items IS NULL").isEmpty():
-        raise ValueError(f"The JSON array in {path} is not valid JSON")
-    items = parsed.select("run", F.posexplode("items").alias("place", "item"))
-    numbered = number_rows(items, ["run", "place"], "number")
-    return numbered.select((F.col("number") + 1).alias("line_id"), F.coalesce("item", F.lit("null")).alias("line"))
+    filesystem.require_input(spark, path)
+    if layout is None:
+        layout = "lines" if is_parquet(spark, path) else _layout_by_opening(json_array.opening(spark, path))
+    require_layout(layout)
+    if layout == "array":
+        return json_array.read_items(spark, path)
+    return read_lines(spark, path).select("line_id", "line")
+
+
+def require_layout(layout: str) -> None:
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
+
+
+def _write_array(texts: DataFrame, path: str) -> None:
+    spark, (first, last) = texts.sparkSession, texts.agg(F.min("user_id"), F.max("user_id")).first()
+    opening = F.when(F.col("user_id") == first, "[").otherwise("")
+    closing = F.when(F.col("user_id") == last, "]").otherwise(",")
+    staging = scratch_path(spark, "export")
+    texts.orderBy("user_id").select(F.concat(opening, "text", closing)).write.text(staging, compression="none")
+    parts = [name for name in filesystem.names_in(spark, staging) if name.startswith("part-")]
+    # Part numbers outgrow their padding, so longer names come later.
+    filesystem.concatenate(spark, [f"{staging}/{name}" for name in sorted(parts, key=len)], path)
+
+
+def _layout_by_opening(opening: str) -> str:
+    first_line, _, rest = opening.lstrip().partition("\n")
+    if not first_line.startswith("["):
+        return "lines"
+    try:
+        json.loads(first_line)
+    except json.JSONDecodeError:
+        return "array"
+    return "lines" if rest.strip() else "array"

@@ -17,14 +17,17 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or filesystem.exists(spark, f"{path}/*.parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or pattern, numbered from 1 through the files in name order."""
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """The lines of a file, folder or pattern, numbered from 1 through the files in name order.
+
+    With a ``separator``, lines end there instead of at line breaks.
+    """
     filesystem.require_input(spark, path)
     if is_parquet(spark, path):
         return spark.read.schema(LINES).parquet(path)
     # Stored first, because the counter below depends on how this one scan happens to be split.
     scanned = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=separator).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("counter"),

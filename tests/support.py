@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill import limits
 from tastemill.sources.tables import TABLES, table_path
 
-# Limits so low that small tables take the paths meant for huge ones: salted joins, shards and multi-part files.
+# Limits so low that small tables take the paths meant for huge ones: salted joins, shards and split histories.
 TINY_LIMITS = {
     limits.BROADCAST_BYTES.key: "1",
     limits.HOT_KEY_ROWS.key: "20",
     limits.SHARD_VECTORS.key: "12",
-    limits.SINGLE_FILE_BYTES.key: "1",
+    limits.TASK_ROWS.key: "60",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -49,5 +49,6 @@ def test_only_one_whole_json_object_is_accepted(spark):
     valid |= {"{}": (None,), '{"A": "x"}': (None,)}
     broken = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{"a": "y"}', '[{"a": "x"}]']
     broken += ["null", "{'a': 'x'}", '{"a": NaN}', ""]
+    broken += ['{"a": "x"},null] junk', '{"a": "x"},{"_seal": 0}]']
     expected = valid | dict.fromkeys(broken)
     assert applied(spark, lambda line: json_object(line, "a string"), expected) == expected
