@@ -11,7 +11,6 @@ NO_ID = np.iinfo(np.int64).max
 
 _SCAN_ROWS = 512
 _ROUNDING_SLACK = 1e-13
-_MAX_STRETCH = 16.0
 
 
 class Boxes(NamedTuple):
@@ -166,18 +165,6 @@ def search(
             pending += [(child, rows) for child in sorted((2 * node, 2 * node + 1), key=tree.radius.__getitem__)]
 
 
-def affordable_stretch(tree: Tree, queries: np.ndarray, exact: Best, recall: float) -> float:
-    """The greatest stretch with which the given share of these queries' exact matches would still be reached."""
-    directions, lengths = polar(queries, tree.axes)
-    places = _places(tree, exact.ids)
-    rows, columns = np.nonzero((tree.ids[places] == exact.ids) & (lengths[:, None] > 0))
-    leaves = tree.first_leaf + np.searchsorted(tree.stop[tree.first_leaf :], places[rows, columns], "right")
-    room = tree.radius[leaves] - exact.scores[rows, -1] / lengths[rows]
-    needed = shortfall(tree, leaves, directions[rows])
-    allowed = np.divide(room, needed, out=np.full(len(rows), _MAX_STRETCH), where=needed > _ROUNDING_SLACK)
-    return float(np.quantile(np.clip(allowed, 1, _MAX_STRETCH), 1 - recall, method="lower")) if rows.size else 1.0
-
-
 class _Scanner:
     """Offers the vectors of one leaf at a time to the queries that reach it."""
 

@@ -1,5 +1,8 @@
 """The entry point of the search, which picks a strategy by the size of the targets."""
 
+from collections import Counter
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +10,12 @@ from tastemill.limits import BROADCAST_BYTES
 from tastemill.search.broadcast import BroadcastTree
 from tastemill.search.matcher import Matcher, named_in, unmatched
 from tastemill.search.sharded import Shards
+from tastemill.sources.scratch import materialize, scratch_scope
 
 _VALUE_BYTES = {"float": 4, "double": 8}
 _BOOKKEEPING_BYTES = 20
+_CALIBRATION_QUERIES = 512
+_STRETCHES = [2 ** (step / 4) for step in range(17)]
 
 
 class VectorIndex:
@@ -42,15 +48,40 @@ class VectorIndex:
         A ``recall`` below 1 lets the search skip unlikely regions, aiming to find at least that share of the true
         matches; scores stay true and lists stay full.
         """
-        matcher, found = Matcher(k, recall), unmatched(_vectors(queries).repartition("id"))
+        if not 0 < recall <= 1:
+            raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
+        matcher, queries = Matcher(k), _vectors(queries)
         if excluded is not None:
             excluded = excluded.toDF("id", "target").selectExpr("bigint(id)", "bigint(target)")
-        if self._strategy:
-            found = self._strategy.search(found, excluded, matcher, only_excluding)
-        elif only_excluding:
-            found = named_in(found, excluded)
+        if self._strategy is None:
+            found = unmatched(named_in(queries, excluded) if only_excluding else queries)
+        else:
+            stretch = self._calibrate(queries, excluded, matcher, recall) if recall < 1 else 1.0
+            asked = unmatched(queries.repartition("id")).withColumn("stretch", F.lit(stretch))
+            found = self._strategy.search(asked, excluded, matcher, only_excluding)
         return found.select("id", F.col("matches").cast(f"array<struct<id:bigint,score:{self._score_type}>>"))
 
+    def _calibrate(self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, recall: float) -> float:
+        """The greatest stretch at which a sample of the queries still reaches ``recall``.
+
+        The sample is drawn by a hash of the ids and searched once at every stretch, of which the first is exact. So
+        one value serves all queries, however they are partitioned.
+        """
+        with scratch_scope(queries.sparkSession):
+            sample = queries.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES).withColumnRenamed("id", "query")
+            trials = sample.withColumn("stretch", F.explode(F.lit(_STRETCHES)))
+            trials = materialize(trials.withColumn("id", F.monotonically_increasing_id()))
+            names = F.broadcast(trials.drop("features"))
+            if excluded is not None:
+                excluded = excluded.toDF("query", "target").join(names, "query").select("id", "target")
+            found = self._strategy.search(unmatched(trials.drop("query")), excluded, matcher, False).join(names, "id")
+            scores = found.select("query", "stretch", "matches.score").collect()
+        floors = {query: min(own, default=0) for query, stretch, own in scores if stretch == 1}
+        n_good = Counter()
+        for query, stretch, own in scores:
+            n_good[stretch] += sum(score >= floors[query] for score in own)
+        return max(takewhile(lambda stretch: n_good[stretch] >= recall * n_good[1] > 0, _STRETCHES), default=1.0)
+
 
 def _vectors(table: DataFrame) -> DataFrame:
     return table.select(F.col("id").cast("bigint"), "features")

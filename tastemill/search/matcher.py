@@ -14,26 +14,20 @@ from tastemill.kernels.vector_tree import NO_ID, Best, Tree
 from tastemill.validation import require_positive
 
 _MATCHES = "array<struct<id:bigint,score:double>>"
-MATCHED = f"id bigint, matches {_MATCHES}, stretch double"
-
-_CALIBRATION_QUERIES = 256
+MATCHED = f"id bigint, matches {_MATCHES}"
 
 
 @dataclass(frozen=True)
 class Matcher:
     """Finds up to ``k`` matches that beat a query's floor and are not on its ``excluded`` list.
 
-    For a ``recall`` below 1, a few of the queries are first searched exactly, to see how far the score bounds may be
-    stretched. A query keeps that ``stretch`` for any further trees that it visits.
+    A query's ``stretch`` is 1 for an exact search. A greater one lowers the score bounds, so that more is skipped.
     """
 
     k: int
-    recall: float
 
     def __post_init__(self) -> None:
         require_positive("top_n", self.k)
-        if not 0 < self.recall <= 1:
-            raise ValueError(f"recall must be above 0 and at most 1, not {self.recall}")
 
     def with_floor(self, queries: DataFrame) -> DataFrame:
         """Add the match that a new one has to beat: the k-th so far, or one that anything beats."""
@@ -42,29 +36,18 @@ class Matcher:
         return queries.withColumns({"floor_score": score, "floor_id": key})
 
     def match(self, tree: Tree, queries: pa.Table) -> pa.Table:
-        stretch = queries["stretch"]
-        stretch = np.asarray(stretch.fill_null(self._calibrate(tree, queries)) if stretch.null_count else stretch)
-        best, floor = self._search(tree, queries, stretch), floor_of(queries)
+        floor = floor_of(queries)
+        best = Best(*(part.repeat(self.k, axis=1) for part in floor))
+        if len(queries):
+            vectors, stretch = to_matrix(queries["features"]), np.asarray(queries["stretch"])
+            vector_tree.search(tree, vectors, best, to_pairs(queries["excluded"]), stretch)
         is_new = (best.scores != floor.scores) | (best.ids != floor.ids)
         matches = pa.StructArray.from_arrays([best.ids[is_new], best.scores[is_new]], ["id", "score"])
-        return pa.table({"id": queries["id"], "matches": to_lists(matches, is_new.sum(1)), "stretch": stretch})
-
-    def _calibrate(self, tree: Tree, queries: pa.Table) -> float:
-        if self.recall == 1 or len(queries) < 4 * _CALIBRATION_QUERIES:
-            return 1.0
-        sample = queries.take(np.linspace(0, len(queries) - 1, _CALIBRATION_QUERIES, dtype=int))
-        exact = self._search(tree, sample, np.ones(len(sample)))
-        return vector_tree.affordable_stretch(tree, to_matrix(sample["features"]), exact, self.recall)
-
-    def _search(self, tree: Tree, queries: pa.Table, stretch: np.ndarray) -> Best:
-        best = Best(*(part.repeat(self.k, axis=1) for part in floor_of(queries)))
-        if len(queries):
-            vector_tree.search(tree, to_matrix(queries["features"]), best, to_pairs(queries["excluded"]), stretch)
-        return best
+        return pa.table({"id": queries["id"], "matches": to_lists(matches, is_new.sum(1))})
 
 
 def unmatched(queries: DataFrame) -> DataFrame:
-    return queries.withColumns({"matches": F.array().cast(_MATCHES), "stretch": F.lit(None).cast("double")})
+    return queries.withColumn("matches", F.array().cast(_MATCHES))
 
 
 def with_excluded(queries: DataFrame, lists: DataFrame | None, keys: list[str], how: str = "left") -> DataFrame:

@@ -20,7 +20,7 @@ from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import number_rows
 from tastemill.search.matcher import MATCHED, Matcher, floor_of, named_in, with_excluded
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import discard, materialize
 
 # Shards grow rather than multiply beyond this number, which bounds the sample and every table with a row per shard.
 _MAX_SHARDS = 4_096
@@ -35,7 +35,9 @@ class Shards:
         self._capacity = max(SHARD_VECTORS.get(targets.sparkSession), math.ceil(n_targets / _MAX_SHARDS))
         cells = _sample_cells(targets, n_targets, self._capacity)
         # A crowded cell is cut in sorted order, which leaves copies of one vector in shards of their own.
-        numbered = number_rows(materialize(_locate(targets, cells)), ["features", "id"], "place", within=["cell"])
+        located = materialize(_locate(targets, cells))
+        numbered = number_rows(located, ["features", "id"], "place", within=["cell"])
+        discard(located)
         shard = F.expr(f"shiftleft(cell, 32) + place div {self._capacity}")
         self._members = numbered.select(shard.alias("shard"), "id", "features")
         self._axes, self._dtype = cells.axes, cells.vectors.dtype
@@ -45,7 +47,7 @@ class Shards:
         self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
     ) -> DataFrame:
         if excluded is not None:
-            pairs = materialize(excluded)
+            pairs = materialize(excluded.select("id", "target"))
             queries = named_in(queries, pairs) if only_excluding else queries
             placed = salted_join(pairs, self._members.select(F.col("id").alias("target"), "shard"), "target")
             excluded = materialize(placed.groupBy("id", "shard").agg(F.collect_list("target").alias("excluded")))
@@ -57,19 +59,17 @@ class Shards:
             finished.append(planned.where(F.size("next") == 0).select("id", "matches"))
             going_on = planned.where(F.size("next") > 0)
             if going_on.isEmpty():
+                discard(*[] if excluded is None else [pairs, excluded])
                 return union_batches(finished)
             visits = going_on.withColumn("shard", F.explode("next")).drop("matches", "visited", "next")
             found = (
                 self._visit(with_excluded(visits, excluded, ["id", "shard"]), matcher)
                 .groupBy("id")
-                .agg(F.flatten(F.collect_list("matches")).alias("found"), F.min("stretch").alias("stretch"))
+                .agg(F.flatten(F.collect_list("matches")).alias("found"))
             )
             best = _best_first(F.concat("matches", "found"), matcher.k).alias("matches")
-            searching = (
-                going_on.drop("stretch")
-                .join(found.hint("merge"), "id")
-                .select("id", "features", "stretch", best, F.concat("visited", "next").alias("visited"))
-            )
+            visited = F.concat("visited", "next").alias("visited")
+            searching = going_on.join(found.hint("merge"), "id").select("id", "features", "stretch", best, visited)
             width *= _WAVE_GROWTH
 
     def _plan_visits(self, queries: DataFrame, width: int) -> DataFrame:
@@ -80,7 +80,7 @@ class Shards:
         def plan(batches: Batches) -> Batches:
             for part in sliced(batches, _BOUND_VALUES_AT_ONCE // boxes.low.size):
                 directions, lengths = vector_tree.polar(to_matrix(part["features"]), axes)
-                stretch = np.asarray(part["stretch"].fill_null(1.0))
+                stretch = np.asarray(part["stretch"])
                 bounds = vector_tree.ceiling(boxes, np.arange(len(names)), directions[:, None], stretch[:, None])
                 hopes = vector_tree.rounded(lengths[:, None] * bounds, dtype)
                 wanted = floor_of(part).beaten_by(np.arange(len(part))[:, None], hopes, boxes.first_id)
@@ -106,6 +106,7 @@ class Shards:
             return spread.repartition(n_tasks, "shard", "copy").groupBy("shard", "copy")
 
         def match(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("id")
             return matcher.match(vector_tree.build(np.asarray(shard["id"]), to_matrix(shard["features"])), visitors)
 
         visitors = grouped(visits, F.pmod(F.xxhash64("id"), "copies"))
@@ -116,7 +117,7 @@ class Shards:
 def _sample_cells(targets: DataFrame, n_targets: int, capacity: int) -> Tree:
     """A tree over a sample, whose leaves are cells that each hold at most about ``capacity`` of all targets."""
     wanted = _SAMPLED_PER_SHARD * math.ceil(n_targets / capacity)
-    sample = targets.where(draw(0, "id") < wanted / n_targets).limit(2 * wanted).toArrow()
+    sample = targets.where(draw(0, "id") < wanted / n_targets).limit(2 * wanted).toArrow().sort_by("id")
     # Cells are aimed a little under the capacity, so that sampling error seldom spills one into a second shard.
     per_cell = math.ceil(0.8 * len(sample) * capacity / n_targets)
     return vector_tree.build(np.asarray(sample["id"]), to_matrix(sample["features"]), per_cell)

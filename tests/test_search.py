@@ -8,6 +8,7 @@ from tastemill.plans import recommending
 from tastemill.schemas import FACTORS
 from tastemill.search.index import VectorIndex
 from tests import brute_force
+from tests.odd_tables import write_table
 from tests.support import TINY_LIMITS, plan_of, rows, session_with
 
 
@@ -17,6 +18,10 @@ def session(request, spark):
     return spark if request.param == "broadcast" else session_with(spark, sharded)
 
 
+def partitioned(n_partitions):
+    return {"spark.sql.shuffle.partitions": str(n_partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 def table(session, vectors):
     return literal_rows(session, [(key, vector.tolist()) for key, vector in vectors.items()], FACTORS)
 
@@ -43,19 +48,38 @@ def test_without_targets_every_list_is_empty(session):
 @pytest.mark.parametrize("sharded", [False, True])
 def test_approximate_search_reaches_its_recall_with_true_scores(spark, sharded):
     settings = TINY_LIMITS | {SHARD_VECTORS.key: "20000"} if sharded else {}
-    session = session_with(spark, settings | {"spark.sql.shuffle.partitions": "1"})
     points = np.random.default_rng(0).normal(size=(33_000, 6)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     queries, targets = points[:3_000], points[3_000:]
 
-    askers, catalog = (table(session, dict(enumerate(side))) for side in (queries, targets))
-    found = np.array([matches for _, matches in rows(VectorIndex(catalog).best_matches(askers, 5, recall=0.9))])
+    def search(n_partitions):
+        session = session_with(spark, settings | partitioned(n_partitions))
+        askers, catalog = (table(session, dict(enumerate(side))).repartition(n_partitions) for side in (queries, targets))
+        return np.array([matches for _, matches in rows(VectorIndex(catalog).best_matches(askers, 5, recall=0.9))])
+
+    found = search(1)
+    assert np.array_equal(found, search(6))
     assert found.shape == (3_000, 5, 2)
     assert np.allclose(found[..., 1], np.einsum("qi,qki->qk", queries, targets[found[..., 0].astype(int)]), atol=1e-6)
     fifth_best = np.partition(queries @ targets.T, -5, axis=1)[:, -5:-4]
     assert 0.87 < np.mean(found[..., 1] >= fifth_best - 1e-6) < 1
 
 
+@pytest.mark.parametrize(("query", "promised"), [("approx_recommend_unseen", 0.9), ("approx_similar_users", 0.8)])
+def test_approximate_queries_skip_pairs_alike_at_any_partitioning(spark, tmp_path, query, promised):
+    rng, run = np.random.default_rng(1), getattr(recommending, query)
+    for name, count in (("user_factors", 9_000), ("item_factors", 20_000)):
+        vectors = rng.random((count, 6)) ** 2
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        write_table(list(enumerate(vectors.tolist())), name, tmp_path / f"{name}.parquet")
+    write_table([(key, key, 5.0, None) for key in range(9_000)], "interactions", tmp_path / "interactions.parquet")
+
+    few, many = (rows(run(session_with(spark, partitioned(count)), str(tmp_path))) for count in (4, 32))
+    exact = {(row[0], row[2]) for row in rows(run(spark, str(tmp_path), recall=1.0))}
+    assert few == many
+    assert promised <= np.mean([(row[0], row[2]) in exact for row in few]) < 1
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_nearly_best_products_are_unrated_and_nearly_best(request, spark, data):
     data_dir = request.getfixturevalue(data)
