@@ -1,28 +1,41 @@
 """Products that share raters, ranked exactly by Jaccard similarity.
 
 Counting shared raters user by user costs the square of each history, which an account that rates everything would
-turn into the square of the catalog. So the heaviest users are never expanded into pairs:
+turn into the square of the catalog. So the heaviest users are not expanded into pairs:
 
-* Ordinary users are counted, in tiles of bounded size that are summed before the shuffle.
+* Ordinary users' pairs are counted, in tiles of bounded size that are summed before the shuffle.
 * Each product carries a bit set of its heavy raters, and their share of a pair's count is an intersection.
-* A pair that only heavy users share is found through the lightest of them. Among that user's products, those with
-  the same heavier raters differ only in popularity, so just the few least rated of each such class can be in
-  anyone's top N, and only they are offered as partners.
+* That gives each product a provisional top N, which a pair that only heavy users share has to beat. Most products
+  have too few heavy raters for that. The rest are compared, as bit sets, only with products whose number of raters
+  leaves them a chance, and only the winners become rows.
+
+In the worst case, a catalog that hardly anyone but heavy users rates and in which no two products have the same
+raters, every two bit sets of like size are intersected. The rows made stay a few per product and block.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.kernels.batches import to_matrix
 from tastemill.limits import shuffle_partitions
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import top_per_group
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, size_of
 from tastemill.validation import require_positive
 
 # Heavy users beyond this number are counted like ordinary ones, which is as exact and only slower.
 MAX_HEAVY_USERS = 512
 TILE_SIDE = 256
 
+_BLOCK_PRODUCTS = 32_768
+_COMPARED_AT_ONCE = 1 << 20
+_PARTNERS = pa.schema({"product_id": pa.int64(), "other_id": pa.int64(), "n_both": pa.int64(), "jaccard": pa.float64()})
+
 
 def co_rated(
     pairs: DataFrame,
@@ -41,28 +54,20 @@ def co_rated(
     pairs = materialize(pairs)
     heavy_users = materialize(_heaviest_users(pairs, tile_side, max_heavy_users))
     marked = pairs.join(F.broadcast(heavy_users), "user_id", "left")
-    n_heavy = heavy_users.count()
-    heavy = F.sort_array(F.collect_list("heavy_no"))
+    n_heavy = size_of(heavy_users).n_rows
     words = range(n_heavy // 64 + 1)
     bits = F.array(*(F.expr(f"bit_or(if(heavy_no div 64 = {w}, shiftleft(1L, heavy_no % 64), 0))") for w in words))
     products = materialize(
         marked.groupBy("product_id")
-        .agg(F.count("*").alias("n_raters"), heavy.alias("heavy"), bits.alias("bits"))
+        .agg(F.count("*").alias("n_raters"), F.count("heavy_no").alias("n_heavy"), bits.alias("bits"))
         .where(F.col("n_raters") >= min_both)
     )
 
     ordinary = lookup_join(marked.where("heavy_no IS NULL"), products.select("product_id"), "product_id", "left_semi")
-    ordinary = ordinary.select("user_id", "product_id", F.lit(True).alias("offered"))
-    links = _meetings(ordinary, tile_side).where("a < b").select("a", "b", F.lit(1).alias("counted"))
-    if n_heavy >= min_both:
-        nominated = _meetings(materialize(_heavy_nominations(products, top_n, min_both)), tile_side).where("a != b")
-        links = links.union(nominated.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(0)))
-
-    candidates = links.groupBy("a", "b").agg(F.sum("counted").alias("counted"))
+    candidates = _meetings(ordinary, tile_side).groupBy("a", "b").agg(F.count("*").alias("counted"))
     for end in ("a", "b"):
-        raters = products.select("product_id", "n_raters", "bits").toDF(end, f"raters_{end}", f"bits_{end}")
-        at_best = F.col("counted") + sum(F.bit_count(F.col(f"bits_{end}")[w]) for w in words)
-        candidates = lookup_join(candidates, raters, end).where(at_best >= min_both)
+        raters = products.toDF(end, f"raters_{end}", f"heavy_{end}", f"bits_{end}")
+        candidates = lookup_join(candidates, raters, end).where(f"counted + heavy_{end} >= {min_both}")
     n_both = F.col("counted") + sum(F.expr(f"bit_count(bits_a[{w}] & bits_b[{w}])") for w in words)
     similar = (
         candidates.withColumn("n_both", n_both)
@@ -73,8 +78,18 @@ def co_rated(
             "n_both / (raters_a + raters_b - n_both) AS jaccard",
         )
     )
-    best = top_per_group(similar, ["product_id"], [F.desc("jaccard"), "other_id"], top_n)
-    return best.select("product_id", "rank", "other_id", "n_both", "jaccard")
+    if n_heavy < min_both:
+        return _best(similar, top_n)
+    provisional = materialize(_best(similar, top_n))
+    both_ways = provisional.drop("rank").union(_heavy_partners(products, provisional, top_n, min_both))
+    # Where ordinary users share a pair too, the provisional figures are the true ones, and the greater.
+    truest = (F.max(name).alias(name) for name in ("n_both", "jaccard"))
+    return _best(both_ways.groupBy("product_id", "other_id").agg(*truest), top_n)
+
+
+def _best(partners: DataFrame, top_n: int) -> DataFrame:
+    ranked = top_per_group(partners, ["product_id"], [F.desc("jaccard"), "other_id"], top_n)
+    return ranked.select("product_id", "rank", "other_id", "n_both", "jaccard")
 
 
 def _heaviest_users(pairs: DataFrame, longer_than: int, at_most: int) -> DataFrame:
@@ -83,48 +98,88 @@ def _heaviest_users(pairs: DataFrame, longer_than: int, at_most: int) -> DataFra
     return heaviest.select("user_id", F.row_number().over(Window.orderBy(order)).alias("heavy_no"))
 
 
-def _heavy_nominations(products: DataFrame, top_n: int, min_both: int) -> DataFrame:
-    """The products of each heavy user who can be the lightest of ``min_both`` raters, and which are ``offered``."""
-    entries = (
-        products.select("*", F.posexplode("heavy").alias("n_heavier", "user_id"))
-        .where(F.col("n_heavier") >= min_both - 1)
-        .select("user_id", "product_id", "n_raters", F.slice("heavy", 1, F.col("n_heavier")).alias("heavier"))
-    )
-    # One more than N, because a product cannot be its own partner.
-    offered = top_per_group(entries, ["user_id", "heavier"], ["n_raters", "product_id"], top_n + 1)
-    keys = ["user_id", "product_id"]
-    ranked = entries.select(keys).join(offered.select(*keys, "rank"), keys, "left")
-    return ranked.select(*keys, F.col("rank").isNotNull().alias("offered"))
-
-
 def _meetings(entries: DataFrame, tile_side: int) -> DataFrame:
-    """Each product ``a`` of a user with each ``offered`` product ``b`` of theirs, made tile by tile.
+    """Every two products ``a < b`` of each user, once, made tile by tile.
 
-    A history longer than ``tile_side`` is spread over a grid of tiles, so no row or task grows with it.
+    A history longer than ``tile_side`` is dealt into strips, and every two strips are a tile, so no row grows with it.
     """
-    grids = (
-        entries.groupBy("user_id")
-        .agg(F.ceil(F.count("*") / tile_side).alias("height"), F.ceil(F.count_if("offered") / tile_side).alias("width"))
-        .where("height > 1")
-    )
-    placed = lookup_join(entries, materialize(grids), "user_id", "left").fillna(1, ["height", "width"])
-    row, column = (F.pmod(F.xxhash64("product_id"), size) for size in ("height", "width"))
-    tile = F.col("tile")
-    along_row = F.sequence(row * F.col("width"), (row + 1) * F.col("width") - 1)
-    along_column = F.sequence(column, F.col("height") * F.col("width") - 1, F.col("width"))
-    in_other_rows = F.col("offered") & (F.col("height") > 1)
-    tiles = F.when(in_other_rows, F.array_union(along_row, along_column)).otherwise(along_row)
-    members = placed.withColumn("tile", F.explode(tiles)).select(
-        "user_id",
-        "tile",
-        F.when(F.floor(tile / F.col("width")) == row, F.col("product_id")).alias("a"),
-        F.when(F.col("offered") & (tile % F.col("width") == column), F.col("product_id")).alias("b"),
+    long_histories = entries.groupBy("user_id").agg(F.ceil(F.count("*") / tile_side).alias("n")).where("n > 1")
+    members = (
+        lookup_join(entries, materialize(long_histories), "user_id", "left")
+        .fillna(1, "n")
+        .selectExpr("user_id", "product_id", "pmod(xxhash64(product_id), n) own", "explode(sequence(0, n - 1)) met")
+        .selectExpr(
+            "user_id",
+            "least(own, met) AS low",
+            "greatest(own, met) AS high",
+            "if(own <= met, product_id, NULL) AS x",
+            "if(own >= met, product_id, NULL) AS y",
+        )
     )
     # A fixed number of partitions, because adaptive execution would size them before the tiles are expanded.
     return (
-        members.repartition(shuffle_partitions(entries.sparkSession), "user_id", "tile")
-        .groupBy("user_id", "tile")
-        .agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
-        .select(F.explode("a").alias("a"), "b")
-        .select("a", F.explode("b").alias("b"))
+        members.repartition(shuffle_partitions(entries.sparkSession), "user_id", "low", "high")
+        .groupBy("user_id", "low", "high")
+        .agg(F.collect_list("x").alias("x"), F.collect_list("y").alias("y"))
+        .withColumn("x", F.explode("x"))
+        .withColumn("y", F.explode("y"))
+        .where("x < y OR low < high")
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
     )
+
+
+def _heavy_partners(products: DataFrame, provisional: DataFrame, top_n: int, min_both: int) -> DataFrame:
+    """The partners that would enter a product's provisional top N if heavy users were all the raters they share."""
+    eligible = products.where(F.col("n_heavy") >= min_both)
+    # Of products with the same heavy raters only the least rated can win: N of them, and one that may be the seeker.
+    offered = materialize(top_per_group(eligible, ["bits"], ["n_raters", "product_id"], top_n + 1))
+    floors = provisional.where(F.col("rank") == top_n).selectExpr("product_id", "jaccard AS floor")
+    hopeful = eligible.join(floors, "product_id", "left").fillna(0.0, "floor").where("n_heavy / n_raters >= floor")
+    seekers = materialize(hopeful)
+
+    # A band holds the products whose numbers of raters have the same bit length. Its blocks are numbered in a row.
+    sizes = dict(offered.groupBy(_band(F.col("n_raters"))).count().collect())
+    first_blocks = F.lit(list(accumulate((math.ceil(sizes.get(b, 0) / _BLOCK_PRODUCTS) for b in range(64)), initial=0)))
+    first, beyond = (first_blocks[_band(F.col("n_raters")) + step] for step in (0, 1))
+    n_chunks = max(math.ceil(size_of(seekers).n_rows / _BLOCK_PRODUCTS), 1)
+    hosts = offered.withColumn("block", (first + F.pmod(F.xxhash64("product_id"), beyond - first)).cast("int"))
+    hosts = hosts.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))))
+
+    # With c shared raters, at most the seeker's heavy ones, c / (n + m - c) >= floor bounds a partner's m raters.
+    fewest = F.floor(F.col("floor") * F.col("n_raters"))
+    most = F.ceil(F.try_divide("n_heavy", "floor")) + F.col("n_heavy") - F.col("n_raters")
+    reach = {"first": first_blocks[_band(fewest)], "last": first_blocks[F.coalesce(_band(most), F.lit(63)) + 1] - 1}
+    visits = seekers.withColumns(reach).where("first <= last").withColumn("block", F.explode(F.sequence("first", "last")))
+    visits = visits.withColumn("chunk", F.pmod(F.hash("product_id"), F.lit(n_chunks)))
+
+    n_tasks = shuffle_partitions(products.sparkSession)
+    visits, hosts = (side.repartition(n_tasks, "block", "chunk").groupBy("block", "chunk") for side in (visits, hosts))
+    schema = "product_id bigint, other_id bigint, n_both bigint, jaccard double"
+    return visits.cogroup(hosts).applyInArrow(lambda chunk, block: _best_in_block(chunk, block, top_n, min_both), schema)
+
+
+def _band(count: Column) -> Column:
+    return F.length(F.bin(count))
+
+
+def _best_in_block(seekers: pa.Table, block: pa.Table, top_n: int, min_both: int) -> pa.Table:
+    found = [_PARTNERS.empty_table()]
+    if not seekers.num_rows or not block.num_rows:
+        return found[0]
+    block = block.sort_by("product_id")
+    other_ids, other_raters = block["product_id"].to_numpy(), block["n_raters"].to_numpy()
+    other_words = to_matrix(block["bits"]).view(np.uint64).T
+    for part in seekers.to_batches(max(_COMPARED_AT_ONCE // block.num_rows, 1)):
+        ids, raters, floors = (part[name].to_numpy()[:, None] for name in ("product_id", "n_raters", "floor"))
+        words = zip(to_matrix(part["bits"]).view(np.uint64).T, other_words)
+        n_both = sum(np.bitwise_count(own[:, None] & others).astype(np.int64) for own, others in words)
+        jaccard = n_both / (raters + other_raters - n_both)
+        jaccard[(n_both < min_both) | (jaccard < floors) | (ids == other_ids)] = 0
+        for _ in range(top_n):
+            # The first of equal scores has the least id.
+            best = jaccard.argmax(axis=1)
+            rows = np.flatnonzero(jaccard[np.arange(len(best)), best])
+            cells = rows, best[rows]
+            found.append(pa.table([ids[rows, 0], other_ids[cells[1]], n_both[cells], jaccard[cells]], schema=_PARTNERS))
+            jaccard[cells] = 0
+    return pa.concat_tables(found).combine_chunks()

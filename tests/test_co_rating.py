@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 
@@ -33,9 +34,30 @@ def test_partners_are_exact_with_many_heavy_users(request, session, min_both, ti
     assert_same_rows(rows(found), list(every_pair(pairs, 4, min_both)))
 
 
-def test_users_who_rated_everything_cost_linear_work(spark, monkeypatch):
-    n_products, made, meetings = 20_000, [], co_rating._meetings
-    monkeypatch.setattr(co_rating, "_meetings", lambda *inputs: made.append(meetings(*inputs)) or made[-1])
+@pytest.fixture
+def made(monkeypatch):
+    """The tables of product pairs that are made, from ordinary users and from heavy ones."""
+    tables = []
+    for name in ("_meetings", "_heavy_partners"):
+        make = getattr(co_rating, name)
+        monkeypatch.setattr(co_rating, name, lambda *inputs, make=make: tables.append(make(*inputs)) or tables[-1])
+    return tables
+
+
+def test_users_who_rated_random_halves_make_few_pairs(spark, made, monkeypatch):
+    monkeypatch.setattr(co_rating, "_BLOCK_PRODUCTS", 150)
+    rng, catalog = random.Random(0), range(600)
+    popularity = [1 / (product + 1) for product in catalog]
+    histories = [rng.sample(catalog, 300) for _ in range(20)]
+    histories += [set(rng.choices(catalog, popularity, k=6)) for _ in range(1_500)]
+    pairs = [(user, product) for user, history in enumerate(histories) for product in history]
+    found = co_rating.co_rated(literal_rows(spark, pairs, "user_id bigint, product_id bigint"))
+    assert_same_rows(rows(found), list(every_pair(pairs, 5, 3)))
+    assert sum(table.count() for table in made) < 0.05 * sum(math.comb(len(history), 2) for history in histories)
+
+
+def test_users_who_rated_everything_cost_linear_work(spark, made):
+    n_products = 20_000
     pairs = spark.range(5 * n_products).selectExpr("id % 5 AS user_id", "id div 5 AS product_id")
     found = co_rating.co_rated(pairs).agg(F.count("*"), F.min("jaccard"), F.max("other_id")).first()
     assert tuple(found) == (5 * n_products, 1.0, 5)
