@@ -1,9 +1,11 @@
 """Parquet tables that can be replaced, appended to or upserted without a reader ever seeing half a write.
 
-Every write goes to a new numbered subfolder and counts once Spark has marked that folder with ``_SUCCESS``. So a
-stopped write changes nothing, and a write costs as much as the rows it brings, not as much as the table. A write
-may carry a tag, such as a stream's batch number; a second write with the same tag is ignored. A table has one
-writer at a time. Nothing is deleted: ``superseded`` lists the subfolders that a retention job may remove.
+Every write goes to a new numbered subfolder and counts once that folder is marked with ``_SUCCESS``, so a stopped
+write changes nothing. A write may carry a tag, such as a stream's batch number; a second write with the same tag is
+ignored. A write fails if another writer has been at the table since it was read.
+
+Every sixteen small writes are merged into one, every sixteen of those again, and so on. After n writes a reader thus
+opens about log n folders, and each row has been rewritten about log n times.
 """
 
 import re
@@ -15,94 +17,156 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.operators.frames import literal_rows
-from tastemill.operators.joins import HotKeys, lookup_join
+from tastemill.operators.joins import HotKeys, rows_matching
 from tastemill.sources import filesystem
 from tastemill.sources.scratch import materialize
 
-_FOLDER_NAME = re.compile(r"write=(\d{10})-(full|part)-?([\w-]*)")
+_FOLDER_NAME = re.compile(r"write=(\d{10})-(full|part|merged(\d+)from(\d+))-?([\w-]*)")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """The refused write has changed nothing, and may be made again from a new read."""
 
 
 class _Write(NamedTuple):
+    """It stands for all writes from number ``first`` to its own. Its rows were merged ``level`` times."""
+
     number: int
-    is_full: bool
+    first: int
+    level: int
     tag: str
     path: str
 
 
 class AppendTable:
-    """A table that grows by appended rows."""
+    """A table that grows by appended rows. With ``sort_by``, filters on its first column skip files and pages."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = (), merge_every: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.sort_by = list(sort_by)
+        self.merge_every = merge_every
+        self._finished: set[_Write] = set()
+        self._own: set[str] = set()
+        self._last_read: list[_Write] | None = None
 
     def exists(self) -> bool:
         return bool(self._live_writes())
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has been made."""
+        """Whether a write with this tag has been made. A tag is known for as long as its folder is kept."""
         return self._tagged(tag) is not None
 
-    def read(self, before: str = "") -> DataFrame:
-        """The table's rows; with ``before``, as they were before the write with that tag, if it has happened."""
-        return self._scan(self._live_writes(before))
+    def read(self, before: str = "", matching: DataFrame | Column | None = None) -> DataFrame:
+        """The table's rows; with ``before``, as they were before the write with that tag, if it has happened.
+
+        ``matching``, a table of key values or a condition on keys, narrows the scan.
+        """
+        self._last_read = live = self._live_writes()
+        writes = live[: next((at for at, write in enumerate(live) if before and write.tag == before), None)]
+        if writes and isinstance(matching, DataFrame):
+            matching = materialize(matching.distinct())
+        return self._rows_of(writes, matching) if writes else literal_rows(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. With ``sort_by`` they are stored in ranges, so that filters skip whole files."""
-        self._write(rows.repartitionByRange(*self.sort_by) if self.sort_by else rows, "full", "")
+        self._supersede(rows, "full")
+        self._last_read = None
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows, and return them as they are stored."""
-        return self._scan([self._tagged(tag) or self._write(rows, "part", tag)])
+        if (written := self._tagged(tag)) is None:
+            # Merging first keeps the newest tag visible for a replay of its batch.
+            self._merge_small_writes()
+            written = self._write(rows, "part", tag)
+        self._last_read = None
+        return self._scan([written])
 
     def superseded(self) -> list[str]:
-        """The subfolders that new readers no longer use: replaced rows and the remains of stopped writes."""
+        """The subfolders that new readers no longer use: replaced or merged rows, and the remains of stopped writes.
+
+        Those that this object wrote go by themselves at its next merge. A retention job may remove the others.
+        """
         live = self._live_writes()
         newest = live[-1].number if live else 0
         return [write.path for write in self._writes() if write.number < newest and write not in live]
 
-    def _tagged(self, tag: str) -> _Write | None:
-        tagged = (write for write in self._writes() if write.tag == tag and self._is_finished(write))
-        return next(tagged, None) if tag else None
+    def _rows_of(self, writes: list[_Write], wanted: DataFrame | Column | None = None) -> DataFrame:
+        return _narrowed(self._scan(writes), wanted)
 
-    def _is_finished(self, write: _Write) -> bool:
-        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+    def _merge_small_writes(self) -> None:
+        live = self._live_writes()
+        start, level = len(live), 0
+        # As in carrying digits, the write that one merge makes may fill up the next level.
+        while (n_alike := sum(write.level == level for write in live)) + bool(level) >= self.merge_every:
+            start, level = start - n_alike, level + 1
+        if level:
+            self._supersede(self._rows_of(live[start:]), f"merged{level}from{live[start].first}")
+
+    def _supersede(self, rows: DataFrame, kind: str) -> None:
+        # What was out of use before this write has had a whole round for its last readers to finish.
+        expired = self._own.intersection(self.superseded()) if self._own else set()
+        self._write(rows.repartitionByRange(*self.sort_by) if self.sort_by else rows.hint("rebalance"), kind, "")
+        self._own -= expired
+        for path in expired:
+            filesystem.remove_own(*filesystem.resolve(self.spark, path))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> _Write:
         number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"write={number:010d}-{kind}" + (f"-{tag}" if tag else "")
-        if not _FOLDER_NAME.fullmatch(folder):
+        write = self._parse(f"write={number:010d}-{kind}" + (f"-{tag}" if tag else ""))
+        if write is None:
             raise ValueError(f"A tag may hold only letters, digits, _ and -, not {tag!r}")
         absent = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
         rows = rows.withColumns(absent).select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
-        return _Write(number, kind == "full", tag, f"{self.path}/{folder}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(write.path)
+        self._own.add(write.path)
+        self._commit(write)
+        return write
+
+    def _commit(self, write: _Write) -> None:
+        is_overtaken = any(other.number >= write.number and other != write for other in self._writes())
+        if is_overtaken or self._last_read not in (None, self._live_writes()):
+            raise ConcurrentWriteError(f"Another job is writing to {self.path}")
+        filesystem.write_text(self.spark, f"{write.path}/_SUCCESS", "")
+        self._finished.add(write)
+        if self._last_read is not None:
+            self._last_read = [*(older for older in self._last_read if older.number < write.first), write]
+
+    def _tagged(self, tag: str) -> _Write | None:
+        tagged = (write for write in self._writes() if write.tag == tag and self._is_finished(write))
+        return next(tagged, None) if tag else None
+
+    def _is_finished(self, write: _Write) -> bool:
+        if write not in self._finished and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
+            self._finished.add(write)
+        return write in self._finished
 
     def _writes(self) -> list[_Write]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.names_in(self.spark, self.path)))
-        return [_Write(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}") for name in names]
+        return list(filter(None, map(self._parse, filesystem.names_in(self.spark, self.path))))
 
-    def _live_writes(self, before: str = "") -> list[_Write]:
-        """The finished writes from the last full one on, oldest first."""
+    def _parse(self, folder: str) -> _Write | None:
+        if not (name := _FOLDER_NAME.fullmatch(folder)):
+            return None
+        number, kind, level, first, tag = name.groups()
+        first = 0 if kind == "full" else int(first or number)
+        return _Write(int(number), first, int(level or 0), tag, f"{self.path}/{folder}")
+
+    def _live_writes(self) -> list[_Write]:
+        """The finished writes for which no later one stands, oldest first."""
         live: list[_Write] = []
-        for write in filter(self._is_finished, reversed(self._writes())):
-            live = [] if before and write.tag == before else [write, *live]
-            if write.is_full:
-                break
+        for write in reversed(self._writes()):
+            if (not live or write.number < live[0].first) and self._is_finished(write):
+                live.insert(0, write)
         return live
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        if not writes:
-            return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
 
 
 class KeyedTable(AppendTable):
-    """A table in which a newer row takes the place of all older rows with its key.
+    """A table in which a newer row takes the place of all older rows with its key. It is sorted by key by default.
 
     With ``repeated_keys``, the first write and full replacements may hold any number of rows per key, and reads guard
     against hot ones.
@@ -116,26 +180,17 @@ class KeyedTable(AppendTable):
         key: Sequence[str],
         sort_by: Sequence[str] = (),
         repeated_keys: bool = False,
-        compact_after: int = 64,
+        merge_every: int = 16,
     ):
-        super().__init__(spark, path, schema, sort_by)
+        super().__init__(spark, path, schema, sort_by or key, merge_every)
         self.key = list(key)
         self.repeated_keys = repeated_keys
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Insert or replace rows, which must have distinct, non-null keys, and return them as they are stored."""
-        # Compacting first keeps the newest tag visible for a replay of its batch.
-        if len(self._live_writes()) > self.compact_after and not self.has(tag):
-            self.replace(self.read())
         return self.append(rows, tag)
 
-    def read(self, before: str = "", matching: DataFrame | Column | None = None) -> DataFrame:
-        """The current rows. ``matching``, a table of key values or a condition on keys, narrows the scan."""
-        writes = self._live_writes(before)
-        if not writes:
-            return self._scan([])
-        wanted = materialize(matching.distinct()) if isinstance(matching, DataFrame) else matching
+    def _rows_of(self, writes: list[_Write], wanted: DataFrame | Column | None = None) -> DataFrame:
         current = _narrowed(self._scan(writes[:1]), wanted)
         if writes[1:]:
             changes = self._scan(writes[1:]).select(*self.key, F.struct("*").alias("row"), "_metadata.file_path")
@@ -149,5 +204,5 @@ class KeyedTable(AppendTable):
 
 def _narrowed(rows: DataFrame, wanted: DataFrame | Column | None) -> DataFrame:
     if isinstance(wanted, DataFrame):
-        return lookup_join(rows, wanted, wanted.columns, "left_semi", rescan=True, reused=True)
+        return rows_matching(rows, wanted)
     return rows if wanted is None else rows.where(wanted)

@@ -99,7 +99,10 @@ def user_vectors_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_user_vectors(
     interactions: DataFrame, products: DataFrame, vectors: KeyedTable, options: StreamOptions, reg_param: float = 0.1
 ) -> StreamingQuery:
-    """Solve the vectors of each batch's users anew from their whole histories, with the product vectors fixed."""
+    """Solve the vectors of each batch's users anew from their whole histories, with the product vectors fixed.
+
+    Histories are stored by user, so a batch reads only the pages that hold its own users'.
+    """
     histories = matrix_table(interactions.sparkSession, f"{options.checkpoint}/histories")
     rank = rank_of(products)
 

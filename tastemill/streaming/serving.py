@@ -7,19 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemill.functions.columns import or_empty, present
 from tastemill.operators import documents
 from tastemill.operators.frames import union_batches
-from tastemill.operators.joins import fits_broadcast, salted_join
+from tastemill.operators.joins import rows_matching, salted_join
 from tastemill.operators.model import FactorModel
 from tastemill.operators.ratings import rated_pairs, valid_ratings
 from tastemill.operators.recommend import recommend_for
 from tastemill.schemas import PAIR
 from tastemill.search.index import VectorIndex
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, size_of
 from tastemill.sources.stored_table import AppendTable, KeyedTable
-from tastemill.streaming.runner import StreamOptions, first_arrivals, process_batches
+from tastemill.streaming.runner import StreamOptions, first_arrivals, process_batches, write_batches
 from tastemill.validation import require_positive
 
 _OFFERS = "request_id bigint, user_id bigint, product_id bigint, period bigint, at timestamp_ntz"
 _RATING_SPANS = "user_id bigint, product_id bigint, period bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+_BY_PERIOD = ["period", *PAIR]
 
 
 def rejected_lines_table(spark: SparkSession, path: str) -> AppendTable:
@@ -31,18 +32,17 @@ def apply_documents(
 ) -> StreamingQuery:
     """Give each user their valid document of greatest ``line_id``. An older line that arrives later changes nothing.
 
-    So if the table was loaded from an export, the arriving lines must be numbered on from that export's.
+    The newest line of each user is kept in the state store, so the table is written but never read. Any arriving line
+    counts as newer than what the table held before the job began. A query of its own sets the invalid lines aside.
     """
+    parsed = documents.parse_export(lines.select("line_id", "line"))
+    write_batches(documents.invalid_lines(parsed), rejected, options.step("quarantine"))
 
-    def handle(parsed: DataFrame, tag: str) -> None:
-        rejected.append(documents.invalid_lines(parsed), tag)
-        valid = documents.valid_documents(parsed)
-        current = serving.read(before=tag, matching=valid.select("user_id"))
-        served_line = current.groupBy("user_id").agg(F.max("line_id").alias("served_line"))
-        newest = documents.newest_per_user(valid).join(served_line, "user_id", "left")
-        serving.upsert(newest.where("served_line IS NULL OR line_id > served_line"), tag)
-
-    return process_batches(documents.parse_export(lines.select("line_id", "line")), handle, options)
+    # A batch's timestamp is fixed, even on replay. Of two copies of a line the earlier wins, and so is not new.
+    valid = documents.valid_documents(parsed).withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+    newest = F.max_by(F.struct("*"), F.struct("line_id", -F.col("batch_time"))).alias("newest")
+    users = valid.groupBy("user_id").agg(newest, F.max("batch_time").alias("now"))
+    return write_batches(users.where("newest.batch_time = now").select("newest.*"), serving, options.step("upsert"))
 
 
 def retire_rated(interactions: DataFrame, serving: KeyedTable, options: StreamOptions) -> StreamingQuery:
@@ -75,16 +75,19 @@ def answer_from_model(
     options: StreamOptions,
     top_n: int = 5,
 ) -> StreamingQuery:
-    """Answer each distinct request once with the user's best unrated products. A user is searched once per batch."""
+    """Answer each distinct request once with the user's best unrated products. A user is searched once per batch.
+
+    Histories and user vectors are sorted by user once, at the start, so that a batch reads only its own users'.
+    """
     require_positive("top_n", top_n)
     catalog = VectorIndex(model.products)
+    histories = materialize(rated_pairs(interactions).orderBy(PAIR))
+    vectors = materialize(model.users.toDF("user_id", "features").orderBy("user_id"))
 
     def handle(arrived: DataFrame, tag: str) -> None:
         users = materialize(arrived.select("user_id").where(present("user_id")).distinct())
-        relevant = interactions
-        if fits_broadcast(users):
-            relevant = interactions.join(F.broadcast(users), "user_id", "left_semi")
-        lists = recommend_for(model, users, rated_pairs(relevant), top_n, catalog)
+        theirs = FactorModel(rows_matching(vectors, users).toDF("id", "features"), model.products, model.rank)
+        lists = recommend_for(theirs, users, rows_matching(histories, users), top_n, catalog)
         answered = salted_join(arrived, lists, "user_id", "left").withColumns(
             {"user_known": F.col("recommendations").isNotNull(), "product_ids": or_empty("recommendations.product_id")}
         )
@@ -94,7 +97,7 @@ def answer_from_model(
 
 
 def conversions_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, "request_id bigint, product_id bigint, user_id bigint, period bigint")
+    return AppendTable(spark, path, "request_id bigint, product_id bigint, user_id bigint, period bigint", _BY_PERIOD)
 
 
 def match_conversions(
@@ -115,12 +118,11 @@ def match_conversions(
     require_positive("within_hours", within_hours)
     spark, window = requests.sparkSession, F.make_dt_interval(hours=F.lit(within_hours))
     served = materialize(documents.served_pairs(stored))
-    offers = AppendTable(spark, f"{options.checkpoint}/offers", _OFFERS, sort_by=["period"])
-    spans = AppendTable(spark, f"{options.checkpoint}/rating_spans", _RATING_SPANS, sort_by=["period"])
+    offers = AppendTable(spark, f"{options.checkpoint}/offers", _OFFERS, _BY_PERIOD)
+    spans = AppendTable(spark, f"{options.checkpoint}/rating_spans", _RATING_SPANS, _BY_PERIOD)
 
     def handle(events: DataFrame, tag: str) -> None:
-        first, last = events.agg(F.min("period"), F.max("period")).first()
-        if first is None:
+        if not size_of(events).n_rows:
             return
         asked = materialize(events.where(present("request_id")).drop("product_id").distinct())
         rated = events.where(present("product_id")).selectExpr("*", "at AS first_at", "at AS last_at")
@@ -128,10 +130,8 @@ def match_conversions(
         new_spans = spans.append(_merge_spans(rated).join(served, PAIR), tag)
 
         # The stored tables are sorted by period, so this filter skips the history that the batch cannot reach.
-        old_offers, old_spans, recorded = (
-            table.read(before=tag).where(F.col("period").between(first - 1, last + 1))
-            for table in (offers, spans, conversions)
-        )
+        reach = materialize(events.selectExpr("explode(sequence(period - 1, period + 1)) AS period").distinct())
+        old_offers, old_spans, recorded = (table.read(tag, matching=reach) for table in (offers, spans, conversions))
         found = _converted(new_offers, old_spans.union(new_spans), window)
         found = found.union(_converted(old_offers, new_spans, window))
         conversions.append(found.distinct().join(recorded, ["request_id", "product_id"], "left_anti"), tag)

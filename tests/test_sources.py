@@ -14,12 +14,12 @@ from tastemill.operators.documents import parse_export
 from tastemill.operators.frames import literal_rows
 from tastemill.operators.model import FactorModel
 from tastemill.schemas import DOCUMENT, FACTORS
-from tastemill.sources import scratch
+from tastemill.sources import filesystem, json_array, scratch
 from tastemill.sources.csv_export import read_csv, write_ratings_csv
-from tastemill.sources.json_export import read_export, read_json_array, write_json_array
+from tastemill.sources.json_export import read_export, read_json_array, write_export
 from tastemill.sources.lines import read_lines
 from tastemill.sources.model_store import load_model, save_model
-from tastemill.sources.stored_table import AppendTable, KeyedTable
+from tastemill.sources.stored_table import AppendTable, ConcurrentWriteError, KeyedTable
 from tastemill.sources.tables import read_saved_model
 from tests.support import assert_same_rows, plain, plan_of, rows, session_with
 
@@ -65,26 +65,50 @@ def test_a_csv_export_replaces_the_old_one_and_loses_no_precision(spark, tmp_pat
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
-        write_json_array(literal_rows(spark, plain(DOCUMENTS), DOCUMENT), str(tmp_path))
+        write_export(literal_rows(spark, plain(DOCUMENTS), DOCUMENT), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_a_small_export_is_one_json_file(spark, tmp_path):
-    path = tmp_path / "out" / "recommendations.json"
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_an_array_is_one_json_file_from_any_number_of_partitions(request, session, tmp_path):
+    session, path = request.getfixturevalue(session), tmp_path / "out" / "recommendations.json"
     for documents in (DOCUMENTS, DOCUMENTS[:1], []):
-        assert write_json_array(literal_rows(spark, plain(documents[::-1]), DOCUMENT), path.as_uri()) == len(documents)
+        assert write_export(literal_rows(session, plain(documents[::-1]), DOCUMENT), path.as_uri()) == len(documents)
         assert json.loads(path.read_text(encoding="utf-8")) == documents
-        assert rows(read_json_array(spark, str(path))) == plain(documents)
+        assert rows(read_json_array(session, str(path))) == plain(documents)
     assert list(path.parent.iterdir()) == [path]
+    assert rows(read_export(session, str(path))) == []
 
 
-def test_a_large_export_is_one_array_in_ordered_parts(cramped, tmp_path):
-    path = tmp_path / "recommendations.json"
-    write_json_array(literal_rows(cramped, plain(DOCUMENTS[::-1]), DOCUMENT), str(path))
-    parts = sorted(path.glob("part-*"))
+def test_json_lines_are_written_in_ordered_parts_with_their_date(cramped, tmp_path):
+    dated = literal_rows(cramped, plain(DOCUMENTS[::-1]), DOCUMENT).selectExpr("*", "DATE '2026-01-02' generated_at")
+    write_export(dated, str(tmp_path), "lines")
+    parts = sorted(tmp_path.glob("part-*"))
     assert len(parts) > 1
-    assert json.loads("".join(part.read_text() for part in parts)) == DOCUMENTS
-    assert rows(read_json_array(cramped, str(path))) == plain(DOCUMENTS)
+    written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    assert written == [document | {"generated_at": "2026-01-02"} for document in DOCUMENTS]
+
+
+def test_a_one_line_array_is_read_in_small_rows_by_many_tasks(small_splits, tmp_path, monkeypatch):
+    seen, with_depth = [], json_array._with_depth
+    monkeypatch.setattr(json_array, "_with_depth", lambda fragments: seen.append(fragments) or with_depth(fragments))
+    (tmp_path / "export.json").write_text(json.dumps(DOCUMENTS))
+    assert [json.loads(line) for _, line in rows(read_export(small_splits, str(tmp_path / "export.json")))] == DOCUMENTS
+    assert max(len(row.line) for row in seen[0].collect()) < 100
+    assert len(seen[0].inputFiles()) > 4
+
+
+@pytest.mark.parametrize(
+    ("lines", "loaded"),
+    [([[], DOCUMENTS[4], DOCUMENTS[5]], [1, 2]), ([[DOCUMENTS[12]], DOCUMENTS[4], [DOCUMENTS[11]]], [1])],
+)
+def test_json_lines_that_begin_with_a_bracket_are_no_array(spark, tmp_path, lines, loaded):
+    (tmp_path / "export.json").write_text("\n".join(map(json.dumps, lines)))
+    parsed = parse_export(read_export(spark, str(tmp_path / "export.json"))).orderBy("line_id").collect()
+    assert [row.user_id for row in parsed if not row.reason] == loaded
+    assert [row.reason for row in parsed if row.reason] == ["malformed"] * (3 - len(loaded))
+    with pytest.raises(ValueError, match="JSON array"):
+        read_export(spark, str(tmp_path / "export.json"), "array")
 
 
 @pytest.mark.parametrize(
@@ -112,6 +136,9 @@ def test_an_export_is_read_in_any_layout(small_splits, tmp_path, layout):
         '[{"user_id": 1, "recommendations": []},\n{"user_id": 2',
         '[{"user_id": 1, "recommendations": []},\n{"user_id": 2, "recommendations": []',
         '[{"user_id": 1 "recommendations": []}]',
+        '[{"user_id": 1, "recommendations": []}\n{"user_id": 2, "recommendations": []}]',
+        '[{"user_id": 1, "recommendations": []}',
+        '[{"user_id": 1, "recommendations": []}] junk',
     ],
 )
 def test_a_broken_array_is_an_error(spark, tmp_path, text):
@@ -165,7 +192,7 @@ def test_models_pass_to_and_from_mllib(spark, tmp_path):
 
 def test_upserts_replace_all_rows_of_their_keys_and_survive_compaction(cramped, tmp_path):
     schema = "key int, value string"
-    table = KeyedTable(cramped, str(tmp_path), schema, ["key"], ["key", "value"], repeated_keys=True, compact_after=2)
+    table = KeyedTable(cramped, str(tmp_path), schema, ["key"], ["key", "value"], repeated_keys=True, merge_every=2)
     table.replace(literal_rows(cramped, [(None, "a"), (2, "a"), (2, "b"), *((1, f"v{n}") for n in range(99))], schema))
     for tag, change in {"x": [(1, "x"), (3, "x")], "y": [(3, "y")], "z": [(1, "z"), (4, "z")]}.items():
         table.upsert(literal_rows(cramped, change, schema), tag)
@@ -174,7 +201,7 @@ def test_upserts_replace_all_rows_of_their_keys_and_survive_compaction(cramped,
     assert_same_rows(rows(table.read(before="z")), [*untouched, (1, "x"), (3, "y")])
     assert rows(table.read(matching=cramped.sql("SELECT 1 AS key"))) == [(1, "z")]
     assert "EqualTo(key,4)" in plan_of(table.read(matching=F.col("key") == 4))
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 2
 
 
 def test_a_repeated_tag_and_a_stopped_write_change_nothing(spark, tmp_path):
@@ -188,6 +215,41 @@ def test_a_repeated_tag_and_a_stopped_write_change_nothing(spark, tmp_path):
     assert rows(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_neither_folders_nor_file_system_calls_pile_up_with_the_writes(spark, tmp_path, monkeypatch):
+    calls, resolve, per_batch = [], filesystem.resolve, []
+    monkeypatch.setattr(filesystem, "resolve", lambda *call: calls.append(call) or resolve(*call))
+    table = AppendTable(spark, str(tmp_path), "id bigint", merge_every=3)
+    for number in range(30):
+        calls.clear()
+        table.read(before=f"batch{number}")
+        table.append(spark.range(number, number + 1, 1, 1), f"batch{number}")
+        per_batch.append(len(calls))
+    assert per_batch[-1] == per_batch[1]
+    assert len(list(tmp_path.iterdir())) < 12
+    assert rows(AppendTable(spark, str(tmp_path), "id bigint").read()) == [(number,) for number in range(30)]
+
+
+def test_folders_of_an_earlier_run_are_never_deleted(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(1))
+    (earlier,) = tmp_path.iterdir()
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for _ in range(4):
+        table.replace(spark.range(2))
+    assert earlier.exists()
+    assert len(table.superseded()) == 2
+
+
+def test_a_write_that_would_undo_another_writers_is_refused(spark, tmp_path):
+    first, second = (KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]) for _ in range(2))
+    first.upsert(spark.sql("SELECT 1 AS key, 0 AS value"))
+    stale = first.read()
+    second.upsert(second.read().selectExpr("key", "value + 10 AS value"))
+    with pytest.raises(ConcurrentWriteError):
+        first.upsert(stale.selectExpr("key", "value + 1 AS value"), "batch")
+    first.upsert(first.read(before="batch").selectExpr("key", "value + 1 AS value"), "batch")
+    assert rows(second.read()) == [(1, 11)]
+
+
 def test_scratch_tables_lie_in_the_configured_folder_and_can_be_freed(spark):
     table = scratch.materialize(literal_rows(spark, [(1, [1.0])], FACTORS))
     (file,) = (Path(name.removeprefix("file:")).resolve() for name in table.inputFiles())
