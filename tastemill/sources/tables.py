@@ -15,6 +15,7 @@ TABLES = {
     "stored_docs": schemas.STORED_DOCUMENTS,
     "export_lines": schemas.LINES,
     "lookups": schemas.LOOKUPS,
+    "rating_feed": f"{schemas.INTERACTIONS}, delivery_no bigint",
 }
 
 

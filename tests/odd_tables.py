@@ -163,6 +163,9 @@ class _Maker:
         self.rng.shuffle(rows)
         return rows
 
+    def rating_feed(self) -> list[tuple]:
+        return [(*row, self.rng.choice([1, 2, 5])) for row in self.interactions()]
+
     def vectors(self, ids: list[int]) -> list[tuple]:
         values = [[self.rng.randint(0, 20) / 16 for _ in range(10)] for _ in ids]
         values[3] = values[9] = [0.0] * 10

@@ -5,15 +5,18 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tastemill.jobs.cleaning import triples_table
+from tastemill.jobs.publishing import serving_table
 from tastemill.operators.frames import literal_rows
+from tastemill.operators.joins import rows_matching
 from tastemill.operators.model import FactorModel
 from tastemill.operators.recommend import recommendation_documents
 from tastemill.plans import streams, streams_sql
 from tastemill.plans.cleaning_sql import SCAN_REVIEWS_JSONL
 from tastemill.schemas import FACTORS, INTERACTIONS, LOOKUPS, STORED_DOCUMENTS
-from tastemill.sources import filesystem
+from tastemill.sources import filesystem, stored_table
 from tastemill.sources.scratch import run_folder
 from tastemill.sources.stored_table import AppendTable
 from tastemill.streaming import ratings, reviews, serving
@@ -163,8 +166,49 @@ def test_a_model_is_retrained_only_once_tastes_have_drifted(spark, options, tmp_
     assert rows(job.serving.read().select(expected.columns)) == rows(expected)
 
 
-def test_a_backtest_journals_every_batch(spark, odd):
-    journal = streams.stream_model_refresh(spark, odd).orderBy("batch_no").collect()
+def test_drift_in_repeat_ratings_alone_renews_the_model_and_the_served_scores(spark, options, tmp_path):
+    users, products = ([(key, [value]) for key in range(n)] for n, value in ((20, 2.0), (11, 2.45)))
+    model = FactorModel.of(literal_rows(spark, users, FACTORS), literal_rows(spark, products, FACTORS))
+    # Product 10 is everyone's whole list under any model, and the all-time means move by less than the first error.
+    pairs = [(user, product) for user in range(20) for product in range(10)]
+    job = ModelRefresh(spark, model, str(tmp_path / "job"), RefreshPolicy(iterations=1))
+    (tmp_path / "inbox").mkdir()
+    for stars, copies in ((5.0, 30), (1.0, 1)):
+        batch = [(*pair, stars, MOMENT) for pair in pairs] * copies
+        write_table(batch, "interactions", tmp_path / "inbox" / f"{stars}.parquet")
+        job.follow(parquet_stream(spark, str(tmp_path / "inbox"), INTERACTIONS, options), options)
+
+    journal = rows(job.journal.read().select("batch_no", "rmse", "reason", "n_republished"))
+    assert_same_rows(journal, [(1, 0.1, None, 20), (2, 3.9, "drift", 20)], tolerance=1e-6)
+    expected = recommendation_documents(job.model(1), literal_rows(spark, batch, INTERACTIONS))
+    assert rows(job.serving.read().select(expected.columns)) == rows(expected)
+
+
+def test_the_refresh_query_follows_the_arriving_files(spark, arriving, options):
+    journal = streams.stream_model_refresh(spark, arriving, options)
+    assert rows(journal.select("batch_no")) == [(1,), (2,), (3,)]
+
+
+def test_a_batch_of_few_users_reads_a_small_share_of_a_large_table(spark, options, tmp_path, monkeypatch):
+    table, n_users, reads = serving_table(spark, str(tmp_path / "serving")), 2_000_000, []
+    entries = "array(named_struct('product_id', 7L, 'score', 1D)) AS recommendations"
+    table.replace(spark.range(n_users).selectExpr("id AS user_id", "string(id) AS store_id", entries))
+    monkeypatch.setattr(stored_table, "rows_matching", lambda *call: reads.append(call) or rows_matching(*call))
+    askers = [5, n_users - 5]
+    write_table([(user, 7, 5.0, None) for user in askers], "interactions", tmp_path / "rated.parquet")
+    serving.retire_rated(parquet_stream(spark, str(tmp_path / "rated.parquet"), INTERACTIONS, options), table, options)
+
+    ((stored, _),) = reads
+    scan = rows_matching(stored, literal_rows(spark, [(user,) for user in askers], "user_id bigint"))
+    assert len(scan.collect()) == 2
+    source = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert source.metrics().apply("numOutputRows").value() < 0.03 * n_users
+    assert rows(table.read(matching=F.col("user_id").isin(askers)).select("n_removed")) == [(1,), (1,)]
+
+
+def test_a_replay_journals_every_delivery_once(spark, odd, tmp_path):
+    for _ in range(2):
+        journal = streams.replay_model_refresh(spark, odd, str(tmp_path)).orderBy("batch_no").collect()
     assert [entry.batch_no for entry in journal] == [1, 2, 3]
     assert journal[-1].model_version == sum(entry.reason is not None for entry in journal) > 0
 
