@@ -3,18 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import concurrently
 from tastemill.functions.columns import total
 from tastemill.operators import profiling, reviews
-from tastemill.operators.dictionaries import build_dictionaries, encode, new_entries, one_side
+from tastemill.operators.dictionaries import build_dictionaries, encode, new_entries, number_ids
 from tastemill.schemas import DICTIONARY, ENCODED_RATINGS, PAIR, RATING_COLUMNS, TRIPLES
 from tastemill.sources import filesystem
 from tastemill.sources.csv_export import read_csv, write_ratings_csv
 from tastemill.sources.lines import read_lines, read_reviews
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import discard, materialize
 from tastemill.sources.stored_table import AppendTable
 from tastemill.sources.text_report import write_summary_report
 from tastemill.validation import require_positive
@@ -51,25 +51,30 @@ def run_cleaning(
 ) -> CleaningOutputs:
     """Clean the JSON Lines files or the Parquet archive at ``input_path``, and verify the CSV by reading it back."""
     outputs = CleaningOutputs(output_dir)
-    loaded = materialize(reviews.count_copies(reviews.to_triples(_read(spark, input_path, settings.max_lines))))
-    n_loaded, n_cleaned = loaded.agg(total("copies"), F.count_if(reviews.is_complete())).first()
+    counted = Observation()
+    copies = reviews.count_copies(reviews.to_triples(_read(spark, input_path, settings.max_lines)))
+    loaded = materialize(copies.observe(counted, total("copies"), F.count_if(reviews.is_complete())))
+    n_loaded, n_cleaned = counted.get.values()
     log.info("Rows loaded: %d", n_loaded)
     log.info("Rows after cleaning: %d", n_cleaned)
 
     cleaned = loaded.where(reviews.is_complete()).drop("copies")
     active = reviews.keep_active(cleaned, "user_id", settings.min_user_reviews)
     active = materialize(reviews.keep_active(active, "product_id", settings.min_product_reviews))
-    summary, dictionaries = concurrently(
-        spark, profiling.summarize(active).first, lambda: save_dictionaries(active, outputs.dictionaries)
-    )
+    discard(loaded)
+    # One aggregate over the triples gives the summary, the dictionaries and the top ten.
+    per_id = materialize(number_ids(profiling.id_figures(active).withColumnRenamed("id", "raw_id")))
+    summary = profiling.summarize_ids(per_id).first()
     log.info("Rows after filtering: %d, of %d users and %d products", summary.n_interactions, *summary[:2])
 
     concurrently(
         spark,
-        lambda: _write_verified_csv(encode(active, dictionaries), outputs.ratings, summary.n_interactions),
-        lambda: _write_report_table(profiling.rating_counts(active), outputs.rating_distribution),
-        lambda: _write_report_table(_top_ten(active, dictionaries), outputs.top_products),
+        lambda: _write_verified_csv(encode(active, per_id), outputs.ratings, summary.n_interactions),
+        lambda: dictionary_table(spark, outputs.dictionaries).replace(per_id),
+        lambda: _write_report_table(profiling.rating_counts(active).orderBy("rating"), outputs.rating_distribution),
+        lambda: _write_report_table(_top_ten(per_id), outputs.top_products),
     )
+    discard(active, per_id)
     write_summary_report(spark, summary, outputs.ratings, outputs.summary)
     return outputs
 
@@ -136,10 +141,9 @@ def _read(spark: SparkSession, path: str, max_lines: int) -> DataFrame:
     return reviews.first_lines(read_lines(spark, path), max_lines)
 
 
-def _top_ten(triples: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    ten_rows = F.broadcast(profiling.most_rated(triples, 10).withColumnRenamed("product_id", "asin"))
-    encoded = one_side(dictionaries, "product", "asin", "product_id").join(ten_rows, "asin")
-    return encoded.select("rank", "product_id", "asin", "n_ratings")
+def _top_ten(per_id: DataFrame) -> DataFrame:
+    products = per_id.where("side = 'product'").selectExpr("id AS product_id", "raw_id AS asin", "n AS n_ratings")
+    return profiling.rank_products(products, 10)
 
 
 def _write_verified_csv(ratings: DataFrame, path: str, expected_rows: int) -> None:
@@ -153,6 +157,6 @@ def _write_verified_csv(ratings: DataFrame, path: str, expected_rows: int) -> No
 
 
 def _write_report_table(rows: DataFrame, path: str) -> None:
-    filesystem.replacing(rows.orderBy(rows.columns[0]), path).csv(
+    filesystem.replacing(rows, path).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import both_sides
-from tastemill.operators.joins import lookup_join
+from tastemill.operators.joins import fits_broadcast, lookup_join
 from tastemill.operators.ordering import in_rank_order, number_rows
 from tastemill.operators.recommend import keep_all_users, ranked_rows
 from tastemill.schemas import SIDES
@@ -12,22 +12,31 @@ from tastemill.schemas import SIDES
 
 def build_dictionaries(triples: DataFrame) -> DataFrame:
     """Number the users and the products separately from 0, in code point order."""
-    return number_rows(_raw_ids(triples), ["raw_id"], "id", within=["side"])
+    return number_ids(_raw_ids(triples))
+
+
+def number_ids(raw_ids: DataFrame) -> DataFrame:
+    """Add the dense ``id`` to distinct rows of ``side`` and ``raw_id``."""
+    return number_rows(raw_ids, ["raw_id"], "id", within=["side"])
 
 
 def new_entries(dictionaries: DataFrame, triples: DataFrame) -> DataFrame:
     """Entries for the raw ids that the dictionaries lack, numbered on from each side's last id."""
     unknown = _raw_ids(triples).join(dictionaries, ["side", "raw_id"], "left_anti")
     two_sizes = F.broadcast(dictionaries.groupBy("side").agg((F.max("id") + 1).alias("taken")))
-    numbered = number_rows(unknown, ["raw_id"], "id", within=["side"]).join(two_sizes, "side", "left")
+    numbered = number_ids(unknown).join(two_sizes, "side", "left")
     return numbered.select("side", "raw_id", (F.col("id") + F.coalesce("taken", F.lit(0))).alias("id"))
 
 
 def encode(triples: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Replace the raw ids of distinct triples by their integers. The triples should be cheap to read."""
-    encoded = triples
+    encoded, both_fit = triples, fits_broadcast(dictionaries)
     for side, column in SIDES.items():
-        encoded = lookup_join(encoded, one_side(dictionaries, side, column, "id"), column, rescan=encoded is triples)
+        ids = one_side(dictionaries, side, column, "id")
+        if both_fit:
+            encoded = encoded.join(F.broadcast(ids), column)
+        else:
+            encoded = lookup_join(encoded, ids, column, rescan=encoded is triples)
         encoded = encoded.drop(column).withColumnRenamed("id", column)
     return encoded.select(triples.columns)
 

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from tastemill.kernels.batches import Batches, regrouped
 from tastemill.kernels.components import component_roots
 from tastemill.limits import HOT_KEY_ROWS
-from tastemill.operators.joins import fits_broadcast, lookup_join, salted_join
+from tastemill.operators.joins import lookup_join, rows_matching
 from tastemill.operators.reviews import MIN_REVIEWS
-from tastemill.schemas import PAIR
-from tastemill.sources.scratch import discard, materialize
+from tastemill.schemas import OTHER_SIDE, PAIR
+from tastemill.sources.scratch import discard, materialize, size_of
 from tastemill.validation import require_positive
 
-_REMOVALS_PER_REWRITE = 6
-# Probing for more ids than this on every later pass costs more than rewriting the triples once.
-_CHEAP_FILTER_IDS = 50_000
 _LINK_BYTES_AT_ONCE = 64 << 20
 _COMPONENT_COUNTS = ["n_users", "n_products", "n_pairs"]
 
@@ -27,28 +24,33 @@ _COMPONENT_COUNTS = ["n_users", "n_products", "n_pairs"]
 def k_core(triples: DataFrame, min_count: int = MIN_REVIEWS) -> DataFrame:
     """The largest set of the distinct triples in which every user and every product has at least ``min_count``.
 
-    Weak users and weak products are removed in turn until neither side has any. Late removals are tiny, so they are
-    applied as broadcast filters on the stored triples, which are rewritten only now and then.
+    Weak users and weak products are removed in turn until neither side has any. Each side keeps a table of degrees,
+    from which a step subtracts only the triples of the ids just removed. Those are read from a copy sorted by that
+    side, so the many late steps, which remove a few ids each, touch only a few pages.
     """
     require_positive("min_count", min_count)
-    # A copy even if the triples are stored already, because it will be discarded.
-    remaining = materialize(triples.select("*"))
-    in_use = [remaining]
-    for step, column in enumerate(itertools.cycle(PAIR)):
-        weak = materialize(remaining.groupBy(column).count().where(F.col("count") < min_count).select(column))
-        n_weak = weak.count()
+    stored = materialize(triples)
+    sorted_by = {column: materialize(stored.orderBy(column, other)) for column, other in OTHER_SIDE.items()}
+    degrees = {column: materialize(rows.groupBy(column).count()) for column, rows in sorted_by.items()}
+    is_strong = F.col("count") >= min_count
+    # A degree table keeps its removed ids until it is next rewritten.
+    alive = dict(degrees)
+    for step, (column, other) in enumerate(itertools.cycle(OTHER_SIDE.items())):
+        weak = materialize(alive[column].where(~is_strong).select(column))
+        alive[column] = alive[column].where(is_strong)
         # After the first step, the other side has been cleared and has lost nothing since.
-        if step and n_weak == 0:
-            return remaining.select(triples.columns)
-        in_use.append(weak)
-        if is_small := fits_broadcast(weak):
-            remaining = remaining.join(F.broadcast(weak), column, "left_anti")
-        else:
-            remaining = salted_join(remaining, weak, column, "left_anti")
-        if not is_small or n_weak > _CHEAP_FILTER_IDS or len(in_use) > _REMOVALS_PER_REWRITE:
-            remaining = materialize(remaining)
-            discard(*in_use)
-            in_use = [remaining]
+        if step and not size_of(weak).n_rows:
+            break
+        losses = rows_matching(sorted_by[column], weak).select(other, F.lit(-1).alias("count"))
+        alive[other] = materialize(alive[other].union(losses).groupBy(other).agg(F.sum("count").alias("count")))
+        discard(weak, degrees[other])
+        degrees[other] = alive[other]
+        # An id that was removed before has only losses. One that has lost everything takes nothing with it.
+        alive[other] = alive[other].where("count > 0")
+    discard(weak, *sorted_by.values())
+    for column in PAIR:
+        stored = lookup_join(stored, alive[column].select(column), column, "left_semi")
+    return stored.select(triples.columns)
 
 
 def connected_components(triples: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def connected_components(triples: DataFrame) -> DataFrame:
     links = _distinct_links(lookup_join(pairs, anchors, "user_id").select("anchor", "product_id"))
 
     for step in itertools.count(1):
-        if links.count() <= HOT_KEY_ROWS.get(triples.sparkSession):
+        if size_of(links).n_rows <= HOT_KEY_ROWS.get(triples.sparkSession):
             return _merge(_moved(nodes, _islands_by_task(links.repartition(1), step, math.inf))).drop("node")
         stars = materialize(_islands_by_task(links, step, _LINK_BYTES_AT_ONCE))
         moves = materialize(stars.groupBy("node").agg(_random_choice("target", step).alias("target")))

@@ -17,7 +17,12 @@ STAGES = ["loaded", "complete", "distinct", "active_users", "active_products"]
 
 def summarize(triples: DataFrame) -> DataFrame:
     """One row: the numbers of users, products and interactions, and the mean and range of the ratings."""
-    per_id = (
+    return summarize_ids(id_figures(triples))
+
+
+def id_figures(triples: DataFrame) -> DataFrame:
+    """For each ``side`` and ``id``, its ``n`` triples and the sum and range of their ratings."""
+    return (
         triples.select(both_sides(), "rating")
         .groupBy("side", "id")
         .agg(
@@ -27,6 +32,10 @@ def summarize(triples: DataFrame) -> DataFrame:
             F.max("rating").alias("high"),
         )
     )
+
+
+def summarize_ids(per_id: DataFrame) -> DataFrame:
+    """The row of ``summarize``, from the ``id_figures``."""
     return per_id.agg(
         F.count_if(_is_user()).alias("n_users"),
         F.count_if(~_is_user()).alias("n_products"),
@@ -43,10 +52,14 @@ def rating_counts(triples: DataFrame) -> DataFrame:
 
 def most_rated(triples: DataFrame, top_n: int = 10) -> DataFrame:
     """The products with the most triples, ties by id, with their ``rank`` and ``n_ratings``."""
+    return rank_products(triples.groupBy("product_id").agg(F.count("*").alias("n_ratings")), top_n)
+
+
+def rank_products(counts: DataFrame, top_n: int) -> DataFrame:
+    """The first rows by ``n_ratings`` and then ``product_id``, with their ``rank``."""
     require_positive("top_n", top_n)
-    counts = triples.groupBy("product_id").agg(F.count("*").alias("n_ratings")).withColumn("order", -F.col("n_ratings"))
-    ranked = first_rows(counts, ["order", "product_id"], top_n, "rank")
-    return ranked.select(F.col("rank").cast("int"), "product_id", "n_ratings")
+    ranked = first_rows(counts.withColumn("order", -F.col("n_ratings")), ["order", "product_id"], top_n, "rank")
+    return ranked.select(F.col("rank").cast("int"), *counts.columns)
 
 
 def cleaning_funnel(loaded: DataFrame, min_user: int = MIN_REVIEWS, min_product: int = MIN_REVIEWS) -> DataFrame:
