@@ -1,25 +1,34 @@
 """The command line: ``python -m tastemill COMMAND``, or ``spark-submit`` with ``tastemill/__main__.py``."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs import cleaning, publishing, training
+from tastemill.jobs.backtest import run_backtest
+from tastemill.jobs.delivery_run import DeliveryRun
 from tastemill.jobs.full_run import FullRun
-from tastemill.operators import serving
-from tastemill.operators.als import AlsSettings
+from tastemill.operators import least_squares, serving
+from tastemill.operators.als import AlsSettings, fit_model
+from tastemill.operators.ratings import ratings_matrix
 from tastemill.operators.recommend import recommendation_documents
+from tastemill.operators.reviews import complete_triples
 from tastemill.plans.catalog import named_queries
 from tastemill.schemas import INTERACTIONS, LINES
 from tastemill.session import build_session
 from tastemill.sources import filesystem
-from tastemill.sources.json_export import write_json_array
-from tastemill.sources.model_store import load_model
-from tastemill.sources.stored_table import KeyedTable
+from tastemill.sources.json_export import LAYOUTS, write_export
+from tastemill.sources.lines import read_reviews
+from tastemill.sources.model_store import load_model, save_model
+from tastemill.sources.scratch import materialize
+from tastemill.sources.stored_table import ConcurrentWriteError, KeyedTable
 from tastemill.streaming.refresh import ModelRefresh
 from tastemill.streaming.reviews import ingest_reviews
 from tastemill.streaming.runner import StreamOptions, parquet_stream, text_stream
@@ -35,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tastemill").setLevel(logging.INFO)
     try:
         arguments.run(spark or build_session(), arguments)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, ConcurrentWriteError) as error:
         raise SystemExit(f"tastemill: {error}") from error
 
 
@@ -51,16 +60,55 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps(result._asdict()))
 
 
+def _fit(spark: SparkSession, arguments: Arguments) -> None:
+    """Fit a model to a Parquet table of ratings, or update a saved one with them, and save it."""
+    ratings = materialize(ratings_matrix(_interactions(spark, arguments.input)))
+    settings = replace(_als_settings(arguments), implicit=arguments.implicit)
+    if arguments.fold_into:
+        model, _ = least_squares.fold_in(load_model(spark, arguments.fold_into), ratings, settings.reg_param)
+    elif arguments.start_from:
+        saved = load_model(spark, arguments.start_from)
+        model, _ = least_squares.warm_start(saved, ratings, settings.iterations, settings.reg_param)
+    else:
+        model = fit_model(ratings, settings)
+    save_model(model, arguments.output)
+
+
+def _merge_reviews(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge raw reviews into a stored table of distinct triples."""
+    cleaning.merge_reviews(read_reviews(spark, arguments.input), arguments.table)
+
+
+def _extend_ids(spark: SparkSession, arguments: Arguments) -> None:
+    """Add the new users and products of raw reviews to stored id dictionaries, changing no old id."""
+    cleaning.extend_dictionaries(complete_triples(read_reviews(spark, arguments.input)), arguments.table)
+
+
+def _deliver(spark: SparkSession, arguments: Arguments) -> None:
+    """Carry new reviews through the kept ids, ratings and model, and republish the lists of the users concerned."""
+    settings = training.TrainingSettings(_als_settings(arguments), top_n=arguments.top_n, layout=arguments.layout)
+    job = DeliveryRun(spark, arguments.state, arguments.table, settings)
+    print(json.dumps({"n_users": job.run(read_reviews(spark, arguments.input), arguments.date, arguments.output)}))
+
+
+def _backtest(spark: SparkSession, arguments: Arguments) -> None:
+    """Train and publish as of a past date, and judge each user's list by the ratings that came afterwards."""
+    paths, settings = (arguments.model, arguments.table), (_als_settings(arguments), arguments.top_n)
+    judged = run_backtest(_interactions(spark, arguments.input), arguments.date, *paths, *settings)
+    filesystem.replacing(judged, arguments.output).parquet(arguments.output)
+
+
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Export recommendations from a saved model for the users of ratings CSV files, without training."""
     model, ratings = load_model(spark, arguments.model), training.load_ratings(spark, arguments.input)
-    write_json_array(recommendation_documents(model, ratings, arguments.top_n), arguments.output)
+    write_export(recommendation_documents(model, ratings, arguments.top_n), arguments.output, arguments.layout)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the serving table with a JSON export, or merge the export into it."""
     job = publishing.merge_export if arguments.merge else publishing.load_export
-    job(spark, arguments.input, arguments.table, arguments.quarantine)
+    options = publishing.LoadOptions(arguments.layout, arguments.date)
+    job(spark, arguments.input, arguments.table, arguments.quarantine, options)
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
@@ -93,10 +141,14 @@ def _stats(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    if arguments.checkpoint and not arguments.name.startswith("stream_"):
-        raise ValueError("Only a streaming query takes a checkpoint")
-    options = [StreamOptions(arguments.checkpoint)] if arguments.checkpoint else []
-    result = named_queries()[arguments.name](spark, arguments.data, *options)
+    query, given = named_queries()[arguments.name], {}
+    if arguments.checkpoint:
+        given["options"] = StreamOptions(arguments.checkpoint)
+    if arguments.keep_at:
+        given["keep_at"] = arguments.keep_at
+    if not given.keys() <= inspect.signature(query).parameters.keys():
+        raise ValueError("Only a streaming query takes --checkpoint, and only one that saves something takes --keep-at")
+    result = query(spark, arguments.data, **given)
     if arguments.output:
         filesystem.replacing(result, arguments.output).parquet(arguments.output)
     else:
@@ -142,6 +194,11 @@ def _existing_table(spark: SparkSession, path: str) -> KeyedTable:
     return table
 
 
+def _interactions(spark: SparkSession, path: str) -> DataFrame:
+    filesystem.require_input(spark, path)
+    return spark.read.schema(INTERACTIONS).parquet(path)
+
+
 def _print_rows(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(recursive=True)))
@@ -151,9 +208,12 @@ def _cleaning_settings(arguments: Arguments) -> cleaning.CleaningSettings:
     return cleaning.CleaningSettings(arguments.min_user_reviews, arguments.min_product_reviews, arguments.max_lines)
 
 
+def _als_settings(arguments: Arguments) -> AlsSettings:
+    return AlsSettings(arguments.rank, arguments.max_iter, arguments.reg_param, arguments.seed)
+
+
 def _training_settings(arguments: Arguments) -> training.TrainingSettings:
-    als = AlsSettings(arguments.rank, arguments.max_iter, arguments.reg_param, arguments.seed)
-    return training.TrainingSettings(als, arguments.test_ratio, arguments.top_n)
+    return training.TrainingSettings(_als_settings(arguments), arguments.test_ratio, arguments.top_n, arguments.layout)
 
 
 def _stream_settings(arguments: Arguments) -> StreamOptions:
@@ -176,13 +236,25 @@ def _parser() -> argparse.ArgumentParser:
     reviews, ratings, table = "JSON Lines files or a Parquet archive", "ratings CSV files", "the serving table"
     inbox, rejects = "the folder in which files arrive", "where invalid documents go"
     command("clean", _clean, _cleaning_options, input=reviews, output="the folder for all outputs")
-    train = command("train", _train, _training_options, _top_n_option, input=ratings, output="the JSON export")
+    train = command("train", _train, _training_options, _export_options, input=ratings, output="the JSON export")
     train.add_argument("--model-output", default="models/als_model", metavar="PATH", help="default: %(default)s")
     train.add_argument("--no-save-model", action="store_true")
-    command("export", _export, _top_n_option, model="a saved model", input=ratings, output="the JSON export")
+    command("export", _export, _export_options, model="a saved model", input=ratings, output="the JSON export")
     load = command("load", _load, input="a JSON array or JSON Lines", table=table, quarantine=rejects)
     load.add_argument("--merge", action="store_true", help="keep the users whom the export does not mention")
-    command("run", _run, _cleaning_options, _training_options, _top_n_option, input=reviews, output="the work folder")
+    load.add_argument("--layout", choices=LAYOUTS, help="default: told from how the export begins")
+    load.add_argument("--date", type=date.fromisoformat, help="generated_at for documents that carry none")
+    command("run", _run, _cleaning_options, _training_options, _export_options, input=reviews, output="a work folder")
+    typed, kept = "a Parquet table of ratings", "the folder of kept ids, ratings and model"
+    mode = command("fit", _fit, _als_options, input=typed, output="the model").add_mutually_exclusive_group()
+    mode.add_argument("--implicit", action="store_true", help="take positive ratings as signs of interest")
+    mode.add_argument("--start-from", metavar="PATH", help="go on training this saved model")
+    mode.add_argument("--fold-into", metavar="PATH", help="only add the ids that this saved model lacks")
+    command("merge-reviews", _merge_reviews, input=reviews, table="the table of triples")
+    command("extend-ids", _extend_ids, input=reviews, table="the dictionaries")
+    dated = _als_options, _date_option
+    command("deliver", _deliver, *dated, _export_options, input=reviews, state=kept, table=table, output="the export")
+    command("backtest", _backtest, *dated, _top_n_option, input=typed, model="the model", table=table, output="a report")
     command("lookup", _lookup, table=table).add_argument("user_id", type=int)
     command("list", _list, table=table).add_argument("--limit", type=int, default=100, help="0 lists everything")
     command("stats", _stats, table=table)
@@ -190,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="write all rows as Parquet instead of showing the first")
     query.add_argument("--checkpoint", metavar="PATH", help="where a streaming query keeps its progress and tables")
+    query.add_argument("--keep-at", metavar="PATH", help="where a query keeps the model or tables that it saves")
     command("follow-reviews", _follow_reviews, _stream_options, input=inbox, output="the folder for all outputs")
     command("follow-documents", _follow_documents, _stream_options, input=inbox, table=table, quarantine=rejects)
     command("follow-ratings", _follow_ratings, _stream_options, input=inbox, table=table)
@@ -208,13 +281,26 @@ def _cleaning_options(options: argparse.ArgumentParser) -> None:
     _number_option(options, "--max-lines", 0, "read only the first raw lines; 0 reads all")
 
 
+def _als_options(options: argparse.ArgumentParser) -> None:
+    usual = AlsSettings()
+    _number_option(options, "--rank", usual.rank, "values per vector")
+    _number_option(options, "--max-iter", usual.iterations, "training iterations")
+    _number_option(options, "--reg-param", usual.reg_param, "regularisation strength")
+    _number_option(options, "--seed", usual.seed, "seed of the starting vectors and of any split")
+
+
 def _training_options(options: argparse.ArgumentParser) -> None:
-    usual = training.TrainingSettings()
-    _number_option(options, "--rank", usual.als.rank, "values per vector")
-    _number_option(options, "--max-iter", usual.als.iterations, "training iterations")
-    _number_option(options, "--reg-param", usual.als.reg_param, "regularisation strength")
-    _number_option(options, "--test-ratio", usual.test_ratio, "share of the ratings to hold out")
-    _number_option(options, "--seed", usual.als.seed, "seed of the split and of the starting vectors")
+    _als_options(options)
+    _number_option(options, "--test-ratio", training.TrainingSettings().test_ratio, "share of the ratings to hold out")
+
+
+def _date_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--date", required=True, type=date.fromisoformat, help="the lists' date, as YYYY-MM-DD")
+
+
+def _export_options(options: argparse.ArgumentParser) -> None:
+    _top_n_option(options)
+    options.add_argument("--layout", choices=LAYOUTS, default="array", help="one file, or a folder of JSON Lines files")
 
 
 def _top_n_option(options: argparse.ArgumentParser) -> None:

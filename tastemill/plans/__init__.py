@@ -1,5 +1,5 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of the shop's Parquet tables.
 
-A query that has to write something uses a scratch folder; ``tastemill.jobs`` and ``tastemill.streaming`` do the same
-work with lasting outputs. Each ``*_sql`` module states its neighbour's results in DuckDB SQL, for the tests.
+A query that saves a model or a table takes ``keep_at``, the path where that stays. Without it, a scratch folder is
+used. Each ``*_sql`` module states its neighbour's results in DuckDB SQL, for the tests.
 """

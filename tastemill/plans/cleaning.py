@@ -11,9 +11,9 @@ from tastemill.sources.scratch import materialize, scratch_path
 from tastemill.sources.tables import read_table, table_path
 
 
-def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_reviews(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """Run the cleaning job on the delivered JSON lines, and return the encoded ratings from the CSV that it wrote."""
-    outputs = job.run_cleaning(spark, table_path(data_dir, "review_lines"), scratch_path(spark, "clean"))
+    outputs = job.run_cleaning(spark, table_path(data_dir, "review_lines"), keep_at or scratch_path(spark, "clean"))
     return read_csv(spark, outputs.ratings, ENCODED_RATINGS)
 
 
@@ -58,9 +58,9 @@ def sample_reviewers(spark: SparkSession, data_dir: str, share: float = 0.1, see
     return reviews.with_archive_names(reviews.sample_users(archive_triples(spark, data_dir), share, seed))
 
 
-def build_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_id_dictionaries(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """The saved dense numbering of the cleaned archive's users and products."""
-    return job.save_dictionaries(active_triples(spark, data_dir), scratch_path(spark, "dictionaries"))
+    return job.save_dictionaries(active_triples(spark, data_dir), keep_at or scratch_path(spark, "dictionaries"))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +69,18 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionaries.encode(triples, dictionaries.build_dictionaries(triples))
 
 
-def extend_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's dictionaries after the deliveries' new ids have been added, with no old id changed."""
-    path = scratch_path(spark, "dictionaries")
-    job.save_dictionaries(reviews.complete_triples(read_table(spark, data_dir, "reviews")), path)
+def extend_id_dictionaries(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
+    """The kept dictionaries, at first the archive's, after the deliveries' new ids are added. No old id changes."""
+    path = keep_at or scratch_path(spark, "dictionaries")
+    if not job.dictionary_table(spark, path).exists():
+        job.save_dictionaries(reviews.complete_triples(read_table(spark, data_dir, "reviews")), path)
     return job.extend_dictionaries(reviews.complete_triples(read_table(spark, data_dir, "review_lines")), path)
 
 
-def merge_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's mean rating after the deliveries are merged into the archive's table, and what the merge did."""
-    path = scratch_path(spark, "ratings")
-    job.triples_table(spark, path).replace(archive_triples(spark, data_dir))
-    merged = job.merge_reviews(read_table(spark, data_dir, "review_lines"), path)
+def merge_review_deliveries(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
+    """Each pair's mean rating, and what happened to it, as the deliveries join the kept table, at first the archive."""
+    table = job.triples_table(spark, keep_at or scratch_path(spark, "ratings"))
+    if not table.exists():
+        table.replace(archive_triples(spark, data_dir))
+    merged = job.merge_reviews(read_table(spark, data_dir, "review_lines"), table.path)
     return merged.withColumnsRenamed({"user_id": "reviewer_id", "product_id": "asin"})

@@ -1,10 +1,14 @@
 """Fitting and tuning models, and the jobs built around a fit."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.jobs.backtest import run_backtest
+from tastemill.jobs.delivery_run import DeliveryRun
 from tastemill.jobs.full_run import FullRun
-from tastemill.jobs.training import run_training
+from tastemill.jobs.training import TrainingSettings, run_training
 from tastemill.operators import least_squares, training
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.baseline import fit_biases
@@ -20,9 +24,9 @@ from tastemill.sources.scratch import materialize, scratch_path
 from tastemill.sources.tables import read_saved_model, read_table, table_path
 
 
-def train_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_export(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """Run the training job on the delivered CSV files, and return the documents that it exported, with its error."""
-    folder = scratch_path(spark, "training")
+    folder = keep_at or scratch_path(spark, "training")
     export = f"{folder}/recommendations.json"
     result = run_training(spark, table_path(data_dir, "rating_lines"), export, f"{folder}/model")
     return read_json_array(spark, export).select(
@@ -33,25 +37,45 @@ def train_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviews_to_serving(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def reviews_to_serving(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """Run every stage from the review archive to the serving table, and return its documents with their raw ids.
 
-    Called again with the same ``work_dir``, it goes on from the first unfinished stage.
+    Called again with the same ``keep_at``, it goes on from the first unfinished stage.
     """
-    run = FullRun(spark, table_path(data_dir, "reviews"), work_dir or scratch_path(spark, "run"))
+    run = FullRun(spark, table_path(data_dir, "reviews"), keep_at or scratch_path(spark, "run"))
     run.run()
     list_size = F.size("recommendations").alias("list_size")
     return run.served_with_raw_ids().select("user_id", "reviewer_id", list_size, "recommendations")
 
 
-def als_fit(spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def deliveries_to_serving(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
+    """The dated lists after a first run on the archive and, a day later, a run on the new deliveries alone."""
+    folder = keep_at or scratch_path(spark, "deliveries")
+    job = DeliveryRun(spark, f"{folder}/state", f"{folder}/serving", TrainingSettings(layout="lines"))
+    for run_date, table in ((date(2026, 1, 1), "reviews"), (date(2026, 1, 2), "review_lines")):
+        job.run(read_table(spark, data_dir, table), run_date, f"{folder}/exports/{run_date}.jsonl")
+    list_size = F.size("recommendations").alias("list_size")
+    return job.served_with_raw_ids().select("user_id", "reviewer_id", "generated_at", list_size, "recommendations")
+
+
+def backtest_recommendations(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 9, 30), keep_at: str | None = None
+) -> DataFrame:
+    """The lists that would have been published on a past date, judged by what each user rated afterwards."""
+    folder = keep_at or scratch_path(spark, "backtest")
+    return run_backtest(read_table(spark, data_dir, "interactions"), as_of, f"{folder}/model", f"{folder}/serving")
+
+
+def als_fit(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = AlsSettings(), keep_at: str | None = None
+) -> DataFrame:
     """The vectors of a model that is fitted to all ratings and saved."""
-    return _fitted_vectors(current_matrix(spark, data_dir), settings)
+    return _fitted_vectors(current_matrix(spark, data_dir), settings, keep_at)
 
 
-def als_implicit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_implicit_fit(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """The vectors of a saved model that takes positive ratings as signs of interest and predicts what users pick."""
-    return _fitted_vectors(current_matrix(spark, data_dir).where("rating > 0"), AlsSettings(implicit=True))
+    return _fitted_vectors(current_matrix(spark, data_dir).where("rating > 0"), AlsSettings(implicit=True), keep_at)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +83,11 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_floats(training.predict_holdout(current_matrix(spark, data_dir)), "rating", "prediction")
 
 
-def evaluate_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_and_refit(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """The holdout error of one model, and the size and error of the final one, fitted on everything and saved."""
     ratings = materialize(current_matrix(spark, data_dir))
     trained = training.train_with_holdout(ratings)
-    model = _saved(trained.model)
+    model = _saved(trained.model, keep_at)
     refit = evaluate(model, ratings)
     holdout = trained.n_train, trained.n_test, trained.n_scored, trained.holdout_rmse
     return literal_rows(
@@ -84,18 +108,18 @@ def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.cross_validate(current_matrix(spark, data_dir))
 
 
-def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_warm_start(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """How the error falls as training goes on from the saved model. The retrained model is saved."""
     model, errors = least_squares.warm_start(read_saved_model(spark, data_dir), current_matrix(spark, data_dir))
-    save_model(model, scratch_path(spark, "model"))
+    save_model(model, keep_at or scratch_path(spark, "model"))
     rows = [(number, *error) for number, error in enumerate(errors)]
     return literal_rows(spark, rows, "round_no int, n_scored bigint, rmse double")
 
 
-def fold_in_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_new_ids(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """Vectors for the users and products that the saved model lacks. The extended model is saved."""
     model, new_vectors = least_squares.fold_in(read_saved_model(spark, data_dir), current_matrix(spark, data_dir))
-    save_model(model, scratch_path(spark, "model"))
+    save_model(model, keep_at or scratch_path(spark, "model"))
     return new_vectors
 
 
@@ -110,13 +134,13 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.drop("features").withColumnRenamed("id", "user_id")
 
 
-def _fitted_vectors(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+def _fitted_vectors(ratings: DataFrame, settings: AlsSettings, keep_at: str | None) -> DataFrame:
     ratings = materialize(ratings)
-    return pair_counts(ratings).join(_saved(fit_model(ratings, settings)).all_vectors(), ["side", "id"])
+    return pair_counts(ratings).join(_saved(fit_model(ratings, settings), keep_at).all_vectors(), ["side", "id"])
 
 
-def _saved(model: FactorModel) -> FactorModel:
+def _saved(model: FactorModel, keep_at: str | None) -> FactorModel:
     spark = model.users.sparkSession
-    path = scratch_path(spark, "model")
+    path = keep_at or scratch_path(spark, "model")
     save_model(model, path)
     return load_model(spark, path)

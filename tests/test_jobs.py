@@ -4,13 +4,16 @@ import csv
 import json
 import logging
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tastemill.cli import main
+from tastemill.jobs.delivery_run import DeliveryRun
 from tastemill.jobs.full_run import FullRun
+from tastemill.jobs.publishing import serving_table
 from tastemill.jobs.training import TrainingSettings, load_ratings
 from tastemill.operators.als import AlsSettings
 from tastemill.plans import cleaning_sql, ratings_sql, training
@@ -225,3 +228,120 @@ def test_saving_the_model_can_be_switched_off(tastemill, tmp_path):
     exported = json.loads(paths["output"].read_text())
     assert [[entry["product_id"] for entry in user["recommendations"]] for user in exported] == [[], [11], [10]]
     assert not paths["model_output"].exists()
+
+
+def test_a_kept_model_is_replaced_and_can_be_extended(spark, tastemill, odd, tmp_path):
+    path, ratings = tmp_path / "model", f"{odd}/interactions.parquet"
+    tastemill("query", "fold_in_new_ids", data=odd, keep_at=path, output=tmp_path / "out")
+    assert load_model(spark, str(path)).rank == 10
+    tastemill("fit", "--implicit", input=ratings, output=path, rank=2, max_iter=1)
+    before = rows(load_model(spark, str(path)).users)
+    assert {len(vector) for _, vector in before} == {2}
+
+    write_table([(777, 3, 5.0, None)], "interactions", tmp_path / "new.parquet")
+    tastemill("fit", input=tmp_path / "new.parquet", fold_into=path, output=path)
+    assert [user for user, vector in rows(load_model(spark, str(path)).users) if (user, vector) not in before] == [777]
+
+
+def test_kept_dictionaries_and_ratings_gain_nothing_from_a_second_run(spark, tastemill, odd, tmp_path):
+    def run(name):
+        tastemill("query", name, data=odd, keep_at=tmp_path / name, output=tmp_path / "out")
+        return rows(spark.read.parquet(str(tmp_path / "out")))
+
+    cases = [("extend_id_dictionaries", "extend-ids", False), ("merge_review_deliveries", "merge-reviews", "unchanged")]
+    for name, command, as_before in cases:
+        first = run(name)
+        tastemill(command, input=f"{odd}/review_lines.parquet", table=tmp_path / name)
+        assert any(row[-1] != as_before for row in first)
+        assert_same_rows(run(name), [(*row[:-1], as_before) for row in first])
+
+
+def test_loading_dates_the_documents_that_carry_no_date(spark, tastemill, tmp_path):
+    export, table = tmp_path / "export.json", tmp_path / "serving"
+    export.write_text(json.dumps([document(1), document(2) | {"generated_at": "2025-01-31"}]))
+    tastemill("load", input=export, table=table, quarantine=tmp_path / "rejected", date="2025-06-01", layout="array")
+    served = serving_table(spark, str(table)).read().select("user_id", "generated_at")
+    assert rows(served) == [(1, date(2025, 6, 1)), (2, date(2025, 1, 31))]
+
+
+def saved_vectors(spark, path):
+    model = load_model(spark, str(path))
+    return [{key: np.array(values) for key, values in rows(side)} for side in (model.users, model.products)]
+
+
+def best_lists(users, products, pairs):
+    matches = brute_force.best_matches(users, products, 5, [pair[:2] for pair in pairs])
+    return {user: [(product, round(score, 4)) for product, score in found] for user, found in matches.items()}
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_a_backtest_learns_from_the_past_and_is_judged_by_what_came_later(request, spark, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    statement = """
+        SELECT user_id, product_id, avg(rating) FROM interactions
+        WHERE user_id NOT NULL AND product_id NOT NULL AND isfinite(rating) AND (rated_at < '2025-07-06') = ?
+        GROUP BY ALL"""
+    past, later = (database(data_dir).execute(statement, [is_past]).fetchall() for is_past in (True, False))
+    found = training.backtest_recommendations(spark, data_dir, date(2025, 7, 5), str(tmp_path))
+
+    users, products = saved_vectors(spark, tmp_path / "model")
+    assert (set(users), set(products)) == tuple({pair[side] for pair in past} for side in (0, 1))
+    seen, fresh, expected = {pair[:2] for pair in past}, defaultdict(list), []
+    for pair in later:
+        fresh[pair[0]] += [pair] * (pair[:2] not in seen)
+    for user, entries in best_lists(users, products, past).items():
+        scored = [pair for pair in fresh[user] if pair[1] in products]
+        n_hits = sum(pair[1] in dict(entries) for pair in scored)
+        error = brute_force.error(scored, users, products) if scored else (0, None)
+        expected.append((user, date(2025, 7, 5), len(entries), entries, len(fresh[user]), n_hits, *error))
+    assert_same_rows(rows(found), expected)
+
+
+def test_a_backtest_needs_a_past(spark, odd):
+    with pytest.raises(ValueError, match="no valid rating"):
+        training.backtest_recommendations(spark, odd, date(2000, 1, 1))
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_a_delivery_renews_only_the_lists_of_users_with_a_new_product(request, spark, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    found = training.deliveries_to_serving(spark, data_dir, str(tmp_path))
+    entries = database(data_dir).execute(cleaning_sql.EXTEND_ID_DICTIONARIES).fetchall()
+    merged = database(data_dir).execute(cleaning_sql.MERGE_REVIEW_DELIVERIES).fetchall()
+    ids = {(side, raw_id): number for side, raw_id, number, _ in entries}
+    pairs = [(ids["user", user], ids["product", product], action) for user, product, *_, action in merged]
+
+    users, products = saved_vectors(spark, tmp_path / "state" / "model")
+    old_pairs = [pair for pair in pairs if pair[2] != "inserted"]
+    first = best_lists(users, {product: products[product] for _, product, _ in old_pairs}, old_pairs)
+    second, renewed = best_lists(users, products, pairs), {pair[0] for pair in pairs if pair[2] == "inserted"}
+    expected = [
+        (user, raw_id, date(2026, 1, 1 + (user in renewed)), len(listed), listed)
+        for (side, raw_id), user in ids.items()
+        if side == "user"
+        for listed in [(second if user in renewed else first).get(user, [])]
+    ]
+    assert_same_rows(rows(found), expected)
+
+
+def test_a_stopped_or_repeated_delivery_gives_the_same_state(spark, tastemill, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped by the test")
+
+    def deliver(day, *pairs):
+        lines = (json.dumps({"reviewerID": user, "asin": product, "overall": 4}) for user, product in pairs)
+        (tmp_path / "delivery.jsonl").write_text("\n".join(lines))
+        paths = {name: tmp_path / name for name in ("state", "table", "output")}
+        tastemill("deliver", input=tmp_path / "delivery.jsonl", date=f"2026-01-0{day}", max_iter=1, **paths)
+        served = DeliveryRun(spark, str(paths["state"]), str(paths["table"])).served_with_raw_ids()
+        return rows(served.selectExpr("reviewer_id", "day(generated_at)", "size(recommendations)", "recommendations"))
+
+    deliver(1, "ax", "by")
+    # User d has rated only the new product z, so a second fold-in would wrongly give them a vector.
+    second = "ax", "bz", "cx", "dz"
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("tastemill.jobs.delivery_run.write_export", stop)
+        deliver(2, *second)
+    served = deliver(2, *second)
+    assert [row[:3] for row in served] == [("a", 1, 1), ("b", 2, 1), ("c", 2, 2), ("d", 2, 0)]
+    assert deliver(2, *second) == deliver(1, "ax", "by") == served
