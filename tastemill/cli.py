@@ -254,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     command("extend-ids", _extend_ids, input=reviews, table="the dictionaries")
     dated = _als_options, _date_option
     command("deliver", _deliver, *dated, _export_options, input=reviews, state=kept, table=table, output="the export")
-    command("backtest", _backtest, *dated, _top_n_option, input=typed, model="the model", table=table, output="a report")
+    command("backtest", _backtest, *dated, _top_n_option, input=typed, model="a folder", table=table, output="a report")
     command("lookup", _lookup, table=table).add_argument("user_id", type=int)
     command("list", _list, table=table).add_argument("--limit", type=int, default=100, help="0 lists everything")
     command("stats", _stats, table=table)

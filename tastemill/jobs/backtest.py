@@ -45,7 +45,7 @@ def run_backtest(
     table.replace(recommendation_documents(model, past, top_n).withColumns(stamp))
 
     served = table.read()
-    listed = served.select("user_id", F.explode("recommendations.product_id").alias("product_id"), F.lit(1).alias("hit"))
+    listed = served.selectExpr("user_id", "explode(recommendations.product_id) AS product_id", "true AS hit")
     later = pairs.where("rating IS NULL").select(*PAIR, F.col("later_rating").alias("rating"))
     counts = {"n_later": F.count("*"), "n_hits": F.count("hit").cast("int"), "n_scored": F.count("prediction")}
     outcomes = (

@@ -149,13 +149,14 @@ def _heavy_partners(products: DataFrame, provisional: DataFrame, top_n: int, min
     fewest = F.floor(F.col("floor") * F.col("n_raters"))
     most = F.ceil(F.try_divide("n_heavy", "floor")) + F.col("n_heavy") - F.col("n_raters")
     reach = {"first": first_blocks[_band(fewest)], "last": first_blocks[F.coalesce(_band(most), F.lit(63)) + 1] - 1}
-    visits = seekers.withColumns(reach).where("first <= last").withColumn("block", F.explode(F.sequence("first", "last")))
-    visits = visits.withColumn("chunk", F.pmod(F.hash("product_id"), F.lit(n_chunks)))
+    visits = seekers.withColumns(reach).where("first <= last")
+    visits = visits.selectExpr("*", "explode(sequence(first, last)) block", f"pmod(hash(product_id), {n_chunks}) chunk")
 
     n_tasks = shuffle_partitions(products.sparkSession)
     visits, hosts = (side.repartition(n_tasks, "block", "chunk").groupBy("block", "chunk") for side in (visits, hosts))
     schema = "product_id bigint, other_id bigint, n_both bigint, jaccard double"
-    return visits.cogroup(hosts).applyInArrow(lambda chunk, block: _best_in_block(chunk, block, top_n, min_both), schema)
+    met = visits.cogroup(hosts)
+    return met.applyInArrow(lambda chunk, block: _best_in_block(chunk, block, top_n, min_both), schema)
 
 
 def _band(count: Column) -> Column:

@@ -70,7 +70,8 @@ def _items_of_run() -> Column:
     stretch = F.when(F.col("is_last"), F.regexp_replace("text", r"\]\s*+\z", "")).otherwise(F.col("text"))
     items = F.from_json(F.concat(start, stretch, F.lit(","), seal, F.lit("]")), "array<string>", STRICT_JSON)
     n_made_up = (F.col("run") > 0).cast("int")
-    own = F.when(F.try_element_at(items, F.lit(-1)) == seal, F.slice(items, n_made_up + 1, F.size(items) - n_made_up - 1))
+    is_sealed = F.try_element_at(items, F.lit(-1)) == seal
+    own = F.when(is_sealed, F.slice(items, n_made_up + 1, F.size(items) - n_made_up - 1))
     return F.when((F.col("run") == 0) & stretch.rlike(r"^\s*+\[\s*+\z"), F.array()).otherwise(own)
 
 

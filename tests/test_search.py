@@ -54,7 +54,8 @@ def test_approximate_search_reaches_its_recall_with_true_scores(spark, sharded):
 
     def search(n_partitions):
         session = session_with(spark, settings | partitioned(n_partitions))
-        askers, catalog = (table(session, dict(enumerate(side))).repartition(n_partitions) for side in (queries, targets))
+        sides = (table(session, dict(enumerate(side))) for side in (queries, targets))
+        askers, catalog = (side.repartition(n_partitions) for side in sides)
         return np.array([matches for _, matches in rows(VectorIndex(catalog).best_matches(askers, 5, recall=0.9))])
 
     found = search(1)
