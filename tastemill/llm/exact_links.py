@@ -17,13 +17,17 @@ from tastemill.kernels.components import component_roots
 from tastemill.limits import shuffle_partitions
 from tastemill.llm.batches import sorted_groups
 from tastemill.llm.components import label_components
+from tastemill.llm.prefix_filter import regroup_by_rare_shingles
 from tastemill.llm.shingles import intersection_sizes, shingle_set
+from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import broadcast_if_small, lookup_join
 from tastemill.sources.scratch import materialize, size_of
 
 _BLOCK_SHINGLES = 1_000_000
-# This share of a large neighbourhood's documents also joins a second block, which ties the blocks together.
+# A large neighbourhood's blocks are tied together by the document that it is named after, which joins them all, and by
+# this share of the others, which join a second one.
 _BRIDGE_SHARE = 0.125
+_FEW_BLOCKS = 3
 _LINK_BYTES_PER_BATCH = 4096
 
 
@@ -40,38 +44,58 @@ class ExactLinker:
         """Links ``a, b`` that connect all that is similar within each ``neighbourhood, doc_id, n_shingles``.
 
         A large neighbourhood is first dealt into overlapping blocks. If it is one family of near copies, as is usual,
-        that connects it at linear cost. Whatever stays outside its largest component is then compared with all of
-        it, block against block, so that no link is lost.
+        that connects it at linear cost. A few documents left outside its largest component are then compared with all
+        of it, block against block. If there are many, it is first regrouped by rare shingles. No step loses a link.
         """
+        links, unsettled = self._within_blocks(members)
+        if unsettled is None:
+            return links
+        is_scattered = F.col("n_outer") > _FEW_BLOCKS
+        if not unsettled.where(is_scattered).isEmpty():
+            regrouped = regroup_by_rare_shingles(self.texts, unsettled.where(is_scattered), self.width, self.threshold)
+            links, rest = self._within_blocks(regrouped, links)
+            links = links if rest is None else links.union(self._across_blocks(rest))
+        return links.union(self._across_blocks(unsettled.where(~is_scattered)))
+
+    def _within_blocks(self, members: DataFrame, *known_links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The links so far, and the members of the large neighbourhoods that those do not connect, if there are any."""
         members = materialize(members)
         sizes = members.groupBy("neighbourhood").agg(self._blocks_needed(F.lit(True)).alias("n_blocks"))
         large = materialize(sizes.where("n_blocks > 1"))
-        if not size_of(large).n_rows:
-            return self._compare(members, F.col("neighbourhood"))
-
         dealt = lookup_join(members, large, "neighbourhood", "left", reused=True).fillna({"n_blocks": 1})
+
         own, other = (_block(F.col("n_blocks"), seed) for seed in (0, 1))
-        blocks = F.array_distinct(F.array(own, F.when(draw(0, "doc_id") < _BRIDGE_SHARE, other).otherwise(own)))
-        in_blocks = dealt.withColumn("block", F.explode(blocks))
-        first_links = materialize(self._compare(in_blocks, F.xxhash64("neighbourhood", "block")))
-        return first_links.union(self._outsiders_links(dealt.where("n_blocks > 1"), label_components(first_links)))
+        blocks = (
+            F.when(F.col("doc_id") == F.col("neighbourhood"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
+            .when(draw(2, "doc_id") < _BRIDGE_SHARE, F.array_distinct(F.array(own, other)))
+            .otherwise(F.array(own))
+        )
+        found = self._compare(dealt.withColumn("block", F.explode(blocks)), F.xxhash64("neighbourhood", "block"))
+        links = materialize(union_batches([found, *known_links]))
+        if not size_of(large).n_rows:
+            return links, None
+        unsettled = materialize(self._around_cores(dealt.where("n_blocks > 1"), label_components(links)))
+        return links, unsettled if size_of(unsettled).n_rows else None
 
-    def _outsiders_links(self, members: DataFrame, components: DataFrame) -> DataFrame:
+    def _around_cores(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Mark who is ``outside`` their neighbourhood's largest component, and count the blocks on either side."""
         labelled = members.join(broadcast_if_small(components), "doc_id", "left")
         labelled = materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
         by_size = labelled.groupBy("neighbourhood", "component_id").count()
         largest = F.max(F.struct("count", "component_id")).getField("component_id").alias("core")
         cores = materialize(by_size.groupBy("neighbourhood").agg(largest))
         sided = lookup_join(labelled, cores, "neighbourhood", reused=True)
-        outside = F.col("component_id") != F.col("core")
+        sided, outside = sided.withColumn("outside", F.col("component_id") != F.col("core")), F.col("outside")
         counts = self._blocks_needed(outside).alias("n_outer"), self._blocks_needed(~outside).alias("n_inner")
         layouts = materialize(sided.groupBy("neighbourhood").agg(*counts).where("n_outer > 0"))
+        return lookup_join(sided, layouts, "neighbourhood")
 
-        # Outer blocks are numbered first. Each meets every block, while an inner block meets only the outer ones.
-        n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
+    def _across_blocks(self, members: DataFrame) -> DataFrame:
+        """Outer blocks are numbered first. Each meets every block, while an inner block meets only the outer ones."""
+        outside, n_outer, n_inner = F.col("outside"), F.col("n_outer"), F.col("n_inner")
         own = F.when(outside, _block(n_outer, 0)).otherwise(n_outer + _block(n_inner, 0))
-        last_met = F.when(outside, n_outer + n_inner).otherwise(n_outer) - 1
-        tiles = lookup_join(sided, layouts, "neighbourhood").withColumn("met", F.explode(F.sequence(F.lit(0), last_met)))
+        met = F.sequence(F.lit(0), F.when(outside, n_outer + n_inner).otherwise(n_outer) - 1)
+        tiles = members.withColumn("met", F.explode(met))
         return self._compare(tiles, F.xxhash64("neighbourhood", F.least(own, "met"), F.greatest(own, "met")))
 
     def _blocks_needed(self, included: Column) -> Column:
@@ -96,8 +120,8 @@ class ExactLinker:
 
         wanted = materialize(members.select(group.alias("group"), "doc_id"))
         fetched = self.texts.join(broadcast_if_small(wanted), "doc_id")
-        grouped = fetched.repartition(shuffle_partitions(fetched.sparkSession), "group").sortWithinPartitions("group")
-        return grouped.mapInArrow(link_in_batches, "a bigint, b bigint")
+        grouped = fetched.repartition(shuffle_partitions(fetched.sparkSession), "group").distinct()
+        return grouped.sortWithinPartitions("group").mapInArrow(link_in_batches, "a bigint, b bigint")
 
 
 def _block(n_blocks: Column, seed: int) -> Column:

@@ -11,7 +11,7 @@ from tastemill.llm.components import label_components
 from tastemill.llm.exact_links import ExactLinker
 from tastemill.llm.shingles import minwise_tokens, shingle_set
 from tastemill.operators.joins import broadcast_if_small, lookup_join
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, materialize_only
 from tastemill.validation import require_positive
 
 SHINGLE_WORDS = 5
@@ -31,13 +31,30 @@ def group_near_duplicates(docs: DataFrame, forest: Forest = Forest(), width: int
     """
     require_positive("width", width)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    return materialize_only(docs.sparkSession, lambda: _group(texts, forest, width))
+
+
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), width: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all columns, that ``group_near_duplicates`` keeps.
+
+    Of several rows with the same id one stays, the one with the least text. Rows without an id all stay.
+    """
+    verdicts = group_near_duplicates(docs, forest, width).where(F.col("doc_id").isNotNull())
+    unusual = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    single = docs.join(broadcast_if_small(unusual), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(unusual).where("kept"), "doc_id", "left_semi")
+    first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+    return single.unionByName(repeated.groupBy("doc_id").agg(first).select("row.*")).to(docs.schema.toNullable())
+
+
+def _group(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
     sketched = materialize(_sketch(texts, width))
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     by_set = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n_copies"))
     copied = materialize(by_set.where("n_copies > 1").drop("n_copies"))
     traced = lookup_join(linkable, copied, "set_digest", "left", rescan=True, reused=True)
-    originals = traced.where("original IS NULL OR original = doc_id")
+    originals = traced.where("original IS NULL").union(materialize(traced.where("original = doc_id").distinct()))
 
     members = find_neighbourhoods(originals.select("doc_id", "sketch"), forest)
     members = members.join(originals.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
@@ -51,19 +68,6 @@ def group_near_duplicates(docs: DataFrame, forest: Forest = Forest(), width: int
     )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), width: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs``, with all columns, that ``group_near_duplicates`` keeps.
-
-    Of several rows with the same id one stays, the one with the least text. Rows without an id all stay.
-    """
-    verdicts = group_near_duplicates(docs, forest, width).where(F.col("doc_id").isNotNull())
-    unusual = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    single = docs.join(broadcast_if_small(unusual), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(unusual).where("kept"), "doc_id", "left_semi")
-    first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-    return single.unionByName(repeated.groupBy("doc_id").agg(first).select("row.*")).to(docs.schema.toNullable())
-
-
 def _sketch(texts: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for batch in batches:

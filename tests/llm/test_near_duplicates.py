@@ -46,13 +46,35 @@ def test_groups_equal_comparing_every_pair(spark, settings, threshold):
     assert rows(group_near_duplicates(docs, Forest(threshold, leaf_size=12))) == groups_by_hand(texts, ids, threshold)
 
 
-def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
-    rng, shipped, compare = random.Random(1), [], exact_links.ExactLinker._compare
+@pytest.fixture
+def shipped(monkeypatch):
+    """The numbers of texts that are sent to tasks for exact comparison."""
+    counts, compare = [], exact_links.ExactLinker._compare
+
+    def count_and_compare(linker, members, group):
+        counts.append(members.count())
+        return compare(linker, members, group)
+
+    monkeypatch.setattr(exact_links.ExactLinker, "_compare", count_and_compare)
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_linear_work(spark, shipped):
+    rng = random.Random(1)
     template = prose(rng, 200)
-    monkeypatch.setattr(exact_links.ExactLinker, "_compare", lambda *call: shipped.append(call[1]) or compare(*call))
     docs = as_documents(spark, [edited(rng, template, 1) for _ in range(3_000)])
     assert rows(group_near_duplicates(docs, Forest(leaf_size=50)).groupBy("component_id").count()) == [(0, 3_000)]
-    assert sum(members.count() for members in shipped) < 1.5 * 3_000
+    assert sum(shipped) < 1.5 * 3_000
+
+
+def test_a_crowd_that_only_shares_a_long_passage_is_not_compared_in_full(spark, shipped):
+    rng = random.Random(5)
+    passage = prose(rng, 104)
+    texts = [f"{passage} {prose(rng, rng.randint(14, 30))}" for _ in range(900)]
+    texts += [f"{text} too" for text in texts[:80]] + [f"{passage} {prose(rng, 9)}"]
+    found = group_near_duplicates(as_documents(spark, texts), Forest(leaf_size=10))
+    assert rows(found) == groups_by_hand(texts, range(len(texts)), 0.8)
+    assert sum(shipped) < 5 * len(texts)
 
 
 @pytest.mark.parametrize("recall", [0.6, 0.9999])
@@ -67,7 +89,8 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark, recall):
 def test_dropping_keeps_one_row_of_each_group_as_it_is(spark):
     rng = random.Random(3)
     text, long = prose(rng, 50), prose(rng, 200_000)
-    records = [(5, text), (3, text), (3, text), (None, text), (7, None), (8, None), (9, long), (10, long + " more")]
+    records = [(5, text), (6, f"{text} more"), (None, text), (7, None), (8, None), (9, long), (10, f"{long} more")]
+    records += [(3, text)] * 5_000
     ids, texts = zip(*records)
     docs = with_decoys(as_documents(spark, texts, ids), "kept count row component_id sketch group node")
     kept = drop_near_duplicates(docs)
@@ -86,7 +109,8 @@ def test_components_of_long_paths_and_a_hot_star_are_labelled_by_their_least_id(
 
 def test_sketches_agree_like_independent_draws_at_the_jaccard_similarity():
     rng = random.Random(4)
-    pairs = ([" ".join(words[:size]).encode() for size in (104, 84)] for words in (prose(rng, 104).split() for _ in range(500)))
+    originals = (prose(rng, 104).split() for _ in range(500))
+    pairs = ([" ".join(words[:size]).encode() for size in (104, 84)] for words in originals)
     sketches = np.array([[shingles.minwise_tokens(shingles.shingle_set(text, 5)) for text in pair] for pair in pairs])
     agreement = (sketches[:, 0] == sketches[:, 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)
