@@ -43,7 +43,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet to shared storage and reread."""
+    """Apply the stages to the folder's ``documents``. Each result goes to shared storage as Parquet and is reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))

@@ -149,7 +149,8 @@ def _in_reply_order(nodes: DataFrame) -> DataFrame:
         .selectExpr("step", "if(is_turn, comes_from, step - 1) AS previous", "n_steps", "position", "depth")
     )
     entered = _summed_along_walks(steps).where("step % 2 = 0")
-    return slotted.join(entered.selectExpr("step DIV 2 AS slot", "position - 1 AS position", "depth - 1 AS depth"), "slot")
+    places = entered.selectExpr("step DIV 2 AS slot", "position - 1 AS position", "depth - 1 AS depth")
+    return slotted.join(places, "slot")
 
 
 def _summed_along_walks(steps: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def test_copies_tie_by_id(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    records = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [1.0])]
+    records = [*enumerate(unusable, 10), (None, [1.0, 1.0])]
+    records += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [1.0])]
     table = with_decoys(literal_rows(spark, records, SCHEMA), "shard score rank query_id block dimensions")
     assert rows(search_index(build_index(table), table, k=20)) == [(1, 1, 2, -2.0), (2, 1, 1, -2.0)]
     assert rows(search_index(build_index(table.limit(0)), table, k=20)) == []

@@ -70,7 +70,8 @@ def classifier(spark):
 
 def test_base_spans_equal_the_plain_patterns(spark, classifier):
     rng = random.Random(1)
-    pieces = [*"@@..--_ +( )é🌡\n", "a", "b.c", "1", "0", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234567"]
+    pieces = [*"@@..--_ +( )é🌡\n", "a", "b.c", "1", "0", "255", "256", "1.2.3.4"]
+    pieces += ["4111 1111 1111 1111", "+49 30 1234567"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(1_500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "0" * 30 + "1.2.3.4", "1 " * 30_000, "a@" + "b." * 30_000, "a@b.c " * 20_000]
     found = find_personal_data(as_documents(spark, [*texts, "a" * 500_000 + " @", "7" * 500_000]), classifier)

@@ -26,7 +26,8 @@ def rank_file():
 
 @pytest.fixture(scope="module")
 def plain_encoder(rank_file):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.read_bytes().splitlines())}
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
@@ -61,7 +62,8 @@ def test_the_query_equals_the_plain_library(spark, sample, plain_encoder):
         ids = np.array(plain_encoder(text), "<u4")
         return doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    assert rows(queries.byte_bpe_round_trip(spark, sample)) == sorted(expected(*row) for row in read_texts(sample).items())
+    found = rows(queries.byte_bpe_round_trip(spark, sample))
+    assert found == sorted(expected(*row) for row in read_texts(sample).items())
 
 
 @pytest.mark.parametrize("id_bytes", [2, 4])
@@ -77,7 +79,7 @@ def test_odd_texts_survive_a_round_trip(spark, rank_file, id_bytes):
 def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_tokens):
     # The bytes of the neighbouring ids 0x0100 and 0x0002 spell the separator, but not at the place of an id.
     separator, filler = 0x0201, [0x0100, 0x0002]
-    files = {"a b%20.bin": ([3, 0, 0, 200, 6, 7, 13], 0), "open.bin": ([0, 5], 90), "none.bin": ([], 9), "0.bin": ([], 0)}
+    files = {"a b%20.bin": ([3, 0, 0, 200, 6, 7, 13], 0), "open": ([0, 5], 90), "unbroken": ([], 9), "empty": ([], 0)}
     expected = []
     for name, (lengths, tail) in files.items():
         tokens = []

@@ -43,7 +43,8 @@ def test_verdicts_equal_trying_every_rule(spark):
         return "".join(f"/{rng.choice(['', 'a', 'ab', '🌡'])}" for _ in range(rng.randrange(4)))
 
     rules = [(host(["a", "ba", "é", "org"]), path(), rng.choice(["allow", "block"])) for _ in range(300)]
-    urls = [f"http://{host(['a', 'BA', 'é', 'É', 'org', ''])}{path()}{rng.choice(['', '?/a', '#/'])}" for _ in range(3000)]
+    labels = ["a", "BA", "é", "É", "org", ""]
+    urls = [f"http://{host(labels)}{path()}{rng.choice(['', '?/a', '#/'])}" for _ in range(3000)]
     urls += [None, "", "org/a", "://", "x://org://a", "http://" + "a." * 100_000 + "org" + "/a" * 100_000, *urls[:9]]
     pages = with_decoys(literal_rows(spark, list(enumerate(urls)), "page_id bigint, url string"), "host rule blocks")
     judged = judge_urls(pages, index_rules(literal_rows(spark, rules, RULES), shard_keys=60))
