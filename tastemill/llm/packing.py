@@ -23,7 +23,7 @@ CAPACITY = 4096
 BATCH_PIECES = 100_000
 
 _ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -1,51 +1,95 @@
-"""Fast encoding with a ``tokenizers`` vocabulary that drops white space, and so encodes each word on its own."""
+"""Fast encoding with a ``tokenizers`` vocabulary that drops case and white space, and so encodes word by word."""
 
+import json
+import re
 from array import array
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_CHARS = 64
-_WORDS_PER_CALL = 1024
-_PROBE = "One  small\ttest,\nin 2 lines. "
+# The text preparation of the CLIP family of vocabularies, as their files state it.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+_LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+# ASCII punctuation, but for the apostrophe and the angle brackets, which may begin a token of their own.
+_PUNCTUATION = "[!-&(-/:;=?@]*"
+# Byte-level vocabularies spell the unprintable bytes, in order, as the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+_CACHE_BYTES = 32 << 20
 
 
 class WordTokenizer:
     """Encodes texts without special tokens into ids packed as unsigned 32-bit integers.
 
     Most of a corpus is a small vocabulary repeated. Each distinct word therefore goes through the tokenizer once, and
-    Arrow puts the texts together from the words' ids. A vocabulary that encodes white space gets whole texts instead.
+    Arrow puts the texts together from the words' ids. A vocabulary that prepares its text in any other way than the
+    one above gets whole texts instead. The ids are the library's either way.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._by_word = b"".join(self._encode_each(_PROBE.split())) == self._encode_each([_PROBE])[0]
+        self._by_word = _encodes_by_word(self._tokenizer)
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value for each of the non-null texts."""
         if not self._by_word:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
-        word_lists = pc.ascii_split_whitespace(texts)
+            return self._encode_any(texts)
+        word_lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = word_lists.values.dictionary_encode()
-        ids = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(word_lists.offsets, ids.take(words.indices)), b"")
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, packed in enumerate(ids) if packed is None]
-        for place, packed in zip(unknown, self._encode_each([words[place] for place in unknown])):
-            ids[place] = packed
-            # Frequent words turn up early, so a full cache loses little by taking no more.
-            if len(self._known) < _CACHED_WORDS and len(words[place]) <= _CACHED_WORD_CHARS:
-                self._known[words[place]] = packed
-        return ids
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        return [array("I", each.ids).tobytes() for call in calls for each in encode(call, add_special_tokens=False)]
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(word_lists.offsets, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Look up "Word," as "word" and ",", so that the forms of a plain word share one entry."""
+        parts = pc.extract_regex(words, f"^(?P<letters>{_LATIN_LETTERS})(?P<marks>{_PUNCTUATION})$")
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(parts, "letters")), words)
+        ids = self._look_up(pa.concat_arrays([stems, pc.struct_field(parts, "marks").fill_null("")]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # Known words keep their numbers, and new ones are numbered on from there.
+        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
+        places, new = numbered.indices[len(self._known) :], numbered.dictionary[len(self._known) :]
+        is_plain = pc.match_substring_regex(new, f"^{_LATIN_LETTERS}$")
+        new_ids = pc.replace_with_mask(new.cast(pa.binary()), is_plain, self._encode_plain(new.filter(is_plain)))
+        new_ids = pc.replace_with_mask(new_ids, pc.invert(is_plain), self._encode_any(new.filter(pc.invert(is_plain))))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        # Frequent words turn up early, so a full cache loses little by taking no more.
+        if numbered.dictionary.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._known, self._known_ids = numbered.dictionary, ids
+        return ids.take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Lower-case letters are normal and one piece already, so they skip two thirds of the tokenizer's work."""
+        spelled = (word.decode("latin-1").translate(_BYTE_SPELLING) for word in words.cast(pa.binary()).to_pylist())
+        merged = map(self._tokenizer.model.tokenize, spelled)
+        return pa.array((array("I", [token.id for token in tokens]).tobytes() for tokens in merged), pa.binary())
+
+    def _encode_any(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
+        return pa.array((array("I", encoding.ids).tobytes() for (encoding,) in encoded), pa.binary())
+
+
+def _encodes_by_word(tokenizer: Tokenizer) -> bool:
+    def steps(stage, name: str) -> list[dict] | None:
+        return json.loads(stage.__getstate__()).get(name) if stage else None
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return (
+        steps(tokenizer.normalizer, "normalizers") == _NORMALIZERS
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+>", content) for content in added)
+    )

@@ -42,7 +42,8 @@ def most_pairs(lengths, capacity):
     if len(lengths) < 2:
         return 0
     first, *rest = lengths
-    paired = (1 + most_pairs(rest[:at] + rest[at + 1 :], capacity) for at, x in enumerate(rest) if first + x <= capacity)
+    partners = [at for at, length in enumerate(rest) if first + length <= capacity]
+    paired = (1 + most_pairs(rest[:at] + rest[at + 1 :], capacity) for at in partners)
     return max([most_pairs(rest, capacity), *paired])
 
 
@@ -63,8 +64,10 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     rng, path = random.Random(0), vocabulary_path(name)
     pieces = [*"  \n\t\x0b'sTΣİ1.!é🌡\u0301\u00a0\u2028\x1c\x85\x00", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3_000)]
+    texts += [f"a{chr(code)} {chr(code)}É{chr(code)}" for code in range(0x250)]
     expected = [each.ids for each in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     tokenizer = WordTokenizer(Path(path).read_bytes())
+    assert tokenizer._by_word == (name == queries.WORD_TOKENIZER)
     for first in (0, 1_000):
         found = tokenizer.encode(pa.array(texts)[first:]).to_pylist()
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected[first:]
@@ -88,7 +91,8 @@ def test_sequences_hold_every_token_of_odd_documents(request, session, plain_ids
     pieces = cut_into_pieces(docs, vocabulary_path(queries.WORD_TOKENIZER), end_id=1, capacity=32)
     packed = pack_pieces(with_decoys(pieces, "rank batch offset"), capacity=32, batch_pieces=500)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
-    found = [(row.doc_id, row.start, *sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()]
+    places = packed.collect()
+    found = [(row.doc_id, row.start, *sequences[row.sequence_id][row.offset :][: row.length]) for row in places]
     whole = zip(ids, map(plain_ids, texts))
     expected = [(doc_id, at, *tokens[at : at + 32]) for doc_id, tokens in whole for at in range(0, len(tokens), 32)]
     assert Counter(found) == Counter(expected)
