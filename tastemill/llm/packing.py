@@ -14,7 +14,6 @@ from tastemill.llm.batches import by_bytes
 from tastemill.llm.expressions import or_blank
 from tastemill.llm.vocabularies import ship_vocabulary
 from tastemill.llm.word_tokenizer import WordTokenizer
-from tastemill.operators.joins import broadcast_if_small
 from tastemill.operators.ordering import number_rows
 from tastemill.sources.scratch import materialize, size_of
 from tastemill.validation import require_positive
@@ -89,11 +88,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, batch_pieces: int =
     )
     batches = dealt.repartitionById(n_batches, "batch").groupBy("batch")
     places = materialize(batches.applyInArrow(pack, "_row bigint, sequence_id bigint, offset bigint"))
-    return stored.join(broadcast_if_small(places), "_row").drop("_row")
+    return stored.join(places, "_row").drop("_row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces' ``ids`` into one row per sequence, with the ``doc_ids`` and ``offsets`` for attention masks."""
+    """Join packed pieces' ``ids`` into one row per sequence, with ``doc_ids`` and ``offsets`` for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces).select(
         "sequence_id",
