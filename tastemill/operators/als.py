@@ -63,8 +63,8 @@ def fit_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
 def _starting_vector(settings: AlsSettings) -> Column:
     """Random, non-negative and about one unit long."""
     scale = math.sqrt(3 / settings.rank)
-    values = F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), lambda i: draw(settings.seed, "id", i) * scale)
-    return values.cast("array<float>")
+    values = (draw(settings.seed, "id", F.lit(place + 1)) * scale for place in range(settings.rank))
+    return F.array(*values).cast("array<float>")
 
 
 def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
