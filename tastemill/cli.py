@@ -114,7 +114,7 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Clean, train, generate and load in one work folder, going on from the first unfinished stage."""
     settings = _cleaning_settings(arguments), _training_settings(arguments)
-    print(json.dumps(FullRun(spark, arguments.input, arguments.output, *settings).run()))
+    print(json.dumps(FullRun(spark, arguments.input, arguments.output, *settings, arguments.date).run()))
 
 
 def _lookup(spark: SparkSession, arguments: Arguments) -> None:
@@ -244,7 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--merge", action="store_true", help="keep the users whom the export does not mention")
     load.add_argument("--layout", choices=LAYOUTS, help="default: told from how the export begins")
     load.add_argument("--date", type=date.fromisoformat, help="generated_at for documents that carry none")
-    command("run", _run, _cleaning_options, _training_options, _export_options, input=reviews, output="a work folder")
+    all_stages = _cleaning_options, _training_options, _export_options
+    full_run = command("run", _run, *all_stages, input=reviews, output="the work folder")
+    full_run.add_argument("--date", type=date.fromisoformat, help="generated_at for the served documents")
     typed, kept = "a Parquet table of ratings", "the folder of kept ids, ratings and model"
     mode = command("fit", _fit, _als_options, input=typed, output="the model").add_mutually_exclusive_group()
     mode.add_argument("--implicit", action="store_true", help="take positive ratings as signs of interest")

@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +39,14 @@ class FullRun:
         work_dir: str,
         cleaning: CleaningSettings = CleaningSettings(),
         training: TrainingSettings = TrainingSettings(),
+        generated_at: date | None = None,
     ):
         self.spark = spark
         self.input_path = input_path
         self.work_dir = work_dir
         self.cleaning = cleaning
         self.training = training
+        self.generated_at = generated_at
         self.clean_dir = f"{work_dir}/clean"
         self.cleaned = CleaningOutputs(self.clean_dir)
         self.model_path = f"{work_dir}/model"
@@ -58,7 +61,7 @@ class FullRun:
             ("clean", self.clean, source | asdict(self.cleaning)),
             ("train", self.train, asdict(self.training.als) | {"test_ratio": self.training.test_ratio}),
             ("generate", self.generate, {"top_n": self.training.top_n, "layout": self.training.layout}),
-            ("load", self.load, {}),
+            ("load", self.load, {"generated_at": str(self.generated_at)}),
         ]
         figures, after = {}, None
         for name, stage, settings in stages:
@@ -86,8 +89,8 @@ class FullRun:
 
     def load(self) -> dict:
         filesystem.require_input(self.spark, self.export_path)
-        rejected, options = f"{self.work_dir}/rejected_documents", LoadOptions(self.training.layout)
-        load_export(self.spark, self.export_path, self.serving_path, rejected, options)
+        options = LoadOptions(self.training.layout, self.generated_at)
+        load_export(self.spark, self.export_path, self.serving_path, f"{self.work_dir}/rejected_documents", options)
         return {}
 
     def served_with_raw_ids(self) -> DataFrame:
