@@ -32,24 +32,21 @@ def k_core(triples: DataFrame, min_count: int = MIN_REVIEWS) -> DataFrame:
     stored = materialize(triples)
     sorted_by = {column: materialize(stored.orderBy(column, other)) for column, other in OTHER_SIDE.items()}
     degrees = {column: materialize(rows.groupBy(column).count()) for column, rows in sorted_by.items()}
-    is_strong = F.col("count") >= min_count
-    # A degree table keeps its removed ids until it is next rewritten.
-    alive = dict(degrees)
+    strong = dict(degrees)
     for step, (column, other) in enumerate(itertools.cycle(OTHER_SIDE.items())):
-        weak = materialize(alive[column].where(~is_strong).select(column))
-        alive[column] = alive[column].where(is_strong)
+        # An id that was removed before has only losses, and one that has lost everything takes nothing with it.
+        weak = materialize(degrees[column].where(F.col("count").between(1, min_count - 1)).select(column))
+        strong[column] = degrees[column].where(F.col("count") >= min_count)
         # After the first step, the other side has been cleared and has lost nothing since.
         if step and not size_of(weak).n_rows:
             break
         losses = rows_matching(sorted_by[column], weak).select(other, F.lit(-1).alias("count"))
-        alive[other] = materialize(alive[other].union(losses).groupBy(other).agg(F.sum("count").alias("count")))
+        updated = materialize(strong[other].union(losses).groupBy(other).agg(F.sum("count").alias("count")))
         discard(weak, degrees[other])
-        degrees[other] = alive[other]
-        # An id that was removed before has only losses. One that has lost everything takes nothing with it.
-        alive[other] = alive[other].where("count > 0")
+        degrees[other] = updated
     discard(weak, *sorted_by.values())
     for column in PAIR:
-        stored = lookup_join(stored, alive[column].select(column), column, "left_semi")
+        stored = lookup_join(stored, strong[column].select(column), column, "left_semi")
     return stored.select(triples.columns)
 
 

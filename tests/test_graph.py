@@ -1,5 +1,12 @@
+import random
+from collections import Counter
+
+import pytest
+
 from tastemill.limits import HOT_KEY_ROWS
 from tastemill.operators import graph
+from tastemill.operators.frames import literal_rows
+from tastemill.schemas import TRIPLES
 from tests.support import rows, session_with
 
 
@@ -15,3 +22,15 @@ def test_long_paths_are_contracted_in_few_steps(spark, monkeypatch):
     )
     assert rows(graph.connected_components(triples)) == [(f"{path}-00000", 10_000, 10_001, 20_000) for path in (0, 1)]
     assert len(steps) <= 12
+
+
+@pytest.mark.parametrize("min_count", [1, 3, 4])
+def test_the_core_equals_filtering_until_nothing_changes(spark, min_count):
+    rng = random.Random(0)
+    core = triples = {(f"u{rng.randrange(400)}", f"p{rng.randrange(300)}", number % 2 + 1.0) for number in range(1500)}
+    while True:
+        degrees = Counter(name for triple in core for name in triple[:2])
+        if not (weak := {triple for triple in core if min(degrees[triple[0]], degrees[triple[1]]) < min_count}):
+            break
+        core = core - weak
+    assert rows(graph.k_core(literal_rows(spark, list(triples), TRIPLES), min_count)) == sorted(core)
