@@ -12,6 +12,7 @@ import numpy as np
 NO_NODE = -1
 
 _LOCKSTEP = 256
+_MAX_COMPONENT = 1e15
 # Nodes inserted together cannot find one another through the graph, so a batch stays small beside it.
 _MAX_GROWTH = 0.25
 
@@ -26,8 +27,9 @@ class Graph:
     first_rows: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        # Scaling changes no order, and keeps products within single precision.
-        self.vectors = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
+        # Scaling to the typical vector keeps products within single precision, whatever a few outliers do.
+        scaled = self.vectors / np.median(np.abs(self.vectors).max(axis=1))
+        self.vectors = scaled.clip(-_MAX_COMPONENT, _MAX_COMPONENT).astype(np.float32)
         self.first_rows = np.cumsum(self.levels + 1) - (self.levels + 1)
 
     @classmethod

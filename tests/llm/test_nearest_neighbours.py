@@ -20,11 +20,13 @@ def points(shape, count):
         vectors = 0.15 * vectors + rng.normal(size=(30, 48))[rng.integers(30, size=count)]
     if shape == "crowd":
         vectors[::3] = vectors[0] + 0.01 * vectors[::3]
-    lengths = rng.lognormal(0, 0.7, (count, 1)) * 1e25 if shape == "uneven lengths" else 1
+    lengths = rng.lognormal(0, 0.7, (count, 1)) * 1e25 if shape == "uneven lengths" else np.ones((count, 1))
+    if shape == "outliers":
+        lengths[-3:] = [[1e30], [1e-30], [1e4]]
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * lengths).astype(np.float32).astype(float)
 
 
-@pytest.mark.parametrize("shape", ["spread", "clusters", "crowd", "uneven lengths"])
+@pytest.mark.parametrize("shape", ["spread", "clusters", "crowd", "uneven lengths", "outliers"])
 def test_one_graph_reaches_its_recall(shape):
     vectors = points(shape, 4_200)
     asked, graph = vectors[:200], Graph.build(vectors[200:], degree=32, beam=64)
