@@ -5,7 +5,6 @@ Token ids travel as one binary value per text, packed little-endian, which is al
 
 import base64
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,7 @@ class Codec:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._encoding = self._encoding_with(SPLIT_PATTERN)
+        self._unsplit: tiktoken.Encoding | None = None
         self._chunk_chars = chunk_chars
 
     def encode(self, text: str) -> np.ndarray:
@@ -48,13 +48,10 @@ class Codec:
         if len(chunk) <= 2 * self._chunk_chars:
             return self._encoding.encode_to_numpy(chunk, disallowed_special=())
         # A run without any boundary can overflow the stack of tiktoken's own matcher.
+        self._unsplit = self._unsplit or self._encoding_with(r"(?s).+")
         pieces = (match[0] for match in regex.finditer(SPLIT_PATTERN, chunk))
         return np.fromiter((token for piece in pieces for token in self._unsplit.encode_ordinary(piece)), np.uint32)
 
-    @cached_property
-    def _unsplit(self) -> tiktoken.Encoding:
-        return self._encoding_with(r"(?s).+")
-
     def _encoding_with(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
