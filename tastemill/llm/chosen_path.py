@@ -83,12 +83,12 @@ def find_neighbourhoods(sketches: DataFrame, forest: Forest) -> DataFrame:
     that overlap form one neighbourhood, which may be of any size.
     """
     leaves, crowded = _grow(sketches, forest)
-    members = leaves.join(sketches, "doc_id")
     if crowded is None:
-        return _compare_sketches(members.withColumn("crowd", F.col("doc_id")), forest.min_agreement).distinct()
+        return _compare_sketches(leaves, sketches.withColumn("crowd", F.col("doc_id")), forest.min_agreement).distinct()
     crowds = label_components(crowded.selectExpr("least_id AS a", "doc_id AS b").distinct())
-    members = members.join(broadcast_if_small(crowds), "doc_id", "left")
-    small = _compare_sketches(members.withColumn("crowd", F.coalesce("component_id", "doc_id")), forest.min_agreement)
+    labelled = sketches.join(broadcast_if_small(crowds), "doc_id", "left")
+    labelled = labelled.withColumn("crowd", F.coalesce("component_id", "doc_id"))
+    small = _compare_sketches(leaves, labelled, forest.min_agreement)
     return small.union(crowds.select("component_id", "doc_id")).distinct()
 
 
@@ -105,10 +105,10 @@ def _grow(sketches: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | N
         placed = materialize(lookup_join(members, shared, "node", rescan=True))
         is_large = F.col("size") > forest.leaf_size
         leaves.append(placed.where(~is_large).select("node", "doc_id"))
-        if shared.where(is_large).isEmpty():
+        if (crowded := placed.where(is_large)).isEmpty():
             return union_batches(leaves), None
-        growing = placed.where(is_large).join(sketches, "doc_id")
-    return union_batches(leaves), placed.where(is_large)
+        growing = sketches.join(broadcast_if_small(crowded.select("node", "doc_id")), "doc_id")
+    return union_batches(leaves), crowded
 
 
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
@@ -120,7 +120,7 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     return picked.select("doc_id", "sketch", F.xxhash64(pick, token).alias("node"))
 
 
-def _compare_sketches(members: DataFrame, min_agreement: int) -> DataFrame:
+def _compare_sketches(leaves: DataFrame, sketches: DataFrame, min_agreement: int) -> DataFrame:
     """Compare all sketches of each leaf. Two documents of the same ``crowd`` are neighbours already."""
 
     def as_batch(found: set[tuple[int, int]]) -> pa.RecordBatch:
@@ -142,6 +142,9 @@ def _compare_sketches(members: DataFrame, min_agreement: int) -> DataFrame:
                 found = set()
         yield as_batch(found)
 
-    by_leaf = members.repartition(shuffle_partitions(members.sparkSession), "node")
+    # Many trees end in the same leaf, which is compared once.
+    different = leaves.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
+    members = different.withColumn("node", F.xxhash64("ids")).select("node", F.explode("ids").alias("doc_id"))
+    by_leaf = members.join(sketches, "doc_id").repartition(shuffle_partitions(members.sparkSession), "node")
     in_order = by_leaf.select("node", "doc_id", "crowd", "sketch").sortWithinPartitions("node", "doc_id")
     return in_order.mapInArrow(compare, "neighbourhood bigint, doc_id bigint")

@@ -27,7 +27,8 @@ _BLOCK_SHINGLES = 1_000_000
 # A large neighbourhood's blocks are tied together by the document that it is named after, which joins them all, and by
 # this share of the others, which join a second one.
 _BRIDGE_SHARE = 0.125
-_FEW_BLOCKS = 3
+# Regrouping moves about as many bytes as sending every text to this many blocks.
+_FEW_BLOCKS = 16
 _LINK_BYTES_PER_BATCH = 4096
 
 

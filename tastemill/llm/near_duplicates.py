@@ -48,16 +48,17 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), width: int
 
 
 def _group(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
-    sketched = materialize(_sketch(texts, width))
+    sketched = materialize(_sketch(texts, width).withColumn("row", F.monotonically_increasing_id()))
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
 
-    by_set = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n_copies"))
+    first = F.min("doc_id").alias("original"), F.min_by("row", "doc_id").alias("original_row")
+    by_set = linkable.groupBy("set_digest").agg(*first, F.count("*").alias("n_copies"))
     copied = materialize(by_set.where("n_copies > 1").drop("n_copies"))
     traced = lookup_join(linkable, copied, "set_digest", "left", rescan=True, reused=True)
-    originals = traced.where("original IS NULL").union(materialize(traced.where("original = doc_id").distinct()))
+    originals = traced.where("original IS NULL OR original_row = row")
 
     members = find_neighbourhoods(originals.select("doc_id", "sketch"), forest)
-    members = members.join(originals.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    members = members.join(originals.select("doc_id", "n_shingles"), "doc_id")
     similar = ExactLinker(texts, width, forest.threshold, forest.leaf_size).links(members)
     components = label_components(similar.union(traced.where("original != doc_id").select("original", "doc_id")))
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tastemill.limits import HOT_KEY_ROWS
+from tastemill.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from tastemill.llm import exact_links, queries, queries_sql, shingles
 from tastemill.llm.chosen_path import Forest
 from tastemill.llm.components import label_components
@@ -30,8 +30,11 @@ def test_the_query_returns_what_its_sql_states(spark, sample):
     assert_same_rows(rows(queries.near_duplicate_groups(spark, sample)), expected)
 
 
-@pytest.mark.parametrize(("settings", "threshold"), [({}, 0.85), ({"spark.tastemill.broadcastBytes": "1"}, 0.8)])
-def test_groups_equal_comparing_every_pair(spark, settings, threshold):
+@pytest.mark.parametrize(
+    ("settings", "threshold", "few_blocks"), [({}, 0.85, 1), ({BROADCAST_BYTES.key: "1"}, 0.8, 100)]
+)
+def test_groups_equal_comparing_every_pair(spark, monkeypatch, settings, threshold, few_blocks):
+    monkeypatch.setattr(exact_links, "_FEW_BLOCKS", few_blocks)
     rng = random.Random(0)
     template, chain, shared = prose(rng, 150), [prose(rng, 120)], prose(rng, 60)
     for _ in range(40):
