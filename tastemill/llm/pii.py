@@ -5,8 +5,9 @@ corpus. From these counts expectation-maximisation estimates each labeler's reli
 labels that follow train a logistic span classifier. A second pass applies it as a column expression.
 """
 
-from collections.abc import Callable
+import json
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,7 @@ class SpanClassifier:
 
         Only the counts of distinct inputs leave the executors: at most 3 x 2^10 rows per kind, at any corpus size.
         """
-        found = docs.select(F.inline(_candidates(F.col("text"), lambda kind, span: span)))
-        patterns = sorted(found.groupBy("kind", "inputs").count().collect())
+        patterns = sorted(docs.select(F.inline(_candidates())).groupBy("kind", "inputs").count().collect())
         reliabilities, weights = {}, {}
         for kind in KINDS:
             own = [row for row in patterns if row["kind"] == kind.name]
@@ -48,15 +48,16 @@ class SpanClassifier:
             weights[kind.name] = fit_logistic(inputs, margin > 0, counts * np.abs(margin), prior).tolist()
         return cls(reliabilities, weights)
 
-    def spans(self, text: Column, min_probability: float = MIN_PROBABILITY) -> Column:
-        """The text's personal data, ordered by kind and then start: ``kind, start, end, base, probability``."""
+    def spans(self, min_probability: float = MIN_PROBABILITY) -> Column:
+        """The personal data in ``text``, ordered by kind and then start: ``kind, start, end, base, probability``."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string,array<double>>")
 
-        def scored(kind: Kind, span: Column) -> Column:
-            terms = F.zip_with(span.inputs, F.lit(self.weights[kind.name]), lambda value, weight: value * weight)
+        def scored(span: Column) -> Column:
+            terms = F.zip_with(span.inputs, weights[span.kind], lambda value, weight: value * weight)
             log_odds = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
             return span.withField("probability", 1 / (1 + F.exp(-log_odds))).dropFields("inputs")
 
-        return F.filter(_candidates(text, scored), lambda span: span.base | (span.probability >= min_probability))
+        return F.filter(F.transform(_candidates(), scored), lambda s: s.base | (s.probability >= min_probability))
 
 
 def find_personal_data(
@@ -72,7 +73,7 @@ def find_personal_data(
     text has no spans, and an empty table gives an empty result.
     """
     classifier = classifier or SpanClassifier.fit(docs)
-    return docs.withColumn("pii_spans", classifier.spans(F.col("text"), min_probability))
+    return docs.withColumn("pii_spans", classifier.spans(min_probability))
 
 
 def mask_personal_data(
@@ -80,12 +81,16 @@ def mask_personal_data(
 ) -> DataFrame:
     """Replace what ``find_personal_data`` finds by tags such as ``[EMAIL]``. All else stays, null texts included."""
     classifier = classifier or SpanClassifier.fit(docs)
-    return docs.withColumn("text", masked(F.col("text"), classifier.spans(F.col("text"), min_probability)))
+    return docs.withColumn("text", masked(F.col("text"), classifier.spans(min_probability)))
 
 
-def _candidates(text: Column, finish: Callable[[Kind, Column], Column]) -> Column:
-    """The matches that some labeler votes for, with the classifier's ``inputs``, each passed through ``finish``."""
-    text = or_blank(text)
+@cache
+def _candidates() -> Column:
+    """The matches in ``text`` that some labeler votes for, with the classifier's ``inputs``.
+
+    The expression has thousands of nodes, each a call into the JVM, so it is built once.
+    """
+    text = or_blank("text")
     signs = sorted({kind.sign for kind in KINDS if kind.sign})
 
     def of_kind(kind: Kind, has_sign: Column) -> Column:
@@ -104,8 +109,7 @@ def _candidates(text: Column, finish: Callable[[Kind, Column], Column]) -> Colum
                 ),
             )
 
-        proposed = F.array_compact(F.transform(matches(text, kind.pattern), voted_on))
-        spans = F.transform(proposed, lambda span: finish(kind, span))
+        spans = F.array_compact(F.transform(matches(text, kind.pattern), voted_on))
         return F.when(has_sign[signs.index(kind.sign)], spans).otherwise(F.array()) if kind.sign else spans
 
     return let(F.array(*map(text.rlike, signs)), lambda found: F.concat(*(of_kind(kind, found) for kind in KINDS)))
