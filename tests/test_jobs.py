@@ -297,6 +297,13 @@ def test_a_backtest_learns_from_the_past_and_is_judged_by_what_came_later(reques
     assert_same_rows(rows(found), expected)
 
 
+def test_a_model_of_the_past_predicts_later_ratings_better_than_their_mean(spark, sample):
+    judged = training.backtest_recommendations(spark, sample)
+    (error,) = judged.selectExpr("sqrt(sum(n_scored * rmse * rmse) / sum(n_scored))").first()
+    later = "SELECT stddev_pop(rating) FROM interactions WHERE isfinite(rating) AND rated_at >= '2025-10-01'"
+    assert error < 0.8 * database(sample).execute(later).fetchone()[0]
+
+
 def test_a_backtest_needs_a_past(spark, odd):
     with pytest.raises(ValueError, match="no valid rating"):
         training.backtest_recommendations(spark, odd, date(2000, 1, 1))
@@ -322,6 +329,11 @@ def test_a_delivery_renews_only_the_lists_of_users_with_a_new_product(request, s
         for listed in [(second if user in renewed else first).get(user, [])]
     ]
     assert_same_rows(rows(found), expected)
+    stars = defaultdict(list)
+    for _, product, rating, *_ in merged:
+        stars[ids["product", product]].append(rating)
+    offered = [np.mean(stars[product]) for *_, listed in expected for product, _ in listed]
+    assert data == "odd" or np.mean(offered) > np.mean([row[2] for row in merged])
 
 
 def test_a_stopped_or_repeated_delivery_gives_the_same_state(spark, tastemill, tmp_path, monkeypatch):

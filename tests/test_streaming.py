@@ -208,7 +208,7 @@ def test_a_batch_of_few_users_reads_a_small_share_of_a_large_table(spark, option
 
 def test_a_replay_journals_every_delivery_once(spark, odd, tmp_path):
     for _ in range(2):
-        journal = streams.replay_model_refresh(spark, odd, str(tmp_path)).orderBy("batch_no").collect()
+        journal = streams.replay_model_refresh(spark, odd, str(tmp_path), 1).orderBy("batch_no").collect()
     assert [entry.batch_no for entry in journal] == [1, 2, 3]
     assert journal[-1].model_version == sum(entry.reason is not None for entry in journal) > 0
 
