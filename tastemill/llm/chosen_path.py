@@ -95,8 +95,9 @@ def find_neighbourhoods(sketches: DataFrame, forest: Forest) -> DataFrame:
 def _grow(sketches: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | None]:
     """The members of all leaves of two or more documents, and those of the nodes that stayed large, if any did."""
     roots = F.transform(F.sequence(F.lit(1), F.lit(forest.n_trees)), lambda tree: F.xxhash64(F.lit(forest.seed), tree))
-    growing, leaves = sketches.withColumn("node", F.explode(roots)), []
+    unplaced, leaves = sketches.withColumn("nodes", roots), []
     for _ in range(forest.rounds):
+        growing = unplaced.withColumn("node", F.explode("nodes"))
         for _ in range(_LEVELS_PER_ROUND):
             growing = _branch(growing, forest.threshold)
         members = growing.select("node", "doc_id")
@@ -107,10 +108,15 @@ def _grow(sketches: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | N
         leaves.append(placed.where(~is_large).select("node", "doc_id"))
         if (crowded := placed.where(is_large)).isEmpty():
             return union_batches(leaves), None
-        growing = sketches.join(broadcast_if_small(crowded.select("node", "doc_id")), "doc_id")
+        unplaced = _with_nodes(sketches, crowded)
     return union_batches(leaves), crowded
 
 
+def _with_nodes(sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """The sketches of the members, each fetched once and given the list of its ``nodes``."""
+    return sketches.join(members.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")), "doc_id")
+
+
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
     """Move every document from its node into one child for each position that the node picks."""
     n_picks = F.floor(1 / threshold + draw(0, "node"))
