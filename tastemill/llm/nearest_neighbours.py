@@ -6,13 +6,12 @@ other columns are ignored, and empty tables give empty results.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import is_finite
@@ -111,20 +110,15 @@ def _search_shards(index: DataFrame, queries: DataFrame, k: int, query_block: in
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        if not nodes.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        nodes = nodes.sort_by("node").combine_chunks()
-        candidates, indexed = searcher(nodes), to_matrix(nodes["embedding"])
-        first_ids = pc.list_slice(nodes["vec_ids"], 0, k + 1).combine_chunks()
-        found = []
-        for part in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            vectors = to_matrix(part["embedding"])
-            found.append(_best_ids(part["vec_id"].to_numpy(), vectors, candidates(vectors), indexed, first_ids, k))
+        found = [_FOUND.empty_table()]
+        for length in np.intersect1d(nodes["dimensions"], block["dimensions"]):
+            graph, asked = (side.filter(pc.equal(side["dimensions"], length)) for side in (nodes, block))
+            found += _search_graph(graph.sort_by("node"), asked, k, searcher)
         return pa.concat_tables(found)
 
-    def in_meetings(rows: DataFrame):
+    def in_meetings(rows: DataFrame) -> GroupedData:
         numbered = rows.withColumn("meeting", (F.col("shard") * n_blocks + F.col("block")).cast("int"))
-        return numbered.repartition(2 * n_shards * n_blocks, "meeting", "dimensions").groupBy("meeting", "dimensions")
+        return numbered.repartitionById(n_shards * n_blocks, "meeting").groupBy("meeting")
 
     shards = index.selectExpr("*", "size(embedding) AS dimensions", f"explode(sequence(0, {n_blocks - 1})) AS block")
     own_block = f"pmod(xxhash64(vec_id), {n_blocks}) AS block"
@@ -135,6 +129,14 @@ def _search_shards(index: DataFrame, queries: DataFrame, k: int, query_block: in
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _search_graph(nodes: pa.Table, queries: pa.Table, k: int, searcher: Searcher) -> Iterator[pa.Table]:
+    candidates, indexed = searcher(nodes), to_matrix(nodes["embedding"])
+    first_ids = pc.list_slice(nodes["vec_ids"], 0, k + 1).combine_chunks()
+    for part in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        vectors = to_matrix(part["embedding"])
+        yield _best_ids(part["vec_id"].to_numpy(), vectors, candidates(vectors), indexed, first_ids, k)
+
+
 def _best_ids(
     query_ids: np.ndarray, queries: np.ndarray, nodes: np.ndarray, indexed: np.ndarray, node_ids: pa.Array, k: int
 ) -> pa.Table:
