@@ -53,6 +53,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, ids.buffers()[2]]),
             }
             yield pa.record_batch(columns)
+        # The worker outlives the task, and Arrow would keep its peak memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_blank("text")).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
