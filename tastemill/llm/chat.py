@@ -14,7 +14,7 @@ from tastemill.llm.expressions import let, or_blank
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ordering import number_rows
-from tastemill.sources.scratch import materialize, size_of
+from tastemill.sources.scratch import materialize, materialize_only
 from tastemill.validation import require_positive
 
 MESSAGE_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -67,10 +67,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     gives an empty result.
     """
     parsed = materialize(_parse(messages))
-    links = _link_replies(parsed)
-    nodes = materialize(parsed.select("conversation", "message").distinct().join(links, "message", "left"))
+    placed = materialize_only(messages.sparkSession, lambda: _in_reply_order(_link_replies(parsed)))
     contents = parsed.select("message", "role", "content").dropDuplicates(["message"])
-    return contents.join(_in_reply_order(nodes), "message").select(
+    return contents.join(placed, "message").select(
         "conversation.conv_id",
         "position",
         "message.turn",
@@ -120,14 +119,15 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _link_replies(parsed: DataFrame) -> DataFrame:
-    """``message``, ``parent`` and ``quote_level`` for every message that quotes an earlier one."""
+    """Each distinct ``message``, with its ``parent`` and ``quote_level`` if it quotes an earlier one."""
     found = parsed.select("conversation", "message", F.inline("passages"))
     same_passage = ["conversation", "digest"]
     originals = materialize(found.where("level = 0").groupBy(same_passage).agg(F.min("message").alias("parent")))
     quoted = lookup_join(found.where("level > 0"), originals, same_passage, rescan=True).where("parent < message")
     sources = quoted.groupBy("message", "parent", "level").agg(F.sum("length").alias("length"))
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "length", "parent")).alias("best")
-    return sources.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.nearness AS quote_level")
+    links = sources.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.nearness AS quote_level")
+    return materialize(parsed.select("conversation", "message").distinct().join(links, "message", "left"))
 
 
 def _in_reply_order(nodes: DataFrame) -> DataFrame:
@@ -172,5 +172,5 @@ def _summed_along_walks(steps: DataFrame) -> DataFrame:
         is_summed = F.col("n_steps") <= 2**doublings
         finished.append(jumped.where(is_summed))
         steps = jumped.where(~is_summed)
-        if not size_of(jumped).n_rows or steps.isEmpty():
+        if steps.isEmpty():
             return union_batches(finished)
