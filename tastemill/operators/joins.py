@@ -119,16 +119,16 @@ def lookup_join(
 def rows_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a Parquet ``table`` that have one of the distinct ``keys``, which should be a scratch table.
 
-    A join alone skips no file. So a few keys reach the scan as values, and many as their range. In a table sorted by
-    the first key column, only the pages that can hold them are then read.
+    A join alone skips no file. So a few keys reach the scan as values, and many as the range of the first column. In
+    a table sorted by the key columns, only the pages that can hold them are then read.
     """
-    leading, n_keys = F.col(keys.columns[0]), size_of(keys).n_rows
-    if n_keys > _MAX_PUSHED_KEYS:
+    if size_of(keys).n_rows > _MAX_PUSHED_KEYS:
+        leading = F.col(keys.columns[0])
         narrowed = table.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
     else:
-        values = [row[0] for row in keys.collect()]
-        lists = (leading.isin(values[at : at + _VALUES_PER_FILTER]) for at in range(0, n_keys, _VALUES_PER_FILTER))
-        narrowed = table.where(reduce(operator.or_, lists, F.lit(False)))
+        wanted = keys.collect()
+        listed = (_is_one_of(name, list(dict.fromkeys(row[name] for row in wanted))) for name in keys.columns)
+        narrowed = table.where(reduce(operator.and_, listed))
         if len(keys.columns) == 1:
             return narrowed
     return lookup_join(narrowed, keys, keys.columns, "left_semi", rescan=True, reused=True).select(table.columns)
@@ -153,5 +153,10 @@ def repeated_join(rows: DataFrame, on: str, lookup_bytes: int) -> Iterator[Calla
         placed.unpersist()
 
 
+def _is_one_of(column: str, values: list) -> Column:
+    lists = (values[at : at + _VALUES_PER_FILTER] for at in range(0, len(values), _VALUES_PER_FILTER))
+    return reduce(operator.or_, map(F.col(column).isin, lists), F.lit(False))
+
+
 def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

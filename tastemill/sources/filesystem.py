@@ -79,6 +79,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_or_write_text(spark: SparkSession, path: str, text: str) -> str:
+    """The text of a small file, which is first given ``text`` if it is missing or empty."""
+    if exists(spark, path) and (kept := read_text(spark, path)):
+        return kept
+    write_text(spark, path, text)
+    return text
+
+
 def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
     """Write the bytes of the sources, in turn, as one file over any older one. Only a buffer is held in memory."""
     files, location = resolve(spark, target)

@@ -6,16 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.functions.columns import present
 from tastemill.operators.evaluation import squared_error
-from tastemill.operators.least_squares import solve_vectors
+from tastemill.operators.joins import rows_matching
 from tastemill.operators.model import FactorModel, rank_of
 from tastemill.operators.ordering import in_rank_order, top_per_group
 from tastemill.operators.ratings import ratings_matrix, valid_ratings
+from tastemill.operators.running_solver import SUMS, added_sums, solve_sums
 from tastemill.schemas import PAIR, RATING_COLUMNS
+from tastemill.sources import filesystem
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import KeyedTable
-from tastemill.streaming.runner import StreamOptions, process_batches, write_batches
+from tastemill.streaming.runner import StreamOptions, is_new_group, process_batches, with_batch_time, write_batches
 from tastemill.validation import require_positive
 
+_PAIR_MEANS = "user_id bigint, product_id bigint, rating double"
+
 
 def matrix_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "user_id bigint, product_id bigint, rating float, n_rows bigint, last_rated_on date"
@@ -99,20 +103,38 @@ def user_vectors_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_user_vectors(
     interactions: DataFrame, products: DataFrame, vectors: KeyedTable, options: StreamOptions, reg_param: float = 0.1
 ) -> StreamingQuery:
-    """Solve the vectors of each batch's users anew from their whole histories, with the product vectors fixed.
+    """Keep each user's vector the best one for all their ratings so far, with the product vectors fixed.
+
+    A vector depends on a history only through a few sums. A batch adds its pairs to its users' stored sums, so no
+    history is read again. Only a pair that was rated before is looked up, to take its earlier mean back out.
 
-    Histories are stored by user, so a batch reads only the pages that hold its own users'.
+    The sums hold for one set of product vectors. A restart with other ones is refused, and needs a new checkpoint.
     """
-    histories = matrix_table(interactions.sparkSession, f"{options.checkpoint}/histories")
-    rank = rank_of(products)
+    spark, rank = interactions.sparkSession, rank_of(products)
+    _require_same_vectors(products, f"{options.checkpoint}/product_vectors")
+    catalog = materialize(products.select("id", "features").orderBy("id"))
+    means = KeyedTable(spark, f"{options.checkpoint}/means", _PAIR_MEANS, key=PAIR)
+    sums = KeyedTable(spark, f"{options.checkpoint}/sums", SUMS, key=["id"])
 
     def handle(changed: DataFrame, tag: str) -> None:
-        histories.upsert(changed, tag)
-        ratings = histories.read(matching=changed.select("user_id")).select(RATING_COLUMNS)
-        solved = solve_vectors(ratings, "user_id", products, rank, reg_param)
+        outdated = means.read(before=tag, matching=changed.where("NOT is_new").select(PAIR))
+        changes = changed.selectExpr(*RATING_COLUMNS, "1 AS sign").union(outdated.selectExpr(*RATING_COLUMNS, "-1"))
+        rated = rows_matching(catalog, materialize(changed.selectExpr("product_id AS id").distinct()))
+        earlier = sums.read(before=tag, matching=changed.selectExpr("user_id AS id"))
+        solved = materialize(solve_sums(earlier.union(added_sums(changes, "user_id", rated, rank)), rank, reg_param))
         vectors.upsert(solved.withColumnRenamed("id", "user_id"), tag)
+        sums.upsert(solved, tag)
+        means.upsert(changed, tag)
+
+    return process_batches(ratings_matrix(with_batch_time(interactions), is_new_group()), handle, options)
+
 
-    return process_batches(changed_pairs(interactions), handle, options)
+def _require_same_vectors(vectors: DataFrame, path: str) -> None:
+    """Note a digest of the vectors at the first start, and compare with it at every later one."""
+    spark = vectors.sparkSession
+    digest = str(vectors.agg(F.bit_xor(F.xxhash64("id", "features"))).first()[0])
+    if filesystem.read_or_write_text(spark, path, digest) != digest:
+        raise ValueError(f"The job was started with other vectors, as noted in {path}. Use a new checkpoint")
 
 
 def _dated_ratings(interactions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -55,14 +55,23 @@ def text_stream(spark: SparkSession, path: str, options: StreamOptions) -> DataF
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add the ``batch_time`` at which each row arrived. A batch's timestamp is fixed, even on replay."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new_group() -> Column:
+    """The aggregate ``is_new`` of rows ``with_batch_time``: whether the current batch brought all of the group."""
+    return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Pass each distinct row on once, in the batch that first brings it. Needs the update output mode.
 
     ``dropDuplicates`` would send every copy of a row to the same task. An aggregation combines copies before the
-    shuffle, and as a batch's timestamp is fixed, even on replay, a row is new when its first and last one agree.
+    shuffle.
     """
-    seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy(rows.columns)
-    return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    return with_batch_time(rows).groupBy(rows.columns).agg(is_new_group()).where("is_new").drop("is_new")
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, options: StreamOptions) -> StreamingQuery:
@@ -107,11 +116,7 @@ def process_batches(rows: DataFrame, handle: BatchHandler, options: StreamOption
 def _for_each_batch(rows: DataFrame, deliver: BatchHandler, options: StreamOptions) -> StreamingQuery:
     spark = rows.sparkSession
     # Batch numbers start again with each checkpoint, so a tag also names the checkpoint.
-    id_path = f"{options.checkpoint}/writer_id"
-    writer_id = filesystem.read_text(spark, id_path) if filesystem.exists(spark, id_path) else ""
-    if not writer_id:
-        writer_id = uuid.uuid4().hex[:12]
-        filesystem.write_text(spark, id_path, writer_id)
+    writer_id = filesystem.read_or_write_text(spark, f"{options.checkpoint}/writer_id", uuid.uuid4().hex[:12])
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, no: deliver(batch, f"{writer_id}-{no}"))
     return start(writer, spark, options)
 

@@ -1,6 +1,7 @@
 """The streaming jobs with their input in several batches, and with stops at the most awkward moments."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -24,7 +25,7 @@ from tastemill.streaming.refresh import ModelRefresh, RefreshPolicy
 from tastemill.streaming.runner import StreamOptions, parquet_stream, text_stream
 from tests import brute_force
 from tests.odd_tables import make_rows, write_table, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows
 
 # A week later this time of day does not exist in the zone of the test session, whose clocks then go forward.
 MOMENT = datetime(2025, 3, 2, 2, 30)
@@ -81,10 +82,29 @@ def test_user_vectors_end_as_if_solved_from_whole_histories(spark, arriving, opt
         (user, len(histories[user][1]), x.tolist(), float(brute_force.loss(x, histories[user])))
         for user, x in brute_force.solve_side(pairs, products).items()
     ]
-    assert len(stops) == 2
+    assert len(stops) == 3
     assert_same_rows(rows(result), expected, tolerance=1e-5)
 
 
+def test_a_user_vector_is_updated_from_the_changed_pairs_alone(spark, options, tmp_path, monkeypatch):
+    products = literal_rows(spark, [(product, [1.0]) for product in range(1_000)], FACTORS)
+    vectors, add, n_changes = ratings.user_vectors_table(spark, str(tmp_path / "vectors")), ratings.added_sums, []
+    monkeypatch.setattr(ratings, "added_sums", lambda *call: n_changes.append(call[0].count()) or add(*call))
+    history = [(1, product, 4.0, None) for product in range(999)]
+    new_again_and_unknown = [(1, 999, 1.0, None), (1, 0, 2.0, None), (2, -1, 5.0, None)]
+    (tmp_path / "inbox").mkdir()
+    for number, batch in enumerate([history, new_again_and_unknown]):
+        write_table(batch, "interactions", tmp_path / "inbox" / f"{number}.parquet")
+        stream = parquet_stream(spark, str(tmp_path / "inbox"), INTERACTIONS, options)
+        ratings.keep_user_vectors(stream, products, vectors, options, reg_param=0.25)
+
+    assert n_changes == [999, 4]
+    mean = (998 * 4.0 + 3.0 + 1.0) / 1_000
+    assert_same_rows(rows(vectors.read().drop("loss")), [(1, 1_000, [mean / 1.25])], tolerance=1e-6)
+    with pytest.raises(ValueError, match="other vectors"):
+        ratings.keep_user_vectors(stream, products.where("id > 0"), vectors, options)
+
+
 def test_bad_review_lines_are_quarantined_with_their_text(spark, odd, options):
     streams.stream_ingest_reviews(spark, odd, options)
     parsed = f"({SCAN_REVIEWS_JSONL}) JOIN review_lines USING (line_id)"
@@ -206,6 +226,15 @@ def test_a_batch_of_few_users_reads_a_small_share_of_a_large_table(spark, option
     assert rows(table.read(matching=F.col("user_id").isin(askers)).select("n_removed")) == [(1,), (1,)]
 
 
+def test_every_column_of_a_few_keys_reaches_the_scan(spark, tmp_path):
+    n_products, path = 1_000, str(tmp_path / "history")
+    spark.range(n_products).selectExpr("1L AS user_id", "id AS product_id").write.parquet(path)
+    pairs = [(1, 5), (1, n_products - 5)]
+    scan = rows_matching(spark.read.parquet(path), literal_rows(spark, pairs, "user_id bigint, product_id bigint"))
+    assert rows(scan) == pairs
+    assert re.search(r"PushedFilters: \[[^\n]*In\(product_id", plan_of(scan))
+
+
 def test_a_replay_journals_every_delivery_once(spark, odd, tmp_path):
     for _ in range(2):
         journal = streams.replay_model_refresh(spark, odd, str(tmp_path), 1).orderBy("batch_no").collect()
