@@ -25,6 +25,9 @@ _ATTRIBUTION = r"[^\n]{0,200}(?:wrote|writes|schrieb[^\n]{0,80}|a écrit ?|escri
 _QUOTE = rf"(?md)^(?:{_ATTRIBUTION}\n?+)?{_MARKERS}[^\n]*+(?:\n[ \t]*+(?=\n))*+\n?+"
 # A paragraph: lines that have text and begin with the same quote markers.
 _PARAGRAPH = rf"(?md)^({_MARKERS}*+)[ \t]*+[^\n]++(?:\n\1[ \t]*+[^>\n][^\n]*+)*+"
+# Any character but a letter, a digit, a space or the end of a line or sentence. The commonest are ruled out first.
+_PUNCTUATION = r"[^a-z \n\p{L}\p{N}。！？](?<![.!?](?=\s))"
+_SENTENCE_END = "[.!?。！？]"
 
 
 def format_conversations(
@@ -87,11 +90,14 @@ def passages(text: Column) -> Column:
     Case, spacing and punctuation are ignored. Sentences are taken across line ends, so re-wrapped quotes match.
     """
 
+    def lines_and_sentences(bare: Column) -> Column:
+        lines = F.split(F.regexp_replace(bare, _SENTENCE_END, ""), "\n")
+        return F.concat(lines, F.split(F.replace(bare, F.lit("\n")), _SENTENCE_END))
+
     def of_paragraph(paragraph: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(paragraph, f"^{_MARKERS}*+", 0), F.lit(">"))
-        body = F.lower(F.regexp_replace(paragraph, f"(?md)^{_MARKERS}++", ""))
-        units = let(body, lambda lines: F.concat(F.split(lines, "\n"), F.split(lines, r"[.!?]\s|[。！？]")))
-        normal = F.transform(units, lambda unit: F.regexp_replace(unit, r"[^\p{L}\p{N}]++", ""))
+        # Spaces go by a plain replacement, as a regular expression would pay for a match after every word.
+        normal = let(F.replace(F.regexp_replace(F.lower(paragraph), _PUNCTUATION, ""), F.lit(" ")), lines_and_sentences)
         return let(
             level,
             lambda depth: F.transform(

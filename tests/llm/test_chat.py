@@ -1,11 +1,13 @@
 """All chat turns in these tests are made up."""
 
 import random
+import re
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
-from tastemill.llm.chat import format_conversations, thread_messages
+from tastemill.llm.chat import format_conversations, passages, thread_messages
 from tastemill.operators.frames import literal_rows
 from tests.llm.corpus import assert_native, prose, with_decoys
 from tests.support import rows
@@ -53,6 +55,21 @@ def test_reply_trees_are_recovered_from_quotes(request, session):
     assert rows(found.select("conv_id", "position", "turn", "reply_to", "depth", "content")) == expected
 
 
+def test_passages_are_the_lines_and_sentences_without_case_spacing_or_punctuation(spark):
+    rng = random.Random(1)
+    signs = ["a", "B", "é", "Ж", "7", "字", " ", " ", "\t", ".", ". ", "!", "?\t", ",", "。", "！", "\nx", ".\ny", "🙂"]
+    texts = ["x" + "".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(300)]
+
+    def units(text):
+        found = text.split("\n") + re.split(r"[.!?]\s|[。！？]", text)
+        return sorted({"".join(filter(str.isalnum, unit.lower())) for unit in found} - {""})
+
+    table = literal_rows(spark, [(quoted(text), units(text)) for text in texts], "text string, units array<string>")
+    expected = F.transform("units", lambda unit: F.struct(F.lit(1), F.xxhash64(unit), F.length(unit)))
+    for found, wanted in rows(table.select(F.sort_array(passages(F.col("text"))), F.sort_array(expected))):
+        assert found == wanted
+
+
 def test_the_shallowest_known_quote_decides(spark):
     texts = [
         "First point.",
