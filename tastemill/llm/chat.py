@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.expressions import let, or_blank
 from tastemill.operators.frames import union_batches
-from tastemill.operators.joins import lookup_join
+from tastemill.operators.joins import lookup_join, salted_join
 from tastemill.operators.ordering import number_rows
 from tastemill.sources.scratch import materialize, materialize_only
 from tastemill.validation import require_positive
@@ -114,10 +114,10 @@ def passages(text: Column) -> Column:
 def _parse(messages: DataFrame) -> DataFrame:
     """``message`` identifies a message and sorts in turn order. Keys are structs so that null fields join."""
     rows = messages.select("conv_id", "turn", "role", F.regexp_replace(or_blank("text"), r"\r\n?", "\n").alias("text"))
-    identity = F.unhex(F.md5(F.to_json(F.struct(*rows.columns))))
+    identity = F.xxhash64("role", "text").alias("identity")
     return rows.select(
         F.struct("conv_id").alias("conversation"),
-        F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", identity.alias("identity")).alias("message"),
+        F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", identity, "conv_id").alias("message"),
         "role",
         F.btrim(F.regexp_replace("text", _QUOTE, ""), F.lit("\n")).alias("content"),
         passages(F.col("text")).alias("passages"),
@@ -128,8 +128,9 @@ def _link_replies(parsed: DataFrame) -> DataFrame:
     """Each distinct ``message``, with its ``parent`` and ``quote_level`` if it quotes an earlier one."""
     found = parsed.select("conversation", "message", F.inline("passages"))
     same_passage = ["conversation", "digest"]
-    originals = materialize(found.where("level = 0").groupBy(same_passage).agg(F.min("message").alias("parent")))
-    quoted = lookup_join(found.where("level > 0"), originals, same_passage, rescan=True).where("parent < message")
+    # The originals are not stored, so that the join finds them partitioned by its key already.
+    originals = found.where("level = 0").groupBy(same_passage).agg(F.min("message").alias("parent"))
+    quoted = salted_join(found.where("level > 0"), originals.hint("merge"), same_passage).where("parent < message")
     sources = quoted.groupBy("message", "parent", "level").agg(F.sum("length").alias("length"))
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "length", "parent")).alias("best")
     links = sources.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.nearness AS quote_level")
