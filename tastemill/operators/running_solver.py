@@ -12,8 +12,6 @@ from tastemill.schemas import OTHER_SIDE
 
 SUMS = "id bigint, sums array<double>"
 
-_MATRIX_VALUES_AT_ONCE = 500_000
-
 
 def added_sums(changes: DataFrame, id_column: str, fixed: DataFrame, rank: int) -> DataFrame:
     """What ratings add to the ``sums`` of each ``id``. A rating whose ``sign`` is -1 instead of 1 is taken back.
@@ -24,8 +22,8 @@ def added_sums(changes: DataFrame, id_column: str, fixed: DataFrame, rank: int)
     other = OTHER_SIDE[id_column]
 
     def terms(batch: pa.RecordBatch) -> normal_equations.Sums:
-        rows = normal_equations.terms(batch["rating"].to_numpy(), to_matrix(batch["features"]), None)
-        return batch["id"].to_numpy(), rows * batch["sign"].to_numpy()[:, None]
+        ids, ratings, signs = (batch[name].to_numpy() for name in ("id", "rating", "sign"))
+        return normal_equations.sum_ratings(ids, ratings, to_matrix(batch["features"]), None, signs)
 
     def add_up(batches: Batches) -> Batches:
         for ids, sums in normal_equations.sum_by_id(map(terms, _chunks(batches, rank))):
@@ -57,4 +55,4 @@ def solve_sums(parts: DataFrame, rank: int, reg_param: float) -> DataFrame:
 
 
 def _chunks(batches: Batches, rank: int) -> Batches:
-    return sliced(batches, _MATRIX_VALUES_AT_ONCE // rank**2)
+    return sliced(batches, normal_equations.rows_at_once(rank))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tastemill.kernels import vector_tree
 from tastemill.kernels.components import component_roots
 from tastemill.kernels.nnls import solve_non_negative
-from tastemill.kernels.normal_equations import sum_by_id
+from tastemill.kernels.normal_equations import sum_by_id, sum_ratings
 from tests import brute_force
 
 NOTHING_EXCLUDED = np.zeros(0, int), np.zeros(0, int)
@@ -96,3 +96,18 @@ def test_masses_of_ties_are_not_all_scored_exactly(monkeypatch, query_value):
     best = search(vector_tree.build(ids, np.ones((20_000, 3), np.float32)), np.full((10, 3), query_value), 5)
     assert best.ids.tolist() == [[0, 1, 2, 3, 4]] * 10
     assert sum(offered) < 10 * 200
+
+
+@pytest.mark.parametrize("alpha", [None, 0.5])
+def test_summed_ratings_equal_the_sums_taken_one_rating_at_a_time(alpha):
+    rng, lengths = np.random.default_rng(0), [1, 2, 3, 64, 1, 65, 7, 1_000]
+    ids = np.repeat(np.arange(len(lengths)), lengths)
+    ratings, fixed, signs = rng.uniform(1, 5, len(ids)), rng.random((len(ids), 3)), rng.choice([-1, 1], len(ids))
+    expected = np.zeros((len(lengths), 11))
+    for key, rating, vector, sign in zip(ids, ratings, fixed, signs):
+        weight, target = (1, rating) if alpha is None else (alpha * rating, 1 + alpha * rating)
+        outer = np.outer(vector, vector)[np.triu_indices(3)]
+        expected[key] += sign * np.r_[1, rating**2, target * vector, weight * outer]
+    found_ids, sums = sum_ratings(ids, ratings, fixed, alpha, signs)
+    assert found_ids.tolist() == list(range(len(lengths)))
+    np.testing.assert_allclose(sums, expected, atol=1e-9)
