@@ -5,6 +5,7 @@ take it only to unvisited shards whose score bound still beats what it has found
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import number_rows
 from tastemill.search.matcher import MATCHED, Matcher, floor_of, named_in, with_excluded
-from tastemill.sources.scratch import discard, materialize
+from tastemill.sources.scratch import discard, materialize, materialize_only
 
 # Shards grow rather than multiply beyond this number, which bounds the sample and every table with a row per shard.
 _MAX_SHARDS = 4_096
@@ -45,6 +46,13 @@ class Shards:
 
     def search(
         self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
+    ) -> DataFrame:
+        """Only the matches are kept. The tables of the waves, which hold every query's vector, are freed."""
+        waves = partial(self._in_waves, queries, excluded, matcher, only_excluding)
+        return materialize_only(queries.sparkSession, waves)
+
+    def _in_waves(
+        self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
     ) -> DataFrame:
         if excluded is not None:
             pairs = materialize(excluded.select("id", "target"))
@@ -59,7 +67,6 @@ class Shards:
             finished.append(planned.where(F.size("next") == 0).select("id", "matches"))
             going_on = planned.where(F.size("next") > 0)
             if going_on.isEmpty():
-                discard(*[] if excluded is None else [pairs, excluded])
                 return union_batches(finished)
             visits = going_on.withColumn("shard", F.explode("next")).drop("matches", "visited", "next")
             found = (

@@ -7,6 +7,8 @@ from tastemill.operators.recommend import round_scores
 from tastemill.plans import recommending
 from tastemill.schemas import FACTORS
 from tastemill.search.index import VectorIndex
+from tastemill.sources import filesystem
+from tastemill.sources.scratch import run_folder
 from tests import brute_force
 from tests.odd_tables import write_table
 from tests.support import TINY_LIMITS, plan_of, rows, session_with
@@ -36,9 +38,12 @@ def test_matches_equal_scoring_every_pair(session):
     excluded += [(int(rng.integers(70)), int(rng.choice(list(targets)))) for _ in range(2_000)] + [(3, 12345)] * 50
 
     barred = literal_rows(session, excluded, "query bigint, target bigint").distinct()
-    found = dict(rows(VectorIndex(table(session, targets)).best_matches(table(session, queries), 5, barred)))
+    index = VectorIndex(table(session, targets))
+    n_tables = len(filesystem.names_in(session, run_folder(session)))
+    found = dict(rows(index.best_matches(table(session, queries), 5, barred)))
     assert found == brute_force.best_matches(queries, targets, 5, excluded)
     assert found[1] == []
+    assert len(filesystem.names_in(session, run_folder(session))) <= n_tables + 1
 
 
 def test_without_targets_every_list_is_empty(session):
