@@ -242,6 +242,14 @@ def test_a_replay_journals_every_delivery_once(spark, odd, tmp_path):
     assert journal[-1].model_version == sum(entry.reason is not None for entry in journal) > 0
 
 
+def test_a_replay_notices_a_change_of_taste_in_the_delivery_that_brings_it(spark, sample):
+    reasons = dict(rows(streams.replay_model_refresh(spark, sample).select("batch_no", "reason")))
+    assert list(reasons) == list(range(1, 13))
+    # Tastes first change in April, and a second shop joins in July.
+    assert [month for month, reason in reasons.items() if reason == "drift"][0] == 4
+    assert reasons[7] is not None
+
+
 @pytest.mark.parametrize(
     ("evidence", "reason"),
     [
