@@ -1,7 +1,7 @@
 """Scanning texts for secrets, and for credentials that come in several parts. Only built-in functions are used.
 
 A user name, a host or a random-looking string means little alone. Each is a weak candidate, reported only when a
-complementary part lies close by in the same scope: a secret needs an identifier or an endpoint, and those need a
+complementary part lies anywhere in the same scope: a secret needs an identifier or an endpoint, and those need a
 secret. A scope is a paragraph, or a ``[section]`` of a configuration file.
 """
 
@@ -16,8 +16,6 @@ from tastemill.llm.spans import matches
 from tastemill.sources.scratch import materialize
 from tastemill.validation import require_positive
 
-MAX_GAP = 200
-
 _ASSIGNED = r"""["']?+\x20*+[:=]\x20*+["']?+"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _SCOPE_BREAK = r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}+\]|---)"
@@ -77,24 +75,35 @@ PART_KINDS = [
 BASE_KINDS = [kind.name for kind in PART_KINDS if kind.base]
 
 
-def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+def find_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     """One row per finding in the whole ``text`` of each ``doc_id``. The secrets themselves are not copied.
 
     A finding has a ``kind``, a ``role``, its ``start`` and ``end`` in code points, the number of its ``scope``, and
-    ``linked_roles``: the roles of the complementary parts at most ``max_gap`` characters away in that scope.
+    ``linked_roles``: the roles of the complementary parts in that scope, however far away unless ``max_gap`` names
+    the most characters that may lie between them.
     Assigned secrets, access key ids and long hexadecimal strings are ``base`` findings, reported even when alone.
 
     A null, empty or clean text gives no rows, nor does an empty table. Repeated rows give their findings once. Rows
     that share an id, or have none, never lend parts to one another. Other columns are ignored.
     """
-    require_positive("max_gap", max_gap)
+    if max_gap is not None:
+        require_positive("max_gap", max_gap)
     found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.inline(_scoped_parts(or_blank("text"))))
     parts = materialize(found.where(F.col("kind").isNotNull()))
-    linked = _link(parts, max_gap).where(F.col("base") | (F.size("linked_roles") > 0))
-    return linked.select("doc_id", "kind", "role", "start", "end", "scope", "base", "linked_roles")
+    linked = _link_in_scope(parts) if max_gap is None else _link_nearby(parts, max_gap)
+    reported = linked.where(F.col("base") | (F.size("linked_roles") > 0))
+    return reported.select("doc_id", "kind", "role", "start", "end", "scope", "base", "linked_roles")
+
+
+def _link_in_scope(parts: DataFrame) -> DataFrame:
+    """Join each part to the roles present in its scope, which are one row however long or crowded the scope is."""
+    place = ["row", "scope"]
+    present = parts.groupBy(place).agg(F.collect_set("role").alias("roles"))
+    roles = F.sort_array(F.filter("roles", _is_complementary))
+    return parts.distinct().join(present, place).withColumn("linked_roles", roles)
 
 
-def _link(parts: DataFrame, max_gap: int) -> DataFrame:
+def _link_nearby(parts: DataFrame, max_gap: int) -> DataFrame:
     """An interval join of parts with complementary parts, as an equi-join on cells of the text.
 
     The parts of one role that touch a cell are first merged into their hull, so a part meets at most three rows per
@@ -114,11 +123,15 @@ def _link(parts: DataFrame, max_gap: int) -> DataFrame:
         .agg(F.min("start").alias("hull_start"), F.max("end").alias("hull_end"))
     )
     near = (F.col("hull_start") <= F.col("end") + max_gap) & (F.col("hull_end") >= F.col("start") - max_gap)
-    complementary = (F.col("role") == "secret") != (F.col("other_role") == "secret")
+    complementary = _is_complementary(F.col("other_role"))
     roles = F.sort_array(F.collect_set(F.when(near & complementary, F.col("other_role"))))
     return in_cells(max_gap).join(hulls, place, "left").groupBy(parts.columns).agg(roles.alias("linked_roles"))
 
 
+def _is_complementary(other_role: Column) -> Column:
+    return (F.col("role") == "secret") != (other_role == "secret")
+
+
 def _scoped_parts(text: Column) -> Column:
     """All candidate parts and, with a null kind, the breaks between scopes; each with the number of breaks so far."""
 

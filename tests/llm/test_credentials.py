@@ -55,11 +55,21 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         "client_id=shop client_secret=madeup": ["user", "assign"],
         "user=kim\n\npwd=abc": [],
         "[one]\nuser=kim\n[two]\npwd=abc\nlogin=lee": ["password", "user"],
-        "user=kim" + " " * 201 + "token=madeup": ["assign"],
+        "user=kim" + " " * 201 + "token=madeup": ["user", "assign"],
     }
     assert kinds_found(spark, list(expected)) == list(expected.values())
 
 
+def test_parts_are_linked_across_a_whole_scope_and_no_further(spark):
+    settings = "retries=3\n" * 2_000
+    texts = [f"[db]\nuser=kim\n{settings}pwd=abc\n{settings}host=h.io", f"user=kim\n{settings}[other]\npwd=abc"]
+    assert rows(find_secrets(as_documents(spark, texts)).select("doc_id", "kind", "linked_roles")) == [
+        (0, "endpoint", ["secret"]),
+        (0, "password", ["endpoint", "identifier"]),
+        (0, "user", ["secret"]),
+    ]
+
+
 def test_the_interval_join_equals_comparing_every_two_parts(spark):
     rng, texts, expected = random.Random(1), [], []
     for doc_id in range(150):
