@@ -1,5 +1,6 @@
 """The streaming jobs with their input in several batches, and with stops at the most awkward moments."""
 
+import os
 import random
 import re
 from datetime import date, datetime, timedelta
@@ -209,6 +210,22 @@ def test_the_refresh_query_follows_the_arriving_files(spark, arriving, options):
     assert rows(journal.select("batch_no")) == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("is_kept", [False, True])
+def test_the_refresh_query_finds_drift_between_files_that_are_already_waiting(spark, tmp_path, is_kept):
+    for name, n, value in (("user_factors", 20, 2.0), ("item_factors", 11, 2.45)):
+        write_table([(key, [value]) for key in range(n)], name, tmp_path / f"{name}.parquet")
+    (inbox := tmp_path / "interactions.parquet").mkdir()
+    for number, stars in enumerate((5.0, 1.0), start=1):
+        batch = [(user, product, stars, MOMENT) for user in range(20) for product in range(10)]
+        write_table(batch, "interactions", inbox / f"{number}.parquet")
+        # Files arrive in the order of their modification times.
+        os.utime(inbox / f"{number}.parquet", (MOMENT.timestamp() + number,) * 2)
+
+    options = StreamOptions(str(tmp_path / "state")) if is_kept else None
+    journal = streams.stream_model_refresh(spark, str(tmp_path), options)
+    assert rows(journal.select("batch_no", "reason", "model_version")) == [(1, None, 0), (2, "drift", 1)]
+
+
 def test_a_batch_of_few_users_reads_a_small_share_of_a_large_table(spark, options, tmp_path, monkeypatch):
     table, n_users, reads = serving_table(spark, str(tmp_path / "serving")), 2_000_000, []
     entries = "array(named_struct('product_id', 7L, 'score', 1D)) AS recommendations"
