@@ -40,9 +40,11 @@ def train_and_export(spark: SparkSession, data_dir: str, keep_at: str | None = N
 def reviews_to_serving(spark: SparkSession, data_dir: str, keep_at: str | None = None) -> DataFrame:
     """Run every stage from the review archive to the serving table, and return its documents with their raw ids.
 
-    Called again with the same ``keep_at``, it goes on from the first unfinished stage.
+    Called again with the same ``keep_at``, it goes on from the first unfinished stage. The export only feeds the
+    load, so it is JSON Lines, which need not be joined into one file.
     """
-    run = FullRun(spark, table_path(data_dir, "reviews"), keep_at or scratch_path(spark, "run"))
+    folder = keep_at or scratch_path(spark, "run")
+    run = FullRun(spark, table_path(data_dir, "reviews"), folder, training=TrainingSettings(layout="lines"))
     run.run()
     list_size = F.size("recommendations").alias("list_size")
     return run.served_with_raw_ids().select("user_id", "reviewer_id", list_size, "recommendations")

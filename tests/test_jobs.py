@@ -149,6 +149,14 @@ def test_the_full_run_serves_lists_that_map_back_to_raw_ids(spark, sample):
     assert named <= set(database(sample).execute(cleaning_sql.BUILD_ID_DICTIONARIES).fetchall())
 
 
+def test_the_full_run_serves_its_export_without_joining_it_into_one_file(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("tastemill.sources.filesystem.concatenate", lambda *_: pytest.fail("The export was joined"))
+    served = training.reviews_to_serving(spark, odd, str(tmp_path))
+    exported = spark.read.json(str(tmp_path / "recommendations.jsonl"))
+    columns = ["user_id", "recommendations.product_id", "recommendations.score"]
+    assert rows(served.select(columns)) == rows(exported.select(columns)) != []
+
+
 def test_a_stopped_run_goes_on_from_the_first_unfinished_stage(spark, tastemill, odd, tmp_path, monkeypatch, caplog):
     def stop(run):
         raise OSError("stopped by the test")
