@@ -2,6 +2,10 @@
 
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -37,6 +41,24 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """What the jobs inside the block have moved, filled in when it ends."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in map(engine.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        moved.update(shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+        moved.update(written_rows=stage.outputRecords(), written_bytes=stage.outputBytes())
+        moved.update(collected_bytes=stage.resultSize())
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table."""
     connection = duckdb.connect()
