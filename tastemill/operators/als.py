@@ -47,15 +47,20 @@ def fit_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
         if blocks.n_pairs == 0:
             raise ValueError("There is no valid rating to train on")
         vectors = blocks.ids("user_id").withColumn("features", _starting_vector(settings))
+        fixed = blocks.send(vectors)
+        if settings.implicit:
+            vectors = blocks.ids("user_id").select("id").distinct().withColumn("features", _starting_vector(settings))
         for number, id_column in enumerate(steps, 1):
             if settings.implicit:
                 objective = replace(objective, shared=_gram_matrix(vectors, settings.rank))
-            vectors = blocks.solve(id_column, vectors, objective)
             is_read_twice = settings.implicit or number >= len(steps) - 1
             if is_read_twice or number % _STEPS_PER_TABLE == 0:
-                vectors = materialize(vectors)
+                vectors = materialize(blocks.solve(id_column, fixed, objective))
+                fixed = blocks.send(vectors)
                 discard(*stored[:-1])
                 stored = [*stored[-1:], vectors]
+            else:
+                fixed = blocks.solve_and_send(id_column, fixed, objective)
     products, users = (table.select("id", "features") for table in stored)
     return FactorModel(users, products, settings.rank)
 

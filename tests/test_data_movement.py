@@ -2,10 +2,12 @@
 
 import pytest
 
+from tastemill.operators.als import AlsSettings, fit_model
+from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.model import FactorModel
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.refresh import ModelRefresh, RefreshPolicy
-from tests.support import traffic
+from tests.support import session_with, traffic
 
 
 def random_vectors(spark, count):
@@ -29,3 +31,18 @@ def test_judging_a_batch_moves_no_more_for_a_larger_model(spark, tmp_path):
         costs.append(moved["shuffled_bytes"] + moved["collected_bytes"])
         assert job.journal.read().where("batch_no = 2").first().n_scored == 800
     assert costs[1] == pytest.approx(costs[0], rel=0.5)
+
+
+def test_a_fit_shuffles_no_row_per_rating_or_vector(spark):
+    ratings = spread_ratings(spark, 20_000)
+    with traffic(spark) as moved:
+        model = fit_model(ratings, AlsSettings(iterations=2))
+    assert model.users.count() == 20_000
+    assert 0 < moved["shuffled_rows"] < 1_000
+
+
+def test_shuffle_partitions_beyond_the_cores_add_no_blocks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(10 * cores)})
+    blocks = RatingBlocks(session.range(100_000 * cores).selectExpr("id AS user_id", "id AS product_id", "1 AS rating"))
+    assert blocks._sides["user_id"].select("block").distinct().count() == cores

@@ -7,6 +7,7 @@ from tastemill.kernels import vector_tree
 from tastemill.kernels.components import component_roots
 from tastemill.kernels.nnls import solve_non_negative
 from tastemill.kernels.normal_equations import sum_by_id, sum_ratings
+from tastemill.kernels.packed import pack, unpack
 from tests import brute_force
 
 NOTHING_EXCLUDED = np.zeros(0, int), np.zeros(0, int)
@@ -111,3 +112,23 @@ def test_summed_ratings_equal_the_sums_taken_one_rating_at_a_time(alpha):
     found_ids, sums = sum_ratings(ids, ratings, fixed, alpha, signs)
     assert found_ids.tolist() == list(range(len(lengths)))
     np.testing.assert_allclose(sums, expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("ridge", [1e-8, 0.01, 1.0])
+@pytest.mark.parametrize("n_ratings", [1, 4, 30])
+def test_thousands_of_problems_at_once_meet_the_optimality_conditions(n_ratings, ridge):
+    rng = np.random.default_rng(0)
+    fixed, ratings = rng.integers(0, 4, (3_000, n_ratings, 10)) / 2, rng.integers(-2, 6, (3_000, n_ratings))
+    grams = np.einsum("nki,nkj->nij", fixed, fixed) / n_ratings + ridge * np.eye(10)
+    targets = np.einsum("nki,nk->ni", fixed, ratings) / n_ratings
+    x = solve_non_negative(grams, targets)
+    assert x.min() >= 0
+    assert np.abs(np.minimum(x, np.einsum("nij,nj->ni", grams, x) - targets)).max() < 1e-6
+
+
+@pytest.mark.parametrize("dtype", [np.int32, np.int64, np.float32, np.float64])
+@pytest.mark.parametrize("n_bytes", [0, 8, 8_000])
+def test_packing_keeps_every_bit(dtype, n_bytes):
+    values = np.frombuffer(np.random.default_rng(0).bytes(n_bytes), dtype)
+    restored = unpack(pack(values))
+    assert (restored.dtype, restored.tobytes()) == (values.dtype, values.tobytes())
