@@ -1,6 +1,7 @@
 """Fitting a non-negative factor model by alternating least squares."""
 
 import math
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -35,15 +36,26 @@ class AlsSettings:
             raise ValueError(f"reg_param and alpha must not be negative, not {self.reg_param} and {self.alpha}")
 
 
-def fit_model(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+def training_blocks(ratings: DataFrame, settings: AlsSettings, n_concurrent: int = 1) -> RatingBlocks:
+    """The ratings laid out for training. Fits that agree on ``implicit`` can share them."""
+    return RatingBlocks(ratings.where("rating > 0") if settings.implicit else ratings, n_concurrent)
+
+
+def fit_model(
+    ratings: DataFrame | RatingBlocks, settings: AlsSettings = AlsSettings(), n_concurrent: int = 1
+) -> FactorModel:
     """Fit a model to a ratings matrix, which has one finite rating per pair and should be cheap to read.
 
     Starting vectors are hashes of the seed and the ids, and users are solved last. So, up to rounding, the model
     depends only on the ratings and the settings: not on their size, their partitioning or the cluster.
+
+    ``ratings`` may also be ``training_blocks`` that the caller keeps cached. ``n_concurrent`` is the number of fits
+    that run side by side.
     """
     objective = Objective(settings.rank, settings.reg_param, settings.alpha if settings.implicit else None)
     steps, stored = ["product_id", "user_id"] * settings.iterations, []
-    with RatingBlocks(ratings.where("rating > 0") if settings.implicit else ratings) as blocks:
+    is_shared = isinstance(ratings, RatingBlocks)
+    with nullcontext(ratings) if is_shared else training_blocks(ratings, settings, n_concurrent) as blocks:
         if blocks.n_pairs == 0:
             raise ValueError("There is no valid rating to train on")
         vectors = blocks.ids("user_id").withColumn("features", _starting_vector(settings))

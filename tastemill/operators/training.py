@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.concurrency import concurrently
-from tastemill.operators.als import AlsSettings, fit_model
+from tastemill.operators.als import AlsSettings, fit_model, training_blocks
 from tastemill.operators.evaluation import evaluate, rmse
 from tastemill.operators.frames import literal_rows
 from tastemill.operators.model import FactorModel
@@ -60,12 +60,13 @@ def grid_search(
     is_test = F.col("is_test")
 
     def trial(tried: AlsSettings) -> tuple:
-        predictions = fit_model(split.train, tried).predict(split.ratings)
+        predictions = fit_model(blocks, tried).predict(split.ratings)
         errors = predictions.agg(F.count_if(is_test), rmse(~is_test), rmse(is_test)).first()
         return tried.rank, tried.reg_param, split.n_train + split.n_test, *errors
 
     grid = [replace(settings, rank=rank, reg_param=reg) for rank in sorted(ranks) for reg in sorted(reg_params)]
-    trials = concurrently(ratings.sparkSession, *(partial(trial, tried) for tried in grid), at_most=parallelism)
+    with training_blocks(split.train, settings, min(parallelism, len(grid))) as blocks:
+        trials = concurrently(ratings.sparkSession, *(partial(trial, tried) for tried in grid), at_most=parallelism)
     best = min(trials, key=lambda row: row[-1] or 0.0)
     return literal_rows(
         ratings.sparkSession,
@@ -86,7 +87,8 @@ def cross_validate(
         n_pairs, n_test, mean = folded.agg(
             F.count("*"), F.count_if(in_fold), F.avg(F.when(~in_fold, F.col("rating")))
         ).first()
-        predictions = fit_model(folded.where(~in_fold), settings).predict(folded.where(in_fold))
+        model = fit_model(folded.where(~in_fold), settings, min(parallelism, n_folds))
+        predictions = model.predict(folded.where(in_fold))
         baseline = F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2)))
         return fold_no, n_pairs, n_test, *predictions.agg(F.count("*"), rmse(), baseline).first()
 

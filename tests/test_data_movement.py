@@ -5,6 +5,7 @@ import pytest
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.model import FactorModel
+from tastemill.operators.training import grid_search
 from tastemill.sources.scratch import materialize
 from tastemill.streaming.refresh import ModelRefresh, RefreshPolicy
 from tests.support import session_with, traffic
@@ -20,6 +21,14 @@ def spread_ratings(spark, n_users, per_user=8):
     return materialize(spark.range(n_users * per_user, numPartitions=2).selectExpr(*columns))
 
 
+@pytest.fixture
+def layouts(monkeypatch):
+    """The number of blocks in each layout of ratings that is cached during the test."""
+    made, enter = [], RatingBlocks.__enter__
+    monkeypatch.setattr(RatingBlocks, "__enter__", lambda blocks: made.append(blocks._n_blocks) or enter(blocks))
+    return made
+
+
 def test_judging_a_batch_moves_no_more_for_a_larger_model(spark, tmp_path):
     feed, costs = spread_ratings(spark, 100).selectExpr("*", "product_id % 2 AS delivery_no"), []
     for n_users in (100, 100_000):
@@ -46,3 +55,9 @@ def test_shuffle_partitions_beyond_the_cores_add_no_blocks(spark):
     session = session_with(spark, {"spark.sql.shuffle.partitions": str(10 * cores)})
     blocks = RatingBlocks(session.range(100_000 * cores).selectExpr("id AS user_id", "id AS product_id", "1 AS rating"))
     assert blocks._sides["user_id"].select("block").distinct().count() == cores
+
+
+def test_a_grid_lays_out_its_ratings_once_for_each_trials_share_of_the_cores(spark, layouts):
+    ratings = spread_ratings(session_with(spark, {"spark.sql.shuffle.partitions": "3"}), 15_000)
+    assert grid_search(ratings, (2, 3), (0.1, 1.0), AlsSettings(iterations=1)).count() == 4
+    assert layouts == [1]
