@@ -1,14 +1,16 @@
 """How much data training, scoring and searching move, which decides how far they scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.model import FactorModel
 from tastemill.operators.training import grid_search
 from tastemill.sources.scratch import materialize
+from tastemill.sources.stored_table import KeyedTable
 from tastemill.streaming.refresh import ModelRefresh, RefreshPolicy
-from tests.support import session_with, traffic
+from tests.support import rows, session_with, traffic
 
 
 def random_vectors(spark, count):
@@ -61,3 +63,17 @@ def test_a_grid_lays_out_its_ratings_once_for_each_trials_share_of_the_cores(spa
     ratings = spread_ratings(session_with(spark, {"spark.sql.shuffle.partitions": "3"}), 15_000)
     assert grid_search(ratings, (2, 3), (0.1, 1.0), AlsSettings(iterations=1)).count() == 4
     assert layouts == [1]
+
+
+def test_digests_of_the_newest_rows_are_read_without_shuffling_their_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, scores array<bigint>", ["id"])
+    digest = F.xxhash64("scores").alias("digest")
+    assert rows(table.read_derived(digest)) == []
+    for version in range(4):
+        scores = f"transform(sequence(1, 50), place -> xxhash64(id, place, {version})) AS scores"
+        table.upsert(spark.range(100 * version, 2_000, numPartitions=1).selectExpr("id", scores), f"v{version}")
+    with traffic(spark) as whole:
+        expected = rows(table.read(before="v3").select("id", digest))
+    with traffic(spark) as moved:
+        assert rows(table.read_derived(digest, before="v3")) == expected
+    assert moved["shuffled_bytes"] < whole["shuffled_bytes"] / 5
