@@ -32,10 +32,11 @@ def train_with_holdout(
 ) -> TrainedModel:
     """Measure the holdout error of one model and deliver another, fitted on all ``ratings``, a stored table."""
     split = random_split(ratings, test_ratio, settings.seed)
+    n_concurrent = min(parallelism, 2)
     holdout, model = concurrently(
         ratings.sparkSession,
-        lambda: evaluate(fit_model(split.train, settings), split.test),
-        lambda: fit_model(split.ratings, settings),
+        lambda: evaluate(fit_model(split.train, settings, n_concurrent), split.test),
+        lambda: fit_model(split.ratings, settings, n_concurrent),
         at_most=parallelism,
     )
     return TrainedModel(model, split.n_train, split.n_test, holdout.n_scored, holdout.rmse)

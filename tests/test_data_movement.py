@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.model import FactorModel
-from tastemill.operators.training import grid_search
+from tastemill.operators.training import grid_search, train_with_holdout
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import KeyedTable
 from tastemill.streaming.refresh import ModelRefresh, RefreshPolicy
@@ -77,3 +77,9 @@ def test_digests_of_the_newest_rows_are_read_without_shuffling_their_versions(sp
     with traffic(spark) as moved:
         assert rows(table.read_derived(digest, before="v3")) == expected
     assert moved["shuffled_bytes"] < whole["shuffled_bytes"] / 5
+
+
+def test_the_holdout_fit_and_the_final_fit_divide_the_cores(spark, layouts):
+    ratings = spread_ratings(session_with(spark, {"spark.sql.shuffle.partitions": "2"}), 15_000)
+    assert train_with_holdout(ratings, AlsSettings(rank=2, iterations=1)).model.users.count() == 15_000
+    assert layouts == [1, 1]
