@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import draw
-from tastemill.operators.block_solver import Objective, RatingBlocks
+from tastemill.operators.block_solver import SENT_COLUMNS, Objective, RatingBlocks
 from tastemill.operators.model import DEFAULT_RANK, FactorModel
 from tastemill.sources.scratch import discard, materialize
 from tastemill.validation import require_positive
@@ -67,7 +67,7 @@ def fit_model(
                 objective = replace(objective, shared=_gram_matrix(vectors, settings.rank))
             is_read_twice = settings.implicit or number >= len(steps) - 1
             if is_read_twice or number % _STEPS_PER_TABLE == 0:
-                vectors = materialize(blocks.solve(id_column, fixed, objective))
+                vectors = materialize(blocks.solve(id_column, fixed, objective).select(SENT_COLUMNS))
                 fixed = blocks.send(vectors)
                 discard(*stored[:-1])
                 stored = [*stored[-1:], vectors]

@@ -83,3 +83,8 @@ def test_the_holdout_fit_and_the_final_fit_divide_the_cores(spark, layouts):
     ratings = spread_ratings(session_with(spark, {"spark.sql.shuffle.partitions": "2"}), 15_000)
     assert train_with_holdout(ratings, AlsSettings(rank=2, iterations=1)).model.users.count() == 15_000
     assert layouts == [1, 1]
+
+
+def test_a_fit_stores_no_errors_beside_its_vectors(spark):
+    model = fit_model(spread_ratings(spark, 100), AlsSettings(iterations=1))
+    assert spark.read.parquet(*model.users.inputFiles()).columns == ["id", "features", "wanted_by"]
