@@ -15,6 +15,8 @@ from tastemill.validation import require_positive
 
 _MATCHES = "array<struct<id:bigint,score:double>>"
 MATCHED = f"id bigint, matches {_MATCHES}"
+# The search needs about a kilobyte of working memory for each query, many times the query itself.
+_QUERIES_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,10 @@ class Matcher:
         return queries.withColumns({"floor_score": score, "floor_id": key})
 
     def match(self, tree: Tree, queries: pa.Table) -> pa.Table:
+        firsts = range(0, max(len(queries), 1), _QUERIES_AT_ONCE)
+        return pa.concat_tables(self._match_slice(tree, queries.slice(first, _QUERIES_AT_ONCE)) for first in firsts)
+
+    def _match_slice(self, tree: Tree, queries: pa.Table) -> pa.Table:
         floor = floor_of(queries)
         best = Best(*(part.repeat(self.k, axis=1) for part in floor))
         if len(queries):

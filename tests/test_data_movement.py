@@ -1,12 +1,19 @@
 """How much data training, scoring and searching move, which decides how far they scale."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.kernels import vector_tree
+from tastemill.kernels.batches import from_matrix
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.model import FactorModel
 from tastemill.operators.training import grid_search, train_with_holdout
+from tastemill.search.matcher import Matcher
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored_table import KeyedTable
 from tastemill.streaming.refresh import ModelRefresh, RefreshPolicy
@@ -88,3 +95,24 @@ def test_the_holdout_fit_and_the_final_fit_divide_the_cores(spark, layouts):
 def test_a_fit_stores_no_errors_beside_its_vectors(spark):
     model = fit_model(spread_ratings(spark, 100), AlsSettings(iterations=1))
     assert spark.read.parquet(*model.users.inputFiles()).columns == ["id", "features", "wanted_by"]
+
+
+def search_memory(n_queries):
+    """The most bytes that a search holds beyond its result."""
+    rng = np.random.default_rng(0)
+    tree = vector_tree.build(np.arange(20), rng.random((20, 10), np.float32))
+    alike = {"stretch": 1.0, "floor_score": -np.inf, "floor_id": vector_tree.NO_ID, "excluded": [3]}
+    columns = {"id": np.arange(n_queries), "features": from_matrix(rng.random((n_queries, 10), np.float32))}
+    queries = pa.table(columns | {name: pa.repeat(value, n_queries) for name, value in alike.items()})
+    tracemalloc.start()
+    try:
+        found = Matcher(1).match(tree, queries)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["id"] == queries["id"]
+    return peak - kept
+
+
+def test_the_working_memory_of_a_search_does_not_grow_with_its_queries():
+    assert search_memory(240_000) < 1.5 * search_memory(60_000)
