@@ -11,6 +11,7 @@ from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import from_matrix
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.block_solver import RatingBlocks
+from tastemill.operators.least_squares import warm_start
 from tastemill.operators.model import FactorModel
 from tastemill.operators.training import grid_search, train_with_holdout
 from tastemill.search.matcher import Matcher
@@ -116,3 +117,12 @@ def search_memory(n_queries):
 
 def test_the_working_memory_of_a_search_does_not_grow_with_its_queries():
     assert search_memory(240_000) < 1.5 * search_memory(60_000)
+
+
+def test_a_warm_start_stores_its_users_only_after_the_first_and_the_last_iteration(spark):
+    model = FactorModel.of(random_vectors(spark, 5_000), random_vectors(spark, 499))
+    ratings = spread_ratings(spark, 5_000)
+    with traffic(spark) as moved:
+        _, errors = warm_start(model, ratings, iterations=4)
+    assert [error.n_scored for error in errors] == [40_000] * 5
+    assert moved["written_rows"] == 2 * 5_000 + 4 * 499
