@@ -29,9 +29,10 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -
         bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)
         return explained.groupBy(column).agg(F.count("*").alias("n_pairs"), bias.alias("bias"))
 
+    # Every broadcast is collected first, so the limit applies to those of all iterations together.
     with (
-        repeated_join(ratings, "user_id", n_users * _BIAS_ROW_BYTES) as with_user_bias,
-        repeated_join(ratings, "product_id", n_products * _BIAS_ROW_BYTES) as with_product_bias,
+        repeated_join(ratings, "user_id", iterations * n_users * _BIAS_ROW_BYTES) as with_user_bias,
+        repeated_join(ratings, "product_id", iterations * n_products * _BIAS_ROW_BYTES) as with_product_bias,
     ):
         explained, previous = ratings.withColumn("bias", F.lit(0.0)), []
         for _ in range(iterations):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import from_matrix
+from tastemill.limits import BROADCAST_BYTES
 from tastemill.operators.als import AlsSettings, fit_model
+from tastemill.operators.baseline import fit_biases
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.least_squares import warm_start
 from tastemill.operators.model import FactorModel
@@ -126,3 +128,12 @@ def test_a_warm_start_stores_its_users_only_after_the_first_and_the_last_iterati
         _, errors = warm_start(model, ratings, iterations=4)
     assert [error.n_scored for error in errors] == [40_000] * 5
     assert moved["written_rows"] == 2 * 5_000 + 4 * 499
+
+
+def test_the_biases_of_all_iterations_together_keep_to_the_broadcast_limit(spark):
+    limit = 3_000_000
+    session = session_with(spark, {BROADCAST_BYTES.key: str(limit), "spark.sql.shuffle.partitions": "2"})
+    ratings = spread_ratings(session, 100_000, per_user=2)
+    with traffic(spark) as moved:
+        assert fit_biases(ratings).count() == 100_000 + 499
+    assert moved["collected_bytes"] < limit
