@@ -15,7 +15,7 @@ from tastemill.validation import require_positive
 
 _MATCHES = "array<struct<id:bigint,score:double>>"
 MATCHED = f"id bigint, matches {_MATCHES}"
-# The search needs about a kilobyte of working memory for each query, many times the query itself.
+# The working memory of a search is many times the size of its queries.
 _QUERIES_AT_ONCE = 50_000
 
 
