@@ -19,12 +19,10 @@ _COSINE_DECIMALS = 12
 def nearest_neighbours(vectors: DataFrame, top_n: int = 5, recall: float = 1.0) -> DataFrame:
     """Rows of ``id``, ``rank``, ``similar_id`` and ``cosine``: each vector's nearest others, ties by least id."""
     require_positive("top_n", top_n)
-    rank = rank_of(vectors)
-    direction = F.array(*(F.col("features")[i] / F.col("length") for i in range(rank)))
-    units = _with_length(vectors, rank).select("id", direction.alias("features"))
+    comparable = _with_length(vectors, rank_of(vectors))
     others = F.filter("matches", lambda match: match.id != F.col("id"))
     nearest = F.slice(others, 1, top_n).cast("array<struct<similar_id:bigint,cosine:double>>")
-    matches = VectorIndex(units).best_matches(units, top_n + 1, recall=recall)
+    matches = VectorIndex(comparable, by_cosine=True).best_matches(comparable, top_n + 1, recall=recall)
     return ranked_rows(matches.select("id", nearest.alias("nearest")), "nearest")
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 
 from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import Batches, regrouped, to_matrix
-from tastemill.search.matcher import MATCHED, Matcher, with_excluded
+from tastemill.search.matcher import MATCHED, Matcher, Scaling, with_excluded
 
 _QUERY_BATCH_BYTES = 16 << 20
 
 
 class BroadcastTree:
-    def __init__(self, targets: DataFrame):
+    def __init__(self, targets: DataFrame, scaled: Scaling):
         catalog = targets.toArrow().sort_by("id")
-        tree = vector_tree.build(np.asarray(catalog["id"]), to_matrix(catalog["features"]))
+        tree = vector_tree.build(np.asarray(catalog["id"]), scaled(to_matrix(catalog["features"])))
         self._arrays = targets.sparkSession.sparkContext.broadcast(tuple(tree))
         self._ids = F.broadcast(targets.select(F.col("id").alias("in_tree")))
 
@@ -31,5 +31,5 @@ class BroadcastTree:
             for table in regrouped(batches, _QUERY_BATCH_BYTES):
                 yield from matcher.match(vector_tree.Tree(*arrays.value), table).to_batches()
 
-        work = with_excluded(queries, excluded, ["id"], "inner" if only_excluding else "left")
+        work = with_excluded(queries.repartition("id"), excluded, ["id"], "inner" if only_excluding else "left")
         return matcher.with_floor(work).drop("matches").mapInArrow(match, MATCHED)

@@ -3,12 +3,13 @@
 from collections import Counter
 from itertools import takewhile
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.limits import BROADCAST_BYTES
 from tastemill.search.broadcast import BroadcastTree
-from tastemill.search.matcher import Matcher, named_in, unmatched
+from tastemill.search.matcher import Matcher, named_in, to_unit_length, unmatched
 from tastemill.search.sharded import Shards
 from tastemill.sources.scratch import materialize, scratch_scope
 
@@ -19,19 +20,24 @@ _STRETCHES = [2 ** (step / 4) for step in range(17)]
 
 
 class VectorIndex:
-    """A table of a unique ``id`` and its ``features``, prepared once for any number of searches."""
+    """A table of a unique ``id`` and its ``features``, prepared once for any number of searches.
 
-    def __init__(self, targets: DataFrame):
+    With ``by_cosine``, scores are cosines in double precision, and no target or query may be all zero. Vectors are
+    scaled only inside the tasks, because they are smaller to store and shuffle as they are.
+    """
+
+    def __init__(self, targets: DataFrame, by_cosine: bool = False):
         targets = _vectors(targets)
-        self._score_type = targets.schema["features"].dataType.elementType.simpleString()
+        self._scaled = to_unit_length if by_cosine else np.asarray
+        self._score_type = "double" if by_cosine else targets.schema["features"].dataType.elementType.simpleString()
         n_targets, rank = targets.agg(F.count("*"), F.max(F.size("features"))).first()
         limit = BROADCAST_BYTES.get(targets.sparkSession)
         if n_targets == 0:
             self._strategy = None
         elif n_targets * (_BOOKKEEPING_BYTES + rank * _VALUE_BYTES[self._score_type]) <= limit:
-            self._strategy = BroadcastTree(targets)
+            self._strategy = BroadcastTree(targets, self._scaled)
         else:
-            self._strategy = Shards(targets, n_targets, rank)
+            self._strategy = Shards(targets, n_targets, rank, self._scaled)
 
     def best_matches(
         self,
@@ -50,14 +56,14 @@ class VectorIndex:
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-        matcher, queries = Matcher(k), _vectors(queries)
+        matcher, queries = Matcher(k, self._scaled), _vectors(queries)
         if excluded is not None:
             excluded = excluded.toDF("id", "target").selectExpr("bigint(id)", "bigint(target)")
         if self._strategy is None:
             found = unmatched(named_in(queries, excluded) if only_excluding else queries)
         else:
             stretch = self._calibrate(queries, excluded, matcher, recall) if recall < 1 else 1.0
-            asked = unmatched(queries.repartition("id")).withColumn("stretch", F.lit(stretch))
+            asked = unmatched(queries).withColumn("stretch", F.lit(stretch))
             found = self._strategy.search(asked, excluded, matcher, only_excluding)
         return found.select("id", F.col("matches").cast(f"array<struct<id:bigint,score:{self._score_type}>>"))
 

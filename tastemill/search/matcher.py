@@ -1,6 +1,7 @@
 """The work inside a task, which both strategies share: one table of queries against one tree."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ MATCHED = f"id bigint, matches {_MATCHES}"
 # The working memory of a search is many times the size of its queries.
 _QUERIES_AT_ONCE = 50_000
 
+# Turns vectors as they are stored and shuffled into the ones that are scored.
+Scaling = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -27,6 +31,7 @@ class Matcher:
     """
 
     k: int
+    scaled: Scaling = np.asarray
 
     def __post_init__(self) -> None:
         require_positive("top_n", self.k)
@@ -45,13 +50,18 @@ class Matcher:
         floor = floor_of(queries)
         best = Best(*(part.repeat(self.k, axis=1) for part in floor))
         if len(queries):
-            vectors, stretch = to_matrix(queries["features"]), np.asarray(queries["stretch"])
+            vectors, stretch = self.scaled(to_matrix(queries["features"])), np.asarray(queries["stretch"])
             vector_tree.search(tree, vectors, best, to_pairs(queries["excluded"]), stretch)
         is_new = (best.scores != floor.scores) | (best.ids != floor.ids)
         matches = pa.StructArray.from_arrays([best.ids[is_new], best.scores[is_new]], ["id", "score"])
         return pa.table({"id": queries["id"], "matches": to_lists(matches, is_new.sum(1))})
 
 
+def to_unit_length(vectors: np.ndarray) -> np.ndarray:
+    exact = vectors.astype(np.float64)
+    return exact / np.linalg.norm(exact, axis=1, keepdims=True)
+
+
 def unmatched(queries: DataFrame) -> DataFrame:
     return queries.withColumn("matches", F.array().cast(_MATCHES))
 

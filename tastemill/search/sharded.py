@@ -2,6 +2,7 @@
 
 Queries are shuffled to shards in waves. The first takes each query to its most promising shard. Later, wider waves
 take it only to unvisited shards whose score bound still beats what it has found, and it is done when there are none.
+A query's vector travels only to the shards that it visits, and a shard's vectors travel in compressed parcels.
 """
 
 import math
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.columns import draw
 from tastemill.kernels import vector_tree
-from tastemill.kernels.batches import Batches, sliced, to_lists, to_matrix, to_pairs
+from tastemill.kernels.batches import Batches, regrouped, sliced, to_lists, to_matrix, to_pairs
+from tastemill.kernels.packed import pack, unpack_column
 from tastemill.kernels.vector_tree import Boxes, Tree
 from tastemill.limits import SHARD_VECTORS
 from tastemill.operators.frames import union_batches
 from tastemill.operators.joins import salted_join
 from tastemill.operators.ordering import number_rows
-from tastemill.search.matcher import MATCHED, Matcher, floor_of, named_in, with_excluded
-from tastemill.sources.scratch import discard, materialize, materialize_only
+from tastemill.search.matcher import MATCHED, Matcher, Scaling, floor_of, named_in, with_excluded
+from tastemill.sources.scratch import materialize, materialize_only
 
 # Shards grow rather than multiply beyond this number, which bounds the sample and every table with a row per shard.
 _MAX_SHARDS = 4_096
@@ -29,20 +31,17 @@ _SAMPLED_PER_SHARD = 128
 _WAVE_GROWTH = 8
 _BOUND_VALUES_AT_ONCE = 2_000_000
 _EXCLUDED_IDS_PER_VISITOR = 16
+_PARCEL_SOURCE_BYTES = 8 << 20
 
 
 class Shards:
-    def __init__(self, targets: DataFrame, n_targets: int, rank: int):
+    def __init__(self, targets: DataFrame, n_targets: int, rank: int, scaled: Scaling):
         self._capacity = max(SHARD_VECTORS.get(targets.sparkSession), math.ceil(n_targets / _MAX_SHARDS))
-        cells = _sample_cells(targets, n_targets, self._capacity)
-        # A crowded cell is cut in sorted order, which leaves copies of one vector in shards of their own.
-        located = materialize(_locate(targets, cells))
-        numbered = number_rows(located, ["features", "id"], "place", within=["cell"])
-        discard(located)
-        shard = F.expr(f"shiftleft(cell, 32) + place div {self._capacity}")
-        self._members = numbered.select(shard.alias("shard"), "id", "features")
+        cells = _sample_cells(targets, n_targets, self._capacity, scaled)
+        self._members = _cut_into_shards(materialize(_locate(targets, cells, scaled)), self._capacity)
+        self._parcels = materialize(self._members.mapInArrow(_pack_members, "shard bigint, ids binary, values binary"))
         self._axes, self._dtype = cells.axes, cells.vectors.dtype
-        self._names, self._boxes = _measure_boxes(self._members, cells.axes, rank)
+        self._names, self._boxes = _measure_boxes(self._members, cells.axes, rank, scaled)
 
     def search(
         self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
@@ -63,30 +62,39 @@ class Shards:
         searching = queries.withColumn("visited", F.array().cast("array<bigint>"))
         finished, width = [], 1
         while True:
-            planned = materialize(self._plan_visits(matcher.with_floor(searching), width))
+            planned = materialize(self._plan_visits(searching, matcher, width))
             finished.append(planned.where(F.size("next") == 0).select("id", "matches"))
             going_on = planned.where(F.size("next") > 0)
             if going_on.isEmpty():
                 return union_batches(finished)
-            visits = going_on.withColumn("shard", F.explode("next")).drop("matches", "visited", "next")
-            found = (
-                self._visit(with_excluded(visits, excluded, ["id", "shard"]), matcher)
-                .groupBy("id")
-                .agg(F.flatten(F.collect_list("matches")).alias("found"))
-            )
-            best = _best_first(F.concat("matches", "found"), matcher.k).alias("matches")
-            visited = F.concat("visited", "next").alias("visited")
-            searching = going_on.join(found.hint("merge"), "id").select("id", "features", "stretch", best, visited)
+            visits = matcher.with_floor(going_on).withColumn("shard", F.explode("next"))
+            visits = with_excluded(visits.drop("matches", "visited", "next", "wants_more"), excluded, ["id", "shard"])
+            if width == 1:
+                # A query's first visit yields all that is known of it, so there is nothing to join it with.
+                found = self._visit(visits, matcher, carried=("features", "stretch", "shard"))
+                searching = found.withColumn("visited", F.array("shard")).drop("shard")
+            else:
+                known = going_on.select("id", "matches", "wants_more")
+                merged, waiting = _merged(known, self._visit(visits, matcher), matcher.k), going_on.where("wants_more")
+                if waiting.isEmpty():
+                    return union_batches([*finished, merged.drop("wants_more")])
+                merged = materialize(merged)
+                finished.append(merged.where("NOT wants_more").drop("wants_more"))
+                waiting = waiting.select("id", "features", "stretch", F.concat("visited", "next").alias("visited"))
+                searching = waiting.join(merged.where("wants_more").drop("wants_more").hint("merge"), "id")
             width *= _WAVE_GROWTH
 
-    def _plan_visits(self, queries: DataFrame, width: int) -> DataFrame:
-        """Add ``next``: each query's ``width`` most promising unvisited shards that could still improve its matches."""
+    def _plan_visits(self, queries: DataFrame, matcher: Matcher, width: int) -> DataFrame:
+        """Add ``next``: each query's ``width`` most promising unvisited shards that could still improve its matches.
+
+        A query ``wants_more`` if there are further such shards. Otherwise there never will be, as its floor only rises.
+        """
         names, boxes, axes, dtype = self._names, self._boxes, self._axes, self._dtype
         name_order = np.argsort(names)
 
         def plan(batches: Batches) -> Batches:
             for part in sliced(batches, _BOUND_VALUES_AT_ONCE // boxes.low.size):
-                directions, lengths = vector_tree.polar(to_matrix(part["features"]), axes)
+                directions, lengths = vector_tree.polar(matcher.scaled(to_matrix(part["features"])), axes)
                 stretch = np.asarray(part["stretch"])
                 bounds = vector_tree.ceiling(boxes, np.arange(len(names)), directions[:, None], stretch[:, None])
                 hopes = vector_tree.rounded(lengths[:, None] * bounds, dtype)
@@ -95,12 +103,18 @@ class Shards:
                 wanted[rows, name_order[np.searchsorted(names, visited, sorter=name_order)]] = False
                 order = np.argsort(np.where(wanted, -hopes, np.inf), axis=1, kind="stable")[:, :width]
                 chosen = np.take_along_axis(wanted, order, axis=1)
-                yield part.append_column("next", to_lists(names[order][chosen], chosen.sum(1)))
+                planned = part.append_column("next", to_lists(names[order][chosen], chosen.sum(1)))
+                yield planned.append_column("wants_more", pa.array(wanted.sum(1) > width))
+
+        floored = matcher.with_floor(queries)
+        schema = _extended(floored, "next array<bigint>, wants_more boolean")
+        return floored.mapInArrow(plan, schema).select(*queries.columns, "next", "wants_more")
 
-        return queries.mapInArrow(plan, _extended(queries, "next array<bigint>"))
+    def _visit(self, visits: DataFrame, matcher: Matcher, carried: tuple[str, ...] = ()) -> DataFrame:
+        """Search each shard for its visitors, whose ``carried`` columns stay beside their matches.
 
-    def _visit(self, visits: DataFrame, matcher: Matcher) -> DataFrame:
-        """Search each shard for its visitors. A popular shard is copied to as many tasks as they fill."""
+        A popular shard is copied to as many tasks as its visitors fill.
+        """
         weight = 1 + F.coalesce(F.array_size("excluded"), F.lit(0)) / _EXCLUDED_IDS_PER_VISITOR
         load = visits.groupBy("shard").agg(F.ceil(F.sum(weight) / (self._capacity / 2)).alias("copies"))
         per_shard = load.toArrow()
@@ -112,42 +126,65 @@ class Shards:
             spread = rows.join(copies, "shard").withColumn("copy", copy).drop("copies")
             return spread.repartition(n_tasks, "shard", "copy").groupBy("shard", "copy")
 
-        def match(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("id")
-            return matcher.match(vector_tree.build(np.asarray(shard["id"]), to_matrix(shard["features"])), visitors)
+        def match(visitors: pa.Table, parcels: pa.Table) -> pa.Table:
+            ids = unpack_column(parcels["ids"])
+            by_id, vectors = np.argsort(ids), unpack_column(parcels["values"]).reshape(len(ids), -1)
+            found = matcher.match(vector_tree.build(ids[by_id], matcher.scaled(vectors[by_id])), visitors)
+            return pa.table([*visitors.select(carried).columns, *found.columns], [*carried, *found.column_names])
 
         visitors = grouped(visits, F.pmod(F.xxhash64("id"), "copies"))
-        hosts = grouped(self._members, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        return visitors.cogroup(hosts).applyInArrow(match, MATCHED)
+        hosts = grouped(self._parcels, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        return visitors.cogroup(hosts).applyInArrow(match, _extended(visits.select(*carried), MATCHED))
 
 
-def _sample_cells(targets: DataFrame, n_targets: int, capacity: int) -> Tree:
+def _sample_cells(targets: DataFrame, n_targets: int, capacity: int, scaled: Scaling) -> Tree:
     """A tree over a sample, whose leaves are cells that each hold at most about ``capacity`` of all targets."""
     wanted = _SAMPLED_PER_SHARD * math.ceil(n_targets / capacity)
     sample = targets.where(draw(0, "id") < wanted / n_targets).limit(2 * wanted).toArrow().sort_by("id")
     # Cells are aimed a little under the capacity, so that sampling error seldom spills one into a second shard.
     per_cell = math.ceil(0.8 * len(sample) * capacity / n_targets)
-    return vector_tree.build(np.asarray(sample["id"]), to_matrix(sample["features"]), per_cell)
+    return vector_tree.build(np.asarray(sample["id"]), scaled(to_matrix(sample["features"])), per_cell)
 
 
-def _locate(targets: DataFrame, cells: Tree) -> DataFrame:
+def _locate(targets: DataFrame, cells: Tree, scaled: Scaling) -> DataFrame:
     outline = cells._replace(ids=None, vectors=None, copy_no=None, id_order=None)
 
     def locate(batches: Batches) -> Batches:
         for batch in batches:
-            points = to_matrix(batch["features"]) @ outline.axes
+            points = scaled(to_matrix(batch["features"])) @ outline.axes
             yield batch.append_column("cell", pa.array(vector_tree.nearest_leaf(outline, points)))
 
     return targets.mapInArrow(locate, _extended(targets, "cell bigint"))
 
 
-def _measure_boxes(members: DataFrame, axes: np.ndarray, rank: int) -> tuple[np.ndarray, Boxes]:
+def _cut_into_shards(located: DataFrame, capacity: int) -> DataFrame:
+    """A cell is one shard. Only a crowded one is sorted and cut, which leaves copies of a vector in shards apart."""
+    crowded = [row.cell for row in located.groupBy("cell").count().where(F.col("count") > capacity).collect()]
+    numbered = located.withColumn("place", F.lit(0))
+    if crowded:
+        is_crowded = F.col("cell").isin(crowded)
+        in_order = number_rows(located.where(is_crowded), ["features", "id"], "place", within=["cell"])
+        numbered = numbered.where(~is_crowded).union(in_order)
+    return numbered.selectExpr(f"shiftleft(cell, 32) + place div {capacity} AS shard", "id", "features")
+
+
+def _pack_members(members: Batches) -> Batches:
+    """Pack the vectors at hand into one row for each shard."""
+    for table in regrouped(members, _PARCEL_SOURCE_BYTES):
+        ordered = table.sort_by([("shard", "ascending"), ("id", "ascending")])
+        shards, firsts = np.unique(ordered["shard"].to_numpy(), return_index=True)
+        columns = {"ids": ordered["id"].to_numpy(), "values": to_matrix(ordered["features"])}
+        cells = {name: list(map(pack, np.split(values, firsts[1:]))) for name, values in columns.items()}
+        yield pa.record_batch({"shard": shards} | cells)
+
+
+def _measure_boxes(members: DataFrame, axes: np.ndarray, rank: int, scaled: Scaling) -> tuple[np.ndarray, Boxes]:
     """The shards' names and boxes. They come in order of least id, so that equal bounds favour the winners of ties."""
     coordinates = [f"x{axis}" for axis in range(rank)]
 
     def rotate(batches: Batches) -> Batches:
         for batch in batches:
-            points = to_matrix(batch["features"]) @ axes
+            points = scaled(to_matrix(batch["features"])) @ axes
             columns = [batch["shard"], batch["id"], np.linalg.norm(points, axis=1), *points.T]
             yield pa.record_batch(columns, names=["shard", "id", "length", *coordinates])
 
@@ -168,6 +205,13 @@ def _measure_boxes(members: DataFrame, axes: np.ndarray, rank: int) -> tuple[np.
     return np.asarray(found["shard"]), Boxes(*corners, np.asarray(found["radius"]), np.asarray(found["first_id"]))
 
 
+def _merged(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The queries with the best ``k`` of their ``matches`` and of those that their visits have found."""
+    gains = found.where(F.size("matches") > 0).groupBy("id").agg(F.flatten(F.collect_list("matches")).alias("gained"))
+    best = F.coalesce(_best_first(F.concat("matches", "gained"), k), "matches")
+    return queries.join(gains.hint("merge"), "id", "left").withColumn("matches", best).drop("gained")
+
+
 def _best_first(matches: Column, k: int) -> Column:
     keyed = F.sort_array(F.transform(matches, lambda m: F.struct((-m.score).alias("order"), m.alias("match"))))
     return F.slice(keyed, 1, k).getField("match")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import from_matrix
-from tastemill.limits import BROADCAST_BYTES
+from tastemill.limits import BROADCAST_BYTES, SHARD_VECTORS
 from tastemill.operators.als import AlsSettings, fit_model
 from tastemill.operators.baseline import fit_biases
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.least_squares import warm_start
 from tastemill.operators.model import FactorModel
+from tastemill.operators.similarity import nearest_neighbours
 from tastemill.operators.training import grid_search, train_with_holdout
 from tastemill.search.matcher import Matcher
 from tastemill.sources.scratch import materialize
@@ -137,3 +138,20 @@ def test_the_biases_of_all_iterations_together_keep_to_the_broadcast_limit(spark
     with traffic(spark) as moved:
         assert fit_biases(ratings).count() == 100_000 + 499
     assert moved["collected_bytes"] < limit
+
+
+def test_a_sharded_search_for_neighbours_moves_each_vector_only_a_few_times(spark):
+    vectors = random_vectors(session_with(spark, {BROADCAST_BYTES.key: "1", SHARD_VECTORS.key: "8000"}), 20_000)
+    with traffic(spark) as moved:
+        assert nearest_neighbours(vectors).count() == 5 * 20_000
+    assert moved["shuffled_rows"] < 8 * 20_000
+    assert moved["shuffled_bytes"] + moved["written_bytes"] < 1_500 * 20_000
+
+
+def test_neighbours_from_many_waves_and_crowded_cells_equal_those_from_one_tree(spark):
+    def neighbours(session):
+        copies = session.range(1_000, 1_100).selectExpr("id", "array_repeat(float(0.3), 10) AS features")
+        return rows(nearest_neighbours(random_vectors(session, 300).union(copies.coalesce(1))))
+
+    sharded = session_with(spark, {BROADCAST_BYTES.key: "1", SHARD_VECTORS.key: "40"})
+    assert neighbours(sharded) == neighbours(spark)
