@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "3000",
+        # `traffic` looks up every stage of its jobs, and by default Spark forgets some once there are 1,000.
+        "spark.ui.retainedStages": "100000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
