@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import Batches, regrouped, to_matrix
-from tastemill.search.matcher import MATCHED, Matcher, Scaling, with_excluded
+from tastemill.search.matcher import MATCHED, Matcher, Scaling, extended, with_excluded
 
 _QUERY_BATCH_BYTES = 16 << 20
 
@@ -19,7 +19,12 @@ class BroadcastTree:
         self._ids = F.broadcast(targets.select(F.col("id").alias("in_tree")))
 
     def search(
-        self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
+        self,
+        queries: DataFrame,
+        excluded: DataFrame | None,
+        matcher: Matcher,
+        only_excluding: bool,
+        carried: tuple[str, ...] = (),
     ) -> DataFrame:
         if excluded is not None:
             # Targets outside the tree turn null and are not collected, which bounds every list by the tree's size.
@@ -29,7 +34,7 @@ class BroadcastTree:
 
         def match(batches: Batches) -> Batches:
             for table in regrouped(batches, _QUERY_BATCH_BYTES):
-                yield from matcher.match(vector_tree.Tree(*arrays.value), table).to_batches()
+                yield from matcher.match(vector_tree.Tree(*arrays.value), table, carried).to_batches()
 
         work = with_excluded(queries.repartition("id"), excluded, ["id"], "inner" if only_excluding else "left")
-        return matcher.with_floor(work).drop("matches").mapInArrow(match, MATCHED)
+        return matcher.with_floor(work).drop("matches").mapInArrow(match, extended(work.select(*carried), MATCHED))

@@ -42,9 +42,11 @@ class Matcher:
         score, key = F.coalesce(last.score, F.lit(-math.inf)), F.coalesce(last.id, F.lit(NO_ID))
         return queries.withColumns({"floor_score": score, "floor_id": key})
 
-    def match(self, tree: Tree, queries: pa.Table) -> pa.Table:
+    def match(self, tree: Tree, queries: pa.Table, carried: tuple[str, ...] = ()) -> pa.Table:
+        """Each query's ``carried`` columns, its id and its new matches."""
         firsts = range(0, max(len(queries), 1), _QUERIES_AT_ONCE)
-        return pa.concat_tables(self._match_slice(tree, queries.slice(first, _QUERIES_AT_ONCE)) for first in firsts)
+        found = pa.concat_tables(self._match_slice(tree, queries.slice(first, _QUERIES_AT_ONCE)) for first in firsts)
+        return pa.table([*queries.select(carried).columns, *found.columns], [*carried, *found.column_names])
 
     def _match_slice(self, tree: Tree, queries: pa.Table) -> pa.Table:
         floor = floor_of(queries)
@@ -77,5 +79,9 @@ def named_in(queries: DataFrame, excluded: DataFrame) -> DataFrame:
     return queries.join(excluded.select("id").distinct(), "id", "left_semi")
 
 
+def extended(rows: DataFrame, column: str) -> str:
+    return ", ".join([*(f"{name} {data_type}" for name, data_type in rows.dtypes), column])
+
+
 def floor_of(queries: pa.Table | pa.RecordBatch) -> Best:
     return Best(np.asarray(queries["floor_score"])[:, None], np.asarray(queries["floor_id"])[:, None])

@@ -3,6 +3,9 @@
 Queries are shuffled to shards in waves. The first takes each query to its most promising shard. Later, wider waves
 take it only to unvisited shards whose score bound still beats what it has found, and it is done when there are none.
 A query's vector travels only to the shards that it visits, and a shard's vectors travel in compressed parcels.
+
+The greatest dot products mostly belong to the longest targets, and a few of those in a shard keep its bound high for
+every query. So they are set apart and broadcast. Queries search them before the first wave, and most need no shard.
 """
 
 import math
@@ -14,20 +17,23 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.functions.columns import draw
+from tastemill.functions.vectors import length
 from tastemill.kernels import vector_tree
 from tastemill.kernels.batches import Batches, regrouped, sliced, to_lists, to_matrix, to_pairs
 from tastemill.kernels.packed import pack, unpack_column
 from tastemill.kernels.vector_tree import Boxes, Tree
 from tastemill.limits import SHARD_VECTORS
 from tastemill.operators.frames import union_batches
-from tastemill.operators.joins import salted_join
+from tastemill.operators.joins import lookup_join, salted_join
 from tastemill.operators.ordering import number_rows
-from tastemill.search.matcher import MATCHED, Matcher, Scaling, floor_of, named_in, with_excluded
+from tastemill.search.broadcast import BroadcastTree
+from tastemill.search.matcher import MATCHED, Matcher, Scaling, extended, floor_of, named_in, with_excluded
 from tastemill.sources.scratch import materialize, materialize_only
 
 # Shards grow rather than multiply beyond this number, which bounds the sample and every table with a row per shard.
 _MAX_SHARDS = 4_096
 _SAMPLED_PER_SHARD = 128
+_SAMPLED_LONGEST = 1_024
 _WAVE_GROWTH = 8
 _BOUND_VALUES_AT_ONCE = 2_000_000
 _EXCLUDED_IDS_PER_VISITOR = 16
@@ -35,9 +41,12 @@ _PARCEL_SOURCE_BYTES = 8 << 20
 
 
 class Shards:
-    def __init__(self, targets: DataFrame, n_targets: int, rank: int, scaled: Scaling):
+    def __init__(self, targets: DataFrame, n_targets: int, rank: int, scaled: Scaling, max_broadcast: int):
         self._capacity = max(SHARD_VECTORS.get(targets.sparkSession), math.ceil(n_targets / _MAX_SHARDS))
-        cells = _sample_cells(targets, n_targets, self._capacity, scaled)
+        is_long, n_long = _pick_longest(targets, rank, min(max_broadcast, self._capacity))
+        self._longest = BroadcastTree(targets.where(is_long), scaled) if n_long else None
+        targets = targets.where(~is_long)
+        cells = _sample_cells(targets, n_targets - n_long, self._capacity, scaled)
         self._members = _cut_into_shards(materialize(_locate(targets, cells, scaled)), self._capacity)
         self._parcels = materialize(self._members.mapInArrow(_pack_members, "shard bigint, ids binary, values binary"))
         self._axes, self._dtype = cells.axes, cells.vectors.dtype
@@ -46,18 +55,18 @@ class Shards:
     def search(
         self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
     ) -> DataFrame:
-        """Only the matches are kept. The tables of the waves, which hold every query's vector, are freed."""
+        """Only the matches are kept. The tables of the waves, which hold the queries' vectors, are freed."""
         waves = partial(self._in_waves, queries, excluded, matcher, only_excluding)
         return materialize_only(queries.sparkSession, waves)
 
     def _in_waves(
         self, queries: DataFrame, excluded: DataFrame | None, matcher: Matcher, only_excluding: bool
     ) -> DataFrame:
-        if excluded is not None:
-            pairs = materialize(excluded.select("id", "target"))
-            queries = named_in(queries, pairs) if only_excluding else queries
-            placed = salted_join(pairs, self._members.select(F.col("id").alias("target"), "shard"), "target")
-            excluded = materialize(placed.groupBy("id", "shard").agg(F.collect_list("target").alias("excluded")))
+        pairs = None if excluded is None else materialize(excluded.select("id", "target"))
+        if self._longest is not None:
+            queries = self._longest.search(queries, pairs, matcher, only_excluding, carried=("features", "stretch"))
+        elif pairs is not None and only_excluding:
+            queries = named_in(queries, pairs)
 
         searching = queries.withColumn("visited", F.array().cast("array<bigint>"))
         finished, width = [], 1
@@ -67,9 +76,11 @@ class Shards:
             going_on = planned.where(F.size("next") > 0)
             if going_on.isEmpty():
                 return union_batches(finished)
+            if width == 1 and pairs is not None:
+                excluded = self._excluded_per_shard(pairs, going_on)
             visits = matcher.with_floor(going_on).withColumn("shard", F.explode("next"))
             visits = with_excluded(visits.drop("matches", "visited", "next", "wants_more"), excluded, ["id", "shard"])
-            if width == 1:
+            if width == 1 and self._longest is None:
                 # A query's first visit yields all that is known of it, so there is nothing to join it with.
                 found = self._visit(visits, matcher, carried=("features", "stretch", "shard"))
                 searching = found.withColumn("visited", F.array("shard")).drop("shard")
@@ -84,10 +95,18 @@ class Shards:
                 searching = waiting.join(merged.where("wants_more").drop("wants_more").hint("merge"), "id")
             width *= _WAVE_GROWTH
 
+    def _excluded_per_shard(self, pairs: DataFrame, going_on: DataFrame) -> DataFrame:
+        """The ``excluded`` targets in each shard, for the queries that the longest targets have not settled."""
+        if self._longest is not None:
+            pairs = materialize(lookup_join(pairs, going_on.select("id"), "id", "left_semi", rescan=True))
+        placed = salted_join(pairs, self._members.select(F.col("id").alias("target"), "shard"), "target")
+        return materialize(placed.groupBy("id", "shard").agg(F.collect_list("target").alias("excluded")))
+
     def _plan_visits(self, queries: DataFrame, matcher: Matcher, width: int) -> DataFrame:
         """Add ``next``: each query's ``width`` most promising unvisited shards that could still improve its matches.
 
         A query ``wants_more`` if there are further such shards. Otherwise there never will be, as its floor only rises.
+        One that has no shard left to visit loses its vector, which need not be stored again.
         """
         names, boxes, axes, dtype = self._names, self._boxes, self._axes, self._dtype
         name_order = np.argsort(names)
@@ -107,8 +126,9 @@ class Shards:
                 yield planned.append_column("wants_more", pa.array(wanted.sum(1) > width))
 
         floored = matcher.with_floor(queries)
-        schema = _extended(floored, "next array<bigint>, wants_more boolean")
-        return floored.mapInArrow(plan, schema).select(*queries.columns, "next", "wants_more")
+        schema = extended(floored, "next array<bigint>, wants_more boolean")
+        routed = floored.mapInArrow(plan, schema).select(*queries.columns, "next", "wants_more")
+        return routed.withColumn("features", F.when(F.size("next") > 0, F.col("features")))
 
     def _visit(self, visits: DataFrame, matcher: Matcher, carried: tuple[str, ...] = ()) -> DataFrame:
         """Search each shard for its visitors, whose ``carried`` columns stay beside their matches.
@@ -129,12 +149,26 @@ class Shards:
         def match(visitors: pa.Table, parcels: pa.Table) -> pa.Table:
             ids = unpack_column(parcels["ids"])
             by_id, vectors = np.argsort(ids), unpack_column(parcels["values"]).reshape(len(ids), -1)
-            found = matcher.match(vector_tree.build(ids[by_id], matcher.scaled(vectors[by_id])), visitors)
-            return pa.table([*visitors.select(carried).columns, *found.columns], [*carried, *found.column_names])
+            return matcher.match(vector_tree.build(ids[by_id], matcher.scaled(vectors[by_id])), visitors, carried)
 
         visitors = grouped(visits, F.pmod(F.xxhash64("id"), "copies"))
         hosts = grouped(self._parcels, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        return visitors.cogroup(hosts).applyInArrow(match, _extended(visits.select(*carried), MATCHED))
+        return visitors.cogroup(hosts).applyInArrow(match, extended(visits.select(*carried), MATCHED))
+
+
+def _pick_longest(targets: DataFrame, rank: int, limit: int) -> tuple[Column, int]:
+    """A condition that holds for up to ``limit`` of the longest targets, but never for all, and their number.
+
+    The cut comes from a sample drawn by a hash of the ids, so it does not depend on the partitioning.
+    """
+    share, size = min(1.0, _SAMPLED_LONGEST / max(limit, 1)), length("features", rank)
+    # The cut is aimed a little under the limit, to leave room for sampling error.
+    longest = targets.where(draw(1, "id") < share).select(size.alias("length")).orderBy(F.desc("length"))
+    if sample := longest.take(math.ceil(0.8 * share * limit)):
+        is_long = size > sample[-1].length
+        if (n_long := targets.where(is_long).count()) <= limit:
+            return is_long, n_long
+    return F.lit(False), 0
 
 
 def _sample_cells(targets: DataFrame, n_targets: int, capacity: int, scaled: Scaling) -> Tree:
@@ -154,7 +188,7 @@ def _locate(targets: DataFrame, cells: Tree, scaled: Scaling) -> DataFrame:
             points = scaled(to_matrix(batch["features"])) @ outline.axes
             yield batch.append_column("cell", pa.array(vector_tree.nearest_leaf(outline, points)))
 
-    return targets.mapInArrow(locate, _extended(targets, "cell bigint"))
+    return targets.mapInArrow(locate, extended(targets, "cell bigint"))
 
 
 def _cut_into_shards(located: DataFrame, capacity: int) -> DataFrame:
@@ -215,7 +249,3 @@ def _merged(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
 def _best_first(matches: Column, k: int) -> Column:
     keyed = F.sort_array(F.transform(matches, lambda m: F.struct((-m.score).alias("order"), m.alias("match"))))
     return F.slice(keyed, 1, k).getField("match")
-
-
-def _extended(rows: DataFrame, column: str) -> str:
-    return ", ".join([*(f"{name} {data_type}" for name, data_type in rows.dtypes), column])

@@ -15,6 +15,7 @@ from tastemill.operators.baseline import fit_biases
 from tastemill.operators.block_solver import RatingBlocks
 from tastemill.operators.least_squares import warm_start
 from tastemill.operators.model import FactorModel
+from tastemill.operators.recommend import recommendation_documents
 from tastemill.operators.similarity import nearest_neighbours
 from tastemill.operators.training import grid_search, train_with_holdout
 from tastemill.search.matcher import Matcher
@@ -155,3 +156,17 @@ def test_neighbours_from_many_waves_and_crowded_cells_equal_those_from_one_tree(
 
     sharded = session_with(spark, {BROADCAST_BYTES.key: "1", SHARD_VECTORS.key: "40"})
     assert neighbours(sharded) == neighbours(spark)
+
+
+def test_lists_from_a_catalog_too_large_to_broadcast_move_little_more_than_those_from_a_small_one(spark):
+    def recommend(session):
+        model = FactorModel.of(random_vectors(session, 20_000), random_vectors(session, 4_000))
+        ratings = spread_ratings(session, 20_000)
+        with traffic(spark) as moved:
+            lists = materialize(recommendation_documents(model, ratings))
+        return rows(lists), moved["shuffled_bytes"] + moved["written_bytes"]
+
+    expected, broadcast_bytes = recommend(spark)
+    found, sharded_bytes = recommend(session_with(spark, {BROADCAST_BYTES.key: "120000", SHARD_VECTORS.key: "1000"}))
+    assert found == expected
+    assert sharded_bytes < 3 * broadcast_bytes

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tastemill.limits import SHARD_VECTORS
+from tastemill.limits import BROADCAST_BYTES, SHARD_VECTORS
 from tastemill.operators.frames import literal_rows
 from tastemill.operators.recommend import round_scores
 from tastemill.plans import recommending
@@ -46,6 +46,42 @@ def test_matches_equal_scoring_every_pair(session):
     assert len(filesystem.names_in(session, run_folder(session))) <= n_tables + 1
 
 
+@pytest.mark.parametrize("exclusions", ["none", "some", "required"])
+def test_short_targets_still_win_where_the_longest_point_elsewhere_tie_or_are_excluded(spark, exclusions):
+    session = session_with(spark, {BROADCAST_BYTES.key: "2000", SHARD_VECTORS.key: "40"})
+    rng = np.random.default_rng(2)
+    longest = {key: np.append(rng.integers(16, 32, 2), [0, 0]) / 8 for key in range(300, 330)}
+    targets = dict(enumerate(rng.integers(-8, 9, (300, 4)) / 8)) | longest
+    queries = dict(enumerate(rng.integers(-8, 9, (60, 4)) / 8))
+    queries |= {0: np.zeros(4), 1: np.ones(4), 2: np.ones(4), 3: np.array([0, 0, 1.0, 1.0])}
+    excluded = [(1, target) for target in targets] + [(2, target) for target in list(longest)[2:]]
+    excluded += [(query, target) for query in (0, *range(3, 40)) for target in range(query % 7, 330, 7)]
+    barred = literal_rows(session, excluded, "query bigint, target bigint")
+    if exclusions == "none":
+        excluded, barred = [], None
+
+    index = VectorIndex(table(session, targets))
+    found = dict(rows(index.best_matches(table(session, queries), 5, barred, only_excluding=exclusions == "required")))
+    answered = {query: queries[query] for query, _ in excluded} if exclusions == "required" else queries
+    assert found == brute_force.best_matches(answered, targets, 5, excluded)
+
+
+def test_approximate_search_among_targets_of_many_lengths_is_alike_at_any_partitioning(spark):
+    points = np.random.default_rng(3).normal(size=(3_500, 6)).astype(np.float32)
+    queries, targets = points[:500], points[500:]
+
+    def search(n_partitions):
+        session = session_with(spark, {BROADCAST_BYTES.key: "8000"} | partitioned(n_partitions))
+        sides = (table(session, dict(enumerate(side))) for side in (queries, targets))
+        askers, catalog = (side.repartition(n_partitions) for side in sides)
+        return np.array([matches for _, matches in rows(VectorIndex(catalog).best_matches(askers, 5, recall=0.9))])
+
+    found = search(1)
+    assert np.array_equal(found, search(3))
+    fifth_best = np.partition(queries @ targets.T, -5, axis=1)[:, -5:-4]
+    assert np.mean(found[..., 1] >= fifth_best - 1e-5) >= 0.9
+
+
 def test_without_targets_every_list_is_empty(session):
     assert rows(VectorIndex(table(session, {})).best_matches(table(session, {1: np.ones(3)}), 5)) == [(1, [])]
 
